@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.errors import EmptyInputError
 from quotelake.functions.instants import day_path, folder_date, parse_instant, utc_date
 from quotelake.functions.json_text import document_payloads, parse_document
 from quotelake.functions.text import normalize_field_name
-from quotelake.operators.guards import require_rows
 from quotelake.operators.ordering import number_sorted_rows
 from quotelake.schemas import RECORD_FIELDS
 
@@ -65,8 +65,10 @@ def record_payloads(documents: DataFrame) -> DataFrame:
 
 def latest_document(documents: DataFrame) -> DataFrame:
     """The most recently modified document; fails if there is none. Only that one's content is loaded."""
-    listing = require_rows(documents, "bronze documents").select("last_modified", "object_name")
+    listing = documents.select("last_modified", "object_name")
     latest = listing.orderBy(F.desc("last_modified"), F.desc("object_name")).first()
+    if latest is None:
+        raise EmptyInputError("Found no bronze documents")
     return documents.where(F.col("object_name") == latest.object_name)
 
 

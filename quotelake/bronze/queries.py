@@ -25,17 +25,17 @@ def live_market_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_market_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded service as a table of listed assets, for every day, currency and page."""
-    return responses.page_listings(read_table(spark, data_dir, "api_responses"))
+    return responses.page_listings(_responses(spark, data_dir))
 
 
 def api_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's successful, empty, failed and retried calls."""
-    return responses.daily_outcomes(read_table(spark, data_dir, "api_responses"))
+    return responses.daily_outcomes(_responses(spark, data_dir))
 
 
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that each final USD page becomes, without writing it."""
-    pages = responses.final_pages(read_table(spark, data_dir, "api_responses").where(F.col("vs_currency") == "usd"))
+    pages = responses.final_pages(_responses(spark, data_dir).where(F.col("vs_currency") == "usd"))
     return pages.select(day_path("request_date").alias("day_path"), "page", envelope().alias("content"))
 
 
@@ -75,12 +75,12 @@ def bronze_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is readable, how many records it holds, and whether it lies in the right folder."""
-    return documents.audit_documents(read_table(spark, data_dir, "bronze_documents")).drop("last_modified")
+    return documents.audit_documents(_stored_documents(spark, data_dir)).drop("last_modified")
 
 
 def bronze_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field name in bronze and whether silver keeps it, to notice when the service's schema drifts."""
-    return documents.field_census(read_table(spark, data_dir, "bronze_documents"))
+    return documents.field_census(_stored_documents(spark, data_dir))
 
 
 def partition_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +96,19 @@ def partition_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record, with its place in bronze and its field names as spelled."""
-    records = documents.unnest_records(read_table(spark, data_dir, "bronze_documents"))
+    records = documents.unnest_records(_stored_documents(spark, data_dir))
     return records.select("src_file", "src_pos", F.array_join(F.map_keys("record"), ",").alias("field_names"))
 
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's field names in lower case, with underscores for spaces."""
-    records = documents.unnest_records(read_table(spark, data_dir, "bronze_documents"))
+    records = documents.unnest_records(_stored_documents(spark, data_dir))
     return records.select("src_file", "src_pos", F.array_join(documents.normalized_field_names(), ",").alias("field_names"))
 
 
 def project_market_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record cut down to the 15 kept fields, still as text."""
-    return documents.raw_records(read_table(spark, data_dir, "bronze_documents"))
+    return documents.raw_records(_stored_documents(spark, data_dir))
 
 
 def json_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,15 @@ def json_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.record_payloads(read_table(spark, data_dir, "bronze_documents"))
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_responses", spread=True)
+
+
+def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bronze_documents", spread=True)
+
+
 def _landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = BronzeLake(spark, scratch_path(spark, "bronze"))
-    run_bronze_stage(read_table(spark, data_dir, "api_responses"), lake)
+    run_bronze_stage(_responses(spark, data_dir), lake)
     return lake.read()

@@ -34,6 +34,11 @@ def performance_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.performance_heatmap(_snapshots(spark, data_dir))
 
 
+def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market summarised by day, month, quarter, year and overall."""
+    return views.calendar_rollup(_snapshots(spark, data_dir))
+
+
 def global_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards under each saved filter."""
     return filters.kpis_per_filter(_snapshots(spark, data_dir), read_table(spark, data_dir, "dashboard_filters"))
@@ -61,7 +66,7 @@ def change_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's latest figures and the span of its history."""
-    return views.asset_profile(_snapshots(spark, data_dir))
+    return views.asset_profile(_snapshots(spark, data_dir, with_names=True))
 
 
 def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +82,5 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_dimensions(GoldRuns.of_dataset(spark, data_dir).latest())
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_snapshots(GoldRuns.of_dataset(spark, data_dir).latest())
+def _snapshots(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:
+    return star_snapshots(GoldRuns.of_dataset(spark, data_dir).latest(), with_names)

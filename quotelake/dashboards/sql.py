@@ -30,6 +30,16 @@ SELECT id, date, if(abs(mean) <= 1e-9, 0, mean) AS mean_change_pct, value_count
     SELECT id, date, avg(price_change_percentage_24h) AS mean, count(price_change_percentage_24h) AS value_count
     FROM snapshots GROUP BY id, date)"""
 
+CALENDAR_ROLLUP = f"""WITH {RUNS_CTE}
+SELECT level, period, count(*) AS snapshots, count(DISTINCT id) AS asset_count, avg(total_volume) AS mean_volume,
+    avg(price_change_percentage_24h) AS mean_change_pct
+FROM (
+    SELECT *, unnest(['date', 'month', 'quarter', 'year', 'all']) AS level,
+        unnest([date::VARCHAR, strftime(date, '%Y-%m'), strftime(date, '%Y-Q') || quarter(date), strftime(date, '%Y'),
+            'all']) AS period
+    FROM snapshots)
+GROUP BY level, period"""
+
 GLOBAL_FILTERS = f"""WITH {RUNS_CTE}, passing AS (
     SELECT *, timestamp = max(timestamp) OVER (PARTITION BY filter_id, id) AS is_latest
     FROM dashboard_filters JOIN snapshots

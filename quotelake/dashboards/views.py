@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators.dedupe import keep_last
+from quotelake.operators.frames import named
 from quotelake.operators.ordering import OrderedGroups, row_number
 from quotelake.schemas import MEASURES
 
@@ -80,6 +81,35 @@ def performance_heatmap(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def calendar_rollup(snapshots: DataFrame) -> DataFrame:
+    """Snapshots, distinct assets, mean volume and mean change for every day, month, quarter and year, and overall."""
+    hierarchy = {"year": F.year("date"), "quarter": F.quarter("date"), "month": F.month("date")}
+    # In the order of the number of columns that the rollup has summed over.
+    periods = {
+        "date": F.col("date").cast("string"),
+        "month": F.format_string("%04d-%02d", "year", "month"),
+        "quarter": F.format_string("%04d-Q%d", "year", "quarter"),
+        "year": F.format_string("%04d", "year"),
+        "all": F.lit("all"),
+    }
+    figures = {
+        "snapshots": F.count("*"),
+        "asset_count": F.count_distinct("id"),
+        "mean_volume": F.avg("total_volume"),
+        "mean_change_pct": F.avg("price_change_percentage_24h"),
+    }
+    return (
+        snapshots.withColumns(hierarchy)
+        .rollup(*hierarchy, "date")
+        .agg(F.bit_count(F.grouping_id()).alias("summed_over"), *named(figures))
+        .select(
+            F.get(F.lit(list(periods)), "summed_over").alias("level"),
+            F.get(F.array(*periods.values()), "summed_over").alias("period"),
+            *figures,
+        )
+    )
+
+
 def price_history(snapshots: DataFrame) -> DataFrame:
     """Every snapshot's price, high and low, numbered in time order per asset."""
     prices = ["current_price", "high_24h", "low_24h"]
@@ -117,3 +147,21 @@ def asset_profile(snapshots: DataFrame) -> DataFrame:
 
 def _last_of_day(snapshots: DataFrame, required: str, columns: Sequence[str]) -> DataFrame:
     return keep_last(snapshots.where(F.col(required).isNotNull()), ["id", "date"], ["timestamp"], columns)
+
+
+VIEWS = {
+    view.__name__: view
+    for view in (
+        market_kpis,
+        top_by_volume,
+        volume_price_scatter,
+        price_evolution,
+        performance_heatmap,
+        calendar_rollup,
+        price_history,
+        volume_history,
+        market_cap_history,
+        change_24h,
+        asset_profile,
+    )
+}

@@ -40,11 +40,16 @@ def document_payloads(text: ColumnOrName) -> Column:
 
 
 def _parse_strictly(text: Column, value_type: str) -> Column:
-    # The field after the value is only reached if the text is exactly one complete JSON value.
-    length = F.octet_length(text)
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"length":'), length.cast("string"), F.lit("}"))
-    parsed = F.from_json(framed, f"value {value_type}, length int, error string", _STRICT)
-    return _let(parsed, lambda frame: F.when(frame["error"].isNull() & (frame["length"] == length), frame["value"]))
+    # The text is framed as the first of two entries, under a key that it cannot contain: its own hash. The frame comes
+    # out with just these two entries only if the text is exactly one complete JSON value.
+    key = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"frame":{"'), key, F.lit('":'), text, F.lit(',"'), key, F.lit('":null}}'))
+
+    def value_if_intact(parsed: Column) -> Column:
+        frame = parsed["frame"]
+        return F.when(parsed["error"].isNull() & (F.map_keys(frame) == F.array_repeat(key, 2)), F.map_values(frame)[0])
+
+    return _let(F.from_json(framed, f"frame map<string, {value_type}>, error string", _STRICT), value_if_intact)
 
 
 def _object_texts(text: Column, elements_of: Callable[[Column], Column]) -> Column:

@@ -3,23 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions import ColumnOrName, as_column
-
 # Spark's cast checks the grammar, but would also accept NaN, Infinity, hexadecimal and suffixes as in "1d".
 _DECIMAL_CHARACTERS = r"\A[0-9eE+\-. ]++\z"
 
 
-def parse_number(column: ColumnOrName) -> Column:
-    """The finite decimal number that the text spells, or null. Outer spaces, a sign and an exponent are allowed."""
-    text = as_column(column)
-    number = text.try_cast("double")
-    # Only an exponent or hundreds of digits can overflow, so ordinary values are parsed just once.
-    may_overflow = text.contains("e") | text.contains("E") | (F.octet_length(text) > 300)
-    is_finite = ~may_overflow | (F.abs(number) < float("inf"))
-    return F.when(text.rlike(_DECIMAL_CHARACTERS) & is_finite, number)
-
-
-def positive(column: ColumnOrName) -> Column:
-    """The value where it is above zero, otherwise null."""
-    value = as_column(column)
-    return F.when(value > 0, value)
+def parse_number(column: str) -> Column:
+    """The finite decimal number that a column spells, or null. Outer spaces, a sign and an exponent are allowed."""
+    text = f"string(`{column}`)"
+    number = f"try_cast(if({text} RLIKE r'{_DECIMAL_CHARACTERS}', {text}, NULL) AS double)"
+    # The remainder by infinity keeps a finite number and turns an overflow into NaN. A comparison would repeat the
+    # parse, and over 11 measures make the generated method too long for the JVM to compile.
+    return F.expr(f"nanvl({number} % double('infinity'), NULL)")

@@ -91,7 +91,7 @@ def run_diff(old: Star, new: Star) -> DataFrame:
 
     def measures(star: Star, name: str) -> DataFrame:
         values = F.struct(F.struct(*quoted).alias("quoted"), F.col(FILLED_FIELD).alias("filled"))
-        return star_snapshots(star).select("id", "timestamp", values.alias(name))
+        return star_snapshots(star, with_names=False).select("id", "timestamp", values.alias(name))
 
     change = (
         F.when(F.col("old").isNull(), "added")

@@ -4,6 +4,8 @@ Its keys never change between builds and its dimensions are small, which suits r
 has only its latest name.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quotelake.gold.star import TABLE_NAMES, Star
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.guards import require_star_integrity
 from quotelake.operators.lookup import lookup
+from quotelake.operators.parallel import concurrently
 from quotelake.silver.keys import identified_quotes
 
 FACT_MEASURES = [
@@ -42,11 +45,13 @@ def build_natural_star(silver: DataFrame) -> Star:
 
 def write_natural_star(star: Star, root: str) -> Star:
     """Replace the three tables under ``root``, validate their keys, and return them as stored."""
-    written = []
-    for name, table in zip(TABLE_NAMES, star, strict=True):
-        table.write.parquet(f"{root}/{name}", mode="overwrite")
-        written.append(table.sparkSession.read.schema(table.schema).parquet(f"{root}/{name}"))
-    stored = Star(*written)
+
+    def write(table: DataFrame, path: str) -> DataFrame:
+        table.write.parquet(path, mode="overwrite")
+        return table.sparkSession.read.schema(table.schema).parquet(path)
+
+    writes = [partial(write, table, f"{root}/{name}") for name, table in zip(TABLE_NAMES, star, strict=True)]
+    stored = Star(*concurrently(star.facts.sparkSession, *writes))
     require_star_integrity(stored.facts, {"coin_id": stored.dim_crypto, "date_id": stored.dim_date})
     return stored
 

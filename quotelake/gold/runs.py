@@ -65,3 +65,11 @@ class GoldLake:
     def runs(self, run_dates: Sequence[date] | None = None) -> GoldRuns:
         """The given runs, by default all, as far as their tables have been written."""
         return GoldRuns(Star(*(table.read(run_dates) for table in (self.dim_crypto, self.dim_date, self.facts))))
+
+    def latest(self) -> Star:
+        """Like ``runs().latest()``, but going back from the newest folder, so that older runs are never read."""
+        for run_date in reversed(self.facts.run_dates()):
+            star = self.runs([run_date]).run(run_date)
+            if not any(table.isEmpty() for table in star):
+                return star
+        return self.runs([]).run(None)

@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame
 
 from quotelake.gold.star import Star, join_dimensions
 from quotelake.operators.dedupe import keep_last
+from quotelake.schemas import FACT_KEYS
 
 
-def star_snapshots(star: Star) -> DataFrame:
-    """The facts with their dimensions' attributes. Of several for one id and timestamp, the last delivered counts."""
-    return keep_last(join_dimensions(star).drop("crypto_key", "date_key"), ["id", "timestamp"], ["row_id"])
+def star_snapshots(star: Star, with_names: bool = True) -> DataFrame:
+    """The facts with their dimensions' attributes. Of several for one id and timestamp, the last delivered counts.
+
+    Without ``symbol`` and ``name`` this needs no sort, and reads only the measures that the caller goes on to use.
+    """
+    unwanted = FACT_KEYS if with_names else [*FACT_KEYS, "symbol", "name"]
+    return keep_last(join_dimensions(star).drop(*unwanted), ["id", "timestamp"], ["row_id"])

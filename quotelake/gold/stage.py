@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotelake.gold import star
 from quotelake.gold.runs import GoldLake
 from quotelake.operators.guards import require_rows
+from quotelake.operators.parallel import concurrently
 from quotelake.schemas import DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_KEYS
 
 logger = logging.getLogger(__name__)
@@ -24,15 +25,16 @@ class GoldReport:
     dates_covered: list[date]
 
 
-def write_dimensions(silver: DataFrame, lake: GoldLake, run_date: date) -> tuple[DataFrame, DataFrame]:
+def write_dimensions(silver: DataFrame, lake: GoldLake, run_date: date) -> list[DataFrame]:
     """Store both dimensions and return them as stored. Until its facts follow, the run counts as incomplete."""
     require_rows(silver, "silver rows")
     if run_date in lake.facts.run_dates():
         # Facts of an earlier build for this date must never be read with the new keys.
         lake.facts.write(lake.facts.read([]), run_date)
-    return (
-        lake.dim_crypto.write(star.build_dim_crypto(silver), run_date),
-        lake.dim_date.write(star.build_dim_date(silver), run_date),
+    return concurrently(
+        silver.sparkSession,
+        lambda: lake.dim_crypto.write(star.build_dim_crypto(silver), run_date),
+        lambda: lake.dim_date.write(star.build_dim_date(silver), run_date),
     )
 
 

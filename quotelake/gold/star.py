@@ -10,6 +10,7 @@ from quotelake.functions.instants import calendar_columns
 from quotelake.operators.dedupe import drop_repeats, keep_last
 from quotelake.operators.lookup import lookup
 from quotelake.operators.ordering import number_rows
+from quotelake.operators.parallel import concurrently
 from quotelake.schemas import DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_KEYS, IDENTITY, MEASURES
 from quotelake.silver.cleaning import has_all
 from quotelake.silver.keys import SNAPSHOT_KEY, fully_keyed, identified_quotes, normalize_codes
@@ -52,6 +53,11 @@ def build_dim_date(silver: DataFrame) -> DataFrame:
     return keyed.withColumns(calendar_columns("timestamp")).select(DIM_DATE_COLUMNS)
 
 
+def build_dimensions(silver: DataFrame) -> list[DataFrame]:
+    """The asset dimension and the time dimension."""
+    return concurrently(silver.sparkSession, lambda: build_dim_crypto(silver), lambda: build_dim_date(silver))
+
+
 def fact_candidates(silver: DataFrame, lossless: bool = False) -> DataFrame:
     """The rows that are to become facts, ready for the key lookups.
 
@@ -109,7 +115,7 @@ def to_facts(resolved: DataFrame) -> DataFrame:
 
 def build_star(silver: DataFrame, lossless: bool = False) -> Star:
     """All three tables. See :func:`fact_candidates` for ``lossless``."""
-    dim_crypto, dim_date = build_dim_crypto(silver), build_dim_date(silver)
+    dim_crypto, dim_date = build_dimensions(silver)
     return Star(dim_crypto, dim_date, to_facts(resolve_keys(silver, dim_crypto, dim_date, lossless)))
 
 

@@ -59,7 +59,7 @@ def lookup_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact candidates whose keys both resolve."""
     silver = _silver(spark, data_dir)
-    resolved = star.resolve_keys(silver, star.build_dim_crypto(silver), star.build_dim_date(silver))
+    resolved = star.resolve_keys(silver, *star.build_dimensions(silver))
     return star.drop_orphans(resolved).select("row_id", "run_date", *IDENTITY, "last_updated", *FACT_KEYS)
 
 

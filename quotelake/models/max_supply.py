@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.numbers import positive
 from quotelake.functions.text import normalize_key
 from quotelake.models import regression
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import named
 from quotelake.operators.quantiles import exact_medians
 from quotelake.operators.scratch import checkpoint
+from quotelake.schemas import MEASURES
 from quotelake.silver.cleaning import type_records
 
 logger = logging.getLogger(__name__)
@@ -44,8 +44,9 @@ def estimate_max_supply(raw: DataFrame) -> tuple[DataFrame, SupplyReport]:
     """
     features = _features()
     records = type_records(raw).where(F.col("id").isNotNull() & (F.col("circulating_supply") > 0))
-    latest = keep_last(records.withColumn("id", normalize_key("id")), ["id"], ["record_id"])
-    assets = checkpoint(latest.select("id", "circulating_supply", positive("max_supply").alias("max_supply"), *named(features)))
+    latest = keep_last(records.withColumn("id", normalize_key("id")), ["id"], ["record_id"], MEASURES)
+    label = F.when(F.col("max_supply") > 0, F.col("max_supply"))
+    assets = checkpoint(latest.select("id", "circulating_supply", *named({"max_supply": label, **features})))
 
     labelled, *means = assets.agg(F.count("max_supply"), *map(F.avg, features)).first()
     headroom = F.lit(0.0)

@@ -5,13 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.statistics import varies
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.scratch import checkpoint
 from quotelake.silver.keys import SNAPSHOT_KEY, quotes
 
 FEATURES = ("log_cap", "log_turnover", "log_move")
 MAX_FITS = 5
+# A feature that spreads less than this is constant; standardising it would blow its rounding errors up.
+ROUNDING_NOISE = 1e-12
 
 
 def segment_assets(silver: DataFrame, segments: int = 4) -> DataFrame:
@@ -50,9 +51,9 @@ def _asset_features(silver: DataFrame) -> DataFrame:
 
 
 def _with_standardized_point(assets: DataFrame) -> DataFrame:
-    moments = assets.agg(*[F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES]).first()
+    moments = assets.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
     scores = [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        (F.col(name) - mean) / spread if spread and spread > ROUNDING_NOISE else F.lit(0.0)
         for name, (mean, spread) in zip(FEATURES, moments, strict=True)
     ]
     return assets.withColumn("point", F.array(*scores))

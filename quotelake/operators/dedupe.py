@@ -21,12 +21,15 @@ def keep_last(
     the key and follow the columns.
     """
     columns = [name for name in (rows.columns if columns is None else columns) if name not in keys]
-    groups = rows.groupBy(*keys)
-    if len(order) == 1:
-        # Separate aggregates can be pruned, and on numbers they run as a hash aggregate, without a sort.
-        return groups.agg(*[F.max_by(name, order[0]).alias(name) for name in columns], *named(aggregates))
-    last = F.max_by(F.struct(*columns), F.struct(*order)).alias("_last")
-    return groups.agg(last, *named(aggregates)).select(*keys, "_last.*", *aggregates)
+    types = dict(rows.dtypes)
+    if len(order) == 1 and all(types[name] != "string" for name in columns):
+        # On fixed-width values these run as a hash aggregate, and those that nothing reads are pruned.
+        return rows.groupBy(*keys).agg(*named({name: F.max_by(name, order[0]) for name in columns} | aggregates))
+
+    # This aggregate sorts, which is fastest when the first key tells most rows apart.
+    groups = rows.groupBy(*sorted(keys, key=lambda name: types[name] != "timestamp"))
+    last = F.max_by(F.struct(*columns), F.struct(*order))
+    return groups.agg(*named({"_last": last} | aggregates)).select(*keys, "_last.*", *aggregates)
 
 
 def drop_repeats(rows: DataFrame, position: str) -> DataFrame:

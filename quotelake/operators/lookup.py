@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,7 @@ from pyspark.sql import functions as F
 
 # Hot keys are found in a sample. The sample only decides how rows are spread over tasks, never which rows match.
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
-MAX_HOT_KEYS = 100
+HOT_SHARE_OF_PARTITION = 0.1
 
 
 def lookup(
@@ -33,11 +33,14 @@ def lookup(
     """
     keys = list(keys)
     how = "left" if keep_unmatched else "inner"
-    hot_hashes = [] if _fits_broadcast(dimension) else _hot_key_hashes(rows if key_source is None else key_source, keys)
-    if not hot_hashes:
+    if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_key_hashes(rows if key_source is None else key_source, keys, partitions)
+    if not hot_hashes:
+        return rows.join(dimension, keys, how)
+
     salts = F.when(F.xxhash64(*keys).isin(hot_hashes), partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -50,7 +53,11 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.hash for row in hottest.collect()]
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
+    """The hashes of the keys that would fill a good part of a partition on their own."""
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    most = math.ceil(partitions / HOT_SHARE_OF_PARTITION)
+    # The rollup adds the sample's size under a null hash, and no more than `most` keys can exceed their share of it.
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
+    sampled = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if count * most > sampled]

@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.statistics import sum_or_zero
-from quotelake.operators.frames import aggregate_each, named
+from quotelake.operators.frames import aggregate_each
 from quotelake.operators.ordering import number_rows
 
 # A sketch of this size takes under 400 KB and misplaces a quantile by about 0.02% of the values at most.
@@ -23,7 +22,8 @@ SKETCH_SIZE = 16_384
 MERGE_GROUPS = 512
 # A bracket reaches one to two steps of this grid to each side of the median: over five times the sketch's error.
 GRID_STEPS = 1_000
-MAX_SORTED_VALUES = 250_000
+BRACKET_SHARE = 4 / GRID_STEPS
+MAX_SORTED_VALUES = 1_000_000
 
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
@@ -31,27 +31,41 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], fractions: Se
 
     Each quantile is one of the column's values, with a rank error well below 0.1%.
     """
-    return _sketch(rows.select(*columns), dict.fromkeys(columns, _Bracket()), fractions).drop("surplus")
+    return _sketch(_never_empty(rows, columns), dict.fromkeys(columns, _Bracket()), fractions).drop("surplus")
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str], max_sorted: int = MAX_SORTED_VALUES) -> DataFrame:
     """Per column of finite numbers: ``measure``, ``value_count`` and the interpolated ``median``, ignoring nulls.
 
-    All columns share the passes over ``rows``, and no row is shuffled. Up to 60 million values take two passes, and
-    every further pass handles 250 times as many.
+    All columns share the passes over ``rows``, and at most ``max_sorted`` values per column are shuffled. Up to 250
+    million values take two passes, and every further pass handles 250 times as many.
     """
-    rows = rows.select(*[F.col(name).cast("double") for name in columns])
+    rows = _never_empty(rows, columns)
     brackets = dict.fromkeys(columns, _Bracket())
     steps = [step / GRID_STEPS for step in range(GRID_STEPS + 1)]
     too_wide = list(columns)
     while too_wide:
         grids = _sketch(rows, {name: brackets[name] for name in too_wide}, steps).collect()
         brackets |= {grid.measure: brackets[grid.measure].narrowed(grid) for grid in grids if grid.value_count}
-        too_wide = [grid.measure for grid in grids if grid.value_count * 4 / GRID_STEPS > max_sorted]
+        too_wide = [grid.measure for grid in grids if grid.value_count * BRACKET_SHARE > max_sorted]
 
-    counted = aggregate_each(rows, "measure", {name: brackets[name].census(F.col(name)) for name in columns})
-    lower, upper = (_value_at_rank(rank) for rank in _middle_ranks(F.col("value_count")))
-    return counted.select("measure", "value_count", F.when(F.col("value_count") > 0, _mean(lower, upper)).alias("median"))
+    clamped = rows.selectExpr(f"posexplode(array({', '.join(brackets[name].clamp(name) for name in columns)}))")
+    cells = clamped.toDF("column", "value").groupBy("column", "value").agg(F.count("value").alias("count"))
+
+    of_column = Window.partitionBy("column")
+    ranked = cells.withColumns(
+        {"through": F.sum("count").over(of_column.orderBy("value")), "total": F.sum("count").over(of_column)}
+    )
+    middle = F.when(_holds_middle(), F.col("value"))
+    median = _mean(F.min(middle), F.max(middle))
+    # The counts are exact, so a misplaced bracket could not go unnoticed.
+    missed = F.raise_error("The median lies outside its sketched bracket; run the job again")
+    medians = ranked.groupBy("column").agg(
+        F.get(F.lit(list(columns)), "column").alias("measure"),
+        F.sum("count").alias("value_count"),
+        F.when(F.abs(median) >= math.inf, missed).otherwise(median).alias("median"),
+    )
+    return medians.drop("column")
 
 
 def cumulative_medians(counts: DataFrame, value: str, period: str, last_period: int) -> DataFrame:
@@ -69,23 +83,26 @@ def cumulative_medians(counts: DataFrame, value: str, period: str, last_period:
 
     over_time = Window.partitionBy("block").orderBy("since")
     unchanged_until = F.lead(F.col("since") - 1, default=last_period).over(over_time)
-    block_sizes = (
+    blocks = (
         cells.groupBy("block", "since")
         .agg(F.sum("count").alias("added"))
-        .withColumns({"size": F.sum("added").over(over_time), "until": unchanged_until})
-        .select("block", "size", F.explode(F.sequence("since", "until")).alias(period))
+        .withColumns({"count": F.sum("added").over(over_time), "until": unchanged_until})
+        .select("block", "count", F.explode(F.sequence("since", "until")).alias(period))
     )
     in_period = Window.partitionBy(period)
-    middle_blocks = block_sizes.withColumns(
-        {"before": F.sum("size").over(in_period.orderBy("block")) - F.col("size"), "total": F.sum("size").over(in_period)}
-    ).where(_holds_middle(F.col("before"), F.col("size")))
+    middle_blocks = (
+        blocks.withColumn("through", F.sum("count").over(in_period.orderBy("block")))
+        .withColumn("total", F.sum("count").over(in_period))
+        .where(_holds_middle())
+        .selectExpr("block", period, "total", "through - count AS before_block")
+    )
 
     # At most two blocks per period are broadcast.
     candidates = cells.join(F.broadcast(middle_blocks), "block").where(F.col("since") <= F.col(period))
     in_block = Window.partitionBy(period, "block").orderBy("position")
     return (
-        candidates.withColumn("before", F.col("before") + F.sum("count").over(in_block) - F.col("count"))
-        .where(_holds_middle(F.col("before"), F.col("count")))
+        candidates.withColumn("through", F.col("before_block") + F.sum("count").over(in_block))
+        .where(_holds_middle())
         .groupBy(period)
         .agg(_mean(F.min(value), F.max(value)).alias("median"))
     )
@@ -93,82 +110,68 @@ def cumulative_medians(counts: DataFrame, value: str, period: str, last_period:
 
 @dataclass(frozen=True)
 class _Bracket:
-    """Bounds on the middle values. Values equal to a bound are only counted, so a hot value costs nothing."""
+    """Bounds on a column's middle values. The methods that take the column's name return SQL expressions."""
 
     low: float = -math.inf
     high: float = math.inf
 
-    def inside(self, value: Column) -> Column:
-        return F.when((value > self.low) & (value < self.high), value)
+    def inside(self, name: str) -> str:
+        """The values strictly between the bounds. Leaving out the bounds lets the bracket shrink past a hot value."""
+        if self == _Bracket():
+            return f"double(`{name}`)"
+        return f"if(`{name}` > double('{self.low}') AND `{name}` < double('{self.high}'), double(`{name}`), NULL)"
 
-    def side(self, value: Column) -> Column:
-        return F.when(value <= self.low, -1).when(value >= self.high, 1)
+    def surplus(self, name: str) -> str:
+        """An aggregate: how many more values lie above those inside than below them."""
+        if self == _Bracket():
+            return "0"
+        return f"sum(int(`{name}` >= double('{self.high}')) - int(`{name}` <= double('{self.low}')))"
+
+    def clamp(self, name: str) -> str:
+        """The values, with those outside the bounds moved to the infinity on their side."""
+        return f"""CASE WHEN `{name}` < double('{self.low}') THEN double('-inf')
+            WHEN `{name}` > double('{self.high}') THEN double('inf') ELSE `{name}` END"""
 
     def narrowed(self, grid: Row) -> _Bracket:
-        """A tighter bracket, from the quantiles inside this one and the surplus of values above it over those below."""
+        """A tighter bracket, from a sketch of the values inside this one."""
         middle = (grid.value_count + grid.surplus) / (2 * grid.value_count)
         step = min(max(middle, 0.0), 1.0) * GRID_STEPS
         # The upper of two middle values lies one rank further, which spans several steps among few values.
         first, last = math.floor(step) - 1, math.ceil(step + GRID_STEPS / grid.value_count) + 1
-        return _Bracket(
-            grid.quantiles[first] if first >= 0 else self.low, grid.quantiles[last] if last <= GRID_STEPS else self.high
-        )
-
-    def census(self, value: Column) -> dict[str, Column]:
-        return {
-            "value_count": F.count(value),
-            "low": F.lit(self.low),
-            "high": F.lit(self.high),
-            "below_low": F.count_if(value < self.low),
-            "through_low": F.count_if(value <= self.low),
-            "through_high": F.count_if(value <= self.high),
-            "inside": F.sort_array(F.collect_list(self.inside(value))),
-        }
+        low = grid.quantiles[first] if first >= 0 else self.low
+        return _Bracket(low, grid.quantiles[last] if last <= GRID_STEPS else self.high)
 
 
 def _sketch(rows: DataFrame, brackets: Mapping[str, _Bracket], fractions: Sequence[float]) -> DataFrame:
-    """Per column: count and quantiles of the values inside its bracket, and the ``surplus`` of those above it."""
-    partials, totals = {}, {}
-    wanted = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
-    for name, bracket in brackets.items():
-        value = F.col(name).cast("double")
-        inside = bracket.inside(value)
-        partials |= {
-            f"{name}_count": F.count(inside),
-            f"{name}_sketch": F.kll_sketch_agg_double(inside, SKETCH_SIZE),
-            f"{name}_surplus": F.sum(bracket.side(value)),
-        }
-        count = sum_or_zero(f"{name}_count")
-        sketch = F.kll_merge_agg_double(f"{name}_sketch", SKETCH_SIZE)
-        totals[name] = {
-            "value_count": count,
-            "quantiles": F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, wanted)),
-            "surplus": sum_or_zero(f"{name}_surplus"),
+    """Per column: ``value_count`` and ``quantiles`` of the values inside its bracket, and the bracket's ``surplus``."""
+    partials = {
+        name: {
+            "sketch": F.kll_sketch_agg_double(F.expr(bracket.inside(name)), SKETCH_SIZE),
+            "surplus": F.expr(f"bigint({bracket.surplus(name)})"),
         }
-    merge_groups = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
-    return aggregate_each(merge_groups.agg(*named(partials)), "measure", totals)
-
-
-def _middle_ranks(count: Column) -> tuple[Column, Column]:
-    """The ranks, from 1, of the two middle values. They coincide for an odd count."""
-    return F.shiftright(count + 1, 1), F.shiftright(count, 1) + 1
+        for name, bracket in brackets.items()
+    }
+    grouped = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    wanted = ", ".join(f"{fraction}D" for fraction in fractions)
+    return (
+        aggregate_each(grouped, "measure", partials, by=["_merge_group"])
+        .groupBy("measure")
+        .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"), F.sum("surplus").alias("surplus"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("quantiles", F.expr(f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, array({wanted})), NULL)"))
+        .drop("sketch")
+    )
 
 
-def _holds_middle(before: Column, size: Column) -> Column:
-    lower, upper = _middle_ranks(F.col("total"))
-    return (before < upper) & (before + size >= lower)
+def _never_empty(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns plus a row of nulls, so that grouped aggregates report on every column even for an empty table."""
+    nulls = rows.sparkSession.range(0, 1, 1, 1).selectExpr(*[f"NULL AS `{name}`" for name in columns])
+    return rows.select(*columns).union(nulls)
 
 
-def _value_at_rank(rank: Column) -> Column:
-    """Read a rank from a bracket's census. The counts are exact, so a misplaced bracket cannot go unnoticed."""
-    offset = rank - F.col("through_low")
-    missed = (rank <= F.col("below_low")) | (rank > F.col("through_high"))
-    return (
-        F.when(missed, F.raise_error("The median lies outside its sketched bracket; run the job again"))
-        .when(offset <= 0, F.col("low"))
-        .when(offset <= F.size("inside"), F.element_at("inside", offset.cast("int")))
-        .otherwise(F.col("high"))
-    )
+def _holds_middle() -> Column:
+    """Whether ``count`` sorted values that end at rank ``through`` include a middle one of ``total``."""
+    return F.expr("through >= (total + 1) DIV 2 AND through - count <= total DIV 2")
 
 
 def _mean(lower: Column, upper: Column) -> Column:

@@ -20,6 +20,8 @@ from quotelake.sources.run_table import RunTable
 from quotelake.warehouse.stage import run_warehouse_stage
 from quotelake.warehouse.tables import Warehouse
 
+STAGE_NAMES = ("bronze", "silver", "gold", "warehouse")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -45,9 +47,12 @@ class Lake:
 class DailyRun:
     """One run of the job. Each stage reads what the one before it stored.
 
-    ``run_time`` identifies the run: running it again resumes at the first unfinished stage, whereas a later time on
-    the same date starts over and replaces that date's tables. For ``lossless``, see
-    :func:`~quotelake.gold.star.fact_candidates`.
+    Attributes:
+        run_time: Identifies the run. Running it again resumes at the first unfinished stage, whereas a later time on
+            the same date starts over and replaces that date's tables.
+        lossless: Build exactly one fact per snapshot; see :func:`~quotelake.gold.star.fact_candidates`.
+        all_silver_runs: Feed gold every stored silver run rather than only this one. Each run holds the whole history,
+            so without ``lossless`` a snapshot then gives one fact per run.
     """
 
     lake: Lake
@@ -55,6 +60,7 @@ class DailyRun:
     run_time: datetime
     retry_policy: RetryPolicy = RetryPolicy()
     lossless: bool = False
+    all_silver_runs: bool = False
 
     @property
     def run_date(self) -> date:
@@ -66,25 +72,28 @@ class DailyRun:
         """The status and attempts of this run's stages."""
         return RunLedger(self.warehouse.spark, f"{self.lake.progress_root}/{as_utc(self.run_time):%Y%m%dT%H%M%S.%fZ}")
 
-    def run(self, responses: Callable[[], DataFrame]) -> dict[str, object]:
-        """Run all unfinished stages and return their reports. ``responses`` is called anew in each bronze attempt."""
-        stages = {
+    def run(self, stages: Stages) -> dict[str, object]:
+        """Run those of the stages that have not succeeded yet, and return their reports."""
+        return run_stages(stages, self.ledger, self.retry_policy)
+
+    def stages(self, responses: Callable[[], DataFrame]) -> Stages:
+        """The four stages by name. ``responses`` is called anew in each attempt of the first."""
+        return {
             "bronze": lambda: run_bronze_stage(responses(), self.lake.bronze),
             "silver": lambda: run_silver_stage(self.lake.bronze.read(), self.lake.silver, self.run_time),
             **self._stages_after_silver(),
         }
-        return run_stages(stages, self.ledger, self.retry_policy)
 
     def stages_from_records(self, raw: DataFrame) -> Stages:
-        """The stages for records that were landed and unnested elsewhere, to pass to ``run_stages``."""
+        """The stages for records that were landed and unnested elsewhere."""
         return {
             "silver": lambda: run_silver_stage_on_records(raw, self.lake.silver, self.run_time),
             **self._stages_after_silver(),
         }
 
     def silver_rows(self) -> DataFrame:
-        """This run's silver. It already holds the whole history, so reading earlier runs too would multiply facts."""
-        return read_snapshots(self.lake.silver, [self.run_date])
+        """The stored silver rows from which gold is built."""
+        return read_snapshots(self.lake.silver, None if self.all_silver_runs else [self.run_date])
 
     def _stages_after_silver(self) -> Stages:
         return {

@@ -22,10 +22,10 @@ from quotelake.warehouse.tables import scratch_warehouse
 
 def medallion_daily_run(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run all four stages on the recorded responses, and return the warehouse's facts joined to their dimensions."""
-    run = _scratch_run(spark, run_time)
-    run.run(lambda: read_table(spark, data_dir, "api_responses"))
+    job = _scratch_run(spark, run_time)
+    job.run(job.stages(lambda: read_table(spark, data_dir, "api_responses", spread=True)))
     time_columns = ["date", "hour", "minute"]
-    return join_dimensions(run.warehouse.star(), time_columns).select(*IDENTITY, *time_columns, *MEASURES)
+    return join_dimensions(job.warehouse.star(), time_columns).select(*IDENTITY, *time_columns, *MEASURES)
 
 
 def medallion_resume(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -33,27 +33,27 @@ def medallion_resume(spark: SparkSession, data_dir: str, run_time: datetime = DE
 
     Returns each stage's attempts and the rows of every table that it stored.
     """
-    run = _scratch_run(spark, run_time)
-    stages = run.stages_from_records(read_table(spark, data_dir, "market_records"))
+    job = _scratch_run(spark, run_time)
+    stages = job.stages_from_records(read_table(spark, data_dir, "market_records"))
 
     def stop_after_dimensions() -> None:
-        write_dimensions(run.silver_rows(), run.lake.gold, run.run_date)
+        write_dimensions(job.silver_rows(), job.lake.gold, job.run_date)
         raise InterruptedError("stopped on purpose by the recovery drill")
 
     with suppress(StageFailedError):
-        run_stages({**stages, "gold": stop_after_dimensions}, run.ledger, RetryPolicy(retries=0))
-    run_stages(stages, run.ledger, run.retry_policy)
+        run_stages({**stages, "gold": stop_after_dimensions}, job.ledger, RetryPolicy(retries=0))
+    job.run(stages)
 
     stored = {
-        "silver": {"snapshots": run.silver_rows()},
-        "gold": dict(zip(TABLE_NAMES, run.lake.gold.runs().run(run.run_date), strict=True)),
-        "warehouse": dict(zip(TABLE_NAMES, run.warehouse.star(), strict=True)),
+        "silver": {"snapshots": job.silver_rows()},
+        "gold": dict(zip(TABLE_NAMES, job.lake.gold.runs().run(job.run_date), strict=True)),
+        "warehouse": dict(zip(TABLE_NAMES, job.warehouse.star(), strict=True)),
     }
     return union_all(
         table.agg(
             F.lit(stage).alias("stage"),
             F.lit(name).alias("table_name"),
-            F.lit(run.ledger.attempts(stage)).alias("attempts"),
+            F.lit(job.ledger.attempts(stage)).alias("attempts"),
             F.count("*").alias("row_count"),
         )
         for stage, tables in stored.items()

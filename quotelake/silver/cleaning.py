@@ -24,10 +24,9 @@ REQUIRED_FIELDS = [name for name in RECORD_FIELDS if name != FILLED_FIELD]
 
 def typed_field(name: str) -> Column:
     """One of the 15 raw fields in its type, or null if malformed. The rank stays a double until :func:`finish_rank`."""
-    text = F.col(name).cast("string")
-    if name in IDENTITY:
-        return text
-    return parse_number(text) if name in MEASURES else parse_instant(text)
+    if name in MEASURES:
+        return parse_number(name)
+    return F.col(name).cast("string") if name in IDENTITY else parse_instant(name)
 
 
 def type_records(raw: DataFrame, fields: Sequence[str] = tuple(RECORD_FIELDS)) -> DataFrame:

@@ -34,7 +34,7 @@ def silver_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = DEF
 def silver_backfill(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = MONTH_ENDS) -> DataFrame:
     """Rebuild and store past runs as they would have been on their dates."""
     table = _new_silver_table(spark)
-    replay.backfill(_raw(spark, data_dir), table, run_dates)
+    replay.backfill(_typed(spark, data_dir), table, run_dates)
     return table.read().select("run_date", "record_id", *RECORD_FIELDS)
 
 

@@ -2,35 +2,48 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.instants import utc_date
+from quotelake.functions.instants import SECONDS_PER_DAY, folder_date, utc_date
 from quotelake.operators.frames import named
+from quotelake.operators.guards import require_rows
+from quotelake.operators.parallel import concurrently
 from quotelake.operators.quantiles import cumulative_medians, exact_medians
 from quotelake.operators.scratch import checkpoint
 from quotelake.silver.cleaning import FILLED_FIELD, clean, to_silver, type_records
+from quotelake.silver.stage import numbered_records
 from quotelake.sources.run_table import RunTable
 
 
-def backfill(raw: DataFrame, table: RunTable, run_dates: Sequence[date]) -> None:
-    """Rebuild the given runs, each from the records ingested up to its date and with their own median.
+def backfill(typed: DataFrame, table: RunTable, run_dates: Sequence[date]) -> None:
+    """Rebuild the given runs, each from the typed records ingested up to its date and with their own median.
 
     Other runs stay untouched. Records are parsed once, and all medians come from the same passes.
     """
     if not run_dates:
         return
     seen_by = {day: F.col("ingestion_time") <= F.lit(datetime.combine(day, time.max, UTC)) for day in run_dates}
-    typed = checkpoint(type_records(raw.where(seen_by[max(run_dates)])))
-    supplies = {f"until_{day:%Y%m%d}": F.when(seen, F.col(FILLED_FIELD)) for day, seen in seen_by.items()}
+    typed = checkpoint(typed.where(seen_by[max(run_dates)]))
+    supplies = {day.isoformat(): F.when(seen, F.col(FILLED_FIELD)) for day, seen in seen_by.items()}
     medians = exact_medians(typed.select(*named(supplies)), list(supplies))
     fill_values = {row.measure: row.median for row in medians.collect()}
 
-    for (day, seen), supply in zip(seen_by.items(), supplies, strict=True):
-        cleaned = clean(typed.where(seen), fill_values[supply])
+    def rebuild(day: date) -> None:
+        cleaned = clean(typed.where(seen_by[day]), fill_values[day.isoformat()])
         table.write(to_silver(cleaned, datetime.combine(day, time.min, UTC)), day)
 
+    concurrently(table.spark, *[partial(rebuild, day) for day in seen_by])
+
+
+def backfill_from_bronze(documents: DataFrame, table: RunTable, run_dates: Sequence[date]) -> None:
+    """Like :func:`backfill`, from bronze documents. One without an ingestion time counts from its folder's date."""
+    folder_start = F.timestamp_seconds(F.unix_date(folder_date("src_file")).cast("long") * SECONDS_PER_DAY)
+    typed = numbered_records(require_rows(documents, "bronze documents"))
+    backfill(typed.withColumn("ingestion_time", F.coalesce("ingestion_time", folder_start)), table, run_dates)
+
 
 def fill_value_drift(raw: DataFrame) -> DataFrame:
     """Per ingestion date: the median ``max_supply`` to date, and the older records whose fill that run changes."""

@@ -16,7 +16,8 @@ from quotelake.sources.dataset import DEFAULT_RUN_TIME, read_table
 
 def union_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all bronze documents as one table, with nothing filled or dropped."""
-    return cleaning.finish_rank(cleaning.type_records(raw_records(read_table(spark, data_dir, "bronze_documents"))))
+    records = raw_records(read_table(spark, data_dir, "bronze_documents", spread=True))
+    return cleaning.finish_rank(cleaning.type_records(records))
 
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:

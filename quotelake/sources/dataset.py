@@ -25,14 +25,27 @@ TABLES = {
 DEFAULT_RUN_TIME = datetime(2025, 2, 14, tzinfo=UTC)
 DEFAULT_RUN_DATE = DEFAULT_RUN_TIME.date()
 
+MAX_BATCH_BYTES = 2**40
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the dataset, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of the dataset, under its declared schema.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """One table of the dataset as a stream of its files. A backlog is worked off in batches of bounded size."""
+    A few megabytes of Parquet can unpack into minutes of JSON parsing. With ``spread``, a table that has fewer splits
+    than the cluster has cores is shuffled over all of them; a larger one is left as it is.
+    """
+    table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(table, table) if spread else table
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Like :func:`read_table`, as a stream of the table's files. A backlog is worked off in batches of bounded size."""
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(stream, read_table(spark, data_dir, name)) if spread else stream
+
+
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows

@@ -30,6 +30,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. That is atomic even on object stores, which makes it a safe marker."""
     filesystem, path = _resolve(spark, location)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,12 +11,6 @@ from quotelake.operators.frames import empty_frame
 from quotelake.sources import filesystem
 
 
-def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
-    """A filter for the partitions that ``rows`` fall into. It lists them, so scans skip all other folders."""
-    partition = F.concat_ws("/", *[F.col(name).cast("string") for name in partition_by])
-    return partition.isin([row[0] for row in rows.select(partition).distinct().collect()])
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
     """A partitioned folder with a single writer. Any engine can read it; ``schema`` includes the partition columns."""
@@ -27,20 +21,31 @@ class PartitionedTable:
     partition_by: Sequence[str]
     file_format: str = "parquet"
 
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return filesystem.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
-        if not self.exists():
+        """The stored rows; none before the first write. Anything beside the partition folders is ignored."""
+        folders = self._folders()
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).format(self.file_format).load(self.path).select(self.schema.names)
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path).select(self.schema.names)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into, going by the partition columns that they have.
+
+        The partitions are listed first, so that the scan skips all other folders.
+        """
+        if not self._folders():
+            return self.read()
+        partition = F.concat_ws("/", *[F.col(name).cast("string") for name in self.partition_by if name in rows.columns])
+        return self.read().where(partition.isin([row[0] for row in rows.select(partition).distinct().collect()]))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all others. Repeating this changes nothing."""
-        # Rebalancing splits a large partition over several tasks and keeps small ones from scattering into many files.
-        writer = rows.select(self.schema.names).hint("rebalance", *self.partition_by).write
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall into and leave all others. Repeating this changes nothing.
+
+        Rebalancing costs a shuffle, but keeps every task from writing a small file into every partition. A large
+        partition is still split over several tasks.
+        """
+        rows = rows.select(self.schema.names)
+        writer = (rows.hint("rebalance", *self.partition_by) if rebalance else rows).write
         writer.option("partitionOverwriteMode", "dynamic").save(
             self.path, self.file_format, mode="overwrite", partitionBy=list(self.partition_by)
         )
@@ -52,21 +57,24 @@ class PartitionedTable:
         if the job stops while they are being published, the next merge publishes them again before it reads anything.
         ``resolve`` must give the same result when it meets the same changes twice.
         """
-        if not self.exists():
+        self._publish_pending()
+        if not self._folders():
             self.replace_partitions(changes)
             return
-        self._publish_pending()
-        merged = resolve(self.read().where(in_partitions_of(changes, self.partition_by)), changes)
+        merged = resolve(self.read_partitions_of(changes), changes)
         merged.write.options(**filesystem.MARK_SUCCESS).parquet(self._pending, mode="overwrite")
         self._publish_pending()
 
+    def _folders(self) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+
     @property
     def _pending(self) -> str:
-        return f"{self.path}/_pending"
+        return f"{self.path}/_pending/rows"
 
     def _publish_pending(self) -> None:
         published = f"{self._pending}/_PUBLISHED"
         saved = filesystem.exists(self.spark, f"{self._pending}/{filesystem.SUCCESS_MARKER}")
         if saved and not filesystem.exists(self.spark, published):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self._pending}/*.parquet"))
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending))
             filesystem.touch(self.spark, published)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.bronze.documents import raw_records
-from quotelake.functions.instants import SECONDS_PER_DAY
-from quotelake.operators.frames import empty_frame
+from quotelake.functions.instants import SECONDS_PER_DAY, utc_date
 from quotelake.silver.cleaning import FILLED_FIELD, REQUIRED_FIELDS, finish_rank, has_all, type_records
-from quotelake.sources import filesystem
+from quotelake.sources.partitioned_table import PartitionedTable
 from quotelake.streaming.runner import for_each_batch, run_until_caught_up
 
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
@@ -40,12 +39,7 @@ def monitor_quality(raw: DataFrame, table_path: str, checkpoint_path: str) -> Da
             F.count_if(age < 0).alias("future"),
         )
     )
-
-    def replace_counts(counts: DataFrame, _batch_id: int) -> None:
-        counts.hint("rebalance").write.parquet(table_path, mode="overwrite")
-
-    for_each_batch(hourly, replace_counts, checkpoint_path, output_mode="complete")
-    spark = raw.sparkSession
-    if not filesystem.exists(spark, table_path):
-        return empty_frame(spark, hourly.schema)
-    return spark.read.schema(hourly.schema).parquet(table_path)
+    by_year = hourly.withColumn("year", F.year(utc_date("window_start")))
+    table = PartitionedTable(raw.sparkSession, table_path, by_year.schema, ["year"])
+    for_each_batch(by_year, lambda counts, _: table.replace_partitions(counts), checkpoint_path, output_mode="complete")
+    return table.read().drop("year")

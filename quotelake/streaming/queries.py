@@ -10,7 +10,8 @@ from quotelake.streaming import landing, snapshots
 
 def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all bronze documents, each picked up exactly once."""
-    return landing.append_typed_records(stream_table(spark, data_dir, "bronze_documents"), *_new_locations(spark))
+    documents = stream_table(spark, data_dir, "bronze_documents", spread=True)
+    return landing.append_typed_records(documents, *_new_locations(spark))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

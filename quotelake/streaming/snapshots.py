@@ -6,18 +6,19 @@ store. A batch reads only the partitions that it touches.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from quotelake.analytics.closes import QUOTE_ORDER
 from quotelake.functions.instants import utc_date
 from quotelake.gold.stable_keys import smallest_keys
 from quotelake.gold.star import with_crypto_key
 from quotelake.operators.dedupe import keep_last
-from quotelake.operators.scratch import cached, scratch_table
+from quotelake.operators.parallel import concurrently
+from quotelake.operators.scratch import scratch_table
 from quotelake.schemas import IDENTITY, MEASURES, RECORD_FIELDS, schema_of
 from quotelake.silver.cleaning import FILLED_FIELD
 from quotelake.silver.keys import SNAPSHOT_KEY, identified_quotes, priced_quotes, quotes
-from quotelake.sources.partitioned_table import PartitionedTable, in_partitions_of
+from quotelake.sources.partitioned_table import PartitionedTable
 from quotelake.streaming.runner import for_each_batch
 
 # max_supply is left out, because its filled value differs between deliveries of the same quote.
@@ -32,7 +33,7 @@ _CANDLES = schema_of(
     **dict.fromkeys(["open_price", "high_price", "low_price", "close_price"], DoubleType()),
     snapshots=LongType(),
 )
-_KEYED_ROWS = schema_of("row_id", *RECORD_FIELDS, "crypto_key", batch_id=LongType())
+_KEYED_ROWS = schema_of("row_id", *RECORD_FIELDS, "crypto_key", table=StringType(), batch_id=LongType())
 
 
 def append_distinct_quotes(silver: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
@@ -40,7 +41,7 @@ def append_distinct_quotes(silver: DataFrame, table_path: str, checkpoint_path:
     table = PartitionedTable(silver.sparkSession, table_path, _DISTINCT_QUOTES, ["date", "batch_id"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        earlier = table.read().where(in_partitions_of(batch, ["date"]) & (F.col("batch_id") < batch_id))
+        earlier = table.read_partitions_of(batch).where(F.col("batch_id") < batch_id)
         same_quote = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in QUOTE_CONTENT]
         unseen = batch.distinct().alias("new").join(earlier.alias("old"), same_quote, "left_anti")
         table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
@@ -54,11 +55,10 @@ def maintain_current_quotes(silver: DataFrame, table_path: str, checkpoint_path:
     table = PartitionedTable(silver.sparkSession, table_path, _CURRENT_QUOTES, ["bucket"])
 
     def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, ["id"], QUOTE_ORDER, _CURRENT_QUOTES.names)
+        return keep_last(rows, ["id", "bucket"], QUOTE_ORDER, _CURRENT_QUOTES.names)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with cached(newest(batch)) as arriving:
-            table.merge(arriving, lambda stored, changes: newest(stored.unionByName(changes)))
+        table.merge(newest(batch), lambda stored, arriving: newest(stored.unionByName(arriving)))
 
     for_each_batch(quotes(silver).withColumn("bucket", F.pmod(F.hash("id"), buckets)), upsert, checkpoint_path)
     return table.read().drop("bucket")
@@ -75,34 +75,29 @@ def maintain_daily_candles(silver: DataFrame, root: str, checkpoint_path: str) -
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.withColumn("batch_id", F.lit(batch_id)).select(_PRICES.names)
-        earlier = prices.read().where(in_partitions_of(batch, ["date"]) & (F.col("batch_id") < batch_id))
-        candles.replace_partitions(_candles(arriving.unionByName(earlier)))
-        prices.replace_partitions(arriving)
+        earlier = prices.read_partitions_of(batch).where(F.col("batch_id") < batch_id)
+        revised = _candles(arriving.unionByName(earlier))
+        concurrently(batch.sparkSession, lambda: candles.replace_partitions(revised), lambda: prices.replace_partitions(arriving))
 
     for_each_batch(_dated(priced_quotes(silver)), revise, checkpoint_path)
     return candles.read()
 
 
 def route_by_asset_key(silver: DataFrame, dim_crypto: DataFrame, root: str, checkpoint_path: str) -> DataFrame:
-    """Append rows that find their asset key to ``root/resolved``, and the others to ``root/quarantine``.
+    """Append rows that find their asset key to the table ``root/table=resolved``, others to ``root/table=quarantine``.
 
-    Returns both tables as one, with a ``status`` of ``resolved`` or ``orphan``.
+    One write fills both, so each row is looked up once. Returns them together, with a ``status`` column.
     """
     keys = scratch_table(smallest_keys(dim_crypto, IDENTITY, "crypto_key"), "asset-keys")
-    resolved, quarantine = (
-        PartitionedTable(silver.sparkSession, f"{root}/{name}", _KEYED_ROWS, ["batch_id"])
-        for name in ("resolved", "quarantine")
-    )
-    has_key = F.col("crypto_key").isNotNull()
+    tables = PartitionedTable(silver.sparkSession, root, _KEYED_ROWS, ["table", "batch_id"])
+    resolved = F.when(F.col("crypto_key").isNotNull(), "resolved")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_crypto_key(batch, keys).withColumn("batch_id", F.lit(batch_id))) as keyed:
-            resolved.replace_partitions(keyed.where(has_key))
-            quarantine.replace_partitions(keyed.where(~has_key))
+        destination = {"table": resolved.otherwise("quarantine"), "batch_id": F.lit(batch_id)}
+        tables.replace_partitions(with_crypto_key(batch, keys).withColumns(destination), rebalance=False)
 
     for_each_batch(identified_quotes(silver), route, checkpoint_path)
-    both = resolved.read().union(quarantine.read()).drop("batch_id")
-    return both.withColumn("status", F.when(has_key, "resolved").otherwise("orphan"))
+    return tables.read().drop("table", "batch_id").withColumn("status", resolved.otherwise("orphan"))
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.errors import ValidationError
 from quotelake.functions.instants import calendar_columns
 from quotelake.gold.stable_keys import new_members, next_free_key, smallest_keys
 from quotelake.gold.star import Star, asset_members, instant_members, join_dimensions, with_crypto_key, with_date_key
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.guards import require_star_integrity
+from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_table
 from quotelake.schemas import IDENTITY, RECORD_FIELDS
 from quotelake.silver.keys import SNAPSHOT_KEY, identified_quotes
-from quotelake.warehouse.stage import row_counts
 from quotelake.warehouse.tables import DIM_CRYPTO, DIM_DATE, FACTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,33 +32,34 @@ def append_snapshots(silver: DataFrame, warehouse: Warehouse, load_date: date) -
     Stored rows and keys never change. Every step compares with what is stored, so the load can be repeated after a stop
     at any point without adding anything twice.
     """
-    rows_before = dict(row_counts(warehouse).collect())
     stored = warehouse.star()
     known = join_dimensions(stored).select("id", F.col("timestamp").alias("last_updated")).distinct()
     offered = keep_last(identified_quotes(silver), SNAPSHOT_KEY, ["row_id"], [*RECORD_FIELDS, "row_id"])
     missing = scratch_table(offered.join(known, SNAPSHOT_KEY, "left_anti"), "missing-snapshots")
 
-    _extend_dimensions(missing, stored, warehouse)
+    assets_added, instants_added = concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(DIM_CRYPTO, _new_assets(missing, stored.dim_crypto)),
+        lambda: warehouse.append(DIM_DATE, _new_instants(missing, stored.dim_date)),
+    )
     extended = warehouse.star()
     facts = with_crypto_key(missing, smallest_keys(extended.dim_crypto, IDENTITY, "crypto_key"))
     facts = with_date_key(facts, smallest_keys(extended.dim_date, ["timestamp"], "date_key"), key_source=missing)
-    warehouse.append(FACTS, facts.withColumn("appended_on", F.lit(load_date)))
+    facts_added = warehouse.append(FACTS, facts.withColumn("appended_on", F.lit(load_date)))
 
     loaded = warehouse.star()
     require_star_integrity(loaded.facts, {"crypto_key": loaded.dim_crypto, "date_key": loaded.dim_date})
-    appended = {table: rows - rows_before[table] for table, rows in row_counts(warehouse).collect()}
-    expected = missing.count()
-    if appended[FACTS] != expected:
-        raise ValidationError(f"Appended {appended[FACTS]} facts for {expected} new snapshots")
+    appended = {DIM_CRYPTO: assets_added, DIM_DATE: instants_added, FACTS: facts_added}
     logger.info("Appended %s", appended)
     return appended
 
 
-def _extend_dimensions(snapshots: DataFrame, stored: Star, warehouse: Warehouse) -> None:
-    first_asset_key = next_free_key(stored.dim_crypto, "crypto_key")
-    assets = new_members(asset_members(snapshots), stored.dim_crypto, IDENTITY, "crypto_key", first_asset_key)
-    warehouse.append(DIM_CRYPTO, assets)
+def _new_assets(snapshots: DataFrame, dim_crypto: DataFrame) -> DataFrame:
+    first_key = next_free_key(dim_crypto, "crypto_key")
+    return new_members(asset_members(snapshots), dim_crypto, IDENTITY, "crypto_key", first_key)
 
-    first_date_key = next_free_key(stored.dim_date, "date_key")
-    instants = new_members(instant_members(snapshots), stored.dim_date, ["timestamp"], "date_key", first_date_key)
-    warehouse.append(DIM_DATE, instants.withColumns(calendar_columns("timestamp")))
+
+def _new_instants(snapshots: DataFrame, dim_date: DataFrame) -> DataFrame:
+    first_key = next_free_key(dim_date, "date_key")
+    instants = new_members(instant_members(snapshots), dim_date, ["timestamp"], "date_key", first_key)
+    return instants.withColumns(calendar_columns("timestamp"))

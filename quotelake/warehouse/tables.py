@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quotelake.gold.star import Star
 from quotelake.operators.frames import empty_frame
+from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import CALENDAR, FACT_COLUMNS, IDENTITY, schema_of
 from quotelake.sources import filesystem
@@ -57,6 +58,8 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted()} {self._location_clause()}")
         using = f"USING {self.provider}" if self.provider else ""
         for name, schema in self.layout.items():
+            if self.location is not None:
+                filesystem.make_folder(self.spark, f"{self.location}/{name.lower()}")
             columns = ", ".join(f"`{column.name.upper()}` {column.dataType.simpleString()}" for column in schema)
             definition = f"({columns}) {using} {self._location_clause(name.lower())}"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._quoted(name)} {definition}")
@@ -70,9 +73,12 @@ class Warehouse:
         tables = (self.table(name) for name in TABLES)
         return Star(*(table.toDF(*map(str.lower, table.columns)) for table in tables))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, matching columns by name."""
-        conform(rows, self.table(name).schema).write.insertInto(self._quoted(name))
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add rows to a table, matching columns by name, and return their number."""
+        written = Observation()
+        counted = conform(rows, self.table(name).schema).observe(written, F.count("*").alias("rows"))
+        counted.write.insertInto(self._quoted(name))
+        return written.get["rows"]
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, matching columns by name."""
@@ -84,9 +90,14 @@ class Warehouse:
         There is no transaction across tables. The facts are therefore emptied first and loaded last: a reader may find
         no facts for a while, but never facts whose keys belong to other dimensions.
         """
-        self.overwrite(FACTS, empty_frame(self.spark, self.layout[FACTS]))
-        for name, rows in zip(TABLES, star, strict=True):
-            self.overwrite(name, rows)
+        if not self.table(FACTS).isEmpty():
+            self.overwrite(FACTS, empty_frame(self.spark, self.layout[FACTS]))
+        concurrently(
+            self.spark,
+            lambda: self.overwrite(DIM_CRYPTO, star.dim_crypto),
+            lambda: self.overwrite(DIM_DATE, star.dim_date),
+        )
+        self.overwrite(FACTS, star.facts)
 
     def _quoted(self, *table: str) -> str:
         return ".".join("`" + part.replace("`", "``") + "`" for part in (*self.database.split("."), *table))

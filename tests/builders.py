@@ -101,3 +101,21 @@ def settings(spark, changes):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def two_days_of_records():
+    """Seven records with a padded id, a padded name, a bad price, a rename, unknown supplies and a repeat."""
+    later = {"last_updated": "2024-12-31T09:00:00.000Z"}
+    return (
+        [
+            record("alpha", symbol="ALP", current_price=100, max_supply=1),
+            record("beta", id=" Beta ", current_price="2.5", max_supply=2, last_updated="2024-12-30T10:15:40.000Z"),
+            record("gamma", name="Gamma ", current_price=7, max_supply=None),
+            record("delta", current_price="n/a", max_supply=10, last_updated="2024-12-30T10:16:00.000Z"),
+        ],
+        [
+            record("alpha", name="Alpha v2", current_price=110, max_supply=3, **later),
+            record("epsilon", max_supply=None, **later),
+            record("epsilon", max_supply=None, **later),
+        ],
+    )

@@ -48,3 +48,8 @@ def data_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dataset(request):
+    return request.getfixturevalue(request.param)
