@@ -46,35 +46,42 @@ def top_movers(silver: DataFrame, count: int = 10) -> DataFrame:
 
 def membership_changes(silver: DataFrame, size: int = TRACKED_ASSETS) -> DataFrame:
     """The assets whose reported rank enters or leaves the top ``size`` from one day with data to the next."""
-    ranked_quotes = quotes(silver).dropna(subset="market_cap_rank")
-    by_date = Window.orderBy("date")
-    # One row per day, so the calendar bounds both this window and the broadcast.
-    calendar = ranked_quotes.select(utc_date("last_updated").alias("date")).distinct()
-    calendar = calendar.withColumns({"previous_date": F.lag("date").over(by_date), "next_date": F.lead("date").over(by_date)})
-    ranks = daily_closes(ranked_quotes, ["market_cap_rank"]).join(F.broadcast(calendar), "date")
-
-    def rank_on(date: str, neighbour) -> Column:
-        return F.when(neighbour("date").over(asset_days()) == F.col(date), neighbour("market_cap_rank").over(asset_days()))
 
     def is_member(rank: str) -> Column:
         return F.coalesce(F.col(rank).between(1, size), F.lit(False))
 
-    def movement(kind: str, date: str, previous_rank: str, current_rank: str) -> Column:
-        fields = {"date": date, "movement": F.lit(kind), "previous_rank": previous_rank, "current_rank": current_rank}
-        return F.struct(*named(fields))
-
-    # Every change involves a day of membership: it is either the way into that day or the way out of it.
-    way_in = movement("entered", "date", "rank_before", "market_cap_rank")
-    way_out = movement("left", "next_date", "market_cap_rank", "rank_after")
+    # Every change involves a day of membership: it is either the step into that day or the step out of it.
+    step_in = {"date": "date", "movement": F.lit("entered"), "previous_rank": "rank_before", "current_rank": "rank"}
+    step_out = {"date": "date_after", "movement": F.lit("left"), "previous_rank": "rank", "current_rank": "rank_after"}
+    steps = F.array(F.when(F.col("date_before").isNotNull(), F.struct(*named(step_in))), F.struct(*named(step_out)))
     return (
-        ranks.withColumns({"rank_before": rank_on("previous_date", F.lag), "rank_after": rank_on("next_date", F.lead)})
-        .where(is_member("market_cap_rank"))
-        .select("id", F.inline(F.array(F.when(F.col("previous_date").isNotNull(), way_in), way_out)))
+        _ranks_with_neighbours(silver)
+        .where(is_member("rank"))
+        .select("id", F.inline(steps))
         .where(F.col("date").isNotNull() & (is_member("previous_rank") != is_member("current_rank")))
         .select("date", "id", "movement", "previous_rank", "current_rank")
     )
 
 
+def _ranks_with_neighbours(silver: DataFrame) -> DataFrame:
+    """Each asset's daily ``rank``, the market's dates before and after that day, and the asset's ranks on those."""
+    ranked = quotes(silver).withColumnRenamed("market_cap_rank", "rank").dropna(subset="rank")
+    # One row per day, so the calendar bounds both this window and the broadcast.
+    by_date = Window.orderBy("date")
+    calendar = (
+        ranked.select(utc_date("last_updated").alias("date"))
+        .distinct()
+        .withColumns({"date_before": F.lag("date").over(by_date), "date_after": F.lead("date").over(by_date)})
+    )
+    before, after = (neighbour(F.struct("date", "rank")).over(asset_days()) for neighbour in (F.lag, F.lead))
+    return (
+        daily_closes(ranked, ["rank"])
+        .join(F.broadcast(calendar), "date")
+        .withColumn("rank_before", F.when(before["date"] == F.col("date_before"), before["rank"]))
+        .withColumn("rank_after", F.when(after["date"] == F.col("date_after"), after["rank"]))
+    )
+
+
 def capitalisation_index(silver: DataFrame, base_level: float = 100.0) -> DataFrame:
     """A daily price index. Returns are weighted by the previous day's capitalisation, so listings do not move it."""
     closes = daily_closes(priced_quotes(silver), ["current_price", "market_cap"])
@@ -87,7 +94,8 @@ def capitalisation_index(silver: DataFrame, base_level: float = 100.0) -> DataFr
             (F.sum(F.col("return") * F.col("weight")) / F.sum("weight")).alias("index_return"),
         )
     )
-    return days.withColumn("index_level", base_level * F.product(1 + F.col("index_return")).over(Window.orderBy("date")))
+    growth = F.product(1 + F.col("index_return")).over(Window.orderBy("date"))
+    return days.withColumn("index_level", base_level * growth)
 
 
 def volume_price_trend(silver: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def _tighten(limits: dict, summary: Row, sigmas: float) -> dict | None:
     reach = sigmas * summary.stddev_change_pct * _LIMIT_SLACK
     low, high = summary.mean_change_pct - reach, summary.mean_change_pct + reach
     if reach > 0 and (summary.lowest < low or summary.highest > high):
-        return limits | {"rounds": limits["rounds"] + 1, "low": max(low, limits["low"]), "high": min(high, limits["high"])}
+        narrower = {"low": max(low, limits["low"]), "high": min(high, limits["high"])}
+        return limits | narrower | {"rounds": limits["rounds"] + 1}
     return None
 
 

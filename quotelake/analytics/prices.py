@@ -46,7 +46,7 @@ def rolling_statistics(silver: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(silver: DataFrame) -> DataFrame:
-    """Each asset's greatest fall from an earlier peak, over all its instants. Ties go to the earliest peak and trough."""
+    """Each asset's greatest fall from an earlier peak. Ties go to the earliest peak and trough."""
     prices = keep_last(priced_quotes(silver), SNAPSHOT_KEY, ["row_id"], ["current_price"])
     earliest_first = (-F.unix_micros("last_updated")).alias("earliest_first")
     point = F.struct("current_price", earliest_first, "last_updated")
@@ -94,7 +94,7 @@ def weekly_returns(silver: DataFrame) -> DataFrame:
 def quotes_at_selections(selections: DataFrame, silver: DataFrame) -> DataFrame:
     """Each selection with the last quote of its asset at or before it, however old; nulls if there is none.
 
-    Quotes and selections are merged into one timeline per asset, so no selection is ever paired with all earlier quotes.
+    Quotes and selections are merged into one timeline per asset, so no selection is paired with all earlier quotes.
     """
     quote_events = priced_quotes(silver).select(
         "id",
@@ -109,7 +109,8 @@ def quotes_at_selections(selections: DataFrame, silver: DataFrame) -> DataFrame:
         F.lit(True).alias("is_selection"),
         F.col("selection_id").alias("event_id"),
     )
-    timelines = OrderedGroups.of(union_all([quote_events, selection_events]), ["id"], ["at", "is_selection", "event_id"])
+    events = union_all([quote_events, selection_events])
+    timelines = OrderedGroups.of(events, ["id"], ["at", "is_selection", "event_id"])
     quote = F.when(~F.col("is_selection"), F.struct("at", "event_id", "current_price"))
     return (
         timelines.add(quote=running_max(quote))

@@ -72,7 +72,8 @@ TOP_250_TURNOVER = f"""WITH {_closes_cte("market_cap_rank IS NOT NULL")},
 steps AS (
     SELECT date, lag(date) OVER (ORDER BY date) AS previous_date FROM closes GROUP BY date
     QUALIFY previous_date IS NOT NULL),
-earlier AS (SELECT steps.date, id, market_cap_rank AS previous_rank FROM steps JOIN closes ON closes.date = previous_date),
+earlier AS (
+    SELECT steps.date, id, market_cap_rank AS previous_rank FROM steps JOIN closes ON closes.date = previous_date),
 later AS (SELECT date, id, market_cap_rank AS current_rank FROM steps JOIN closes USING (date))
 SELECT date, id, if(current_rank BETWEEN 1 AND 250, 'entered', 'left') AS movement, previous_rank, current_rank
 FROM earlier FULL JOIN later USING (date, id)

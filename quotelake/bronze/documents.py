@@ -112,7 +112,7 @@ def field_census(documents: DataFrame) -> DataFrame:
     normalized = normalize_field_name("raw_name")
     return (
         per_document.groupBy("raw_name")
-        .agg(F.sum("records").alias("records"), F.sum("null_values").alias("null_values"), F.count("*").alias("documents"))
+        .agg(*[F.sum(name).alias(name) for name in ("records", "null_values")], F.count("*").alias("documents"))
         .select(
             "raw_name",
             normalized.alias("normalized_name"),

@@ -69,7 +69,7 @@ class BronzeLake:
 
     def _documents(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
         def text_files(pattern: str, whole_files: bool, object_name: Column) -> DataFrame:
-            files = new_reader().text(self.root, wholetext=whole_files, pathGlobFilter=pattern, recursiveFileLookup=True)
+            files = new_reader().text(self.root, whole_files, pathGlobFilter=pattern, recursiveFileLookup=True)
             modified = F.col("_metadata.file_modification_time")
             return files.select(object_name, modified, "value").toDF(*BRONZE_DOCUMENTS.names)
 

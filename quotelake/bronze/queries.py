@@ -103,7 +103,8 @@ def bronze_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's field names in lower case, with underscores for spaces."""
     records = documents.unnest_records(_stored_documents(spark, data_dir))
-    return records.select("src_file", "src_pos", F.array_join(documents.normalized_field_names(), ",").alias("field_names"))
+    field_names = F.array_join(documents.normalized_field_names(), ",")
+    return records.select("src_file", "src_pos", field_names.alias("field_names"))
 
 
 def project_market_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Run the daily job, a backfill, a dashboard view or a named query."""
+"""Run the daily job, maintain the lake, or compute dashboard views and named queries."""
 
 import argparse
 import logging
@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.catalog import QUERIES
+from quotelake.dashboards.extracts import write_extracts
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.dashboards.views import VIEWS
 from quotelake.errors import ConfigurationError, QuotelakeError
@@ -16,6 +17,7 @@ from quotelake.plans.daily_run import STAGE_NAMES, DailyRun, Lake
 from quotelake.plans.progress import RetryPolicy
 from quotelake.schemas import API_RESPONSES
 from quotelake.session import build_session
+from quotelake.silver.importing import import_dated_files
 from quotelake.silver.replay import backfill_from_bronze
 from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages, page_requests
 from quotelake.warehouse.tables import Warehouse
@@ -66,6 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add_command("backfill", _backfill, lake)
     backfill.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="DATE")
 
+    import_silver = add_command("import-silver", _import_silver, lake)
+    import_silver.add_argument("source", help="folder with one Parquet file per YYYY/MM/DD")
+
+    extracts = add_command("extracts", _extracts, lake)
+    extracts.add_argument("--run-date", type=date.fromisoformat, help="date to store them under (default: today)")
+
     dashboard = add_command("dashboard", _dashboard, lake, output)
     dashboard.add_argument("view", choices=VIEWS)
     dashboard.add_argument("--assets", nargs="+", metavar="ID", help="only these assets")
@@ -115,6 +123,18 @@ def _backfill(arguments: argparse.Namespace) -> None:
     backfill_from_bronze(lake.bronze.read(), lake.silver, arguments.run_dates)
 
 
+def _import_silver(arguments: argparse.Namespace) -> None:
+    """Take over silver runs that another tool wrote."""
+    run_dates = import_dated_files(arguments.source, Lake.under(_session(), arguments.lake).silver)
+    logger.info("Imported %d runs", len(run_dates))
+
+
+def _extracts(arguments: argparse.Namespace) -> None:
+    """Store all dashboard views of the latest complete gold run in LAKE/extracts."""
+    snapshots = star_snapshots(Lake.under(_session(), arguments.lake).gold.latest())
+    write_extracts(snapshots, f"{arguments.lake}/extracts", arguments.run_date or datetime.now(UTC).date())
+
+
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Compute a dashboard view on the lake's latest complete gold run."""
     snapshots = star_snapshots(Lake.under(_session(), arguments.lake).gold.latest())

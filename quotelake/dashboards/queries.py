@@ -1,12 +1,17 @@
 """The dashboard views on the latest complete gold run of a dataset folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.dashboards import filters, views
+from quotelake.dashboards.extracts import write_extracts
 from quotelake.gold.runs import GoldRuns
 from quotelake.gold.snapshots import star_snapshots
 from quotelake.gold.star import join_dimensions
-from quotelake.sources.dataset import read_table
+from quotelake.operators.frames import count_each
+from quotelake.operators.scratch import scratch_path
+from quotelake.sources.dataset import DEFAULT_RUN_DATE, read_table
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,11 @@ def performance_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.performance_heatmap(_snapshots(spark, data_dir))
 
 
+def performance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap with a row per asset and a column per date."""
+    return views.performance_grid(_snapshots(spark, data_dir))
+
+
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market summarised by day, month, quarter, year and overall."""
     return views.calendar_rollup(_snapshots(spark, data_dir))
@@ -73,9 +83,14 @@ def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of the assets that were opened from the main dashboard."""
     selections = read_table(spark, data_dir, "asset_selections")
     snapshots = star_snapshots(filters.select_assets(GoldRuns.of_dataset(spark, data_dir).latest(), selections))
-    return snapshots.select(
-        "id", "timestamp", "symbol", "name", "current_price", "total_volume", "market_cap", "price_change_percentage_24h"
-    )
+    measures = ["current_price", "total_volume", "market_cap", "price_change_percentage_24h"]
+    return snapshots.select("id", "timestamp", "symbol", "name", *measures)
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Store all views from one pass over the star, in a new scratch location, and count the rows of each."""
+    extracts = write_extracts(_snapshots(spark, data_dir, with_names=True), scratch_path(spark, "extracts"), run_date)
+    return count_each(extracts, "view")
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ SELECT id, date, if(abs(mean) <= 1e-9, 0, mean) AS mean_change_pct, value_count
     SELECT id, date, avg(price_change_percentage_24h) AS mean, count(price_change_percentage_24h) AS value_count
     FROM snapshots GROUP BY id, date)"""
 
+PERFORMANCE_GRID = f"PIVOT ({PERFORMANCE_HEATMAP}) ON date USING max(mean_change_pct) GROUP BY id"
+
 CALENDAR_ROLLUP = f"""WITH {RUNS_CTE}
 SELECT level, period, count(*) AS snapshots, count(DISTINCT id) AS asset_count, avg(total_volume) AS mean_volume,
     avg(price_change_percentage_24h) AS mean_change_pct
@@ -72,3 +74,21 @@ FROM snapshots WINDOW asset AS (PARTITION BY id) QUALIFY timestamp = last_seen""
 DRILL_THROUGH = f"""WITH {RUNS_CTE}
 SELECT id, timestamp, symbol, name, current_price, total_volume, market_cap, price_change_percentage_24h
 FROM snapshots WHERE id IN (SELECT {key("id")} FROM asset_selections)"""
+
+DASHBOARD_EXTRACTS = " UNION ALL ".join(
+    f"SELECT '{view}' AS view, count(*) AS row_count FROM ({sql})"
+    for view, sql in {
+        "market_kpis": MARKET_KPIS,
+        "top_by_volume": TOP_BY_VOLUME,
+        "volume_price_scatter": VOLUME_PRICE_SCATTER,
+        "price_evolution": PRICE_EVOLUTION,
+        "performance_heatmap": PERFORMANCE_HEATMAP,
+        "performance_grid": f"SELECT DISTINCT id FROM ({PERFORMANCE_HEATMAP})",
+        "calendar_rollup": CALENDAR_ROLLUP,
+        "price_history": PRICE_HISTORY,
+        "volume_history": VOLUME_HISTORY,
+        "market_cap_history": MARKET_CAP_HISTORY,
+        "change_24h": CHANGE_24H,
+        "asset_profile": ASSET_PROFILE,
+    }.items()
+)

@@ -81,6 +81,12 @@ def performance_heatmap(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def performance_grid(snapshots: DataFrame) -> DataFrame:
+    """The heatmap in wide form: a row per asset and a column per date, null where the asset has no value."""
+    dates = sorted(row.date for row in snapshots.select("date").distinct().collect())
+    return performance_heatmap(snapshots).groupBy("id").pivot("date", dates).agg(F.max("mean_change_pct"))
+
+
 def calendar_rollup(snapshots: DataFrame) -> DataFrame:
     """Snapshots, distinct assets, mean volume and mean change for every day, month, quarter and year, and overall."""
     hierarchy = {"year": F.year("date"), "quarter": F.quarter("date"), "month": F.month("date")}
@@ -157,6 +163,7 @@ VIEWS = {
         volume_price_scatter,
         price_evolution,
         performance_heatmap,
+        performance_grid,
         calendar_rollup,
         price_history,
         volume_history,

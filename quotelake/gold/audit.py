@@ -61,7 +61,8 @@ def integrity_by_run(tables: Star) -> DataFrame:
             key_findings(tables.dim_date, "date_key", "unused_instants"),
         ]
     )
-    names = ["fact_rows", "unknown_crypto_key", "unknown_date_key", "repeated_facts", "unused_assets", "unused_instants"]
+    names = ["fact_rows", "unknown_crypto_key", "unknown_date_key", "repeated_facts"]
+    names += ["unused_assets", "unused_instants"]
     return findings.groupBy("run_date").agg(*[sum_or_zero(name).alias(name) for name in names])
 
 
@@ -118,9 +119,6 @@ def preview(star: Star, rows: int = PREVIEW_ROWS) -> DataFrame:
         first_rows = table.orderBy(order).limit(rows)
         return first_rows.select(F.lit(name).alias("table_name"), position.alias("position"), *columns)
 
-    return union_all(
-        [
-            head(star.dim_date, "dim_date", "date_key", ["date_key", "timestamp", "date"]),
-            head(star.facts, "fact_crypto_snapshot", "row_id", [*FACT_KEYS, "current_price", "market_cap", "total_volume"]),
-        ]
-    )
+    fact_columns = [*FACT_KEYS, "current_price", "market_cap", "total_volume"]
+    instants = head(star.dim_date, "dim_date", "date_key", ["date_key", "timestamp", "date"])
+    return union_all([instants, head(star.facts, "fact_crypto_snapshot", "row_id", fact_columns)])

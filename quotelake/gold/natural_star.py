@@ -15,6 +15,7 @@ from quotelake.operators.dedupe import keep_last
 from quotelake.operators.guards import require_star_integrity
 from quotelake.operators.lookup import lookup
 from quotelake.operators.parallel import concurrently
+from quotelake.operators.writing import writer
 from quotelake.silver.keys import identified_quotes
 
 FACT_MEASURES = [
@@ -35,10 +36,11 @@ def build_natural_star(silver: DataFrame) -> Star:
         .withColumnsRenamed({"id": "coin_id", "last_updated": "collected_at"})
         .withColumn("date_id", utc_date("collected_at"))
     )
-    calendar = {"year": F.year, "month": F.month, "week": F.weekofyear, "day": F.dayofmonth}
+    parts = {"year": F.year, "month": F.month, "week": F.weekofyear, "day": F.dayofmonth}
+    calendar = {name: part("date_id") for name, part in parts.items()}
     return Star(
         dim_crypto=keep_last(quotes, ["coin_id"], ["collected_at", "row_id"], ["name", "symbol", "market_cap_rank"]),
-        dim_date=quotes.select("date_id").distinct().withColumns({name: of("date_id") for name, of in calendar.items()}),
+        dim_date=quotes.select("date_id").distinct().withColumns(calendar),
         facts=keep_last(quotes, ["coin_id", "collected_at"], ["row_id"], ["date_id", *FACT_MEASURES]),
     )
 
@@ -47,7 +49,7 @@ def write_natural_star(star: Star, root: str) -> Star:
     """Replace the three tables under ``root``, validate their keys, and return them as stored."""
 
     def write(table: DataFrame, path: str) -> DataFrame:
-        table.write.parquet(path, mode="overwrite")
+        writer(table).parquet(path, mode="overwrite")
         return table.sparkSession.read.schema(table.schema).parquet(path)
 
     writes = [partial(write, table, f"{root}/{name}") for name, table in zip(TABLE_NAMES, star, strict=True)]

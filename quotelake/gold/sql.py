@@ -86,7 +86,8 @@ LEFT JOIN complete_runs USING (run_date)"""
 
 
 def _unmatched(table: str, other: str, column: str) -> str:
-    return f"(SELECT count(*) FROM {table} t ANTI JOIN {other} USING (run_date, {column}) WHERE t.run_date = r.run_date)"
+    return f"""(SELECT count(*) FROM {table} t ANTI JOIN {other} USING (run_date, {column})
+        WHERE t.run_date = r.run_date)"""
 
 
 GOLD_INTEGRITY_CHECK = f"""

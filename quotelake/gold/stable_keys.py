@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.gold.star import asset_members, assign_keys
 from quotelake.operators.guards import require_unique
+from quotelake.operators.writing import writer
 from quotelake.schemas import IDENTITY, schema_of
 
 _STORED_ASSETS = schema_of("crypto_key", *IDENTITY)
@@ -28,14 +29,16 @@ def next_free_key(dimension: DataFrame, key: str) -> int:
     return (dimension.agg(F.max(key)).first()[0] or 0) + 1
 
 
-def new_members(members: DataFrame, dimension: DataFrame, natural_key: Sequence[str], key: str, start: int) -> DataFrame:
+def new_members(
+    members: DataFrame, dimension: DataFrame, natural_key: Sequence[str], key: str, start: int
+) -> DataFrame:
     """The members that the dimension lacks, with keys from ``start`` in order of first appearance."""
     return assign_keys(members.join(dimension.select(*natural_key), list(natural_key), "left_anti"), key, start)
 
 
 def store_assets(dim_crypto: DataFrame, path: str) -> None:
     """Start a stored asset dimension. Fails if there already is one, since its keys may be in use."""
-    dim_crypto.select(_STORED_ASSETS.names).write.parquet(path)
+    writer(dim_crypto.select(_STORED_ASSETS.names)).parquet(path)
 
 
 def read_assets(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +51,7 @@ def merge_assets(silver: DataFrame, path: str) -> DataFrame:
     stored = read_assets(silver.sparkSession, path)
     first_new_key = next_free_key(stored, "crypto_key")
     added = new_members(asset_members(silver), stored, IDENTITY, "crypto_key", first_new_key)
-    added.select(_STORED_ASSETS.names).write.parquet(path, mode="append")
+    writer(added.select(_STORED_ASSETS.names)).parquet(path, mode="append")
 
     merged = read_assets(silver.sparkSession, path)
     require_unique(merged, "crypto_key")

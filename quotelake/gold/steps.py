@@ -45,7 +45,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_crypto_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset key that each fact candidate finds, if any."""
     silver = _silver(spark, data_dir)
-    keyed = star.with_crypto_key(star.fact_candidates(silver), star.build_dim_crypto(silver), keys.identified_quotes(silver))
+    dim_crypto = star.build_dim_crypto(silver)
+    keyed = star.with_crypto_key(star.fact_candidates(silver), dim_crypto, keys.identified_quotes(silver))
     return keyed.select("row_id", *IDENTITY, "crypto_key")
 
 

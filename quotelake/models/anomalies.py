@@ -46,7 +46,8 @@ def score_snapshots(silver: DataFrame, threshold: float = 10.0) -> DataFrame:
     scored = distances.select(*snapshots.columns, *named({f"{signal}_score": score(signal) for signal in SIGNALS}))
     scored = scored.withColumn("score", F.greatest(F.lit(0.0), *[f"{signal}_score" for signal in SIGNALS]))
     is_anomaly = F.col("score") > threshold
-    suspect = F.coalesce(*[F.when(F.col(f"{signal}_score") == F.col("score"), name) for signal, name in SIGNALS.items()])
+    suspects = [F.when(F.col(f"{signal}_score") == F.col("score"), name) for signal, name in SIGNALS.items()]
+    suspect = F.coalesce(*suspects)
     return scored.withColumns({"is_anomaly": is_anomaly, "suspect": F.when(is_anomaly, suspect)})
 
 

@@ -1,16 +1,20 @@
 """Peer segments: assets of similar size, trading activity and price movement, found by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.dedupe import keep_last
+from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import checkpoint
 from quotelake.silver.keys import SNAPSHOT_KEY, quotes
 
 FEATURES = ("log_cap", "log_turnover", "log_move")
-MAX_FITS = 5
+# A single start often settles on a poor split, such as a segment of one outlier.
+STARTS = 4
 # A feature that spreads less than this is constant; standardising it would blow its rounding errors up.
 ROUNDING_NOISE = 1e-12
 
@@ -23,15 +27,12 @@ def segment_assets(silver: DataFrame, segments: int = 4) -> DataFrame:
         return assets.select("id", *FEATURES, F.lit(0).alias("segment"))
 
     points = assets.withColumn("point", array_to_vector("point"))
-    # A start can leave a segment empty, mostly among very few assets. Another seed and more candidates then help.
-    for attempt in range(MAX_FITS):
-        kmeans = KMeans(featuresCol="point", k=attainable, seed=attempt, initSteps=2 + 4 * attempt, maxIter=200, tol=1e-3)
-        model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == attainable:
-            break
-
-    sizes = [center[0] for center in model.clusterCenters()]
-    largest_first = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
+    kmeans = KMeans(featuresCol="point", k=attainable, initSteps=5, maxIter=200, tol=1e-3)
+    starts = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(STARTS)]
+    model = min(concurrently(silver.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
+
+    caps = [center[0] for center in model.clusterCenters()]
+    largest_first = sorted(range(len(caps)), key=lambda cluster: -caps[cluster])
     segment = F.array_position(F.lit(largest_first), F.col("prediction")) - 1
     return model.transform(points).select("id", *FEATURES, segment.cast("int").alias("segment"))
 

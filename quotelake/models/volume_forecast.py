@@ -36,7 +36,8 @@ def forecast_volume(silver: DataFrame, test_from: date) -> tuple[DataFrame, Fore
     closes = daily_closes(quotes(silver).where(F.col("total_volume") > 0), ["total_volume", "market_cap"])
     closes = closes.select("id", "date", F.ln("total_volume").alias("log_volume"), F.ln("market_cap").alias("log_cap"))
     history = _history_features()
-    examples = closes.select("id", "date", "log_volume", day_before("log_volume").alias("previous_log_volume"), *named(history))
+    known = {"previous_log_volume": day_before("log_volume"), **history}
+    examples = closes.select("id", "date", "log_volume", *named(known))
     examples = checkpoint(examples.dropna(subset="previous_log_volume"))
 
     weekdays = {f"weekday_{day}": (F.weekday("date") == day).cast("double") for day in range(1, 7)}

@@ -33,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other lower neighbours, to its smallest neighbour."""
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return _with_smallest_neighbour(edges, "high").select(attached.alias("high"), F.col("smallest").alias("low")).distinct()
+    return _with_smallest_neighbour(edges, "high").select(attached, "smallest").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -32,6 +32,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def count_each(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """A row per table, with its key in ``label`` and its ``row_count``."""
+    counts = (rows.agg(F.lit(key).alias(label), F.count("*").alias("row_count")) for key, rows in tables.items())
+    return union_all(counts)
+
+
 def aggregate_each(
     rows: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
 ) -> DataFrame:

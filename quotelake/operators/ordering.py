@@ -121,24 +121,30 @@ class OrderedGroups:
     """
 
     sliced: DataFrame
+    slices: int
     groups: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice ``rows`` into balanced ranges. ``order`` is ascending and must tell a group's rows apart."""
-        sliced = rows.repartitionByRange(*groups, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), groups, order)
+        # The rows are stored in order, which leaves little to do for the sort in front of each later window.
+        sliced = checkpoint(rows.orderBy(*groups, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), groups, order)
 
     @classmethod
-    def sliced_by(cls, rows: DataFrame, slice_number: Column, order: Sequence[str]) -> OrderedGroups:
-        """All rows as one group, sliced by an expression that takes few values and never falls along ``order``."""
-        return cls(rows.withColumn(_SLICE, slice_number), [], order)
+    def sliced_by(cls, rows: DataFrame, slice_number: Column, slices: int, order: Sequence[str]) -> OrderedGroups:
+        """All rows as one group, sliced by a number from 0 to ``slices - 1`` that never falls along ``order``."""
+        return cls(rows.withColumn(_SLICE, slice_number), slices, [], order)
 
     def add(self, **functions: WindowFunction) -> OrderedGroups:
         """Add one column per window function."""
         window = Window.partitionBy(_SLICE, *self.groups).orderBy(*self.order)
-        own = self.sliced.withColumns({name: function.within(window) for name, function in functions.items()})
+        one_slice_per_task = self.sliced.repartitionById(self.slices, _SLICE)
+        own = one_slice_per_task.withColumns({name: function.within(window) for name, function in functions.items()})
+        if self.slices == 1:
+            return replace(self, sliced=own)
+
         carries = self._carries(functions)
         same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *self.groups)]
         combined = own.join(F.broadcast(carries), same_slice, "left").withColumns(

@@ -153,12 +153,13 @@ def _sketch(rows: DataFrame, brackets: Mapping[str, _Bracket], fractions: Sequen
     }
     grouped = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
     wanted = ", ".join(f"{fraction}D" for fraction in fractions)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({wanted})"))
     return (
         aggregate_each(grouped, "measure", partials, by=["_merge_group"])
         .groupBy("measure")
         .agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"), F.sum("surplus").alias("surplus"))
         .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
-        .withColumn("quantiles", F.expr(f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, array({wanted})), NULL)"))
+        .withColumn("quantiles", F.when(F.col("value_count") > 0, quantiles))
         .drop("sketch")
     )
 

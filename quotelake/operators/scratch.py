@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.errors import ConfigurationError
+from quotelake.operators.writing import writer
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -33,5 +34,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later plans know the true size of the rows."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

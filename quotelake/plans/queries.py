@@ -10,7 +10,7 @@ from quotelake.bronze.responses import classify
 from quotelake.errors import StageFailedError
 from quotelake.gold.stage import write_dimensions
 from quotelake.gold.star import TABLE_NAMES, join_dimensions
-from quotelake.operators.frames import union_all
+from quotelake.operators.frames import count_each, union_all
 from quotelake.operators.guards import require_rows
 from quotelake.operators.scratch import scratch_path
 from quotelake.plans.daily_run import DailyRun, Lake
@@ -49,16 +49,13 @@ def medallion_resume(spark: SparkSession, data_dir: str, run_time: datetime = DE
         "gold": dict(zip(TABLE_NAMES, job.lake.gold.runs().run(job.run_date), strict=True)),
         "warehouse": dict(zip(TABLE_NAMES, job.warehouse.star(), strict=True)),
     }
-    return union_all(
-        table.agg(
-            F.lit(stage).alias("stage"),
-            F.lit(name).alias("table_name"),
-            F.lit(job.ledger.attempts(stage)).alias("attempts"),
-            F.count("*").alias("row_count"),
+    counts = (
+        count_each(tables, "table_name").select(
+            F.lit(stage).alias("stage"), "table_name", F.lit(job.ledger.attempts(stage)).alias("attempts"), "row_count"
         )
         for stage, tables in stored.items()
-        for name, table in tables.items()
     )
+    return union_all(counts)
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +66,7 @@ def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver": require_rows(read_table(spark, data_dir, "bronze_documents"), "bronze documents"),
         "gold": require_rows(read_table(spark, data_dir, "silver_snapshots"), "silver rows"),
     }
-    return union_all(rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("input_rows")) for stage, rows in inputs.items())
+    return count_each(inputs, "stage")
 
 
 def _scratch_run(spark: SparkSession, run_time: datetime) -> DailyRun:

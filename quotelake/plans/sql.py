@@ -17,7 +17,7 @@ UNION ALL SELECT 'gold', table_name, 2, row_count FROM star
 UNION ALL SELECT 'warehouse', table_name, 1, row_count FROM star"""
 
 EMPTY_INPUT_GUARD = f"""WITH {CALLS_CTE}
-SELECT 'bronze' AS stage, count(*) AS input_rows
+SELECT 'bronze' AS stage, count(*) AS row_count
 FROM api_responses SEMI JOIN (FROM calls WHERE outcome = 'ok' AND vs_currency = 'usd') USING (response_id)
 UNION ALL SELECT 'silver', count(*) FROM bronze_documents
 UNION ALL SELECT 'gold', count(*) FROM silver_snapshots"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import ColumnOrName
 from quotelake.functions.instants import utc_date, utc_hour, utc_minute
-from quotelake.functions.statistics import sample_skewness, sum_or_zero
+from quotelake.functions.statistics import sample_skewness, skewness_parts, sum_or_zero
 from quotelake.operators.frames import aggregate_each, named
 from quotelake.operators.ordering import OrderedGroups, row_number
 from quotelake.operators.quantiles import approximate_quantiles
@@ -41,9 +41,9 @@ def quote_time_range(typed: DataFrame) -> DataFrame:
 
 def skewness_by_measure(typed: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
     """``value_count`` and sample ``skewness`` of each measure."""
-    return aggregate_each(
-        typed, "measure", {name: {"value_count": F.count(name), "skewness": sample_skewness(name)} for name in measures}
-    )
+    parts = aggregate_each(typed, "measure", {name: skewness_parts(name) for name in measures})
+    skewness = sample_skewness(parts.value_count, parts.population_skewness, parts.varying)
+    return parts.select("measure", "value_count", skewness.alias("skewness"))
 
 
 def fill_advice(skewness: ColumnOrName) -> Column:
@@ -113,7 +113,7 @@ def calendar_coverage(silver: DataFrame) -> DataFrame:
 
 def time_slots(silver: DataFrame) -> DataFrame:
     """The distinct minutes that have a quote, numbered by time of day and then by date."""
-    by_hour = OrderedGroups.sliced_by(_distinct_slots(silver), F.col("hour"), ["hour", "minute", "date"])
+    by_hour = OrderedGroups.sliced_by(_distinct_slots(silver), F.col("hour"), 24, ["hour", "minute", "date"])
     return by_hour.add(position=row_number()).to_frame()
 
 

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
 
 from quotelake.functions.instants import as_utc
 from quotelake.operators.frames import evaluate_once
@@ -36,5 +35,4 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 def store_rejects(raw: DataFrame, root: str, run_time: datetime) -> DataFrame:
     """Write the rejected records to the quarantine table under their run date, and return them as stored."""
     rejects = rejected_records(raw)
-    table = RunTable(raw.sparkSession, root, StructType(list(rejects.schema)).add("run_date", DateType()))
-    return table.write(rejects, as_utc(run_time).date())
+    return RunTable.for_rows(rejects, root).write(rejects, as_utc(run_time).date())

@@ -43,7 +43,8 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upsert.snapshot_table(spark, scratch_path(spark, "snapshots"))
     upsert.load_snapshots(_silver(spark, data_dir), table)
     upsert.upsert_records(cleaning.clean_records(_raw(spark, data_dir)), table)
-    return table.read().select("id", "last_updated", "current_price", "market_cap", "total_volume", "max_supply", "action")
+    measures = ["current_price", "market_cap", "total_volume", "max_supply"]
+    return table.read().select("id", "last_updated", *measures, "action")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -79,7 +80,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's skewness, and whether its median or its mean would be the better fill."""
-    return profiling.skewness_by_measure(_typed(spark, data_dir)).withColumn("advice", profiling.fill_advice("skewness"))
+    skewness = profiling.skewness_by_measure(_typed(spark, data_dir))
+    return skewness.withColumn("advice", profiling.fill_advice("skewness"))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ SILVER_UPSERT = f"""WITH {MARKET_RECORDS_CTE}, {QUOTES_CTE}, candidates AS (
     UNION ALL BY NAME
     SELECT * REPLACE ({key("id")} AS id), true AS is_record, record_id AS position FROM cleaned)
 SELECT id, last_updated, current_price, market_cap, total_volume, max_supply,
-    CASE WHEN NOT is_record THEN 'kept' WHEN bool_and(is_record) OVER snapshot THEN 'inserted' ELSE 'updated' END AS action
+    CASE WHEN NOT is_record THEN 'kept' WHEN bool_and(is_record) OVER snapshot THEN 'inserted'
+        ELSE 'updated' END AS action
 FROM candidates
 WINDOW snapshot AS (PARTITION BY id, last_updated)
 QUALIFY row_number() OVER (snapshot ORDER BY is_record DESC, position DESC) = 1"""
@@ -130,7 +131,9 @@ SELECT run_date, count(*) AS row_count, count(DISTINCT snapshot) AS snapshots,
     count(DISTINCT snapshot) FILTER (run_date = first_run) AS new_snapshots,
     count(DISTINCT snapshot) FILTER (run_date > first_run) AS carried_snapshots,
     count(DISTINCT snapshot) FILTER (run_date = first_run AND run_date - date >= 2) AS late_snapshots
-FROM (SELECT *, (id, last_updated) AS snapshot, min(run_date) OVER (PARTITION BY id, last_updated) AS first_run FROM quotes)
+FROM (
+    SELECT *, (id, last_updated) AS snapshot, min(run_date) OVER (PARTITION BY id, last_updated) AS first_run
+    FROM quotes)
 GROUP BY run_date"""
 
 QUOTE_CONSISTENCY_CHECKS = """WITH tests AS (

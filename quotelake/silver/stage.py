@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.bronze.documents import field_census, raw_records
 from quotelake.errors import MissingFieldError
 from quotelake.functions.instants import as_utc, utc_date
-from quotelake.functions.statistics import sample_skewness
+from quotelake.functions.statistics import sample_skewness, skewness_parts
 from quotelake.operators.guards import require_rows
 from quotelake.operators.ordering import number_sorted_rows
 from quotelake.operators.scratch import checkpoint
@@ -69,7 +69,7 @@ def run_silver_stage_on_records(raw: DataFrame, table: RunTable, run_time: datet
 def _inspect(typed: DataFrame) -> SilverReport:
     fill_value = cleaning.median_fill_value(typed)
     remains = cleaning.survives_cleaning(fill_value)
-    skewness = sample_skewness(cleaning.FILLED_FIELD)
+    skewness = sample_skewness(**skewness_parts(cleaning.FILLED_FIELD))
     totals = typed.agg(
         F.count("*").alias("records"),
         F.struct(*[(F.count("*") - F.count(name)).alias(name) for name in RECORD_FIELDS]).alias("missing"),

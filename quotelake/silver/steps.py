@@ -22,7 +22,8 @@ def union_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze record's number in the order of documents and positions, which later decides its surrogate keys."""
-    return stage.numbered_records(read_table(spark, data_dir, "bronze_documents")).select("record_id", "src_file", "src_pos")
+    records = stage.numbered_records(read_table(spark, data_dir, "bronze_documents"))
+    return records.select("record_id", "src_file", "src_pos")
 
 
 def cast_identity_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_collection_date(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Each record's ingestion time beside the time of the run that processes it."""
-    return cleaning.stamp_run(read_table(spark, data_dir, "market_records").select("record_id", "ingestion_time"), run_time)
+    records = read_table(spark, data_dir, "market_records").select("record_id", "ingestion_time")
+    return cleaning.stamp_run(records, run_time)
 
 
 def silver_parquet_sink(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

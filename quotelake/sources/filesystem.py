@@ -2,10 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-# Spark leaves this file in a folder once a write is complete, provided the option is on.
-SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

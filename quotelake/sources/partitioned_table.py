@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import empty_frame
+from quotelake.operators.writing import SUCCESS_MARKER, writer
 from quotelake.sources import filesystem
 
 
@@ -26,7 +27,8 @@ class PartitionedTable:
         folders = self._folders()
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path).select(self.schema.names)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        return rows.select(self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, going by the partition columns that they have.
@@ -35,7 +37,8 @@ class PartitionedTable:
         """
         if not self._folders():
             return self.read()
-        partition = F.concat_ws("/", *[F.col(name).cast("string") for name in self.partition_by if name in rows.columns])
+        shared = [name for name in self.partition_by if name in rows.columns]
+        partition = F.concat_ws("/", *[F.col(name).cast("string") for name in shared])
         return self.read().where(partition.isin([row[0] for row in rows.select(partition).distinct().collect()]))
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
@@ -45,8 +48,9 @@ class PartitionedTable:
         partition is still split over several tasks.
         """
         rows = rows.select(self.schema.names)
-        writer = (rows.hint("rebalance", *self.partition_by) if rebalance else rows).write
-        writer.option("partitionOverwriteMode", "dynamic").save(
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer(rows).option("partitionOverwriteMode", "dynamic").save(
             self.path, self.file_format, mode="overwrite", partitionBy=list(self.partition_by)
         )
 
@@ -62,7 +66,7 @@ class PartitionedTable:
             self.replace_partitions(changes)
             return
         merged = resolve(self.read_partitions_of(changes), changes)
-        merged.write.options(**filesystem.MARK_SUCCESS).parquet(self._pending, mode="overwrite")
+        writer(merged).parquet(self._pending, mode="overwrite")
         self._publish_pending()
 
     def _folders(self) -> list[str]:
@@ -74,7 +78,7 @@ class PartitionedTable:
 
     def _publish_pending(self) -> None:
         published = f"{self._pending}/_PUBLISHED"
-        saved = filesystem.exists(self.spark, f"{self._pending}/{filesystem.SUCCESS_MARKER}")
+        saved = filesystem.exists(self.spark, f"{self._pending}/{SUCCESS_MARKER}")
         if saved and not filesystem.exists(self.spark, published):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending))
             filesystem.touch(self.spark, published)

@@ -1,5 +1,7 @@
 """A Parquet table with one ``run_date=YYYY-MM-DD`` folder per daily run."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import empty_frame
+from quotelake.operators.writing import SUCCESS_MARKER, writer
 from quotelake.sources import filesystem
 
 
@@ -19,15 +22,20 @@ class RunTable:
     root: str
     schema: StructType
 
+    @classmethod
+    def for_rows(cls, rows: DataFrame, root: str) -> RunTable:
+        """A table whose runs have the columns of ``rows``."""
+        return cls(rows.sparkSession, root, StructType(list(rows.schema)).add("run_date", "date"))
+
     def write(self, rows: DataFrame, run_date: date) -> DataFrame:
         """Store ``rows`` as the run of that date, replacing only that run, and return them as stored."""
         columns = [name for name in self.schema.names if name in rows.columns and name != "run_date"]
-        rows.select(columns).write.options(**filesystem.MARK_SUCCESS).parquet(self._folder(run_date), mode="overwrite")
+        writer(rows.select(columns)).parquet(self._folder(run_date), mode="overwrite")
         return self.read([run_date])
 
     def run_dates(self) -> list[date]:
         """The dates of the finished runs, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.root}/run_date=*/{filesystem.SUCCESS_MARKER}")
+        markers = filesystem.glob(self.spark, f"{self.root}/run_date=*/{SUCCESS_MARKER}")
         return [date.fromisoformat(marker.split("/")[-2].removeprefix("run_date=")) for marker in markers]
 
     def read(self, run_dates: Sequence[date] | None = None) -> DataFrame:

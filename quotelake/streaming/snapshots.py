@@ -76,8 +76,11 @@ def maintain_daily_candles(silver: DataFrame, root: str, checkpoint_path: str) -
     def revise(batch: DataFrame, batch_id: int) -> None:
         arriving = batch.withColumn("batch_id", F.lit(batch_id)).select(_PRICES.names)
         earlier = prices.read_partitions_of(batch).where(F.col("batch_id") < batch_id)
-        revised = _candles(arriving.unionByName(earlier))
-        concurrently(batch.sparkSession, lambda: candles.replace_partitions(revised), lambda: prices.replace_partitions(arriving))
+        concurrently(
+            batch.sparkSession,
+            lambda: prices.replace_partitions(arriving),
+            lambda: candles.replace_partitions(_candles(arriving.unionByName(earlier))),
+        )
 
     for_each_batch(_dated(priced_quotes(silver)), revise, checkpoint_path)
     return candles.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import EmptyInputError, ValidationError
 from quotelake.gold.runs import ROW_COUNTS, GoldRuns
-from quotelake.operators.frames import union_all
+from quotelake.operators.frames import count_each, union_all
 from quotelake.warehouse.tables import DIM_DATE, TABLES, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,9 +49,7 @@ def run_warehouse_stage(runs: GoldRuns, warehouse: Warehouse) -> WarehouseReport
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """``table_name`` and ``row_count`` of each table."""
-    return union_all(
-        warehouse.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in TABLES
-    )
+    return count_each({name: warehouse.table(name) for name in TABLES}, "table_name")
 
 
 def loaded_dates(warehouse: Warehouse) -> DataFrame:

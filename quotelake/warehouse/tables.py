@@ -12,6 +12,7 @@ from quotelake.gold.star import Star
 from quotelake.operators.frames import empty_frame
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_path
+from quotelake.operators.writing import write_options
 from quotelake.schemas import CALENDAR, FACT_COLUMNS, IDENTITY, schema_of
 from quotelake.sources import filesystem
 
@@ -76,13 +77,12 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, matching columns by name, and return their number."""
         written = Observation()
-        counted = conform(rows, self.table(name).schema).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self._quoted(name))
+        self._insert("INTO", name, rows.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, matching columns by name."""
-        conform(rows, self.table(name).schema).write.insertInto(self._quoted(name), overwrite=True)
+        self._insert("OVERWRITE", name, rows)
 
     def refresh(self, star: Star) -> None:
         """Replace the contents of all three tables.
@@ -99,6 +99,11 @@ class Warehouse:
         )
         self.overwrite(FACTS, star.facts)
 
+    def _insert(self, mode: str, name: str, rows: DataFrame) -> None:
+        rows = conform(rows, self.table(name).schema)
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in write_options(rows).items())
+        self.spark.sql(f"INSERT {mode} {self._quoted(name)} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
+
     def _quoted(self, *table: str) -> str:
         return ".".join("`" + part.replace("`", "``") + "`" for part in (*self.database.split("."), *table))
 

@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small data take the paths of large data: several partitions after every shuffle, and no automatic broadcast."""
+    """Make small data take the paths of large data: several partitions per shuffle, and no automatic broadcast."""
     with settings(
         spark,
         {

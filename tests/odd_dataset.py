@@ -12,9 +12,10 @@ from quotelake.sources.dataset import TABLES
 from tests.builders import at, write_dataset
 
 # The last two sort one way by code point and the other way in UTF-16.
-IDS = ["hot"] * 5 + ["a", "b", "c", "d", "e f", "", "*", "ünï", "ｚ", "\U0001f680"]
-PADDING = [""] * 12 + [" ", "\t", "\n", "\xa0", "  ", "　"]
-JUNK_NUMBERS = ["", "n/a", "NaN", "-Infinity", "1d", "2.5f", "0x1F", "1,234.50", "1e999", "1 2", "--1", "1e", ".", "1\n"]
+IDS = ["hot"] * 5 + ["a", "b", "c", "d", "e f", "", "*", "ünï", "\uff5a", "\U0001f680"]
+PADDING = [""] * 12 + [" ", "\t", "\n", "\xa0", "\u2003 ", "\u3000"]
+JUNK_NUMBERS = ["", "n/a", "NaN", "-Infinity", "1d", "2.5f", "0x1F", "1,234.50"]
+JUNK_NUMBERS += ["1e999", "1 2", "--1", "1e", ".", "1\n"]
 JUNK_TIMES = ["", "never", "1735553705", "2024-12-30", "2025-02-30T10:00:00.000Z", "2024-12-11T25:61:00Z", "now"]
 FIRST_DAY = at("2024-12-20T00:00")
 GOLD_RUNS = [date(2025, 1, 1), date(2025, 1, 15), date(2025, 2, 1), date(2025, 2, 2)]
@@ -166,7 +167,8 @@ class OddRows:
         return self.numbered("row_id", self.with_repeats(facts))
 
     def asset_selections(self):
-        selections = [{"selected_at": self.instant(), "id": self.dirty(self.pick([*IDS[:9], "gone"]))} for _ in range(80)]
+        opened = [*IDS[:9], "gone"]
+        selections = [{"selected_at": self.instant(), "id": self.dirty(self.pick(opened))} for _ in range(80)]
         return self.with_repeats(self.numbered("selection_id", selections))
 
     def dashboard_filters(self):

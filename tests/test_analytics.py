@@ -18,7 +18,8 @@ def daily(spark, column, start=date(2024, 12, 1), **series):
         for day, value in enumerate(history)
         if value is not None
     ]
-    return silver_frame(spark, [silver_row(i, asset, str(day), **{column: value}) for i, (asset, day, value) in enumerate(quotes)])
+    rows = [silver_row(i, asset, str(day), **{column: value}) for i, (asset, day, value) in enumerate(quotes)]
+    return silver_frame(spark, rows)
 
 
 def test_drawdown_ties_go_to_the_first_peak_and_trough(spark):
@@ -57,7 +58,12 @@ def test_correlation_needs_enough_days_and_varying_returns(spark):
 
 @pytest.mark.parametrize(
     ("changes", "kept", "iterations"),
-    [([0.1] * 7, 7, 0), ([0.1] * 9 + [0.7], 10, 0), ([0.1] * 10 + [0.7], 10, 1), ([0.1] * 20 + [1e2, 1e4, -1e6], 20, 3)],
+    [
+        ([0.1] * 7, 7, 0),
+        ([0.1] * 9 + [0.7], 10, 0),
+        ([0.1] * 10 + [0.7], 10, 1),
+        ([0.1] * 20 + [1e2, 1e4, -1e6], 20, 3),
+    ],
 )
 def test_clipping_repeats_until_nothing_lies_beyond_the_limit(spark, changes, kept, iterations):
     rows = [silver_row(i, f"asset-{i}", price_change_percentage_24h=change) for i, change in enumerate(changes)]
@@ -67,10 +73,12 @@ def test_clipping_repeats_until_nothing_lies_beyond_the_limit(spark, changes, ke
 
 def test_returning_to_an_earlier_name_starts_a_new_version(spark):
     versions = assets.identity_versions(daily(spark, "name", alpha=["Old", " Old ", "New", "Old", "old"]))
-    assert tuples(versions, "version", "name", "snapshots") == [(1, "Old", 2), (2, "New", 1), (3, "Old", 1), (4, "old", 1)]
+    expected = [(1, "Old", 2), (2, "New", 1), (3, "Old", 1), (4, "old", 1)]
+    assert tuples(versions, "version", "name", "snapshots") == expected
 
 
 def test_lineages_follow_chains_but_not_shared_symbols_or_blank_names(spark):
-    names = [("d", "One"), ("b", "One"), ("b", "Two"), ("c", "Two"), ("c", "Three"), ("a", "Three"), ("x", ""), ("y", " ")]
-    silver = silver_frame(spark, [silver_row(i, asset, symbol="same", name=name) for i, (asset, name) in enumerate(names)])
+    chain = [("d", "One"), ("b", "One"), ("b", "Two"), ("c", "Two"), ("c", "Three"), ("a", "Three")]
+    names = enumerate([*chain, ("x", ""), ("y", " ")])
+    silver = silver_frame(spark, [silver_row(i, asset, symbol="same", name=name) for i, (asset, name) in names])
     assert tuples(assets.lineages(silver)) == [*((asset, "a", 4) for asset in "abcd"), ("x", "x", 1), ("y", "y", 1)]

@@ -88,7 +88,7 @@ def test_a_name_repeated_in_a_record_is_counted_once_with_its_last_value(spark):
 
 def decoded_records(folder):
     """Every (document, position, record) of a dataset, in source order, as Python's own JSON parser finds them."""
-    for row in sorted(pq.read_table(f"{folder}/bronze_documents.parquet").to_pylist(), key=lambda row: row["object_name"]):
+    for row in pq.read_table(f"{folder}/bronze_documents.parquet").sort_by("object_name").to_pylist():
         try:
             data = json.loads(row["content"])["data"]
         except (TypeError, ValueError, KeyError):

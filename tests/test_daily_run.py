@@ -37,7 +37,8 @@ def test_a_stage_is_retried_three_times_and_no_more(spark, tmp_path):
     for _ in range(2):
         with pytest.raises(StageFailedError, match="broken gave up after 4"):
             run_stages(stages, ledger, NO_DELAY)
-    assert [(ledger.status(name), ledger.attempts(name)) for name in stages] == [("succeeded", 4), ("failed", 4), ("pending", 0)]
+    assert [ledger.status(name) for name in stages] == ["succeeded", "failed", "pending"]
+    assert [ledger.attempts(name) for name in stages] == [4, 4, 0]
 
 
 def new_job(spark, root):
@@ -84,9 +85,13 @@ def test_the_command_line_takes_over_a_bronze_folder_and_serves_a_dashboard(spar
         facts.append(tuples(spark.table("from_the_command_line.FACT_CRYPTO_SNAPSHOT")))
     assert facts[0] == facts[1] and len(facts[0]) == 5
 
-    assert cli.main(["dashboard", "top_by_volume", *lake, "--assets", "Older", "beta", "--output", str(tmp_path / "top")]) == 0
+    options = ["--assets", "Older", "beta", "--output", str(tmp_path / "top")]
+    assert cli.main(["dashboard", "top_by_volume", *lake, *options]) == 0
     assert pq.read_table(tmp_path / "top").sort_by("position")["id"].to_pylist() == ["older", "beta"]
 
+    assert cli.main(["extracts", *lake, "--run-date", "2025-01-01"]) == 0
+    assert pq.read_table(tmp_path / "lake" / "extracts" / "market_kpis")["asset_count"].to_pylist() == [4]
+
     assert cli.main(["backfill", *lake, "2024-12-29"]) == 0
     assert pq.read_table(tmp_path / "lake" / "silver" / "run_date=2024-12-29")["id"].to_pylist() == ["older"]
 

@@ -32,8 +32,8 @@ def assert_maps(spark, expression, cases):
 
 def test_numbers_are_finite_decimals(spark):
     valid = {"1": 1.0, " +2.50 ": 2.5, "-.5": -0.5, "3.": 3.0, "1.0E+02": 100.0, "5e-324": 5e-324, "1e-999": 0.0}
-    junk = [None, "", " ", "-", "n/a", "NaN", "inf", "Infinity", "1d", "2.5f", "0x1p3", "1,234.50", "1e999", "\t1", "1\n"]
-    assert_maps(spark, parse_number("x"), valid | dict.fromkeys([*junk, "9" * 400, "١"]))
+    junk = [None, "", " ", "-", "n/a", "NaN", "inf", "Infinity", "1d", "2.5f", "0x1p3", "1,234.50", "\t1", "1\n"]
+    assert_maps(spark, parse_number("x"), valid | dict.fromkeys([*junk, "1e999", "9" * 400, "\u0661"]))
 
 
 def test_numbers_agree_with_the_grammar_on_random_text(spark):
@@ -58,7 +58,10 @@ def test_instants_are_iso_date_times_in_utc_by_default(spark):
         "20241230T101500Z",
     ]
     invalid = [None, "", "now", "2024", "2024-12-30", "1735553705", "2025-02-30T10:00:00Z", "2024-12-11T25:61:00Z"]
-    fractions = {"2024-12-30T10:15:05,5": at("2024-12-30T10:15:05.5"), "1969-12-31T23:59:59.1234567Z": at("1969-12-31T23:59:59.123456")}
+    fractions = {
+        "2024-12-30T10:15:05,5": at("2024-12-30T10:15:05.5"),
+        "1969-12-31T23:59:59.1234567Z": at("1969-12-31T23:59:59.123456"),
+    }
     cases = dict.fromkeys(spellings, at("2024-12-30T10:15")) | fractions | dict.fromkeys(invalid)
     assert_maps(spark, instants.parse_instant("x"), cases | {"2024-12-30T10:15:00Z\n": None})
 
@@ -89,7 +92,7 @@ def test_strip_removes_exactly_unicode_white_space(spark):
     separators = "\x1c\x1d\x1e\x1f"
     white_space = [c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators]
     padded = {f"{c}{c}A{c}b{c}": f"A{c}b" for c in white_space} | {"a ": "a", "\xa0é": "é", " \t": "", None: None}
-    untouched = {value: value for value in ["", "a", "🚀", "à", "​zero width﻿", separators]}
+    untouched = {value: value for value in ["", "a", "🚀", "à", "\u200bzero width\ufeff", separators]}
     assert_maps(spark, text.strip("x"), padded | untouched)
 
 
@@ -113,7 +116,7 @@ def test_stray_elements_keep_their_place_and_cost_no_record(spark):
 
 
 def test_documents_tell_unreadable_from_lacking_data(spark):
-    lacking = ['{"ingestion_time": "t"}', *(f'{{"data": {data}, "ingestion_time": "t"}}' for data in ("null", "{}", '"[]"'))]
+    lacking = [f'{{{data} "ingestion_time": "t"}}' for data in ("", '"data": null,', '"data": {},', '"data": "[]",')]
     unreadable = [None, "", "null", '[{"data": []}]', '{"ingestion_time": "t", "data": [{"id"', '{"data": []} x']
     cases = dict.fromkeys(lacking, {"ingestion_time": "t", "data": None}) | dict.fromkeys(unreadable)
     assert_maps(spark, json_text.parse_document("x", "struct<id: string>"), cases)
@@ -123,7 +126,7 @@ def test_documents_tell_unreadable_from_lacking_data(spark):
 def test_skewness_is_the_sample_statistic(spark, sample):
     frame = small_frame(spark, [{"x": value} for value in sample], schema_of(x=DoubleType()))
     expected = pd.Series(sample, dtype=float).skew()
-    skewness = frame.agg(statistics.sample_skewness("x")).first()[0]
+    skewness = frame.agg(statistics.sample_skewness(**statistics.skewness_parts("x"))).first()[0]
     assert skewness is None if math.isnan(expected) else skewness == pytest.approx(expected)
 
 

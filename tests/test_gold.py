@@ -41,8 +41,10 @@ def test_keys_follow_first_appearance_and_a_padded_name_is_an_orphan(lake, two_s
         dates_covered=[date(2024, 12, 30), date(2024, 12, 31)],
     )
     stored = lake.latest()
-    assert tuples(stored.dim_crypto, "crypto_key", "name") == list(enumerate(["Alpha", "Beta", "Gamma", "Alpha v2", "Epsilon"], 1))
-    assert tuples(stored.dim_date, "date_key", "day", "hour", "minute") == [(1, 30, 10, 15), (2, 30, 10, 15), (3, 31, 9, 0)]
+    names = ["Alpha", "Beta", "Gamma", "Alpha v2", "Epsilon"]
+    assert tuples(stored.dim_crypto, "crypto_key", "name") == list(enumerate(names, 1))
+    instants = [(1, 30, 10, 15), (2, 30, 10, 15), (3, 31, 9, 0)]
+    assert tuples(stored.dim_date, "date_key", "day", "hour", "minute") == instants
     assert tuples(stored.facts, "crypto_key", "date_key") == [(1, 1), (2, 2), (4, 3), (5, 3)]
 
 

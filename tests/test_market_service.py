@@ -22,8 +22,8 @@ def test_a_call_asks_for_a_full_page_by_market_cap_within_ten_seconds():
         return 200, "[]"
 
     list(MarketService(f"{URL}?tier=free", transport=transport).calls_for_page("usd", 3))
-    parameters = {"vs_currency": "usd", "page": "3", "order": "market_cap_desc", "per_page": "250", "sparkline": "false"}
-    assert asked == [({"tier": "free"} | parameters, 10.0)]
+    fixed = {"order": "market_cap_desc", "per_page": "250", "sparkline": "false"}
+    assert asked == [({"tier": "free", "vs_currency": "usd", "page": "3"} | fixed, 10.0)]
 
 
 def test_transient_failures_are_retried_with_growing_pauses(monkeypatch):

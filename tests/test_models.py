@@ -58,7 +58,8 @@ def test_the_supply_model_beats_both_simple_fills(spark, data_dir):
 def test_an_assets_own_maximum_never_reaches_its_estimate(spark, data_dir):
     raw = read_table(spark, data_dir, "market_records")
     before = max_supply.estimate_max_supply(raw)[0].dropna().orderBy("id").first()
-    altered = raw.withColumn("max_supply", F.when(normalize_key("id") == before.id, "1e30").otherwise(F.col("max_supply")))
+    is_altered = normalize_key("id") == before.id
+    altered = raw.withColumn("max_supply", F.when(is_altered, "1e30").otherwise(F.col("max_supply")))
     after = max_supply.estimate_max_supply(altered)[0].where(F.col("id") == before.id).first()
     assert (after.max_supply, after.predicted_max_supply) == (1e30, pytest.approx(before.predicted_max_supply))
 
@@ -90,11 +91,13 @@ def test_a_forecast_does_not_depend_on_its_own_or_later_days(spark, data_dir):
     day, silver = date(2025, 2, 1), read_table(spark, data_dir, "silver_snapshots")
     factor = F.when(utc_date("last_updated") >= day, 50).otherwise(1)
     altered = silver.withColumns({name: F.col(name) * factor for name in ("total_volume", "market_cap")})
-    before, after = (
-        values(volume_forecast.forecast_volume(rows, date(2025, 1, 24))[0].where(F.col("date") <= day), "predicted_log_volume")
-        for rows in (silver, altered)
-    )
-    assert before and after == pytest.approx(before)
+
+    def predictions(rows):
+        forecasts, _ = volume_forecast.forecast_volume(rows, queries.DEFAULT_TEST_FROM)
+        return values(forecasts.where(F.col("date") <= day), "predicted_log_volume")
+
+    before = predictions(silver)
+    assert before and predictions(altered) == pytest.approx(before)
 
 
 def test_without_training_days_the_forecast_repeats_the_previous_day(spark):
@@ -110,14 +113,21 @@ def test_planted_faults_are_found_and_named_with_hardly_a_false_alarm(spark, at_
         for day in range(40):
             price *= generator.lognormvariate(0.01, 0.03)
             figures = {"current_price": price, "market_cap": price, "total_volume": generator.lognormvariate(9, 0.3)}
-            rows.append(silver_row(len(rows), f"asset-{asset}", str(date(2024, 12, 1) + timedelta(days=day)), **figures))
-    faults = {0: ("current_price", 10), 95: ("current_price", 0.1), 130: ("total_volume", -1), 333: ("total_volume", 500)}
-    faults |= {479: ("circulating_supply", 1_000), 610: ("market_cap", 0)}
-    for row_id, (measure, factor) in faults.items():
+            time = str(date(2024, 12, 1) + timedelta(days=day))
+            rows.append(silver_row(len(rows), f"asset-{asset}", time, **figures))
+    faults = [
+        (0, "current_price", 10),
+        (95, "current_price", 0.1),
+        (130, "total_volume", -1),
+        (333, "total_volume", 500),
+        (479, "circulating_supply", 1_000),
+        (610, "market_cap", 0),
+    ]
+    for row_id, measure, factor in faults:
         rows[row_id][measure] *= factor
 
     scored = anomalies.score_snapshots(silver_frame(spark, rows))
-    assert tuples(scored.where("is_anomaly"), "row_id", "suspect") == [(i, measure) for i, (measure, _) in faults.items()]
+    assert tuples(scored.where("is_anomaly"), "row_id", "suspect") == [fault[:2] for fault in faults]
 
 
 def test_every_snapshot_gets_one_finite_score(spark, any_dataset):

@@ -20,7 +20,7 @@ from quotelake.operators.lookup import lookup
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import schema_of
-from tests.builders import tuples
+from tests.builders import tuples, values
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -34,7 +34,7 @@ def events(spark):
 
 
 def largest_partition_share(rows):
-    sizes = [size for _, size in rows.withColumn("partition", F.spark_partition_id()).groupBy("partition").count().collect()]
+    sizes = values(rows.withColumn("partition", F.spark_partition_id()).groupBy("partition").count(), "count")
     return max(sizes) / sum(sizes)
 
 
@@ -174,6 +174,7 @@ def cluster_session(settings):
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert scratch_path(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"}), "x").startswith("hdfs:///shared/x-")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch_path(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "x")

@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly must equal its DuckDB SQL."""
 
+import re
+
 import pytest
 
 from quotelake.catalog import QUERIES
@@ -9,9 +11,10 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
 
 def check(spark, folder, name):
-    expected = run_sql(folder, sql_of(name))
+    expected, result = run_sql(folder, sql_of(name)), QUERIES[name](spark, folder)
     assert expected.num_rows, "the comparison would prove nothing"
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+    assert_same_table(result.toArrow(), expected)
+    return result
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -20,5 +23,6 @@ def test_on_sample_data(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_the_plans_of_large_data(spark, at_scale, odd_dir, name):
-    check(spark, odd_dir, name)
+def test_on_odd_rows_with_the_plans_of_large_data(spark, at_scale, odd_dir, capsys, name):
+    check(spark, odd_dir, name).explain()
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", capsys.readouterr().out)

@@ -3,16 +3,19 @@
 import bisect
 from datetime import date, timedelta
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from quotelake.errors import EmptyInputError, MissingFieldError
 from quotelake.schemas import MEASURES, RECORD_FIELDS, SILVER_COLUMNS
 from quotelake.silver import cleaning, lake, quarantine, queries, replay, sql, upsert
+from quotelake.silver.importing import import_dated_files
 from quotelake.silver.stage import SilverReport, run_silver_stage
 from tests.builders import (
     RUN_DATE,
     RUN_TIME,
+    at,
     dicts,
     document,
     documents_frame,
@@ -81,7 +84,8 @@ def test_without_any_max_supply_every_record_is_rejected(spark, table):
     assert build(table, records).rows_dropped == 2
     assert table.read().isEmpty()
     rejects = quarantine.rejected_records(raw_frame(spark, records))
-    assert tuples(rejects, "null_fields", "malformed_fields", "fault_count") == [("id", "max_supply", 2), ("max_supply", "", 1)]
+    expected = [("id", "max_supply", 2), ("max_supply", "", 1)]
+    assert tuples(rejects, "null_fields", "malformed_fields", "fault_count") == expected
 
 
 def test_a_rank_beyond_32_bits_is_nulled_but_keeps_its_row(spark):
@@ -97,8 +101,8 @@ def test_quarantine_keeps_raw_values(spark, tmp_path):
 
 def test_a_backfill_sees_only_what_had_arrived_and_leaves_other_runs(spark, table, tmp_path):
     build(table, [record("untouched")])
-    undated = '{"data": [{"max_supply": 100}]}'
-    stored = [document("a.json", [record(max_supply=2), record(max_supply=None)]), document("2024/12/31/b.json", undated)]
+    undated = document("2024/12/31/b.json", '{"data": [{"max_supply": 100}]}')
+    stored = [document("a.json", [record(max_supply=2), record(max_supply=None)]), undated]
     replay.backfill_from_bronze(documents_frame(spark, stored), table, [date(2024, 12, day) for day in (29, 30, 31)])
     assert [(run_date.day, supply) for run_date, supply in tuples(table.read(), "run_date", "max_supply")] == [
         (30, 2),
@@ -119,13 +123,30 @@ def test_archived_runs_have_differing_files_but_read_back_alike(spark, tmp_path)
     assert tuples(lake.read_archive(spark, str(tmp_path))) == tuples(rows)
 
 
+def test_dated_files_with_differing_types_are_imported_as_runs(table, tmp_path):
+    for day, price, unit in [("30", 5, "ns"), ("31", 5.5, "us")]:
+        frame = pd.DataFrame([record("first", current_price=price), record("second", market_cap_rank=price)])
+        frame["last_updated"] = pd.to_datetime(frame["last_updated"]).dt.as_unit(unit)
+        frame["collection_date"] = pd.Series([pd.Timestamp("2025-01-01 06:00")] * 2).dt.as_unit(unit)
+        (tmp_path / "dated/2024/12" / day).mkdir(parents=True)
+        frame.drop(columns="ath").to_parquet(tmp_path / "dated/2024/12" / day / "snapshots.parquet", index=False)
+
+    assert import_dated_files(str(tmp_path / "dated"), table) == [date(2024, 12, 30), date(2024, 12, 31)]
+    snapshots = lake.read_snapshots(table)
+    expected = [(0, "first", 5, 1), (1, "second", 1, 5), (2, "first", 5.5, 1), (3, "second", 1, 5)]
+    assert tuples(snapshots, "row_id", "id", "current_price", "market_cap_rank") == expected
+    times = {(None, at("2024-12-30T10:15:05"), RUN_TIME)}
+    assert set(tuples(snapshots, "ath", "last_updated", "collection_date")) == times
+
+
 def test_merging_the_same_records_again_changes_nothing(spark, tmp_path):
     table = upsert.snapshot_table(spark, str(tmp_path / "snapshots"))
     upsert.load_snapshots(silver_frame(spark, [silver_row(1, "alpha"), silver_row(2, "beta")]), table)
     records = cleaning.clean_records(raw_frame(spark, [record(id=" ALPHA", ath=5), record(ath=6), record("gamma")]))
     upsert.upsert_records(records, table)
     first = tuples(table.read())
-    assert tuples(table.read(), "id", "ath", "action") == [("alpha", 6, "updated"), ("beta", 1, "kept"), ("gamma", 1, "inserted")]
+    expected = [("alpha", 6, "updated"), ("beta", 1, "kept"), ("gamma", 1, "inserted")]
+    assert tuples(table.read(), "id", "ath", "action") == expected
 
     upsert.upsert_records(records, table)
     assert tuples(table.read()) == first

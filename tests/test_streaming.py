@@ -25,7 +25,8 @@ def forget_last_commit(progress):
 @pytest.fixture
 def jobs(spark, odd_dir):
     def route(silver, *locations):
-        return snapshots.route_by_asset_key(silver, newest_build(read_table(spark, odd_dir, "gold_dim_crypto")), *locations)
+        dim_crypto = newest_build(read_table(spark, odd_dir, "gold_dim_crypto"))
+        return snapshots.route_by_asset_key(silver, dim_crypto, *locations)
 
     return {
         "incremental_bronze": landing.append_typed_records,
@@ -55,15 +56,18 @@ def test_shuffled_deliveries_with_replayed_batches(spark, odd_dir, tmp_path, job
         if delivery:
             forget_last_commit(tmp_path / "progress")
         write_parquet(tmp_path / f"{source}.parquet" / f"{delivery}.parquet", rows[delivery::3], TABLES[source])
-        table = jobs[name](stream_table(spark, str(tmp_path), source), str(tmp_path / "table"), str(tmp_path / "progress"))
-    assert_same_table(table.select(run_sql(odd_dir, sql_of(name)).column_names).toArrow(), run_sql(odd_dir, sql_of(name)))
+        arrivals = stream_table(spark, str(tmp_path), source)
+        table = jobs[name](arrivals, str(tmp_path / "table"), str(tmp_path / "progress"))
+    expected = run_sql(odd_dir, sql_of(name))
+    assert_same_table(table.select(expected.column_names).toArrow(), expected)
 
 
 def test_new_files_of_a_bronze_folder_are_picked_up_once(spark, tmp_path):
     lake = BronzeLake(spark, str(tmp_path / "bronze"))
 
     def catch_up():
-        return values(landing.append_typed_records(lake.stream(), str(tmp_path / "table"), str(tmp_path / "progress")), "id")
+        table = landing.append_typed_records(lake.stream(), str(tmp_path / "table"), str(tmp_path / "progress"))
+        return values(table, "id")
 
     run_bronze_stage(responses_frame(spark, [response(1, "2024-12-30", [record("a")])]), lake)
     assert catch_up() == ["a"]

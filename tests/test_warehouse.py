@@ -12,7 +12,7 @@ from quotelake.gold.star import Star, build_star, join_dimensions
 from quotelake.warehouse import incremental
 from quotelake.warehouse.stage import WarehouseReport, run_warehouse_stage
 from quotelake.warehouse.tables import DIM_CRYPTO, DIM_DATE, FACTS, INCREMENTAL_LAYOUT, Warehouse, scratch_warehouse
-from tests.builders import RUN_DATE, silver_frame, silver_row, tuples, values
+from tests.builders import RUN_DATE, silver_frame, silver_row, tuples, values, write_parquet
 
 
 def quotes(spark, *ids):
@@ -44,7 +44,8 @@ def test_a_refresh_replaces_all_rows_and_matches_columns_by_name(spark):
     assert report == WarehouseReport(RUN_DATE, {DIM_CRYPTO: 2, DIM_DATE: 2, FACTS: 2}, [date(2024, 12, 30)])
     assert warehouse.table(DIM_CRYPTO).columns == ["CRYPTO_KEY", "ID", "SYMBOL", "NAME"]
     assert tuples(warehouse.table(DIM_CRYPTO)) == [(1, "a", "a", "A"), (2, "bb", "bb", "Bb")]
-    assert tuples(warehouse.table(DIM_DATE)) == [(key, date(2024, 12, 30), 2024, 12, 30, 10, 15, 1, 4) for key in (1, 2)]
+    calendar = (date(2024, 12, 30), 2024, 12, 30, 10, 15, 1, 4)
+    assert tuples(warehouse.table(DIM_DATE)) == [(1, *calendar), (2, *calendar)]
 
 
 def test_nothing_is_created_without_a_complete_run(spark):
@@ -72,6 +73,20 @@ def test_a_load_that_loses_rows_fails(spark, monkeypatch):
         run_warehouse_stage(gold(spark, "a", "b"), scratch_warehouse(spark))
 
 
+def test_an_append_ignores_the_task_files_of_a_killed_one(spark, tmp_path):
+    warehouse = Warehouse(spark, "after_a_kill", str(tmp_path))
+    warehouse.create_tables()
+    leftover = tmp_path / "dim_crypto/_temporary/0/task_202501010000_0001_m_000000/part-0.parquet"
+    write_parquet(leftover, [{"crypto_key": 1, "id": "a"}], warehouse.layout[DIM_CRYPTO])
+    assert warehouse.append(DIM_CRYPTO, gold(spark, "a").latest().dim_crypto) == 1
+    assert warehouse.table(DIM_CRYPTO).count() == 1
+
+
+def test_a_catalog_may_choose_format_and_location(spark):
+    warehouse = Warehouse(spark, "spark_catalog.managed", provider=None)
+    assert run_warehouse_stage(gold(spark, "a"), warehouse).source_rows[FACTS] == 1
+
+
 def test_an_incremental_load_appends_nothing_twice(spark, monkeypatch):
     warehouse, offered = scratch_warehouse(spark, INCREMENTAL_LAYOUT), quotes(spark, "cc", "b", "a")
     incremental.initial_load(gold(spark, "a").latest(), warehouse)
