@@ -11,18 +11,6 @@ def varies(column: ColumnOrName) -> Column:
     return F.min(column) < F.max(column)
 
 
-def skewness_parts(column: ColumnOrName) -> dict[str, Column]:
-    """The aggregates from which :func:`sample_skewness` follows, by the names of its arguments."""
-    return {"value_count": F.count(column), "population_skewness": F.skewness(column), "varying": varies(column)}
-
-
-def sample_skewness(value_count: Column, population_skewness: Column, varying: Column) -> Column:
-    """Bias-corrected skewness: null below three values, and 0 if all are equal."""
-    n = value_count.cast("double")
-    corrected = population_skewness * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when(n >= 3, F.when(varying, corrected).otherwise(0.0))
-
-
 def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Correlation of two filled columns; null where either is constant, on which ``corr`` fails in ANSI mode."""
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -152,4 +152,4 @@ GOLD_PARQUET_SINK = f"""WITH {_BUILD_CTE}
 SELECT DATE '2025-02-14' AS run_date, (SELECT count(*) FROM assets) AS dim_crypto_rows,
     (SELECT count(*) FROM instants) AS dim_date_rows, count(*) AS fact_rows,
     count(*) > 0 AS complete, count(*) > 0 AS chosen
-FROM facts"""
+FROM facts HAVING EXISTS (FROM assets)"""

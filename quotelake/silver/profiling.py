@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions import ColumnOrName
 from quotelake.functions.instants import utc_date, utc_hour, utc_minute
-from quotelake.functions.statistics import sample_skewness, skewness_parts, sum_or_zero
+from quotelake.functions.statistics import sum_or_zero
 from quotelake.operators.frames import aggregate_each, named
 from quotelake.operators.ordering import OrderedGroups, row_number
 from quotelake.operators.quantiles import approximate_quantiles
+from quotelake.operators.scratch import checkpoint
 from quotelake.schemas import CALENDAR, MEASURES, RECORD_FIELDS
 from quotelake.silver.cleaning import FILLED_FIELD, survives_cleaning
 
 # Beyond this absolute skewness, the mean is pulled too far from typical values to serve as a fill.
 SKEWNESS_LIMIT = 1.0
+SAFE_EXPONENT = 30
 PERCENTILES = (1, 25, 50, 75, 99)
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -40,15 +41,22 @@ def quote_time_range(typed: DataFrame) -> DataFrame:
 
 
 def skewness_by_measure(typed: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
-    """``value_count`` and sample ``skewness`` of each measure."""
-    parts = aggregate_each(typed, "measure", {name: skewness_parts(name) for name in measures})
-    skewness = sample_skewness(parts.value_count, parts.population_skewness, parts.varying)
-    return parts.select("measure", "value_count", skewness.alias("skewness"))
+    """Each measure's ``value_count``, bias-corrected ``skewness``, and the ``advice`` to fill it by median or mean.
 
+    The skewness is null below three values and 0 if all are equal. Whatever the advice, cleaning uses the median.
+    """
+    moments = checkpoint(_moments(typed, measures))
+    # Spark's skewness takes sixth powers, so one absurd value can turn it into 0. Rescaling does not change skewness.
+    extreme = moments.where(~F.log10("magnitude").between(-SAFE_EXPONENT, SAFE_EXPONENT)).collect()
+    if extreme:
+        rescaled = {row.measure: F.col(row.measure) / row.magnitude for row in extreme}
+        moments = _moments(typed.withColumns(rescaled), measures)
 
-def fill_advice(skewness: ColumnOrName) -> Column:
-    """``median`` for a skewed measure, otherwise ``mean``. It is advice only: cleaning always uses the median."""
-    return F.when(F.abs(skewness) > SKEWNESS_LIMIT, "median").otherwise("mean")
+    n = F.col("value_count").cast("double")
+    corrected = F.col("population_skewness") * F.sqrt(n * (n - 1)) / (n - 2)
+    skewness = F.when(n >= 3, F.when(F.col("lowest") < F.col("highest"), corrected).otherwise(0.0))
+    advice = F.when(F.abs(skewness) > SKEWNESS_LIMIT, "median").otherwise("mean")
+    return moments.select("measure", "value_count", skewness.alias("skewness"), advice.alias("advice"))
 
 
 def cleaning_effect(typed: DataFrame, fill_value: float | None) -> DataFrame:
@@ -86,6 +94,7 @@ def dimension_growth(quotes: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.unix_micros("last_updated"), HLL_PRECISION).alias("instants"),
     )
     counted = ("assets", "instants")
+    # There is one row per daily run, so the calendar bounds this window.
     runs_so_far = Window.orderBy("run_date")
     return sketches.select(
         "run_date",
@@ -129,6 +138,13 @@ def calendar_values(silver: DataFrame) -> DataFrame:
     return values.select("unit", position.alias("position"), "value")
 
 
+def _moments(typed: DataFrame, measures: Sequence[str]) -> DataFrame:
+    functions = {"value_count": F.count, "population_skewness": F.skewness, "lowest": F.min, "highest": F.max}
+    aggregates = {name: {key: function(name) for key, function in functions.items()} for name in measures}
+    magnitude = F.greatest(F.abs("lowest"), F.abs("highest"))
+    return aggregate_each(typed, "measure", aggregates).withColumn("magnitude", magnitude)
+
+
 def _distinct_slots(silver: DataFrame) -> DataFrame:
     slot = {"date": utc_date("last_updated"), "hour": utc_hour("last_updated"), "minute": utc_minute("last_updated")}
     return silver.where(F.col("last_updated").isNotNull()).select(*named(slot)).distinct()

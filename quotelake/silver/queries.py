@@ -80,8 +80,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's skewness, and whether its median or its mean would be the better fill."""
-    skewness = profiling.skewness_by_measure(_typed(spark, data_dir))
-    return skewness.withColumn("advice", profiling.fill_advice("skewness"))
+    return profiling.skewness_by_measure(_typed(spark, data_dir))
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from quotelake.bronze.documents import field_census, raw_records
 from quotelake.errors import MissingFieldError
 from quotelake.functions.instants import as_utc, utc_date
-from quotelake.functions.statistics import sample_skewness, skewness_parts
 from quotelake.operators.guards import require_rows
 from quotelake.operators.ordering import number_sorted_rows
+from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import checkpoint
 from quotelake.schemas import RECORD_FIELDS
 from quotelake.silver import cleaning
-from quotelake.silver.profiling import fill_advice
+from quotelake.silver.profiling import skewness_by_measure
 from quotelake.sources.run_table import RunTable
 
 logger = logging.getLogger(__name__)
@@ -67,25 +67,26 @@ def run_silver_stage_on_records(raw: DataFrame, table: RunTable, run_time: datet
 
 
 def _inspect(typed: DataFrame) -> SilverReport:
-    fill_value = cleaning.median_fill_value(typed)
+    fill_value, supply = concurrently(
+        typed.sparkSession,
+        lambda: cleaning.median_fill_value(typed),
+        lambda: skewness_by_measure(typed, [cleaning.FILLED_FIELD]).first(),
+    )
     remains = cleaning.survives_cleaning(fill_value)
-    skewness = sample_skewness(**skewness_parts(cleaning.FILLED_FIELD))
-    totals = typed.agg(
-        F.count("*").alias("records"),
-        F.struct(*[(F.count("*") - F.count(name)).alias(name) for name in RECORD_FIELDS]).alias("missing"),
-        skewness.alias("skewness"),
-        fill_advice(skewness).alias("advice"),
-        F.count_if(~remains).alias("dropped"),
-        F.collect_set(F.when(remains, utc_date("last_updated"))).alias("dates"),
+    records, remaining, dates, *filled = typed.agg(
+        F.count("*"),
+        F.count_if(remains),
+        F.collect_set(F.when(remains, utc_date("last_updated"))),
+        *map(F.count, RECORD_FIELDS),
     ).first()
     return SilverReport(
-        records=totals.records,
-        missing_values={name: count for name, count in totals.missing.asDict().items() if count},
-        max_supply_skewness=totals.skewness,
-        fill_advice=totals.advice,
+        records=records,
+        missing_values={name: records - n for name, n in zip(RECORD_FIELDS, filled, strict=True) if n < records},
+        max_supply_skewness=supply.skewness,
+        fill_advice=supply.advice,
         fill_value=fill_value,
-        rows_dropped=totals.dropped,
-        dates_covered=sorted(totals.dates),
+        rows_dropped=records - remaining,
+        dates_covered=sorted(dates),
     )
 
 

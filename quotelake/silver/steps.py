@@ -54,7 +54,7 @@ def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias-corrected skewness of ``max_supply`` before it is filled."""
-    return profiling.skewness_by_measure(_typed(spark, data_dir), [cleaning.FILLED_FIELD])
+    return profiling.skewness_by_measure(_typed(spark, data_dir), [cleaning.FILLED_FIELD]).drop("advice")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

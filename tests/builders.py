@@ -15,6 +15,13 @@ from quotelake.sources.dataset import TABLES
 RUN_TIME = datetime(2025, 1, 1, 6, tzinfo=UTC)
 RUN_DATE = date(2025, 1, 1)
 
+# These make small data take the paths of large data: several partitions per shuffle, and no automatic broadcast.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

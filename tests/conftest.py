@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quotelake.session import build_session
-from tests.builders import settings
+from tests.builders import LARGE_DATA_SETTINGS, settings
 from tests.odd_dataset import write_odd_dataset
 
 
@@ -28,15 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small data take the paths of large data: several partitions per shuffle, and no automatic broadcast."""
-    with settings(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    ):
+    with settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 

@@ -7,10 +7,9 @@ import re
 import sys
 from datetime import date, timedelta
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, TimestampType
 
 from quotelake.functions import instants, json_text, statistics, text
 from quotelake.functions.numbers import parse_number
@@ -122,14 +121,6 @@ def test_documents_tell_unreadable_from_lacking_data(spark):
     assert_maps(spark, json_text.parse_document("x", "struct<id: string>"), cases)
 
 
-@pytest.mark.parametrize("sample", [[1, 2, 3, 10], [5, None, -40, 5, 6], [0.1] * 7, [1, 2], []])
-def test_skewness_is_the_sample_statistic(spark, sample):
-    frame = small_frame(spark, [{"x": value} for value in sample], schema_of(x=DoubleType()))
-    expected = pd.Series(sample, dtype=float).skew()
-    skewness = frame.agg(statistics.sample_skewness(**statistics.skewness_parts("x"))).first()[0]
-    assert skewness is None if math.isnan(expected) else skewness == pytest.approx(expected)
-
-
 def test_correlation_with_a_constant_is_null(spark):
     frame = spark.range(9).select("id", F.lit(0.1).alias("flat"), (-F.col("id")).alias("falling"))
     flat, falling = frame.agg(statistics.pearson("id", "flat"), statistics.pearson("id", "falling")).first()

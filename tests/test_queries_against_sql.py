@@ -1,28 +1,40 @@
-"""Every query whose result can be stated exactly must equal its DuckDB SQL."""
+"""Every query whose result can be stated exactly must equal its DuckDB SQL, on sample data and on odd rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quotelake.catalog import QUERIES
+from tests.builders import LARGE_DATA_SETTINGS
 from tests.oracle import assert_same_table, run_sql, sql_of
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir, odd_dir):
+    """The selected cases, started side by side, since one small query leaves most cores idle."""
+    large = spark.newSession()
+    for key, value in LARGE_DATA_SETTINGS.items():
+        large.conf.set(key, value)
+    datasets = {"sample": (spark, data_dir), "odd": (large, odd_dir)}
 
-def check(spark, folder, name):
-    expected, result = run_sql(folder, sql_of(name)), QUERIES[name](spark, folder)
-    assert expected.num_rows, "the comparison would prove nothing"
-    assert_same_table(result.toArrow(), expected)
-    return result
+    def run(name, dataset):
+        session, folder = datasets[dataset]
+        result = QUERIES[name](session, folder)
+        return result, result.toArrow(), run_sql(folder, sql_of(name))
 
+    with ThreadPoolExecutor(6) as pool:
+        selected = [test for test in request.session.items if test.module is request.module]
+        yield {test: pool.submit(run, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_dir, name):
-    check(spark, data_dir, name)
 
+@pytest.mark.parametrize("dataset", ["sample", "odd"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_result_and_plan(request, runs, capsys, name, dataset):
+    result, rows, expected = runs[request.node].result()
+    assert expected.num_rows, f"{name} has no rows on the {dataset} data, so the comparison would prove nothing"
+    assert_same_table(rows, expected)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_with_the_plans_of_large_data(spark, at_scale, odd_dir, capsys, name):
-    check(spark, odd_dir, name).explain()
+    result.explain()
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", capsys.readouterr().out)

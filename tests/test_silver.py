@@ -9,7 +9,7 @@ import pytest
 
 from quotelake.errors import EmptyInputError, MissingFieldError
 from quotelake.schemas import MEASURES, RECORD_FIELDS, SILVER_COLUMNS
-from quotelake.silver import cleaning, lake, quarantine, queries, replay, sql, upsert
+from quotelake.silver import cleaning, lake, profiling, quarantine, queries, replay, sql, upsert
 from quotelake.silver.importing import import_dated_files
 from quotelake.silver.stage import SilverReport, run_silver_stage
 from tests.builders import (
@@ -93,6 +93,16 @@ def test_a_rank_beyond_32_bits_is_nulled_but_keeps_its_row(spark):
     assert values(cleaning.clean_records(raw), "market_cap_rank") == [None, -3, 3, 2_147_483_647]
 
 
+@pytest.mark.parametrize("sample", [[1, 2, 3, 10], [5, None, -40, 5, 6], [0.1] * 7, [0] * 3, [1, 2], []])
+def test_skewness_is_the_sample_statistic_at_any_magnitude(spark, sample):
+    units = {"ath": 1, "market_cap": 1e300, "current_price": 1e-200}
+    records = [record(**{name: value and value * unit for name, unit in units.items()}) for value in sample]
+    typed = cleaning.type_records(raw_frame(spark, records))
+    expected = pd.Series(sample, dtype=float).skew()
+    skewness = values(profiling.skewness_by_measure(typed, list(units)), "skewness")
+    assert skewness == [None if pd.isna(expected) else pytest.approx(expected)] * 3
+
+
 def test_quarantine_keeps_raw_values(spark, tmp_path):
     quarantine.store_rejects(raw_frame(spark, [record(), record(ath=" n/a")]), str(tmp_path), RUN_TIME)
     [stored] = pq.read_table(tmp_path / f"run_date={RUN_DATE}").to_pylist()
