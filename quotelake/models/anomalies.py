@@ -32,7 +32,7 @@ def score_snapshots(silver: DataFrame, threshold: float = 10.0) -> DataFrame:
 
     A missing measure has no score, and a snapshot without any measure scores 0.
     """
-    snapshots = keep_last(quotes(silver), SNAPSHOT_KEY, ["row_id"], ["row_id", *SIGNALS.values()])
+    snapshots = checkpoint(keep_last(quotes(silver), SNAPSHOT_KEY, ["row_id"], ["row_id", *SIGNALS.values()]))
     distances = checkpoint(_with_distances(snapshots.withColumn("date", utc_date("last_updated"))))
     scatters = {
         row.measure: max(row.quantiles[0] / SCATTER_SIGMAS, MIN_SCATTER) if row.quantiles else MIN_SCATTER
@@ -53,12 +53,13 @@ def score_snapshots(silver: DataFrame, threshold: float = 10.0) -> DataFrame:
 
 def _with_distances(snapshots: DataFrame) -> DataFrame:
     """Add, under each signal's name, the absolute log ratio of the measure to its level."""
-
-    def level(signal: str) -> Column:
-        nearby = F.sort_array(F.collect_list(signal).over(asset_days().rowsBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)))
-        return F.get(nearby, F.shiftright(F.size(nearby), 1))
-
-    daily = snapshots.groupBy("id", "date").agg(*named({signal: F.avg(F.ln(name)) for signal, name in SIGNALS.items()}))
-    levels = daily.withColumns({signal: level(signal) for signal in SIGNALS})
+    logs = {signal: F.ln(measure) for signal, measure in SIGNALS.items()}
+    around = asset_days().rowsBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    levels = (
+        snapshots.groupBy("id", "date")
+        .agg(*named({signal: F.avg(log) for signal, log in logs.items()}))
+        .withColumns({signal: F.collect_list(signal).over(around) for signal in SIGNALS})
+        .withColumns({signal: F.get(F.sort_array(signal), F.shiftright(F.size(signal), 1)) for signal in SIGNALS})
+    )
     levelled = lookup(snapshots, levels, ["id", "date"], spread_by=["row_id"])
-    return levelled.withColumns({signal: F.abs(F.ln(name) - F.col(signal)) for signal, name in SIGNALS.items()})
+    return levelled.withColumns({signal: F.abs(log - F.col(signal)) for signal, log in logs.items()})

@@ -3,12 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotelake.operators.frames import small_frame
 
 # Hot keys are found in a sample. The sample only decides how rows are spread over tasks, never which rows match.
 SAMPLE_FRACTION = 0.01
-HOT_SHARE_OF_PARTITION = 0.1
+# A hot key is cut into pieces well below a partition's size, so that hashing spreads them evenly.
+PIECES_PER_PARTITION = 16
+
+_HOT_KEYS = StructType().add("_hash", "long").add("_salts", "integer")
 
 
 def lookup(
@@ -22,8 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``dimension`` to ``rows``.
 
-    A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the rows of the
-    most frequent keys are salted over all shuffle partitions and those keys' dimension rows are repeated to match.
+    A dimension within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the rows of
+    each hot key are salted in proportion to their number, and that key's dimension rows are repeated to match.
 
     Args:
         spread_by: Columns that differ between the rows of one key. Their hash is the salt, so a retried task
@@ -36,14 +42,18 @@ def lookup(
     if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows if key_source is None else key_source, keys, partitions)
-    if not hot_hashes:
+    salts = _salts_of_hot_keys(rows if key_source is None else key_source, keys)
+    if not salts:
         return rows.join(dimension, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot_keys = F.broadcast(small_frame(rows.sparkSession, salts, _HOT_KEYS))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", F.xxhash64(*keys)).join(hot_keys, "_hash", "left").fillna({"_salts": 1})
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    salted = with_salt(rows, F.pmod(F.hash(*spread_by), "_salts"))
+    repeated = with_salt(dimension, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -53,11 +63,14 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """The hashes of the keys that would fill a good part of a partition on their own."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
+    """The hash of each key that is larger than one piece, and the number of pieces to cut it into.
+
+    There cannot be more such keys than pieces in all, so the list is bounded by the number of shuffle partitions.
+    """
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    most = math.ceil(partitions / HOT_SHARE_OF_PARTITION)
-    # The rollup adds the sample's size under a null hash, and no more than `most` keys can exceed their share of it.
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
-    sampled = counts.pop(None, 0)
-    return [key_hash for key_hash, count in counts.items() if count * most > sampled]
+    # The rollup adds the sample's size under a null hash.
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
+    piece_size = counts.pop(None, 0) / pieces
+    return [{"_hash": key, "_salts": math.ceil(size / piece_size)} for key, size in counts.items() if size > piece_size]

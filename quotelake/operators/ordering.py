@@ -4,7 +4,7 @@ A plain window sorts each group in a single task. Here the rows are first cut in
 size in the order of group and sort columns. A window then runs within each slice, and the few groups that span slices
 receive what they need from the other slices through a small table of slice summaries.
 
-Spark samples the range bounds anew in every plan, so the sliced rows are checkpointed before they are read twice.
+Spark samples the range bounds anew in every plan, so the sliced rows are stored before they are read twice.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return number_sorted_rows(rows.orderBy(*order), name, start)
 
 
-def number_sorted_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_sorted_rows(
+    rows: DataFrame, name: str, start: int = 1, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """Like :func:`number_rows` for the output of ``orderBy``, or rows derived from it without a further shuffle."""
-    sliced = checkpoint(rows.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    sliced = store(rows.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     # The ids are consecutive within a partition; one summary row per partition is enough to close the gaps.
     summaries = sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect()
     shifts = [0] * (1 + max((summary[_SLICE] for summary in summaries), default=0))
@@ -124,6 +126,7 @@ class OrderedGroups:
     slices: int
     groups: Sequence[str]
     order: Sequence[str]
+    partitioned_by_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -140,17 +143,14 @@ class OrderedGroups:
     def add(self, **functions: WindowFunction) -> OrderedGroups:
         """Add one column per window function."""
         window = Window.partitionBy(_SLICE, *self.groups).orderBy(*self.order)
-        one_slice_per_task = self.sliced.repartitionById(self.slices, _SLICE)
-        own = one_slice_per_task.withColumns({name: function.within(window) for name, function in functions.items()})
-        if self.slices == 1:
-            return replace(self, sliced=own)
-
-        carries = self._carries(functions)
-        same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *self.groups)]
-        combined = own.join(F.broadcast(carries), same_slice, "left").withColumns(
-            {name: function.combine(F.col(name), F.col(f"_carry_{name}")) for name, function in functions.items()}
-        )
-        return replace(self, sliced=combined.drop(*carries.columns))
+        rows = self.sliced if self.partitioned_by_slice else self.sliced.repartitionById(self.slices, _SLICE)
+        rows = rows.withColumns({name: function.within(window) for name, function in functions.items()})
+        if self.slices > 1:
+            carries = self._carries(functions)
+            same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (_SLICE, *self.groups)]
+            final = {name: functions[name].combine(F.col(name), F.col(f"_carry_{name}")) for name in functions}
+            rows = rows.join(F.broadcast(carries), same_slice, "left").withColumns(final).drop(*carries.columns)
+        return replace(self, sliced=rows, partitioned_by_slice=True)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Functions added later see only those."""

@@ -32,7 +32,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later plans know the true size of the rows."""
+    """Like :func:`checkpoint`, but as Parquet.
+
+    That costs more to write, but later plans know its true size and read only the columns they use.
+    """
     path = scratch_path(rows.sparkSession, label)
     writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

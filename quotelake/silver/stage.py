@@ -6,6 +6,7 @@ The whole history is needed because every new day can move the median, and with
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from quotelake.functions.instants import as_utc, utc_date
 from quotelake.operators.guards import require_rows
 from quotelake.operators.ordering import number_sorted_rows
 from quotelake.operators.parallel import concurrently
-from quotelake.operators.scratch import checkpoint
+from quotelake.operators.scratch import checkpoint, scratch_table
 from quotelake.schemas import RECORD_FIELDS
 from quotelake.silver import cleaning
 from quotelake.silver.profiling import skewness_by_measure
@@ -41,10 +42,12 @@ class SilverReport:
 def numbered_records(documents: DataFrame) -> DataFrame:
     """The typed records of all documents, with ``record_id`` counting by document name and position.
 
-    Whole documents are sorted, which spreads the parsing evenly, and each is parsed once.
+    Whole documents are sorted, which spreads the parsing evenly, and each is parsed once. The records are kept as
+    Parquet, because most of the passes that follow need a single column.
     """
     in_order = documents.select("object_name", "content").orderBy("object_name")
-    return number_sorted_rows(cleaning.type_records(raw_records(in_order)), "record_id")
+    typed = cleaning.type_records(raw_records(in_order))
+    return number_sorted_rows(typed, "record_id", store=partial(scratch_table, label="records"))
 
 
 def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime) -> SilverReport:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import empty_frame
@@ -14,7 +13,10 @@ from quotelake.sources import filesystem
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A partitioned folder with a single writer. Any engine can read it; ``schema`` includes the partition columns."""
+    """A partitioned folder with a single writer, which any engine can read.
+
+    ``schema`` includes the partition columns. They hold dates or digits and are never null.
+    """
 
     spark: SparkSession
     path: str
@@ -24,22 +26,20 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write. Anything beside the partition folders is ignored."""
-        folders = self._folders()
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.select(self.schema.names)
+        return self._load(self._folders())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into, going by the partition columns that they have.
+        """The stored rows of the partitions that ``rows`` fall into, going by the leading partition columns they have.
 
-        The partitions are listed first, so that the scan skips all other folders.
+        Other folders are not even listed.
         """
-        if not self._folders():
-            return self.read()
         shared = [name for name in self.partition_by if name in rows.columns]
-        partition = F.concat_ws("/", *[F.col(name).cast("string") for name in shared])
-        return self.read().where(partition.isin([row[0] for row in rows.select(partition).distinct().collect()]))
+        folders = self._folders(depth=len(shared))
+        if folders:
+            touched = rows.select(shared).distinct().collect()
+            endings = tuple("".join(f"/{name}={row[name]}" for name in shared) for row in touched)
+            folders = [folder for folder in folders if folder.endswith(endings)]
+        return self._load(folders)
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others. Repeating this changes nothing.
@@ -69,8 +69,14 @@ class PartitionedTable:
         writer(merged).parquet(self._pending, mode="overwrite")
         self._publish_pending()
 
-    def _folders(self) -> list[str]:
-        return filesystem.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+    def _folders(self, depth: int = 1) -> list[str]:
+        return filesystem.glob(self.spark, self.path + "".join(f"/{name}=*" for name in self.partition_by[:depth]))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        return rows.select(self.schema.names)
 
     @property
     def _pending(self) -> str:
