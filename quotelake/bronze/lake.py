@@ -20,6 +20,7 @@ from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import empty_frame
 from quotelake.schemas import BRONZE_DOCUMENTS, schema_of
 from quotelake.sources import filesystem
+from quotelake.sources.dataset import MAX_BATCH_BYTES
 from quotelake.sources.partitioned_table import PartitionedTable
 
 _DAY = ["year", "month", "day"]
@@ -64,8 +65,8 @@ class BronzeLake:
         return self._documents(lambda: self.spark.read)
 
     def stream(self) -> DataFrame:
-        """The documents as a stream, in which each file appears once."""
-        return self._documents(lambda: self.spark.readStream)
+        """The documents as a stream, in which each file appears once. A rewritten bundle counts as a new file."""
+        return self._documents(lambda: self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES))
 
     def _documents(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
         def text_files(pattern: str, whole_files: bool, object_name: Column) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from quotelake.session import build_session
 from quotelake.silver.importing import import_dated_files
 from quotelake.silver.replay import backfill_from_bronze
 from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages, page_requests
-from quotelake.warehouse.tables import Warehouse
+from quotelake.streaming.loading import load_new_documents
+from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared)
         subparser.set_defaults(command=command)
         return subparser
@@ -59,12 +61,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--pages", type=int, default=1, help="pages of 250 assets to fetch (default: 1)")
     run.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES, help="run only these stages")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run (default: now)")
-    run.add_argument("--database", default="crypto_gold", help="warehouse database (default: %(default)s)")
-    run.add_argument("--catalog", help="Spark catalog that manages the warehouse (default: Parquet in LAKE/warehouse)")
+    _add_warehouse_options(run, "crypto_gold")
     run.add_argument("--retry-delay", type=float, default=RetryPolicy.delay_seconds, help="seconds between attempts")
     run.add_argument("--lossless", action="store_true", help="build exactly one fact per asset and instant")
     run.add_argument("--all-silver-runs", action="store_true", help="build gold from every stored silver run")
 
+    _add_warehouse_options(add_command("catch-up", _catch_up, lake), "crypto_incremental")
+
     backfill = add_command("backfill", _backfill, lake)
     backfill.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="DATE")
 
@@ -89,6 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_warehouse_options(parser: argparse.ArgumentParser, database: str) -> None:
+    parser.add_argument("--database", default=database, help="warehouse database (default: %(default)s)")
+    parser.add_argument("--catalog", help="Spark catalog that manages it (default: Parquet in LAKE/warehouse/DATABASE)")
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run the daily job, or resume it by giving the same run time again."""
     spark = _session()
@@ -101,13 +109,9 @@ def _run(arguments: argparse.Namespace) -> None:
             return spark.read.schema(API_RESPONSES).parquet(arguments.responses)
         return fetch_pages(page_requests(spark, arguments.pages), MarketService(url))
 
-    if arguments.catalog:
-        warehouse = Warehouse(spark, f"{arguments.catalog}.{arguments.database}", provider=None)
-    else:
-        warehouse = Warehouse(spark, arguments.database, f"{arguments.lake}/warehouse")
     job = DailyRun(
         Lake.under(spark, arguments.lake),
-        warehouse,
+        _warehouse(arguments),
         run_time=arguments.run_time or datetime.now(UTC),
         retry_policy=RetryPolicy(delay_seconds=arguments.retry_delay),
         lossless=arguments.lossless,
@@ -117,6 +121,14 @@ def _run(arguments: argparse.Namespace) -> None:
     job.run({name: stage for name, stage in job.stages(responses).items() if name in arguments.stages})
 
 
+def _catch_up(arguments: argparse.Namespace) -> None:
+    """Append the snapshots of unseen bronze documents to a warehouse, without rebuilding silver and gold."""
+    lake = Lake.under(_session(), arguments.lake)
+    warehouse = replace(_warehouse(arguments), layout=INCREMENTAL_LAYOUT)
+    progress = f"{lake.progress_root}/catch-up/{warehouse.database}"
+    load_new_documents(lake.bronze.stream(), warehouse, progress, datetime.now(UTC).date())
+
+
 def _backfill(arguments: argparse.Namespace) -> None:
     """Rebuild the silver runs of past dates from bronze."""
     lake = Lake.under(_session(), arguments.lake)
@@ -157,6 +169,12 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    if arguments.catalog:
+        return Warehouse(_session(), f"{arguments.catalog}.{arguments.database}", provider=None)
+    return Warehouse(_session(), arguments.database, f"{arguments.lake}/warehouse/{arguments.database}")
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -1,6 +1,6 @@
 """Checks and comparisons of gold runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas
@@ -27,7 +27,7 @@ def orphans_by_run(silver: DataFrame) -> DataFrame:
 def shapes_by_stage(raw: DataFrame) -> DataFrame:
     """The rows and columns that each stage would make of the raw records, without building or storing the tables."""
 
-    def shape(rows, columns):
+    def shape(rows: Column, columns: list[str]) -> dict[str, Column]:
         return {"row_count": rows, "column_count": F.lit(len(columns))}
 
     distinct = clean_records(raw).groupBy(*RECORD_FIELDS).count()

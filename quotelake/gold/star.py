@@ -88,10 +88,13 @@ def resolve_keys(silver: DataFrame, dim_crypto: DataFrame, dim_date: DataFrame,
     key_source = identified_quotes(silver)
     with_assets = with_crypto_key(fact_candidates(silver, lossless), dim_crypto, key_source)
     resolved = with_date_key(with_assets, dim_date, key_source)
-    if lossless:
-        errors = {key: F.raise_error(F.format_string(f"Row %d finds no {key}", "row_id")) for key in FACT_KEYS}
-        return resolved.withColumns({key: F.coalesce(key, error) for key, error in errors.items()})
-    return resolved
+    return fail_on_orphans(resolved) if lossless else resolved
+
+
+def fail_on_orphans(resolved: DataFrame) -> DataFrame:
+    """The same rows, validated as they are read: a key that did not resolve fails the job."""
+    errors = {key: F.raise_error(F.format_string(f"Row %d finds no {key}", "row_id")) for key in FACT_KEYS}
+    return resolved.withColumns({key: F.coalesce(key, error) for key, error in errors.items()})
 
 
 def resolution_counts() -> list[Column]:

@@ -25,6 +25,7 @@ TABLES = {
 DEFAULT_RUN_TIME = datetime(2025, 2, 14, tzinfo=UTC)
 DEFAULT_RUN_DATE = DEFAULT_RUN_TIME.date()
 
+# Streams work a backlog off in batches of this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 2**40
 
 
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Like :func:`read_table`, as a stream of the table's files. A backlog is worked off in batches of bounded size."""
+    """Like :func:`read_table`, as a stream of the table's files."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # Braces make the path a pattern, which the file source accepts for a single file as well as for a folder.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,9 +1,10 @@
 """Looking at folders and leaving marker files, through the session's Hadoop file systems."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 

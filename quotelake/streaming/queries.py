@@ -1,11 +1,16 @@
 """The streaming jobs on the tables of a dataset folder. Each starts afresh in a scratch location and catches up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.gold.stable_keys import newest_build
+from quotelake.gold.star import join_dimensions
 from quotelake.operators.scratch import scratch_path
-from quotelake.sources.dataset import read_table, stream_table
-from quotelake.streaming import landing, snapshots
+from quotelake.schemas import IDENTITY, MEASURES
+from quotelake.sources.dataset import DEFAULT_RUN_DATE, read_table, stream_table
+from quotelake.streaming import landing, loading, snapshots
+from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, scratch_warehouse
 
 
 def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +19,14 @@ def incremental_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.append_typed_records(documents, *_new_locations(spark))
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str, load_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Load unseen bronze documents straight into the warehouse, without a rebuild, and return the stored facts."""
+    warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
+    documents = stream_table(spark, data_dir, "bronze_documents")
+    loading.load_new_documents(documents, warehouse, scratch_path(spark, "stream-progress"), load_date)
+    return join_dimensions(warehouse.star()).select(*IDENTITY, "timestamp", *MEASURES)
+
+
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of landing records with missing values, and of late or future quotes."""
     return landing.monitor_quality(stream_table(spark, data_dir, "market_records"), *_new_locations(spark))

@@ -1,11 +1,13 @@
 """What the streaming jobs' tables hold once they have caught up, as DuckDB SQL for the tests."""
 
 from quotelake.analytics.sql import PRICES_CTE
-from quotelake.functions.sql import each
+from quotelake.functions.sql import each, key, strip
 from quotelake.gold.sql import NEWEST_ASSETS_CTE
 from quotelake.schemas import MEASURES
 from quotelake.silver.sql import (
+    BRONZE_RECORDS_CTE,
     FIELDS,
+    FINISH_RANK,
     HAS_REQUIRED_FIELDS,
     IDENTIFIED_CTE,
     MARKET_RECORDS_CTE,
@@ -15,6 +17,12 @@ from quotelake.silver.sql import (
 
 INCREMENTAL_BRONZE = UNION_BRONZE_BATCHES
 
+STREAM_WAREHOUSE_LOAD = f"""WITH {BRONZE_RECORDS_CTE}, complete AS (
+    SELECT * REPLACE ({key("id")} AS id, {key("symbol")} AS symbol, {strip("name")} AS name, {FINISH_RANK})
+    FROM typed WHERE {HAS_REQUIRED_FIELDS})
+SELECT id, symbol, name, last_updated AS timestamp, {each("#", MEASURES)} FROM complete
+QUALIFY row_number() OVER (PARTITION BY id, last_updated ORDER BY src_file DESC, src_pos DESC) = 1"""
+
 STREAM_QUALITY_MONITOR = f"""WITH {MARKET_RECORDS_CTE}
 SELECT time_bucket(INTERVAL 1 HOUR, ingestion_time, 'UTC') AS window_start, count(*) AS records,
     count(*) FILTER (NOT ({HAS_REQUIRED_FIELDS})) AS incomplete, count(*) - count(max_supply) AS missing_max_supply,

@@ -3,12 +3,20 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.instants import calendar_columns
+from quotelake.functions.instants import calendar_columns, utc_date
 from quotelake.gold.stable_keys import new_members, next_free_key, smallest_keys
-from quotelake.gold.star import Star, asset_members, instant_members, join_dimensions, with_crypto_key, with_date_key
+from quotelake.gold.star import (
+    Star,
+    asset_members,
+    fail_on_orphans,
+    instant_members,
+    join_dimensions,
+    with_crypto_key,
+    with_date_key,
+)
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.guards import require_star_integrity
 from quotelake.operators.parallel import concurrently
@@ -27,39 +35,60 @@ def initial_load(star: Star, warehouse: Warehouse) -> None:
 
 
 def append_snapshots(silver: DataFrame, warehouse: Warehouse, load_date: date) -> dict[str, int]:
-    """Append silver's snapshots that are not stored yet, and return the number of rows added per table.
+    """Append silver's snapshots that are not stored yet, dimensions first, and return the rows added per table.
 
     Stored rows and keys never change. Every step compares with what is stored, so the load can be repeated after a stop
-    at any point without adding anything twice.
+    at any point without adding anything twice. Only the stored days that silver has quotes for take part in that.
     """
-    stored = warehouse.star()
-    known = join_dimensions(stored).select("id", F.col("timestamp").alias("last_updated")).distinct()
+    on_offered_days = _on_days_of(silver)
+
+    def comparable() -> Star:
+        stored = warehouse.star()
+        return stored._replace(dim_date=stored.dim_date.where(on_offered_days))
+
+    before = comparable()
     offered = keep_last(identified_quotes(silver), SNAPSHOT_KEY, ["row_id"], [*RECORD_FIELDS, "row_id"])
-    missing = scratch_table(offered.join(known, SNAPSHOT_KEY, "left_anti"), "missing-snapshots")
+    missing = scratch_table(offered.join(_stored_snapshots(before), SNAPSHOT_KEY, "left_anti"), "missing-snapshots")
 
     assets_added, instants_added = concurrently(
         warehouse.spark,
-        lambda: warehouse.append(DIM_CRYPTO, _new_assets(missing, stored.dim_crypto)),
-        lambda: warehouse.append(DIM_DATE, _new_instants(missing, stored.dim_date)),
+        lambda: _append_assets(missing, before.dim_crypto, warehouse),
+        lambda: _append_instants(missing, before.dim_date, warehouse),
     )
-    extended = warehouse.star()
+    extended = comparable()
     facts = with_crypto_key(missing, smallest_keys(extended.dim_crypto, IDENTITY, "crypto_key"))
     facts = with_date_key(facts, smallest_keys(extended.dim_date, ["timestamp"], "date_key"), key_source=missing)
-    facts_added = warehouse.append(FACTS, facts.withColumn("appended_on", F.lit(load_date)))
+    facts_added = warehouse.append(FACTS, fail_on_orphans(facts).withColumn("appended_on", F.lit(load_date)))
 
-    loaded = warehouse.star()
-    require_star_integrity(loaded.facts, {"crypto_key": loaded.dim_crypto, "date_key": loaded.dim_date})
     appended = {DIM_CRYPTO: assets_added, DIM_DATE: instants_added, FACTS: facts_added}
     logger.info("Appended %s", appended)
     return appended
 
 
-def _new_assets(snapshots: DataFrame, dim_crypto: DataFrame) -> DataFrame:
-    first_key = next_free_key(dim_crypto, "crypto_key")
-    return new_members(asset_members(snapshots), dim_crypto, IDENTITY, "crypto_key", first_key)
+def validate(warehouse: Warehouse) -> None:
+    """Fail unless all dimension keys are unique and every stored fact resolves. This reads the keys of all history."""
+    stored = warehouse.star()
+    require_star_integrity(stored.facts, {"crypto_key": stored.dim_crypto, "date_key": stored.dim_date})
+
+
+def _on_days_of(silver: DataFrame) -> Column:
+    days = silver.select(utc_date("last_updated")).dropna().distinct()
+    return utc_date("timestamp").isin([day for (day,) in days.collect()])
+
+
+def _stored_snapshots(star: Star) -> DataFrame:
+    # Keys grow with every load, so their range lets the scan skip the files of older loads.
+    first, last = star.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    in_range = star._replace(facts=star.facts.where(F.col("date_key").between(first, last)))
+    return join_dimensions(in_range).select("id", F.col("timestamp").alias("last_updated")).distinct()
+
+
+def _append_assets(snapshots: DataFrame, known: DataFrame, warehouse: Warehouse) -> int:
+    first_key = next_free_key(warehouse.star().dim_crypto, "crypto_key")
+    return warehouse.append(DIM_CRYPTO, new_members(asset_members(snapshots), known, IDENTITY, "crypto_key", first_key))
 
 
-def _new_instants(snapshots: DataFrame, dim_date: DataFrame) -> DataFrame:
-    first_key = next_free_key(dim_date, "date_key")
-    instants = new_members(instant_members(snapshots), dim_date, ["timestamp"], "date_key", first_key)
-    return instants.withColumns(calendar_columns("timestamp"))
+def _append_instants(snapshots: DataFrame, known: DataFrame, warehouse: Warehouse) -> int:
+    first_key = next_free_key(warehouse.star().dim_date, "date_key")
+    instants = new_members(instant_members(snapshots), known, ["timestamp"], "date_key", first_key)
+    return warehouse.append(DIM_DATE, instants.withColumns(calendar_columns("timestamp")))

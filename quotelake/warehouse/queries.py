@@ -32,5 +32,6 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, load_date: da
     warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
     incremental.initial_load(GoldRuns.of_dataset(spark, data_dir).latest(), warehouse)
     incremental.append_snapshots(read_table(spark, data_dir, "silver_snapshots"), warehouse, load_date)
+    incremental.validate(warehouse)
     appended = F.col("appended_on").isNotNull()
     return join_dimensions(warehouse.star()).select(*IDENTITY, "timestamp", *MEASURES, appended.alias("appended"))

@@ -74,6 +74,11 @@ class Warehouse:
         tables = (self.table(name) for name in TABLES)
         return Star(*(table.toDF(*map(str.lower, table.columns)) for table in tables))
 
+    def forget_cached_files(self) -> None:
+        """Let this session see what another one has loaded."""
+        for name in TABLES:
+            self.spark.catalog.refreshTable(self._quoted(name))
+
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, matching columns by name, and return their number."""
         written = Observation()

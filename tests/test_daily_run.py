@@ -12,7 +12,7 @@ from quotelake.gold import star
 from quotelake.plans.daily_run import STAGE_NAMES, DailyRun, Lake
 from quotelake.plans.progress import RetryPolicy, RunLedger, run_stages
 from quotelake.schemas import API_RESPONSES
-from quotelake.warehouse.tables import scratch_warehouse
+from quotelake.warehouse.tables import Warehouse, scratch_warehouse
 from tests.builders import RUN_TIME, record, response, responses_frame, tuples, two_days_of_records, write_parquet
 
 NO_DELAY = RetryPolicy(delay_seconds=0)
@@ -106,3 +106,14 @@ def test_named_queries_can_be_listed_and_printed(spark, odd_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     assert cli.main(["query", "market_kpis", "--data-dir", odd_dir]) == 0
     assert "total_market_cap" in capsys.readouterr().out
+
+
+def test_catching_up_appends_new_snapshots_under_stable_keys(spark, tmp_path):
+    def catch_up(name, *records):
+        (tmp_path / "bronze").mkdir(exist_ok=True)
+        (tmp_path / "bronze" / name).write_text(json.dumps({"data": records}))
+        assert cli.main(["catch-up", "--lake", str(tmp_path), "--database", "caught_up"]) == 0
+        return tuples(star.join_dimensions(Warehouse(spark, "caught_up").star()), "crypto_key", "id", "max_supply")
+
+    assert catch_up("b.json", record("first", max_supply=None), record("broken", ath="n/a")) == [(1, "first", None)]
+    assert catch_up("a.json", record("second"), record("first")) == [(1, "first", None), (2, "second", 1)]

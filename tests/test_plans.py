@@ -1,4 +1,4 @@
-"""The shapes of plans that decide whether a query still works on a large cluster."""
+"""The properties of plans that decide whether a query still works on a large cluster."""
 
 import re
 
@@ -8,6 +8,7 @@ from quotelake.catalog import QUERIES
 from quotelake.gold.runs import GoldLake
 from quotelake.gold.stage import run_gold_stage
 from tests.builders import RUN_DATE, settings, silver_frame, silver_row
+from tests.oracle import assert_same_table, run_sql, sql_of
 
 # The JVM never compiles a longer method, which then runs several times slower.
 JIT_LIMIT_BYTES = 8_000
@@ -57,3 +58,12 @@ def test_generated_code_for_typing_stays_compilable(spark, odd_dir, explain, nam
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(QUERIES[name](spark, odd_dir), "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize("name", ["fact_snapshot", "asset_identity_history"])
+def test_a_result_is_rebuilt_alike_after_all_shuffle_files_are_lost(spark, at_scale, odd_dir, name):
+    environment = spark.sparkContext._jsc.sc().env()
+    result = QUERIES[name](spark, odd_dir)
+    for _ in range(2):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_table(result.toArrow(), run_sql(odd_dir, sql_of(name)))

@@ -100,3 +100,15 @@ def test_an_incremental_load_appends_nothing_twice(spark, monkeypatch):
         (2, 2, "cc", RUN_DATE),
         (3, 1, "b", RUN_DATE),
     ]
+
+
+def test_new_keys_follow_those_of_days_that_the_load_does_not_look_at(spark):
+    warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
+    incremental.initial_load(gold(spark, "a", "bb").latest(), warehouse)
+    incremental.append_snapshots(silver_frame(spark, [silver_row(1, "a", "2025-01-05")]), warehouse, RUN_DATE)
+    assert tuples(warehouse.star().dim_date, "date_key", "day") == [(1, 30), (2, 30), (3, 5)]
+
+    incremental.validate(warehouse)
+    warehouse.append(DIM_DATE, gold(spark, "a").latest().dim_date)
+    with pytest.raises(ValidationError, match="date_key 1 has 2 dimension rows"):
+        incremental.validate(warehouse)
