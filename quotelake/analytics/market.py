@@ -94,6 +94,7 @@ def capitalisation_index(silver: DataFrame, base_level: float = 100.0) -> DataFr
             (F.sum(F.col("return") * F.col("weight")) / F.sum("weight")).alias("index_return"),
         )
     )
+    # There is one row per day left, so the calendar bounds this window.
     growth = F.product(1 + F.col("index_return")).over(Window.orderBy("date"))
     return days.withColumn("index_level", base_level * growth)
 

@@ -3,7 +3,8 @@
 It may hold documents in two forms, which are read alike:
 
 * *Bundles*, which this package writes: JSON Lines files under ``year=YYYY/month=MM/day=DD`` with one page's document
-  per line. They can be split over tasks, and a day of many pages does not become as many small files.
+  per line. They can be split over tasks, and a day of many pages does not become as many small files. They are written
+  as text, hence ``part-*.txt``, because the JSON writer would re-encode the pages.
 * *Single documents* from other tools: ``*.json`` files, indented or not, in any nesting, e.g. ``YYYY/MM/DD/raw.json``.
 """
 

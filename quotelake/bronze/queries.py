@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.bronze import documents, responses
-from quotelake.bronze.lake import BronzeLake, envelope, envelope_page
-from quotelake.bronze.stage import run_bronze_stage
-from quotelake.functions.instants import day_path, folder_date, parse_instant, utc_date
+from quotelake.bronze.lake import envelope_page
+from quotelake.bronze.stage import land_in_scratch
+from quotelake.functions.instants import day_path, folder_date, parse_instant
 from quotelake.functions.json_text import parse_document
-from quotelake.operators.scratch import scratch_path
 from quotelake.sources.dataset import read_table
 from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages
 
@@ -33,16 +32,10 @@ def api_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.daily_outcomes(_responses(spark, data_dir))
 
 
-def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document that each final USD page becomes, without writing it."""
-    pages = responses.final_pages(_responses(spark, data_dir).where(F.col("vs_currency") == "usd"))
-    return pages.select(day_path("request_date").alias("day_path"), "page", envelope().alias("content"))
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded pages in a bronze lake, and describe each document read back from it."""
-    landed = _landed_documents(spark, data_dir).withColumn("document", parse_document("content", "struct<id: string>"))
-    return landed.select(
+    landed = land_in_scratch(_responses(spark, data_dir)).read()
+    return landed.withColumn("document", parse_document("content", "struct<id: string>")).select(
         day_path(folder_date("object_name")).alias("day_path"),
         envelope_page().alias("page"),
         parse_instant("document.ingestion_time").alias("ingestion_time"),
@@ -52,21 +45,6 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bronze_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded pages, and report the documents and bytes in each day's folder."""
-    return (
-        _landed_documents(spark, data_dir)
-        .groupBy(day_path(folder_date("object_name")).alias("day_path"))
-        .agg(F.count("*").alias("documents"), F.sum(F.octet_length("content")).alias("bytes"))
-    )
-
-
-def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the recorded pages, scan the lake's nested folders, and identify every record found."""
-    records = documents.raw_records(_landed_documents(spark, data_dir))
-    return records.select("src_file", "src_pos", "ingestion_time", "id", "last_updated")
-
-
 def bronze_latest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently modified document and its number of records."""
     latest = documents.latest_document(read_table(spark, data_dir, "bronze_documents"))
@@ -83,35 +61,6 @@ def bronze_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.field_census(_stored_documents(spark, data_dir))
 
 
-def partition_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's folder date beside the folder of the day it was last modified, to spot late rewrites."""
-    modified = utc_date("last_modified")
-    return read_table(spark, data_dir, "bronze_documents").select(
-        "object_name",
-        folder_date("object_name").alias("folder_date"),
-        day_path(modified).alias("modified_path"),
-        F.date_diff(modified, folder_date("object_name")).alias("days_late"),
-    )
-
-
-def bronze_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record, with its place in bronze and its field names as spelled."""
-    records = documents.unnest_records(_stored_documents(spark, data_dir))
-    return records.select("src_file", "src_pos", F.array_join(F.map_keys("record"), ",").alias("field_names"))
-
-
-def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's field names in lower case, with underscores for spaces."""
-    records = documents.unnest_records(_stored_documents(spark, data_dir))
-    field_names = F.array_join(documents.normalized_field_names(), ",")
-    return records.select("src_file", "src_pos", field_names.alias("field_names"))
-
-
-def project_market_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record cut down to the 15 kept fields, still as text."""
-    return documents.raw_records(_stored_documents(spark, data_dir))
-
-
 def json_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as one line of JSON, in source order and with all of its fields."""
     return documents.record_payloads(read_table(spark, data_dir, "bronze_documents"))
@@ -123,9 +72,3 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_documents", spread=True)
-
-
-def _landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = BronzeLake(spark, scratch_path(spark, "bronze"))
-    run_bronze_stage(_responses(spark, data_dir), lake)
-    return lake.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.bronze.lake import BronzeLake
 from quotelake.bronze.responses import last_calls
 from quotelake.errors import EmptyInputError
-from quotelake.operators.scratch import checkpoint
+from quotelake.operators.scratch import checkpoint, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -39,3 +39,10 @@ def run_bronze_stage(responses: DataFrame, lake: BronzeLake, vs_currency: str =
     report = BronzeReport(usable.pages, usable.records, skipped)
     logger.info("%s", report)
     return report
+
+
+def land_in_scratch(responses: DataFrame) -> BronzeLake:
+    """Run the stage into a new scratch location, for trials that must not touch the real lake."""
+    lake = BronzeLake(responses.sparkSession, scratch_path(responses.sparkSession, "bronze"))
+    run_bronze_stage(responses, lake)
+    return lake

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.analytics import queries as analytics
 from quotelake.bronze import queries as bronze
+from quotelake.bronze import steps as bronze_steps
 from quotelake.dashboards import queries as dashboards
 from quotelake.gold import queries as gold
 from quotelake.gold import steps as gold_steps
@@ -22,6 +23,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     bronze,
+    bronze_steps,
     silver,
     silver_steps,
     gold,

@@ -37,7 +37,8 @@ def number_sorted_rows(
     for slice_id, first_id, size in sorted(summaries):
         shifts[slice_id] = start - first_id
         start += size
-    return sliced.withColumn(name, F.col(name) + F.lit(shifts)[F.col(_SLICE)]).drop(_SLICE)
+    shift = F.expr(f"array({', '.join(map(str, shifts))})[{_SLICE}]")
+    return sliced.withColumn(name, F.col(name) + shift).drop(_SLICE)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -20,8 +21,21 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Get or create a session. Whatever is not set here, such as the master, comes from ``spark-submit``."""
     conf = SparkConf().setAppName("quotelake").setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from quotelake.bronze.documents import raw_records
 from quotelake.functions.instants import SECONDS_PER_DAY, utc_date
+from quotelake.session import temporary_settings
 from quotelake.silver.cleaning import FILLED_FIELD, REQUIRED_FIELDS, finish_rank, has_all, type_records
 from quotelake.sources.partitioned_table import PartitionedTable
-from quotelake.streaming.runner import for_each_batch, run_until_caught_up
+from quotelake.streaming.runner import start_catching_up
 
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
+STATE_PARTITIONS = 4
 
 
 def append_typed_records(documents: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
@@ -18,7 +20,8 @@ def append_typed_records(documents: DataFrame, table_path: str, checkpoint_path:
     Nothing is filled or dropped here, because the median that cleaning needs changes with every arrival.
     """
     records = finish_rank(type_records(raw_records(documents)))
-    run_until_caught_up(records.writeStream.format("parquet").option("path", table_path), checkpoint_path)
+    writer = records.writeStream.format("parquet").option("path", table_path)
+    start_catching_up(writer, checkpoint_path).awaitTermination()
     return documents.sparkSession.read.schema(records.schema).parquet(table_path)
 
 
@@ -41,5 +44,9 @@ def monitor_quality(raw: DataFrame, table_path: str, checkpoint_path: str) -> Da
     )
     by_year = hourly.withColumn("year", F.year(utc_date("window_start")))
     table = PartitionedTable(raw.sparkSession, table_path, by_year.schema, ["year"])
-    for_each_batch(by_year, lambda counts, _: table.replace_partitions(counts), checkpoint_path, output_mode="complete")
+    writer = by_year.writeStream.outputMode("complete").foreachBatch(lambda counts, _: table.replace_partitions(counts))
+    # A query keeps one state store per shuffle partition at its start, and a cluster's thousands would lie empty.
+    with temporary_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        query = start_catching_up(writer, checkpoint_path)
+    query.awaitTermination()
     return table.read().drop("year")

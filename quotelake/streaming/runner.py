@@ -3,16 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint_path: str) -> None:
-    """Process everything available now, then stop. A failure is raised."""
-    writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start().awaitTermination()
+def start_catching_up(writer: DataStreamWriter, checkpoint_path: str) -> StreamingQuery:
+    """Start a query that processes everything available now and then stops."""
+    return writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_path: str, output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_path: str) -> None:
     """Call ``handle(batch, batch_id)`` until caught up. It may see a batch twice, with the same id and rows."""
-    run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint_path)
+    start_catching_up(stream.writeStream.foreachBatch(handle), checkpoint_path).awaitTermination()

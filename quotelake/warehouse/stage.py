@@ -55,6 +55,7 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 def loaded_dates(warehouse: Warehouse) -> DataFrame:
     """The dates in the time dimension with their number of keys, numbered in order."""
     dates = warehouse.table(DIM_DATE).groupBy(F.col("DATE").alias("date")).agg(F.count("*").alias("date_keys"))
+    # There is one row per day left, so the calendar bounds this window.
     return dates.withColumn("position", F.row_number().over(Window.orderBy("date")))
 
 

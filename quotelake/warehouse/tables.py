@@ -107,7 +107,8 @@ class Warehouse:
     def _insert(self, mode: str, name: str, rows: DataFrame) -> None:
         rows = conform(rows, self.table(name).schema)
         options = ", ".join(f"'{key}' = '{value}'" for key, value in write_options(rows).items())
-        self.spark.sql(f"INSERT {mode} {self._quoted(name)} WITH ({options}) SELECT * FROM {{rows}}", rows=rows)
+        file_options = f"WITH ({options})" if self.provider else ""
+        self.spark.sql(f"INSERT {mode} {self._quoted(name)} {file_options} SELECT * FROM {{rows}}", rows=rows)
 
     def _quoted(self, *table: str) -> str:
         return ".".join("`" + part.replace("`", "``") + "`" for part in (*self.database.split("."), *table))

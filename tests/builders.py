@@ -1,7 +1,6 @@
 """Small rows for tests. All assets and figures in the tests are made up."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -98,18 +97,6 @@ def values(frame, column):
     return [value for (value,) in tuples(frame, column)]
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def two_days_of_records():
     """Seven records with a padded id, a padded name, a bad price, a rename, unknown supplies and a repeat."""
     later = {"last_updated": "2024-12-31T09:00:00.000Z"}

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from quotelake.session import build_session
-from tests.builders import LARGE_DATA_SETTINGS, settings
+from quotelake.session import build_session, temporary_settings
+from tests.builders import LARGE_DATA_SETTINGS
 from tests.odd_dataset import write_odd_dataset
 
 
@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    with settings(spark, LARGE_DATA_SETTINGS):
+    with temporary_settings(spark, LARGE_DATA_SETTINGS):
         yield
 
 

@@ -5,7 +5,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from quotelake.bronze import documents, queries
+from quotelake.bronze import documents, queries, steps
 from quotelake.bronze.lake import BronzeLake
 from quotelake.bronze.stage import BronzeReport, run_bronze_stage
 from quotelake.errors import EmptyInputError
@@ -108,7 +108,7 @@ def test_payloads_decode_to_the_original_records(spark, at_scale, any_dataset):
 
 
 def test_projected_fields_are_the_records_values_as_text(spark, any_dataset):
-    projected = dicts(queries.project_market_columns(spark, any_dataset).orderBy("src_file", "src_pos"))
+    projected = dicts(steps.project_market_columns(spark, any_dataset).orderBy("src_file", "src_pos"))
     for row, (name, position, fields) in zip(projected, decoded_records(any_dataset), strict=True):
         assert (row["src_file"], row["src_pos"]) == (name, position)
         normalized = {field.lower().replace(" ", "_"): value for field, value in fields.items()}

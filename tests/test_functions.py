@@ -121,6 +121,26 @@ def test_documents_tell_unreadable_from_lacking_data(spark):
     assert_maps(spark, json_text.parse_document("x", "struct<id: string>"), cases)
 
 
+def test_documents_agree_with_pythons_parser_under_random_damage(spark):
+    generator = random.Random(5)
+    intact = json.dumps({"ingestion_time": "t", "data": [{"id": "a", "n": -1.5e3}, [1], {"roi": {"x": None}}, "{s"]})
+
+    def damaged():
+        cut = generator.randrange(len(intact) + 1)
+        return intact[:cut] + generator.choice(["", *'{}[],:"0.e- n\t']) + intact[cut + generator.randrange(4) :]
+
+    def expected_kinds(candidate):
+        try:
+            data = json.loads(candidate).get("data")
+        except (ValueError, AttributeError):
+            return None
+        return [isinstance(element, dict) for element in data] if isinstance(data, list) else []
+
+    parsed = json_text.parse_document("x", "map<string, string>")
+    kinds = F.when(parsed.isNotNull(), F.coalesce(F.transform(parsed["data"], F.isnotnull), F.array()))
+    assert_maps(spark, kinds, {case: expected_kinds(case) for case in (damaged() for _ in range(6_000))})
+
+
 def test_correlation_with_a_constant_is_null(spark):
     frame = spark.range(9).select("id", F.lit(0.1).alias("flat"), (-F.col("id")).alias("falling"))
     flat, falling = frame.agg(statistics.pearson("id", "flat"), statistics.pearson("id", "falling")).first()

@@ -7,7 +7,8 @@ import pytest
 from quotelake.catalog import QUERIES
 from quotelake.gold.runs import GoldLake
 from quotelake.gold.stage import run_gold_stage
-from tests.builders import RUN_DATE, settings, silver_frame, silver_row
+from quotelake.session import temporary_settings
+from tests.builders import RUN_DATE, silver_frame, silver_row
 from tests.oracle import assert_same_table, run_sql, sql_of
 
 # The JVM never compiles a longer method, which then runs several times slower.
@@ -55,7 +56,7 @@ def test_a_regular_document_is_parsed_once(spark, odd_dir, explain):
 
 @pytest.mark.parametrize("name", ["silver_snapshot", "union_bronze_batches", "null_profile", "imputation_advice"])
 def test_generated_code_for_typing_stays_compilable(spark, odd_dir, explain, name):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(QUERIES[name](spark, odd_dir), "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_LIMIT_BYTES
 

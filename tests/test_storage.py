@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import small_frame
 from quotelake.schemas import schema_of
+from quotelake.session import temporary_settings
 from quotelake.sources.partitioned_table import PartitionedTable
 from quotelake.sources.run_table import RunTable
 from tests.builders import tuples, write_parquet
@@ -51,6 +52,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert sorted(tmp_path.glob(f"table/date={MONDAY}/*")) == monday_files
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, at_scale, tmp_path):
+    day = F.when(F.col("id") % 100 == 0, MONDAY).otherwise(TUESDAY)
+    rows = spark.range(0, 100_000, 1, 8).select(F.lit("a"), "id", day).toDF(*VERSIONS.names)
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        PartitionedTable(spark, str(tmp_path), VERSIONS, ["date"]).replace_partitions(rows)
+    assert len(list(tmp_path.glob(f"date={TUESDAY}/*.parquet"))) >= 4
+
+
 def test_a_merge_that_stops_while_swapping_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
     table = PartitionedTable(spark, str(tmp_path / "table"), VERSIONS, ["date"])
     merge(table, ("a", 1, MONDAY), ("b", 1, MONDAY))
