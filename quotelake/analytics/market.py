@@ -8,8 +8,9 @@ from quotelake.functions.instants import utc_date
 from quotelake.functions.statistics import pearson, varies
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import named
+from quotelake.operators.lookup import narrow_if_cheap
 from quotelake.operators.ordering import OrderedGroups, group_sum, row_number, running_sum
-from quotelake.operators.scratch import checkpoint
+from quotelake.operators.scratch import checkpoint, scratch_table
 from quotelake.silver.keys import priced_quotes, quotes
 
 # One page of the market service, which is the set of assets that the daily job tracks by default.
@@ -50,12 +51,15 @@ def membership_changes(silver: DataFrame, size: int = TRACKED_ASSETS) -> DataFra
     def is_member(rank: str) -> Column:
         return F.coalesce(F.col(rank).between(1, size), F.lit(False))
 
+    ranked = quotes(silver).withColumnRenamed("market_cap_rank", "rank").dropna(subset="rank")
+    ever_members = scratch_table(ranked.where(F.col("rank").between(1, size)).select("id").distinct(), "members")
+
     # Every change involves a day of membership: it is either the step into that day or the step out of it.
     step_in = {"date": "date", "movement": F.lit("entered"), "previous_rank": "rank_before", "current_rank": "rank"}
     step_out = {"date": "date_after", "movement": F.lit("left"), "previous_rank": "rank", "current_rank": "rank_after"}
     steps = F.array(F.when(F.col("date_before").isNotNull(), F.struct(*named(step_in))), F.struct(*named(step_out)))
     return (
-        _ranks_with_neighbours(silver)
+        _ranks_with_neighbours(narrow_if_cheap(ranked, ever_members), _dates_with_neighbours(ranked))
         .where(is_member("rank"))
         .select("id", F.inline(steps))
         .where(F.col("date").isNotNull() & (is_member("previous_rank") != is_member("current_rank")))
@@ -63,16 +67,15 @@ def membership_changes(silver: DataFrame, size: int = TRACKED_ASSETS) -> DataFra
     )
 
 
-def _ranks_with_neighbours(silver: DataFrame) -> DataFrame:
-    """Each asset's daily ``rank``, the market's dates before and after that day, and the asset's ranks on those."""
-    ranked = quotes(silver).withColumnRenamed("market_cap_rank", "rank").dropna(subset="rank")
-    # One row per day, so the calendar bounds both this window and the broadcast.
+def _dates_with_neighbours(ranked: DataFrame) -> DataFrame:
+    """The dates with data, each with the one before and after. The calendar bounds this window and later broadcast."""
     by_date = Window.orderBy("date")
-    calendar = (
-        ranked.select(utc_date("last_updated").alias("date"))
-        .distinct()
-        .withColumns({"date_before": F.lag("date").over(by_date), "date_after": F.lead("date").over(by_date)})
-    )
+    dates = ranked.select(utc_date("last_updated").alias("date")).distinct()
+    return dates.withColumns({"date_before": F.lag("date").over(by_date), "date_after": F.lead("date").over(by_date)})
+
+
+def _ranks_with_neighbours(ranked: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each asset's daily ``rank``, and its ranks on the calendar's dates before and after that day."""
     before, after = (neighbour(F.struct("date", "rank")).over(asset_days()) for neighbour in (F.lag, F.lead))
     return (
         daily_closes(ranked, ["rank"])

@@ -8,6 +8,7 @@ from quotelake.functions.instants import iso_year, utc_date
 from quotelake.functions.text import normalize_key
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import union_all
+from quotelake.operators.lookup import narrow_if_cheap
 from quotelake.operators.ordering import OrderedGroups, row_number, running_max
 from quotelake.silver.keys import SNAPSHOT_KEY, priced_quotes
 
@@ -96,7 +97,8 @@ def quotes_at_selections(selections: DataFrame, silver: DataFrame) -> DataFrame:
 
     Quotes and selections are merged into one timeline per asset, so no selection is paired with all earlier quotes.
     """
-    quote_events = priced_quotes(silver).select(
+    selections = selections.withColumn("id", normalize_key("id"))
+    quote_events = narrow_if_cheap(priced_quotes(silver), selections.select("id")).select(
         "id",
         F.col("last_updated").alias("at"),
         F.lit(False).alias("is_selection"),
@@ -104,7 +106,7 @@ def quotes_at_selections(selections: DataFrame, silver: DataFrame) -> DataFrame:
         "current_price",
     )
     selection_events = selections.distinct().select(
-        normalize_key("id").alias("id"),
+        "id",
         F.col("selected_at").alias("at"),
         F.lit(True).alias("is_selection"),
         F.col("selection_id").alias("event_id"),

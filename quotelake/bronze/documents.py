@@ -64,7 +64,7 @@ def record_payloads(documents: DataFrame) -> DataFrame:
 
 
 def latest_document(documents: DataFrame) -> DataFrame:
-    """The most recently modified document; fails if there is none. Only that one's content is loaded."""
+    """The most recently modified document; fails if there is none. No content is sorted or parsed."""
     listing = documents.select("last_modified", "object_name")
     latest = listing.orderBy(F.desc("last_modified"), F.desc("object_name")).first()
     if latest is None:

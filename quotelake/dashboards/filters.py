@@ -13,7 +13,7 @@ from quotelake.functions.text import normalize_key
 from quotelake.gold.star import Star
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import union_all
-from quotelake.operators.lookup import lookup
+from quotelake.operators.lookup import lookup, narrow_if_cheap
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,10 @@ def kpis_per_filter(snapshots: DataFrame, saved_filters: DataFrame) -> DataFrame
 
 
 def select_assets(star: Star, selections: DataFrame) -> Star:
-    """The star of the selected ids only. Narrowing the dimension drops other assets' facts in the join itself."""
+    """The star with only the selected ids in its dimension, so that its joins drop all other assets' facts."""
     selected = selections.select(normalize_key("id").alias("id")).distinct()
-    return star._replace(dim_crypto=star.dim_crypto.join(selected, "id", "left_semi"))
+    dim_crypto = star.dim_crypto.join(selected, "id", "left_semi")
+    return Star(dim_crypto, star.dim_date, narrow_if_cheap(star.facts, dim_crypto.select("crypto_key")))
 
 
 def _asset_topic(asset_id: Column) -> Column:

@@ -57,6 +57,14 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_if_cheap(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """Only the rows with a wanted key if those keys are few enough to broadcast, and otherwise all rows.
+
+    This spares later shuffles the rows that cannot affect the result, without ever adding a shuffle itself.
+    """
+    return rows.join(wanted_keys, wanted_keys.columns, "left_semi") if _fits_broadcast(wanted_keys) else rows
+
+
 def _fits_broadcast(dimension: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

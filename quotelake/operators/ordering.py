@@ -154,8 +154,8 @@ class OrderedGroups:
         return replace(self, sliced=rows, partitioned_by_slice=True)
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows. Functions added later see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        """Keep some rows for the functions added later. They are stored, so earlier windows do not run again."""
+        return replace(self, sliced=checkpoint(self.sliced.where(condition)), partitioned_by_slice=False)
 
     def split_groups(self) -> OrderedGroups:
         """Make the first sort column a group column, which leaves the slices valid."""

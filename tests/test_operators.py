@@ -16,10 +16,11 @@ from quotelake.operators import guards, ordering, quantiles
 from quotelake.operators.components import connected_components
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import small_frame
-from quotelake.operators.lookup import lookup
+from quotelake.operators.lookup import lookup, narrow_if_cheap
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import schema_of
+from quotelake.session import temporary_settings
 from tests.builders import tuples, values
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -87,6 +88,12 @@ def test_salted_lookup_equals_a_plain_join_and_is_balanced(spark, events, keep_u
     assert largest_partition_share(salted) < 0.4 < 0.5 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize(("threshold", "remaining"), [("10MB", 2), ("-1", 9)])
+def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, threshold, remaining):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert narrow_if_cheap(spark.range(9), spark.range(2)).count() == remaining
+
+
 @pytest.mark.parametrize("order", [["position"], ["position", "key"]])
 @pytest.mark.parametrize("value", ["position", "string(position)"])
 def test_the_last_row_is_kept_whole_even_where_it_is_null(spark, order, value):
