@@ -1,5 +1,7 @@
 """Looking at folders and leaving marker files, through the session's Hadoop file systems."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,17 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. That is atomic even on object stores, which makes it a safe marker."""
     filesystem, path = _resolve(spark, location)
     filesystem.createNewFile(path)
+
+
+def set_flag(spark: SparkSession, location: str, raised: bool) -> None:
+    """Store a yes or no as a file of one byte or none. An interrupted write reads as no."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, True)) as stream:
+        if raised:
+            stream.write(1)
+
+
+def is_flag_raised(spark: SparkSession, location: str) -> bool:
+    """What :func:`set_flag` last stored; no if it never did."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).getLen() > 0

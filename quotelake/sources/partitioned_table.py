@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import empty_frame
-from quotelake.operators.writing import SUCCESS_MARKER, writer
+from quotelake.operators.writing import writer
 from quotelake.sources import filesystem
 
+# Readers skip folders whose name starts with an underscore.
+_PENDING_ROWS = "_pending/rows"
+_UNPUBLISHED = "_pending/unpublished"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -66,7 +70,8 @@ class PartitionedTable:
             self.replace_partitions(changes)
             return
         merged = resolve(self.read_partitions_of(changes), changes)
-        writer(merged).parquet(self._pending, mode="overwrite")
+        writer(merged).parquet(f"{self.path}/{_PENDING_ROWS}", mode="overwrite")
+        filesystem.set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", True)
         self._publish_pending()
 
     def _folders(self, depth: int = 1) -> list[str]:
@@ -78,13 +83,7 @@ class PartitionedTable:
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
         return rows.select(self.schema.names)
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_pending/rows"
-
     def _publish_pending(self) -> None:
-        published = f"{self._pending}/_PUBLISHED"
-        saved = filesystem.exists(self.spark, f"{self._pending}/{SUCCESS_MARKER}")
-        if saved and not filesystem.exists(self.spark, published):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._pending))
-            filesystem.touch(self.spark, published)
+        if filesystem.is_flag_raised(self.spark, f"{self.path}/{_UNPUBLISHED}"):
+            self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PENDING_ROWS}"))
+            filesystem.set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", False)

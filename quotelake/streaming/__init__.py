@@ -3,4 +3,7 @@
 Each job handles whatever has arrived since its last run, updates a stored table, and ends, so it can be started by the
 same schedule as the daily job. Progress lies in a checkpoint folder; after a stop, the unfinished batch is replayed,
 and every write is arranged so that a replay changes nothing. No job has a watermark: no row is ever too late.
+
+A table and its checkpoint folder belong together, because batches are recognised by their number. Replace both or
+neither.
 """

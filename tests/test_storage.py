@@ -74,3 +74,18 @@ def test_a_merge_that_stops_while_swapping_a_partition_loses_nothing(spark, tmp_
 
     merge(table, ("b", 2, MONDAY))
     assert tuples(table.read()) == [("a", 1, MONDAY), ("b", 2, MONDAY)]
+
+
+def test_half_removed_rows_of_an_earlier_merge_are_never_published(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), VERSIONS, ["date"])
+    merge(table, ("a", 1, MONDAY))
+    merge(table, ("b", 1, MONDAY))
+
+    # What a stop may leave while Spark clears that folder for the next merge: its success marker and some of its rows.
+    saved = tmp_path / "_pending" / "rows"
+    shutil.rmtree(saved)
+    write_parquet(saved / "part-0.parquet", [{"id": "a", "row_id": 1, "date": MONDAY}], VERSIONS)
+    (saved / "_SUCCESS").touch()
+
+    merge(table, ("c", 1, MONDAY))
+    assert tuples(table.read(), "id") == [("a",), ("b",), ("c",)]
