@@ -126,7 +126,7 @@ def _catch_up(arguments: argparse.Namespace) -> None:
     lake = Lake.under(_session(), arguments.lake)
     warehouse = replace(_warehouse(arguments), layout=INCREMENTAL_LAYOUT)
     progress = f"{lake.progress_root}/catch-up/{warehouse.database}"
-    load_new_documents(lake.bronze.stream(), warehouse, progress, datetime.now(UTC).date())
+    load_new_documents(lake.bronze.stream_with_repeats(), warehouse, progress, datetime.now(UTC).date())
 
 
 def _backfill(arguments: argparse.Namespace) -> None:

@@ -74,3 +74,20 @@ def test_new_files_of_a_bronze_folder_are_picked_up_once(spark, tmp_path):
     (tmp_path / "bronze" / "manual.json").write_text(json.dumps({"data": [record("b")]}, indent=4))
     run_bronze_stage(responses_frame(spark, [response(2, "2024-12-31", [record("c")])]), lake)
     assert catch_up() == catch_up() == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("stop_before_commit", [False, True])
+def test_rewriting_a_days_bundle_does_not_deliver_its_pages_again(spark, tmp_path, stop_before_commit):
+    lake = BronzeLake(spark, str(tmp_path / "bronze"))
+
+    def land_and_catch_up(call):
+        run_bronze_stage(responses_frame(spark, [call]), lake)
+        table = landing.append_typed_records(lake.stream(), str(tmp_path / "table"), str(tmp_path / "progress"))
+        if stop_before_commit:
+            forget_last_commit(tmp_path / "progress")
+        return values(table, "id")
+
+    first_page = response(1, "2024-12-30T01:00", [record("a"), record("a")])
+    assert land_and_catch_up(first_page) == land_and_catch_up(first_page) == ["a", "a"]
+    assert land_and_catch_up(response(2, "2024-12-30T02:00", [record("b")], page=2)) == ["a", "a", "b"]
+    assert land_and_catch_up(response(3, "2024-12-30T03:00", [record("c")])) == ["a", "a", "b", "c"]
