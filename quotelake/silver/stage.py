@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.bronze.documents import field_census, raw_records
@@ -45,9 +45,7 @@ def numbered_records(documents: DataFrame) -> DataFrame:
     Whole documents are sorted, which spreads the parsing evenly, and each is parsed once. The records are kept as
     Parquet, because most of the passes that follow need a single column.
     """
-    in_order = documents.select("object_name", "content").orderBy("object_name")
-    typed = cleaning.type_records(raw_records(in_order))
-    return number_sorted_rows(typed, "record_id", store=partial(scratch_table, label="records"))
+    return _numbered(_typed_in_order(documents))
 
 
 def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime) -> SilverReport:
@@ -55,8 +53,9 @@ def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime)
 
     Fails before writing if there is no document, or if one of the 15 fields occurs in no record.
     """
-    typed = numbered_records(require_rows(documents, "bronze documents"))
-    report = _inspect(typed)
+    tally = Observation()
+    typed = _numbered(_tallied(_typed_in_order(require_rows(documents, "bronze documents")), tally))
+    report = _inspect(typed, tally)
     never_filled = [name for name in RECORD_FIELDS if report.missing_values.get(name, 0) == report.records]
     if never_filled:
         _require_fields(documents, never_filled)
@@ -65,26 +64,44 @@ def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime)
 
 def run_silver_stage_on_records(raw: DataFrame, table: RunTable, run_time: datetime) -> SilverReport:
     """Build the run of ``run_time`` from records that are already unnested and have a ``record_id``."""
-    typed = checkpoint(cleaning.type_records(require_rows(raw, "market records")))
-    return _store(typed, _inspect(typed), table, run_time)
+    tally = Observation()
+    typed = scratch_table(_tallied(cleaning.type_records(require_rows(raw, "market records")), tally), "records")
+    return _store(typed, _inspect(typed, tally), table, run_time)
+
+
+def _typed_in_order(documents: DataFrame) -> DataFrame:
+    return cleaning.type_records(raw_records(documents.select("object_name", "content").orderBy("object_name")))
+
+
+def _numbered(typed: DataFrame) -> DataFrame:
+    return number_sorted_rows(typed, "record_id", store=partial(scratch_table, label="records"))
+
+
+def _tallied(typed: DataFrame, tally: Observation) -> DataFrame:
+    """The same records, counted while they are stored, which spares the report a scan of all columns."""
+    fillable = cleaning.has_all(cleaning.REQUIRED_FIELDS)
+    return typed.observe(
+        tally,
+        F.count("*").alias("records"),
+        F.count_if(fillable).alias("fillable"),
+        F.collect_set(F.when(fillable, utc_date("last_updated"))).alias("dates"),
+        *[F.count(name).alias(name) for name in RECORD_FIELDS],
+    )
 
 
-def _inspect(typed: DataFrame) -> SilverReport:
+def _inspect(typed: DataFrame, tally: Observation) -> SilverReport:
     fill_value, supply = concurrently(
         typed.sparkSession,
         lambda: cleaning.median_fill_value(typed),
         lambda: skewness_by_measure(typed, [cleaning.FILLED_FIELD]).first(),
     )
-    remains = cleaning.survives_cleaning(fill_value)
-    records, remaining, dates, *filled = typed.agg(
-        F.count("*"),
-        F.count_if(remains),
-        F.collect_set(F.when(remains, utc_date("last_updated"))),
-        *map(F.count, RECORD_FIELDS),
-    ).first()
+    counts = tally.get
+    records = counts["records"]
+    # Without a median no record has a max_supply, so none is complete.
+    remaining, dates = (0, []) if fill_value is None else (counts["fillable"], counts["dates"])
     return SilverReport(
         records=records,
-        missing_values={name: records - n for name, n in zip(RECORD_FIELDS, filled, strict=True) if n < records},
+        missing_values={name: records - counts[name] for name in RECORD_FIELDS if counts[name] < records},
         max_supply_skewness=supply.skewness,
         fill_advice=supply.advice,
         fill_value=fill_value,
