@@ -69,10 +69,10 @@ class BronzeLake:
         """The documents as a stream, in which each appears once. A page landed anew with other content is a new one.
 
         Landing a page rewrites its day's bundle, which brings that day's other pages back in a new file. The stream
-        recognises them by a name and a digest per document, which is all the state that it keeps.
+        recognises them by a digest of name and content; those 32 bytes per document are all the state that it keeps.
         """
-        versions = self.stream_with_repeats().withColumn("digest", F.unhex(F.sha2("content", 256)))
-        return versions.dropDuplicates(["object_name", "digest"]).drop("digest")
+        digest = F.unhex(F.sha2(F.concat_ws("\n", "object_name", "content"), 256))
+        return self.stream_with_repeats().withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
 
     def stream_with_repeats(self) -> DataFrame:
         """The documents of every new file, without state or a shuffle, for readers that skip repeats themselves."""
