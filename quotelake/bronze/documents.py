@@ -31,7 +31,11 @@ def unnest_records(documents: DataFrame) -> DataFrame:
 
 def normalized_field_names(record: str = "record") -> Column:
     """The normalised names of a record's fields, in the record's order."""
-    return F.transform(F.map_keys(record), lambda name: normalize_field_name(name))
+    names = F.map_keys(record)
+    # Most records need no change, and one test of all their names is cheaper than a call per name.
+    spelled = F.concat_ws("", names)
+    one_by_one = F.transform(names, lambda name: normalize_field_name(name))
+    return F.when(spelled == normalize_field_name(spelled), names).otherwise(one_by_one)
 
 
 def project_fields(records: DataFrame) -> DataFrame:
