@@ -1,5 +1,6 @@
 """The dashboard views on the latest complete gold run of a dataset folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.dashboards import filters, views
 from quotelake.dashboards.extracts import write_extracts
 from quotelake.gold.runs import GoldRuns
-from quotelake.gold.snapshots import star_snapshots
-from quotelake.gold.star import join_dimensions
+from quotelake.gold.snapshots import latest_per_member, star_snapshots
 from quotelake.operators.frames import count_each
 from quotelake.operators.scratch import scratch_path
 from quotelake.sources.dataset import DEFAULT_RUN_DATE, read_table
@@ -16,17 +16,17 @@ from quotelake.sources.dataset import DEFAULT_RUN_DATE, read_table
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards: asset count, total capitalisation, total volume and mean 24-hour change."""
-    return views.market_kpis(_deliveries(spark, data_dir))
+    return views.market_kpis(_latest(spark, data_dir, views.KPI_MEASURES))
 
 
 def top_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten assets with the greatest volume in their latest snapshot."""
-    return views.top_by_volume(_deliveries(spark, data_dir))
+    return views.top_by_volume(_latest(spark, data_dir, ["total_volume"]))
 
 
 def volume_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume against price, one point per asset."""
-    return views.volume_price_scatter(_deliveries(spark, data_dir))
+    return views.volume_price_scatter(_latest(spark, data_dir, views.SCATTER_MEASURES))
 
 
 def price_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, run_date: date = DEFA
     return count_each(extracts, "view")
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_dimensions(GoldRuns.of_dataset(spark, data_dir).latest())
+def _latest(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+    return latest_per_member(GoldRuns.of_dataset(spark, data_dir).latest(), measures)
 
 
 def _snapshots(spark: SparkSession, data_dir: str, with_names: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """One function per chart. Each takes snapshots, as :func:`~quotelake.gold.snapshots.star_snapshots` gives them.
 
 Assets are grouped by ``id``, so a renamed asset keeps one history. The views on each asset's latest snapshot pick the
-last delivery themselves, so they also take the plain join of facts and dimensions, which saves a shuffle.
+last delivery themselves, so they also take :func:`~quotelake.gold.snapshots.latest_per_member`, which is cheaper.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from quotelake.operators.ordering import OrderedGroups, row_number
 from quotelake.schemas import MEASURES
 
 KPI_MEASURES = ["market_cap", "total_volume", "price_change_percentage_24h"]
+SCATTER_MEASURES = ["total_volume", "current_price", "market_cap"]
 # Changes that cancel out leave a rounding residue below this, which would give a neutral cell a colour.
 NEUTRAL_CHANGE = 1e-9
 
@@ -53,7 +54,7 @@ def top_by_volume(snapshots: DataFrame, count: int = 10) -> DataFrame:
 
 def volume_price_scatter(snapshots: DataFrame) -> DataFrame:
     """One point per asset whose latest snapshot has both a volume and a price."""
-    latest = latest_snapshots(snapshots, ["symbol", "name", "total_volume", "current_price", "market_cap"])
+    latest = latest_snapshots(snapshots, ["symbol", "name", *SCATTER_MEASURES])
     return latest.dropna(subset=["total_volume", "current_price"])
 
 

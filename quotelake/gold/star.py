@@ -124,11 +124,15 @@ def build_star(silver: DataFrame, lossless: bool = False) -> Star:
 
 def join_dimensions(star: Star, time_columns: Sequence[str] = ("timestamp", "date")) -> DataFrame:
     """The facts with their asset's id, symbol and name and the given time columns. Orphans are left out."""
-    spread_by = ["row_id"] if "row_id" in star.facts.columns else star.facts.columns
-    rows = star.facts
-    for key, members in (
-        ("date_key", star.dim_date.select("date_key", *time_columns)),
-        ("crypto_key", star.dim_crypto.select("crypto_key", *IDENTITY)),
-    ):
-        rows = lookup(rows, members, [key], spread_by=spread_by, keep_unmatched=False, key_source=star.facts)
-    return rows
+    assets = star.dim_crypto.select("crypto_key", *IDENTITY)
+    return _join_dimension(join_time(star, time_columns), assets, "crypto_key", star.facts)
+
+
+def join_time(star: Star, time_columns: Sequence[str]) -> DataFrame:
+    """The facts with the given time columns. Those with an unknown ``date_key`` are left out."""
+    return _join_dimension(star.facts, star.dim_date.select("date_key", *time_columns), "date_key", star.facts)
+
+
+def _join_dimension(rows: DataFrame, members: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+    spread_by = ["row_id"] if "row_id" in facts.columns else facts.columns
+    return lookup(rows, members, [key], spread_by=spread_by, keep_unmatched=False, key_source=facts)

@@ -5,7 +5,7 @@ import pytest
 from quotelake.dashboards import queries, views
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.gold.runs import GoldRuns
-from quotelake.gold.snapshots import star_snapshots
+from quotelake.gold.snapshots import latest_per_member, star_snapshots
 from quotelake.gold.star import build_star
 from quotelake.operators.scratch import checkpoint
 from quotelake.sources.dataset import read_table
@@ -43,5 +43,13 @@ def test_a_rename_and_a_correction_leave_one_history(spark):
     assert tuples(views.performance_heatmap(history), "mean_change_pct", "value_count") == [(0.0, 3)]
 
 
+def test_facts_shrink_to_one_per_name_and_a_correction_under_a_new_name_still_wins(spark, at_scale):
+    rows = [silver_row(hour, time=f"2024-12-30T{hour}:00", total_volume=hour) for hour in range(10, 20)]
+    rows += [silver_row(20, time="2024-12-30T19:00", total_volume=7, name="Renamed")]
+    latest = latest_per_member(build_star(silver_frame(spark, rows)), ["total_volume"])
+    assert tuples(latest, "name", "total_volume") == [("Alpha", 19), ("Renamed", 7)]
+    assert tuples(views.top_by_volume(latest), "name", "total_volume") == [("Renamed", 7)]
+
+
 def test_without_a_complete_run_the_cards_are_empty(spark, tmp_path):
     assert tuples(queries.market_kpis(spark, write_dataset(tmp_path))) == [(0, None, None, None)]
