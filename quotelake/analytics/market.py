@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import QUOTE_ORDER, asset_days, daily_closes, daily_return, day_before
 from quotelake.functions.instants import utc_date
-from quotelake.functions.statistics import pearson, varies
+from quotelake.functions.statistics import pearson, slope
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import named
 from quotelake.operators.lookup import narrow_if_cheap
@@ -87,30 +87,54 @@ def _ranks_with_neighbours(ranked: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def capitalisation_index(silver: DataFrame, base_level: float = 100.0) -> DataFrame:
     """A daily price index. Returns are weighted by the previous day's capitalisation, so listings do not move it."""
+    # There is one row per day left, so the calendar bounds this window.
+    growth = F.product(1 + F.col("index_return")).over(Window.orderBy("date"))
+    return _index_returns(_weighted_returns(silver)).withColumn("index_level", base_level * growth)
+
+
+def betas(silver: DataFrame, min_days: int = 20) -> DataFrame:
+    """How strongly (``beta``) and how closely (``correlation``) each asset's daily returns follow the market index.
+
+    Unlike the correlation matrix, this covers every asset with ``min_days`` returns, at a cost linear in their number.
+    """
+    returns = checkpoint(_weighted_returns(silver).dropna(subset="return"))
+    # The index has one row per day, so the calendar bounds this broadcast.
+    paired = returns.join(F.broadcast(_index_returns(returns)), "date")
+    return (
+        paired.groupBy("id")
+        .agg(
+            F.count("*").alias("days"),
+            slope("index_return", "return").alias("beta"),
+            pearson("index_return", "return").alias("correlation"),
+        )
+        .where(F.col("days") >= min_days)
+    )
+
+
+def _weighted_returns(silver: DataFrame) -> DataFrame:
     closes = daily_closes(priced_quotes(silver), ["current_price", "market_cap"])
-    weighted = closes.select("date", daily_return().alias("return"), day_before("market_cap").alias("weight"))
-    days = (
-        weighted.where(F.col("weight") > 0)
+    return closes.select("id", "date", daily_return().alias("return"), day_before("market_cap").alias("weight"))
+
+
+def _index_returns(returns: DataFrame) -> DataFrame:
+    return (
+        returns.where(F.col("weight") > 0)
         .groupBy("date")
         .agg(
             F.count("*").alias("asset_count"),
             (F.sum(F.col("return") * F.col("weight")) / F.sum("weight")).alias("index_return"),
         )
     )
-    # There is one row per day left, so the calendar bounds this window.
-    growth = F.product(1 + F.col("index_return")).over(Window.orderBy("date"))
-    return days.withColumn("index_level", base_level * growth)
 
 
 def volume_price_trend(silver: DataFrame) -> DataFrame:
     """Per day: the least-squares line of log10 price on log10 volume, with one point per asset."""
     closes = daily_closes(priced_quotes(silver).where(F.col("total_volume") > 0), ["current_price", "total_volume"])
     points = closes.select("date", F.log10("total_volume").alias("x"), F.log10("current_price").alias("y"))
-    slope = F.when(varies("x"), F.when(varies("y"), F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).otherwise(0.0))
     return points.groupBy("date").agg(
         F.count("*").alias("points"),
-        slope.alias("slope"),
-        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
+        slope("x", "y").alias("slope"),
+        (F.avg("y") - slope("x", "y") * F.avg("x")).alias("intercept"),
         F.pow(pearson("x", "y"), 2).alias("r_squared"),
     )
 

@@ -51,6 +51,11 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.capitalisation_index(_silver(spark, data_dir))
 
 
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly and how closely each asset's daily returns follow the market index."""
+    return market.betas(_silver(spark, data_dir))
+
+
 def volume_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend line of each day's scatter plot of volume against price."""
     return market.volume_price_trend(_silver(spark, data_dir))

@@ -142,3 +142,10 @@ missing AS (
 SELECT id, min(date) AS gap_start, max(date) AS gap_end, count(*)::INT AS missing_days,
     min(date) > last_covered AS ongoing
 FROM missing GROUP BY id, stretch, last_covered"""
+
+MARKET_BETA = f"""WITH {_RETURNS_CTE}, market AS ({MARKET_INDEX})
+SELECT id, count(*) AS days,
+    if(count(DISTINCT index_return) > 1, regr_slope(daily_return, index_return), NULL) AS beta,
+    if(least(count(DISTINCT index_return), count(DISTINCT daily_return)) > 1, corr(daily_return, index_return), NULL)
+        AS correlation
+FROM returns JOIN market USING (date) GROUP BY id HAVING days >= 20"""

@@ -16,6 +16,11 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
+def slope(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """The least-squares slope of filled ``y`` on ``x``; null where ``x`` is constant, and exactly 0 where ``y`` is."""
+    return F.when(varies(x), F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0))
+
+
 def sum_or_zero(column: ColumnOrName) -> Column:
     """A sum of counts, which is 0 rather than null over no values."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -46,6 +46,14 @@ def test_a_listing_does_not_move_the_index(spark):
     assert tuples(market.capitalisation_index(silver), "asset_count", "index_level") == [(1, 100.0), (2, 150.0)]
 
 
+def test_an_asset_that_makes_all_moves_of_half_the_market_has_a_beta_of_two(spark):
+    silver = daily(spark, "current_price", moving=[1, 2, 1, 4], flat=[3] * 4, new=[None, None, None, 7])
+    assert tuples(market.betas(silver, min_days=3)) == [
+        ("flat", 3, 0.0, None),
+        ("moving", 3, pytest.approx(2), pytest.approx(1)),
+    ]
+
+
 def test_correlation_needs_enough_days_and_varying_returns(spark):
     zigzag = [1, 2, 1, 4]
     silver = daily(spark, "current_price", a=zigzag, b=zigzag, flat=[3] * 4, short=zigzag[:3], too_small=zigzag)
