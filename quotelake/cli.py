@@ -16,6 +16,7 @@ from quotelake.errors import ConfigurationError, QuotelakeError
 from quotelake.gold.snapshots import star_snapshots
 from quotelake.plans.daily_run import STAGE_NAMES, DailyRun, Lake
 from quotelake.plans.progress import RetryPolicy
+from quotelake.plans.reports import REPORTS
 from quotelake.schemas import API_RESPONSES
 from quotelake.session import build_session
 from quotelake.silver.importing import import_dated_files
@@ -84,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--end", type=date.fromisoformat, help="last date")
     dashboard.add_argument("--max-rank", type=int, help="only snapshots with at most this rank")
 
+    add_command("report", _report, lake, output).add_argument("name", choices=REPORTS)
+
     query = add_command("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data-dir", required=True, help="dataset folder")
@@ -154,6 +157,11 @@ def _dashboard(arguments: argparse.Namespace) -> None:
     _emit(VIEWS[arguments.view](global_filter.apply(snapshots)), arguments.output)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Run an audit or an analysis on the lake."""
+    _emit(REPORTS[arguments.name].run(Lake.under(_session(), arguments.lake)), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named report or job on a dataset folder."""
     _emit(QUERIES[arguments.name](_session(), arguments.data_dir), arguments.output)
