@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The counts that stages observe during a write arrive through this queue, which drops events once it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run is dozens of jobs with much the same code. These spare compiling it again and tracing each Python call.
     "spark.sql.codegen.cache.maxEntries": "2000",
