@@ -152,9 +152,9 @@ def _extracts(arguments: argparse.Namespace) -> None:
 
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Compute a dashboard view on the lake's latest complete gold run."""
-    snapshots = star_snapshots(Lake.under(_session(), arguments.lake).gold.latest())
+    star = Lake.under(_session(), arguments.lake).gold.latest()
     global_filter = GlobalFilter(arguments.assets, arguments.start, arguments.end, arguments.max_rank)
-    _emit(VIEWS[arguments.view](global_filter.apply(snapshots)), arguments.output)
+    _emit(global_filter.view(star, arguments.view), arguments.output)
 
 
 def _report(arguments: argparse.Namespace) -> None:

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.dashboards.views import KPI_MEASURES, kpi_figures
+from quotelake.dashboards.views import KPI_MEASURES, VIEWS, VIEWS_WITH_NAMES, kpi_figures
 from quotelake.functions.statistics import sum_or_zero
 from quotelake.functions.text import normalize_key
-from quotelake.gold.star import Star
+from quotelake.gold.snapshots import star_snapshots
+from quotelake.gold.star import Star, prune_facts_by_time
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import union_all
 from quotelake.operators.lookup import lookup, narrow_if_cheap
+from quotelake.operators.scratch import scratch_table
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,25 @@ class GlobalFilter:
     def apply(self, snapshots: DataFrame) -> DataFrame:
         """The snapshots that pass."""
         if self.asset_ids is not None:
-            wanted = [normalize_key(F.lit(asset_id)) for asset_id in self.asset_ids if asset_id is not None]
-            snapshots = snapshots.where(F.col("id").isin(wanted))
+            snapshots = snapshots.where(self._is_listed())
         return snapshots.where(_within_limits(F.lit(self.start_date), F.lit(self.end_date), F.lit(self.max_rank)))
 
+    def view(self, star: Star, name: str) -> DataFrame:
+        """The named view of a star under this filter, reading only the facts and measures that it can show.
+
+        Assets and dates are restricted before the joins. The rank must wait, because a correction may change it.
+        """
+        if self.start_date or self.end_date:
+            instants = star.dim_date.where(_within_dates(F.lit(self.start_date), F.lit(self.end_date)))
+            star = prune_facts_by_time(star._replace(dim_date=instants))
+        if self.asset_ids is not None:
+            # Stored, these rows have a known size; Spark would estimate them at that of the whole dimension.
+            star = _with_assets(star, scratch_table(star.dim_crypto.where(self._is_listed()), "listed-assets"))
+        return VIEWS[name](self.apply(star_snapshots(star, with_names=name in VIEWS_WITH_NAMES)))
+
+    def _is_listed(self) -> Column:
+        return F.col("id").isin([normalize_key(F.lit(entry)) for entry in self.asset_ids if entry is not None])
+
 
 def kpis_per_filter(snapshots: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """The number of passing snapshots and the KPI cards under every saved filter, from one pass over the snapshots."""
@@ -58,7 +75,10 @@ def kpis_per_filter(snapshots: DataFrame, saved_filters: DataFrame) -> DataFrame
 def select_assets(star: Star, selections: DataFrame) -> Star:
     """The star with only the selected ids in its dimension, so that its joins drop all other assets' facts."""
     selected = selections.select(normalize_key("id").alias("id")).distinct()
-    dim_crypto = star.dim_crypto.join(selected, "id", "left_semi")
+    return _with_assets(star, star.dim_crypto.join(selected, "id", "left_semi"))
+
+
+def _with_assets(star: Star, dim_crypto: DataFrame) -> Star:
     return Star(dim_crypto, star.dim_date, narrow_if_cheap(star.facts, dim_crypto.select("crypto_key")))
 
 
@@ -66,9 +86,9 @@ def _asset_topic(asset_id: Column) -> Column:
     return F.concat(F.lit("id:"), asset_id)
 
 
+def _within_dates(start_date: Column, end_date: Column) -> Column:
+    return (start_date.isNull() | (F.col("date") >= start_date)) & (end_date.isNull() | (F.col("date") <= end_date))
+
+
 def _within_limits(start_date: Column, end_date: Column, max_rank: Column) -> Column:
-    return (
-        (start_date.isNull() | (F.col("date") >= start_date))
-        & (end_date.isNull() | (F.col("date") <= end_date))
-        & (max_rank.isNull() | (F.col("market_cap_rank") <= max_rank))
-    )
+    return _within_dates(start_date, end_date) & (max_rank.isNull() | (F.col("market_cap_rank") <= max_rank))

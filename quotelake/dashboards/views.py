@@ -173,3 +173,4 @@ VIEWS = {
         asset_profile,
     )
 }
+VIEWS_WITH_NAMES = {view.__name__ for view in (top_by_volume, volume_price_scatter, asset_profile)}

@@ -122,6 +122,15 @@ def build_star(silver: DataFrame, lossless: bool = False) -> Star:
     return Star(dim_crypto, dim_date, to_facts(resolve_keys(silver, dim_crypto, dim_date, lossless)))
 
 
+def prune_facts_by_time(star: Star) -> Star:
+    """The star without the facts that lie outside the key range of its time dimension, for use after filtering that.
+
+    Keys count by first appearance and so roughly follow time, which lets the scan skip most other facts.
+    """
+    first, last = star.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    return star._replace(facts=star.facts.where(F.col("date_key").between(first, last)))
+
+
 def join_dimensions(star: Star, time_columns: Sequence[str] = ("timestamp", "date")) -> DataFrame:
     """The facts with their asset's id, symbol and name and the given time columns. Orphans are left out."""
     assets = star.dim_crypto.select("crypto_key", *IDENTITY)

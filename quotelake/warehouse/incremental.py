@@ -14,6 +14,7 @@ from quotelake.gold.star import (
     fail_on_orphans,
     instant_members,
     join_dimensions,
+    prune_facts_by_time,
     with_crypto_key,
     with_date_key,
 )
@@ -77,10 +78,7 @@ def _on_days_of(silver: DataFrame) -> Column:
 
 
 def _stored_snapshots(star: Star) -> DataFrame:
-    # Keys grow with every load, so their range lets the scan skip the files of older loads.
-    first, last = star.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
-    in_range = star._replace(facts=star.facts.where(F.col("date_key").between(first, last)))
-    return join_dimensions(in_range).select("id", F.col("timestamp").alias("last_updated")).distinct()
+    return join_dimensions(prune_facts_by_time(star)).select("id", F.col("timestamp").alias("last_updated")).distinct()
 
 
 def _append_assets(snapshots: DataFrame, known: DataFrame, warehouse: Warehouse) -> int:

@@ -1,5 +1,7 @@
 """Global filters and the views behind them."""
 
+from datetime import date
+
 import pytest
 
 from quotelake.dashboards import queries, views
@@ -10,6 +12,7 @@ from quotelake.gold.star import build_star
 from quotelake.operators.scratch import checkpoint
 from quotelake.sources.dataset import read_table
 from tests.builders import dicts, silver_frame, silver_row, tuples, write_dataset
+from tests.oracle import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +34,21 @@ def test_a_filter_fits_in_front_of_every_view(snapshots, view):
     assert filtered
 
 
+def test_filtering_the_star_first_gives_the_same_snapshots_under_every_saved_filter(spark, odd_dir, snapshots):
+    star = GoldRuns.of_dataset(spark, odd_dir).latest()
+    for saved in dicts(read_table(spark, odd_dir, "dashboard_filters").drop("filter_id")):
+        chosen = GlobalFilter(**saved)
+        assert tuples(chosen.view(star, "change_24h")) == tuples(views.change_24h(chosen.apply(snapshots)))
+
+
+@pytest.mark.parametrize("name", views.VIEWS)
+def test_filtering_the_star_first_gives_the_same_view(spark, odd_dir, snapshots, name):
+    chosen = GlobalFilter(start_date=date(2024, 12, 30), max_rank=250)
+    expected = views.VIEWS[name](chosen.apply(snapshots)).toArrow()
+    assert expected.num_rows
+    assert_same_table(chosen.view(GoldRuns.of_dataset(spark, odd_dir).latest(), name).toArrow(), expected)
+
+
 def test_a_rename_and_a_correction_leave_one_history(spark):
     rows = [
         silver_row(1, time="2024-12-30T10:00", total_volume=500, price_change_percentage_24h=0.1),

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from quotelake.catalog import QUERIES
-from quotelake.gold.runs import GoldLake
+from quotelake.dashboards.filters import GlobalFilter
+from quotelake.gold.runs import GoldLake, GoldRuns
 from quotelake.gold.stage import run_gold_stage
 from quotelake.session import temporary_settings
 from tests.builders import RUN_DATE, silver_frame, silver_row
@@ -36,6 +37,13 @@ def test_a_stored_run_is_chosen_by_its_folder(spark, tmp_path, explain):
     assert re.search(rf"PartitionFilters: .*run_date#\d+ = {RUN_DATE}", explain(lake.runs().latest().facts))
 
 
+def test_a_dashboards_dates_reach_the_scans_of_time_and_facts(spark, odd_dir, explain):
+    plan = explain(GlobalFilter(end_date=RUN_DATE).view(GoldRuns.of_dataset(spark, odd_dir).latest(), "volume_history"))
+    assert f"LessThanOrEqual(date,{RUN_DATE})" in plan
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(date_key,.*\nReadSchema: .*total_volume", plan)
+    assert "current_price" not in plan
+
+
 def test_filters_on_quotes_reach_the_scan(spark, odd_dir, explain):
     assert "GreaterThan(current_price,0.0)" in explain(QUERIES["daily_returns"](spark, odd_dir))
 
