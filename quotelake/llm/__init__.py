@@ -4,9 +4,9 @@ The rest of the library does not depend on this package. Its operators read the
 unless they say otherwise, and ``queries`` applies each of them to a dataset folder.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task functions travel with their code, so executors need numpy and Arrow but no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import quotelake
+
+# Task functions travel with their code, so executors need numpy and Arrow but no installed copy of the library.
+cloudpickle.register_pickle_by_value(quotelake)
