@@ -34,9 +34,8 @@ def slices(values: pa.Array, max_size: int = SLICE_BYTES, max_rows: int = SLICE_
         start = stop
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a temporary column that ``rows`` does not have."""
-    name = "_result"
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` for a temporary column, which ``rows`` does not have."""
     while name in map(str.lower, rows.columns):
         name += "_"
     return name
@@ -59,6 +58,6 @@ def add_columns(
                 results = zip(compute(batch[part]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(data, field.type) for data, field in results], fields=fields)
 
-    result = unused_name(rows)
+    result = unused_name(rows, "result")
     unpacked = {name: F.col(result)[name] for name in schema.names}
     return rows.withColumn(result, computed(source)).withColumns(unpacked).drop(result)

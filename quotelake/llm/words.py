@@ -50,13 +50,13 @@ class Words:
         owners = owners_of(pc.list_value_length(lists).to_numpy())[is_word]
         return cls(encoded.dictionary, ids[is_word], owners, np.bincount(owners, minlength=len(texts)))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return fingerprints(self.vocabulary)[self.ids]
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each entry of the vocabulary."""
+        return fingerprints(self.vocabulary)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every run of ``width`` words, and the number of its text. A shorter text is one run."""
-        hashes, places = self.hashes(), places_of(self.counts)
+        hashes, places = self.vocabulary_hashes()[self.ids], places_of(self.counts)
         remaining = self.counts[self.owners] - places
         shingles = hashes.copy()
         for step in range(1, width):
