@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.errors import ConfigurationError
 from quotelake.llm.bpe import Vocabulary
+from quotelake.llm.mixing import Mix, Mixer, weights_in_turn
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -44,3 +45,8 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
     if not folder:
         raise ConfigurationError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
     return Vocabulary.load(os.path.join(folder, VOCABULARY_FILE))
+
+
+def standard_mix(docs: DataFrame) -> Mix:
+    """The mix of ``docs`` under this module's weights, volume and epochs."""
+    return Mixer(MIX_VOLUME, MAX_EPOCHS).mix(docs, weights_in_turn(SOURCE_WEIGHTS))

@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from quotelake.llm import bpe, dataset
 from quotelake.llm.dataset import held_out, read_labels, read_table
+from quotelake.llm.jaccard_join import JaccardJoin, Similarity
+from quotelake.llm.language_model import score_language_model
+from quotelake.llm.license_rules import PHRASE, RULES, Rule
+from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.main_text import extract_main_text
 from quotelake.llm.quality_classifier import NeighbourModel, score_quality
+from quotelake.llm.quality_rules import apply_rules, calibrate
+from quotelake.llm.quality_signals import measure
+from quotelake.llm.storage import store
 from quotelake.llm.top_k import top_k_search
 from quotelake.llm.toxicity import ToxicityModel, score_toxicity
 
+# These phrases are counted wherever they stand, whatever the signature rules make of them.
+WATCHED_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its menus, adverts, comments and other furniture."""
@@ -18,6 +28,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts of words, symbols and repeats, and whether rules calibrated per language keep it."""
+    measured = store(measure(read_table(spark, data_dir, "documents")).drop("text"), "measures")
+    judged = apply_rules(measured, calibrate(measured, read_labels(spark, data_dir, "quality")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of all documents outside the held-out seventh."""
+    scores = score_language_model(read_table(spark, data_dir, "documents"), ~held_out(dataset.LANGUAGE_MODEL_HOLDOUT))
+    renamed = scores.withColumnsRenamed({"training": "held_out", "unigram_score": "base_score"})
+    return renamed.withColumn("held_out", ~F.col("held_out"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending spans, learnt from the labels outside the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
@@ -36,6 +61,36 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked where 90% of their three-word shingles are shared."""
+    return JaccardJoin.of(read_table(spark, data_dir, "documents"), Similarity(width=3, threshold=0.9)).components()
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses and the confidence of the surest, beside the places of the watched phrases."""
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    watched = [Rule(PHRASE, label, f"`{phrase}`") for phrase, label in WATCHED_PHRASES.items()]
+    base = F.filter("detections", lambda detection: detection["evidence"] == PHRASE.name)
+    return scan_licenses(read_table(spark, data_dir, "documents"), [*watched, *RULES]).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words a mix of the sources takes, beside its source's size and target."""
+    return dataset.standard_mix(read_table(spark, data_dir, "documents")).taken()
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth embedding with all others, in steps of 1/64."""
 
