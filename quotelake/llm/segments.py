@@ -34,7 +34,7 @@ class Segments:
 
     @classmethod
     def of(cls, sizes: np.ndarray, threshold: Fraction) -> Self:
-        """Post each set in every band that can hold a partner of its size or less."""
+        """Post each set in every band that can hold a partner of its size or less. A pair meets in the lower band."""
         num, den = threshold.as_integer_ratio()
         tops = [1]
         while tops[-1] < sizes.max(initial=1):
@@ -45,7 +45,7 @@ class Segments:
         own, lowest = np.searchsorted(tops, sizes), np.searchsorted(tops, -(-sizes * num // den))
         sets = owners_of(own - lowest + 1)
         bands = own[sets] - places_of(own - lowest + 1)
-        largest_partner = np.minimum(tops[bands], sizes[sets] * den // num)
+        largest_partner = np.where(bands == own[sets], sizes[sets] * den // num, tops[bands])
         allowances = (sizes[sets] + largest_partner) * (den - num) // (den + num)
         counts = np.ceil((1 + SPARE_SEGMENTS) * (tops * (den - num) // num + 1)).astype(np.int64)
         return cls(sets, allowances, bands, counts[bands])
