@@ -23,12 +23,9 @@ from quotelake.llm.arrays import as_lists, offsets_of, run_starts, sums_by
 from quotelake.llm.batches import add_columns
 from quotelake.llm.exchange import MESSAGES, Inbox, combine_by_key, scatter
 from quotelake.llm.segments import SegmentIndex, Segments
-from quotelake.llm.storage import by_shard, store, store_shards
+from quotelake.llm.storage import broadcast_if_few, by_shard, store, store_shards
 from quotelake.llm.words import Words
 
-# Up to this many keys of 16 bytes are broadcast to pick texts out of the corpus. More are joined by a shuffle.
-MAX_BROADCAST_ROWS = 500_000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -74,14 +71,13 @@ def find_candidates(texts: DataFrame, tokens: int, similarity: Similarity, shard
     # A set has up to two postings, each with a little more than (1 - t) / t segments per token.
     segments = 2 * tokens * (1 / similarity.threshold - 1)
     suspects = store(_screen(texts, similarity, _shard_count(segments + tokens / 100, shard_entries)), "suspects")
-    count, tokens = suspects.agg(F.count("*"), F.sum("size")).first()
-    shards = _shard_count(2 * (tokens or 0), shard_entries)
+    shards = _shard_count(2 * (suspects.agg(F.sum("size")).first()[0] or 0), shard_entries)
 
     def shingles_of(own: pa.Array) -> list[pa.Array]:
         _, sizes, shingles = similarity.shingle_sets(own)
         return [as_lists(shingles.view(np.int64), sizes)]
 
-    picked = texts.join(F.broadcast(suspects) if count <= MAX_BROADCAST_ROWS else suspects, "row")
+    picked = texts.join(broadcast_if_few(suspects), "row")
     picked = by_shard(picked.withColumn("shard", _shard(shards)), shards).dropDuplicates(["shard", "set_id"])
     sets = add_columns(picked, F.col("text"), "shingles array<long>", shingles_of).drop("row", "text")
     return store(_group(store_shards(sets, "sets", shards), similarity.ratio, shards), "candidates")

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from quotelake.operators.scratch import scratch_path
 from quotelake.operators.writing import writer
@@ -13,6 +14,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 # A row may hold megabytes, so sizes are checked after each one, and readers get small row groups.
 _WIDE_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 100}
 MAX_BUCKETS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -28,6 +30,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored rows of short keys, ready to pick texts out of a corpus: broadcast if they are few, shuffled otherwise."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def by_shard(rows: DataFrame, shards: int) -> DataFrame:
     """The rows partitioned as :func:`store_shards` writes them."""
     return rows.repartition(min(shards, MAX_BUCKETS), "shard")
