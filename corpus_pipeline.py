@@ -14,21 +14,16 @@ from quotelake.llm.jaccard_join import JaccardJoin, Similarity
 from quotelake.llm.quality_classifier import NeighbourModel, score_quality
 from quotelake.llm.quality_rules import apply_rules, calibrate
 from quotelake.llm.quality_signals import measure
-from quotelake.llm.storage import store
-from quotelake.operators.lookup import narrow_if_cheap
-
-
-def _with_original(docs: DataFrame, *columns: str) -> DataFrame:
-    """The columns that an operator reads, and the whole row as ``original``, out of reach of the columns it adds."""
-    return docs.select(*columns, F.struct("*").alias("original"))
+from quotelake.llm.storage import broadcast_if_few, store
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, or break a rule calibrated for their language."""
-    labels = dataset.read_labels(spark, sf_dir, "quality")
-    rows = _with_original(docs, "doc_id", "text", "lang")
-    cutoffs = calibrate(measure(narrow_if_cheap(rows, labels.select("doc_id"))), labels)
-    return apply_rules(measure(rows), cutoffs).where("kept").select("original.*")
+    measured = store(measure(docs.select("doc_id", "text", "lang")).drop("text"), "measures")
+    judged = apply_rules(measured, calibrate(measured, dataset.read_labels(spark, sf_dir, "quality")))
+    rejected = store(judged.where(~F.col("kept")).select(F.struct("doc_id", "lang", "text_hash").alias("row")), "rejected")
+    row = F.struct(docs["doc_id"], docs["lang"], F.xxhash64(docs["text"]).alias("text_hash"))
+    return docs.join(broadcast_if_few(rejected), row == rejected["row"], "left_anti")
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +33,8 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     labels = dataset.read_labels(spark, sf_dir, "quality", dataset.QUALITY_HOLDOUT)
     model = NeighbourModel.fit(dataset.read_table(spark, sf_dir, "documents"), labels)
-    return score_quality(_with_original(docs, "text"), model).where(F.col("score") >= 0.5).select("original.*")
+    rows = docs.select("text", F.struct("*").alias("original"))
+    return score_quality(rows, model).where(F.col("score") >= 0.5).select("original.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
