@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from quotelake.silver.cleaning import REQUIRED_FIELDS, finish_rank, has_all
 from quotelake.silver.stage import numbered_records
 from quotelake.streaming.runner import for_each_batch
-from quotelake.warehouse.incremental import append_snapshots
+from quotelake.warehouse.incremental import merge_deliveries
 from quotelake.warehouse.tables import Warehouse
 
 
 def load_new_documents(documents: DataFrame, warehouse: Warehouse, checkpoint_path: str, load_date: date) -> None:
-    """Parse only the unseen documents of a stream, and append their snapshots to an incremental warehouse.
+    """Parse only the unseen documents of a stream, and merge their snapshots into an incremental warehouse.
 
-    Stored facts never change. Unlike in the full daily job, an unknown ``max_supply`` therefore stays null rather than
-    take a median that would move, and a correction that arrives in a later batch than its snapshot is not applied.
+    A snapshot's last delivery wins, however the documents are ordered and cut into batches. Unlike in the full daily
+    job, an unknown ``max_supply`` stays null, because a median would move with every batch.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         records = finish_rank(numbered_records(batch).where(has_all(REQUIRED_FIELDS)))
         in_batch_session = replace(warehouse, spark=batch.sparkSession)
-        append_snapshots(records.withColumnRenamed("record_id", "row_id"), in_batch_session, load_date)
+        journal = f"{checkpoint_path}/corrections"
+        merge_deliveries(records.withColumnRenamed("record_id", "row_id"), in_batch_session, load_date, journal)
 
     warehouse.create_tables()
     for_each_batch(documents, load, checkpoint_path)

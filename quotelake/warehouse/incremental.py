@@ -1,9 +1,13 @@
-"""Loading only the snapshots that the warehouse lacks. It must have the incremental layout."""
+"""Loading only what the warehouse lacks. It must have the incremental layout.
+
+Facts and instants are partitioned by day, and a load reads only the days that it has quotes for. Every step compares
+with what is stored, so a load can be repeated after a stop at any point without adding anything twice.
+"""
 
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.instants import calendar_columns, utc_date
@@ -14,17 +18,19 @@ from quotelake.gold.star import (
     fail_on_orphans,
     instant_members,
     join_dimensions,
-    prune_facts_by_time,
     with_crypto_key,
     with_date_key,
 )
 from quotelake.operators.dedupe import keep_last
+from quotelake.operators.frames import empty_frame, union_all
 from quotelake.operators.guards import require_star_integrity
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_table
-from quotelake.schemas import IDENTITY, RECORD_FIELDS
+from quotelake.operators.writing import writer
+from quotelake.schemas import FACT_KEYS, IDENTITY, RECORD_FIELDS
 from quotelake.silver.keys import SNAPSHOT_KEY, identified_quotes
-from quotelake.warehouse.tables import DIM_CRYPTO, DIM_DATE, FACTS, Warehouse
+from quotelake.sources import filesystem
+from quotelake.warehouse.tables import DELIVERY, DIM_CRYPTO, DIM_DATE, FACTS, KEY_MARKS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,61 +38,114 @@ logger = logging.getLogger(__name__)
 def initial_load(star: Star, warehouse: Warehouse) -> None:
     """Create the tables and fill them from a gold run, leaving out facts whose keys do not resolve."""
     warehouse.create_tables()
-    warehouse.refresh(star._replace(facts=join_dimensions(star).withColumn("appended_on", F.lit(None))))
+    warehouse.overwrite(KEY_MARKS, _key_mark(star.dim_date))
+    facts = join_dimensions(star).withColumn("quote_date", utc_date("timestamp"))
+    dim_date = star.dim_date.withColumn("date", utc_date("timestamp"))
+    warehouse.refresh(Star(star.dim_crypto, dim_date, _as_facts(facts, warehouse)))
 
 
 def append_snapshots(silver: DataFrame, warehouse: Warehouse, load_date: date) -> dict[str, int]:
     """Append silver's snapshots that are not stored yet, dimensions first, and return the rows added per table.
 
-    Stored rows and keys never change. Every step compares with what is stored, so the load can be repeated after a stop
-    at any point without adding anything twice. Only the stored days that silver has quotes for take part in that.
+    Stored rows and keys never change.
     """
-    on_offered_days = _on_days_of(silver)
-
-    def comparable() -> Star:
-        stored = warehouse.star()
-        return stored._replace(dim_date=stored.dim_date.where(on_offered_days))
-
-    before = comparable()
+    days = _days_of(silver)
     offered = keep_last(identified_quotes(silver), SNAPSHOT_KEY, ["row_id"], [*RECORD_FIELDS, "row_id"])
-    missing = scratch_table(offered.join(_stored_snapshots(before), SNAPSHOT_KEY, "left_anti"), "missing-snapshots")
-
-    assets_added, instants_added = concurrently(
-        warehouse.spark,
-        lambda: _append_assets(missing, before.dim_crypto, warehouse),
-        lambda: _append_instants(missing, before.dim_date, warehouse),
-    )
-    extended = comparable()
-    facts = with_crypto_key(missing, smallest_keys(extended.dim_crypto, IDENTITY, "crypto_key"))
-    facts = with_date_key(facts, smallest_keys(extended.dim_date, ["timestamp"], "date_key"), key_source=missing)
-    facts_added = warehouse.append(FACTS, fail_on_orphans(facts).withColumn("appended_on", F.lit(load_date)))
-
-    appended = {DIM_CRYPTO: assets_added, DIM_DATE: instants_added, FACTS: facts_added}
+    stored = _snapshots(on_days(warehouse, days)).select(SNAPSHOT_KEY).distinct()
+    missing = scratch_table(offered.join(stored, SNAPSHOT_KEY, "left_anti"), "missing-snapshots")
+
+    appended = _append_members(missing, warehouse, days)
+    appended[FACTS] = warehouse.append(FACTS, _keyed_facts(missing, warehouse, days, load_date))
     logger.info("Appended %s", appended)
     return appended
 
 
+def merge_deliveries(records: DataFrame, warehouse: Warehouse, load_date: date, journal: str) -> None:
+    """Store each snapshot's last delivery, by document name, ingestion time and position, whenever that arrives.
+
+    Only the days on which a stored fact is corrected are rewritten. That is not atomic, so their new facts are first
+    saved in the folder ``journal``, from which the next call finishes a rewrite that was stopped.
+    """
+    _finish_rewrite(warehouse, journal)
+    days = _days_of(records)
+    offered = keep_last(identified_quotes(records), SNAPSHOT_KEY, DELIVERY, [*RECORD_FIELDS, "row_id", *DELIVERY])
+    known = F.struct(F.struct(*DELIVERY).alias("delivery"), *FACT_KEYS).alias("known")
+    met = offered.join(_snapshots(on_days(warehouse, days)).select(*SNAPSHOT_KEY, known), SNAPSHOT_KEY, "left")
+    wins = F.col("known").isNull() | (F.struct(*DELIVERY) > F.col("known.delivery"))
+    changes = scratch_table(met.where(wins), "changed-snapshots")
+
+    _append_members(changes, warehouse, days)
+    # A row id orders the records of one call only, so it is not kept.
+    facts = _keyed_facts(changes, warehouse, days, load_date).withColumn("row_id", F.lit(None).cast("long"))
+    corrections = changes.where(F.col("known").isNotNull())
+    if corrected_days := _days_of(corrections):
+        rewritten = F.col("quote_date").isin(corrected_days) if warehouse.partition_column(FACTS) else F.lit(True)
+        staying = warehouse.star().facts.where(rewritten).join(corrections.select("known.*"), FACT_KEYS, "left_anti")
+        writer(staying.unionByName(facts.where(rewritten))).parquet(f"{journal}/facts", mode="overwrite")
+        filesystem.set_flag(warehouse.spark, f"{journal}/unfinished", True)
+        _finish_rewrite(warehouse, journal)
+        facts = facts.where(~rewritten)
+    warehouse.append(FACTS, facts)
+
+
+def on_days(warehouse: Warehouse, days: list[date]) -> Star:
+    """The stored star, with the instants and facts of some days only."""
+    assets, instants, facts = warehouse.star()
+    return Star(assets, instants.where(F.col("date").isin(days)), facts.where(F.col("quote_date").isin(days)))
+
+
 def validate(warehouse: Warehouse) -> None:
     """Fail unless all dimension keys are unique and every stored fact resolves. This reads the keys of all history."""
     stored = warehouse.star()
     require_star_integrity(stored.facts, {"crypto_key": stored.dim_crypto, "date_key": stored.dim_date})
 
 
-def _on_days_of(silver: DataFrame) -> Column:
-    days = silver.select(utc_date("last_updated")).dropna().distinct()
-    return utc_date("timestamp").isin([day for (day,) in days.collect()])
+def _finish_rewrite(warehouse: Warehouse, journal: str) -> None:
+    spark = warehouse.spark
+    if filesystem.is_flag_raised(spark, f"{journal}/unfinished"):
+        warehouse.replace_partitions(FACTS, spark.read.schema(warehouse.layout[FACTS]).parquet(f"{journal}/facts"))
+        filesystem.set_flag(spark, f"{journal}/unfinished", False)
+
+
+def _days_of(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select(utc_date("last_updated")).dropna().distinct().collect()]
+
+
+def _snapshots(star: Star) -> DataFrame:
+    return join_dimensions(star, ["timestamp"]).withColumnRenamed("timestamp", "last_updated")
+
+
+def _key_mark(instants: DataFrame) -> DataFrame:
+    return instants.agg(F.max("date_key").alias("date_key"))
+
+
+def _as_facts(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact table's columns, with null for those that ``rows`` lack."""
+    schema = warehouse.layout[FACTS]
+    return union_all([rows, empty_frame(rows.sparkSession, schema)]).select(schema.names)
+
 
+def _append_members(snapshots: DataFrame, warehouse: Warehouse, days: list[date]) -> dict[str, int]:
+    known = on_days(warehouse, days)
 
-def _stored_snapshots(star: Star) -> DataFrame:
-    return join_dimensions(prune_facts_by_time(star)).select("id", F.col("timestamp").alias("last_updated")).distinct()
+    def append_assets() -> int:
+        first_key = next_free_key(known.dim_crypto, "crypto_key")
+        assets = new_members(asset_members(snapshots), known.dim_crypto, IDENTITY, "crypto_key", first_key)
+        return warehouse.append(DIM_CRYPTO, assets)
 
+    def append_instants() -> int:
+        first_key = next_free_key(warehouse.table(KEY_MARKS), "DATE_KEY")
+        instants = new_members(instant_members(snapshots), known.dim_date, ["timestamp"], "date_key", first_key)
+        # The keys are reserved before they are used, so a stop in between leaves a gap and never a key given twice.
+        warehouse.append(KEY_MARKS, _key_mark(instants))
+        return warehouse.append(DIM_DATE, instants.withColumns(calendar_columns("timestamp")))
 
-def _append_assets(snapshots: DataFrame, known: DataFrame, warehouse: Warehouse) -> int:
-    first_key = next_free_key(warehouse.star().dim_crypto, "crypto_key")
-    return warehouse.append(DIM_CRYPTO, new_members(asset_members(snapshots), known, IDENTITY, "crypto_key", first_key))
+    return dict(zip((DIM_CRYPTO, DIM_DATE), concurrently(warehouse.spark, append_assets, append_instants), strict=True))
 
 
-def _append_instants(snapshots: DataFrame, known: DataFrame, warehouse: Warehouse) -> int:
-    first_key = next_free_key(warehouse.star().dim_date, "date_key")
-    instants = new_members(instant_members(snapshots), known, ["timestamp"], "date_key", first_key)
-    return warehouse.append(DIM_DATE, instants.withColumns(calendar_columns("timestamp")))
+def _keyed_facts(snapshots: DataFrame, warehouse: Warehouse, days: list[date], load_date: date) -> DataFrame:
+    stored = on_days(warehouse, days)
+    facts = with_crypto_key(snapshots, smallest_keys(stored.dim_crypto, IDENTITY, "crypto_key"))
+    facts = with_date_key(facts, smallest_keys(stored.dim_date, ["timestamp"], "date_key"), key_source=snapshots)
+    stamps = {"appended_on": F.lit(load_date), "quote_date": utc_date("last_updated")}
+    return _as_facts(fail_on_orphans(facts).withColumns(stamps), warehouse)

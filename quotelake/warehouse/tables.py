@@ -4,9 +4,9 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from quotelake.gold.star import Star
 from quotelake.operators.frames import empty_frame
@@ -25,17 +25,31 @@ REFRESHED_LAYOUT = {
     FACTS: schema_of(*FACT_COLUMNS),
 }
 # For incremental loads, which need the instant to recognise stored snapshots. A fact keeps the position of its source
-# row and, if it was appended, the date of that load.
+# row or record and, if it was appended, the date of that load. KEY_MARKS holds the greatest time key after each load.
+KEY_MARKS = "KEY_MARKS"
+DELIVERY = ["src_file", "ingestion_time", "src_pos"]
+_PARTITION = {"partition": True}
 INCREMENTAL_LAYOUT = {
     DIM_CRYPTO: REFRESHED_LAYOUT[DIM_CRYPTO],
-    DIM_DATE: schema_of("date_key", "timestamp", *CALENDAR),
-    FACTS: schema_of(*FACT_COLUMNS, "row_id", appended_on=DateType()),
+    DIM_DATE: schema_of("date_key", "timestamp", *CALENDAR[1:]).add("date", DateType(), metadata=_PARTITION),
+    FACTS: schema_of(*FACT_COLUMNS, "row_id", *DELIVERY, appended_on=DateType()).add(
+        "quote_date", DateType(), metadata=_PARTITION
+    ),
+    KEY_MARKS: schema_of("date_key"),
 }
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Pick a table's columns by name, in its order and types and in upper case. Spark's inserts go by position."""
-    return rows.select(*[F.col(column.name).cast(column.dataType).alias(column.name.upper()) for column in schema])
+    """Pick a table's columns by name, in its order and types and in upper case. Spark's inserts go by position.
+
+    A value that is no date loads as null, whereas any other value that does not fit its column fails the load.
+    """
+
+    def typed(column: StructField) -> Column:
+        value = F.col(column.name)
+        return value.try_cast(column.dataType) if column.dataType == DateType() else value.cast(column.dataType)
+
+    return rows.select(*[typed(column).alias(column.name.upper()) for column in schema])
 
 
 @dataclass(frozen=True)
@@ -46,6 +60,7 @@ class Warehouse:
         database: ``name`` in the session catalog, or ``catalog.name`` in another one.
         location: The folder for the tables' files; by default the catalog decides.
         provider: The table format, or None for catalogs that have only their own, such as a JDBC catalog.
+            Only tables with a format are partitioned.
     """
 
     spark: SparkSession
@@ -62,8 +77,17 @@ class Warehouse:
             if self.location is not None:
                 filesystem.make_folder(self.spark, f"{self.location}/{name.lower()}")
             columns = ", ".join(f"`{column.name.upper()}` {column.dataType.simpleString()}" for column in schema)
-            definition = f"({columns}) {using} {self._location_clause(name.lower())}"
+            partition = self.partition_column(name)
+            partitioning = f"PARTITIONED BY (`{partition.upper()}`)" if partition else ""
+            definition = f"({columns}) {using} {partitioning} {self._location_clause(name.lower())}"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._quoted(name)} {definition}")
+            if partition and self.location is not None:
+                # A catalog that lives in memory has forgotten the folders that earlier processes loaded.
+                self.spark.catalog.recoverPartitions(self._quoted(name))
+
+    def partition_column(self, name: str) -> str | None:
+        """The date column by which a table is partitioned, if it is."""
+        return next((column.name for column in self.layout[name] if self.provider and column.metadata), None)
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored now."""
@@ -76,18 +100,22 @@ class Warehouse:
 
     def forget_cached_files(self) -> None:
         """Let this session see what another one has loaded."""
-        for name in TABLES:
+        for name in self.layout:
             self.spark.catalog.refreshTable(self._quoted(name))
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table, matching columns by name, and return their number."""
         written = Observation()
-        self._insert("INTO", name, rows.observe(written, F.count("*").alias("rows")))
+        self._insert("INTO", name, self._arranged(name, rows).observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows, matching columns by name."""
-        self._insert("OVERWRITE", name, rows)
+        self._insert("OVERWRITE", name, self._arranged(name, rows))
+
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into; the whole table if it has none."""
+        self._insert("OVERWRITE", name, self._arranged(name, rows), partitions="dynamic")
 
     def refresh(self, star: Star) -> None:
         """Replace the contents of all three tables.
@@ -104,9 +132,14 @@ class Warehouse:
         )
         self.overwrite(FACTS, star.facts)
 
-    def _insert(self, mode: str, name: str, rows: DataFrame) -> None:
-        rows = conform(rows, self.table(name).schema)
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in write_options(rows).items())
+    def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows in the table's columns, dealt so that not every task writes into every partition."""
+        rows, partition = conform(rows, self.table(name).schema), self.partition_column(name)
+        return rows.hint("rebalance", partition.upper()) if partition else rows
+
+    def _insert(self, mode: str, name: str, rows: DataFrame, partitions: str = "static") -> None:
+        settings = write_options(rows) | {"partitionOverwriteMode": partitions}
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in settings.items())
         file_options = f"WITH ({options})" if self.provider else ""
         self.spark.sql(f"INSERT {mode} {self._quoted(name)} {file_options} SELECT * FROM {{rows}}", rows=rows)
 

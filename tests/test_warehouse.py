@@ -48,6 +48,13 @@ def test_a_refresh_replaces_all_rows_and_matches_columns_by_name(spark):
     assert tuples(warehouse.table(DIM_DATE)) == [(1, *calendar), (2, *calendar)]
 
 
+def test_a_junk_date_loads_as_null(spark):
+    warehouse, instants = scratch_warehouse(spark), gold(spark, "a", "bb").latest().dim_date
+    warehouse.create_tables()
+    warehouse.overwrite(DIM_DATE, instants.withColumn("date", F.expr("if(date_key = 1, 'soon', '2024-12-30')")))
+    assert tuples(warehouse.table(DIM_DATE), "DATE_KEY", "DATE") == [(1, None), (2, date(2024, 12, 30))]
+
+
 def test_nothing_is_created_without_a_complete_run(spark):
     warehouse, tables = scratch_warehouse(spark), gold(spark, "a").tables
     with pytest.raises(EmptyInputError):
