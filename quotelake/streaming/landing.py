@@ -1,11 +1,13 @@
 """Streams of raw data: typing newly landed documents, and watching the quality of arriving records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.bronze.documents import raw_records
 from quotelake.functions.instants import SECONDS_PER_DAY, utc_date
-from quotelake.session import temporary_settings
+from quotelake.session import side_session
 from quotelake.silver.cleaning import FILLED_FIELD, REQUIRED_FIELDS, finish_rank, has_all, type_records
 from quotelake.sources.partitioned_table import PartitionedTable
 from quotelake.streaming.runner import start_catching_up
@@ -25,11 +27,16 @@ def append_typed_records(documents: DataFrame, table_path: str, checkpoint_path:
     return documents.sparkSession.read.schema(records.schema).parquet(table_path)
 
 
-def monitor_quality(raw: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
+def monitor_quality(
+    spark: SparkSession, open_records: Callable[[SparkSession], DataFrame], table_path: str, checkpoint_path: str
+) -> DataFrame:
     """Keep hourly counts of all, incomplete, late and future records, and return the table.
 
     State and table have one row per clock hour, so they stay small without a watermark and are rewritten whole.
+    A query keeps one state store per shuffle partition, and a cluster's thousands would lie empty. ``open_records``
+    therefore opens the stream in a session of its own, which has only a few.
     """
+    raw = open_records(side_session(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}))
     age = F.unix_micros("ingestion_time") - F.unix_micros("last_updated")
     hourly = (
         type_records(raw)
@@ -43,10 +50,7 @@ def monitor_quality(raw: DataFrame, table_path: str, checkpoint_path: str) -> Da
         )
     )
     by_year = hourly.withColumn("year", F.year(utc_date("window_start")))
-    table = PartitionedTable(raw.sparkSession, table_path, by_year.schema, ["year"])
+    table = PartitionedTable(spark, table_path, by_year.schema, ["year"])
     writer = by_year.writeStream.outputMode("complete").foreachBatch(lambda counts, _: table.replace_partitions(counts))
-    # A query keeps one state store per shuffle partition at its start, and a cluster's thousands would lie empty.
-    with temporary_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        query = start_catching_up(writer, checkpoint_path)
-    query.awaitTermination()
+    start_catching_up(writer, checkpoint_path).awaitTermination()
     return table.read().drop("year")

@@ -1,6 +1,7 @@
 """The streaming jobs on the tables of a dataset folder. Each starts afresh in a scratch location and catches up."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str, load_date: date =
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of landing records with missing values, and of late or future quotes."""
-    return landing.monitor_quality(stream_table(spark, data_dir, "market_records"), *_new_locations(spark))
+    open_records = partial(stream_table, data_dir=data_dir, name="market_records")
+    return landing.monitor_quality(spark, open_records, *_new_locations(spark))
 
 
 def stream_dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ store. A batch reads only the partitions that it touches.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
 from quotelake.analytics.closes import QUOTE_ORDER
 from quotelake.functions.instants import utc_date
@@ -19,13 +19,14 @@ from quotelake.schemas import IDENTITY, MEASURES, RECORD_FIELDS, schema_of
 from quotelake.silver.cleaning import FILLED_FIELD
 from quotelake.silver.keys import SNAPSHOT_KEY, identified_quotes, priced_quotes, quotes
 from quotelake.sources.partitioned_table import PartitionedTable
+from quotelake.sources.swapped_table import SwappedTable
 from quotelake.streaming.runner import for_each_batch
 
 # max_supply is left out, because its filled value differs between deliveries of the same quote.
 QUOTE_CONTENT = [*SNAPSHOT_KEY, *(name for name in MEASURES if name != FILLED_FIELD)]
 
 _DISTINCT_QUOTES = schema_of(*QUOTE_CONTENT, "date", batch_id=LongType())
-_CURRENT_QUOTES = schema_of(*RECORD_FIELDS, "row_id", bucket=IntegerType())
+_CURRENT_QUOTES = schema_of(*RECORD_FIELDS, "row_id")
 _PRICES = schema_of(*SNAPSHOT_KEY, "row_id", "current_price", "date", batch_id=LongType())
 _CANDLES = schema_of(
     "id",
@@ -50,18 +51,18 @@ def append_distinct_quotes(silver: DataFrame, table_path: str, checkpoint_path:
     return table.read().select(QUOTE_CONTENT)
 
 
-def maintain_current_quotes(silver: DataFrame, table_path: str, checkpoint_path: str, buckets: int = 16) -> DataFrame:
-    """Keep each asset's newest quote, and return the table. ``buckets`` must stay the same for the table's life."""
-    table = PartitionedTable(silver.sparkSession, table_path, _CURRENT_QUOTES, ["bucket"])
+def maintain_current_quotes(silver: DataFrame, table_path: str, checkpoint_path: str) -> DataFrame:
+    """Keep each asset's newest quote, and return the table.
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, ["id", "bucket"], QUOTE_ORDER, _CURRENT_QUOTES.names)
+    Nearly every asset is quoted in every batch, so each batch publishes the whole table, in a single write.
+    """
+    table = SwappedTable(silver.sparkSession, table_path, _CURRENT_QUOTES)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(newest(batch), lambda stored, arriving: newest(stored.unionByName(arriving)))
+        table.publish(keep_last(batch.unionByName(table.read()), ["id"], QUOTE_ORDER))
 
-    for_each_batch(quotes(silver).withColumn("bucket", F.pmod(F.hash("id"), buckets)), upsert, checkpoint_path)
-    return table.read().drop("bucket")
+    for_each_batch(quotes(silver).select(_CURRENT_QUOTES.names), upsert, checkpoint_path)
+    return table.read()
 
 
 def maintain_daily_candles(silver: DataFrame, root: str, checkpoint_path: str) -> DataFrame:

@@ -2,16 +2,22 @@
 
 import json
 import random
+import shutil
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quotelake.bronze.lake import BronzeLake
 from quotelake.bronze.stage import run_bronze_stage
 from quotelake.gold.stable_keys import newest_build
+from quotelake.gold.star import join_dimensions
 from quotelake.sources.dataset import TABLES, read_table, stream_table
-from quotelake.streaming import landing, snapshots
-from tests.builders import record, response, responses_frame, values, write_parquet
+from quotelake.streaming import landing, loading, snapshots
+from quotelake.warehouse import incremental
+from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, Warehouse
+from tests.builders import RUN_DATE, document, record, response, responses_frame, tuples, values, write_parquet
 from tests.oracle import assert_same_table, run_sql, sql_of
 
 
@@ -22,15 +28,29 @@ def forget_last_commit(progress):
         path.unlink(missing_ok=True)
 
 
+def load_warehouse(documents, location, progress):
+    """Catch up under a new database name, like a new process whose catalog knows nothing of the stored tables."""
+    warehouse = Warehouse(documents.sparkSession, f"stream_{uuid.uuid4().hex}", location, layout=INCREMENTAL_LAYOUT)
+    loading.load_new_documents(documents, warehouse, progress, RUN_DATE)
+    incremental.validate(warehouse)
+    return join_dimensions(warehouse.star())
+
+
 @pytest.fixture
-def jobs(spark, odd_dir):
+def jobs(spark, odd_dir, tmp_path):
+    def monitor(_records, *locations):
+        return landing.monitor_quality(
+            spark, lambda own: stream_table(own, str(tmp_path), "market_records"), *locations
+        )
+
     def route(silver, *locations):
         dim_crypto = newest_build(read_table(spark, odd_dir, "gold_dim_crypto"))
         return snapshots.route_by_asset_key(silver, dim_crypto, *locations)
 
     return {
         "incremental_bronze": landing.append_typed_records,
-        "stream_quality_monitor": landing.monitor_quality,
+        "stream_warehouse_load": load_warehouse,
+        "stream_quality_monitor": monitor,
         "stream_dedupe_snapshots": snapshots.append_distinct_quotes,
         "stream_latest_quote": snapshots.maintain_current_quotes,
         "stream_daily_candles": snapshots.maintain_daily_candles,
@@ -42,6 +62,7 @@ def jobs(spark, odd_dir):
     ("name", "source"),
     [
         ("incremental_bronze", "bronze_documents"),
+        ("stream_warehouse_load", "bronze_documents"),
         ("stream_quality_monitor", "market_records"),
         ("stream_dedupe_snapshots", "silver_snapshots"),
         ("stream_latest_quote", "silver_snapshots"),
@@ -62,6 +83,42 @@ def test_shuffled_deliveries_with_replayed_batches(spark, odd_dir, tmp_path, job
     assert_same_table(table.select(expected.column_names).toArrow(), expected)
 
 
+def deliver(spark, folder, **documents):
+    rows = [document(name, records) for name, records in documents.items()]
+    write_parquet(
+        folder / "bronze_documents.parquet" / f"{'-'.join(documents)}.parquet", rows, TABLES["bronze_documents"]
+    )
+    arrivals = stream_table(spark, str(folder), "bronze_documents")
+    return tuples(load_warehouse(arrivals, str(folder / "table"), str(folder / "progress")), "id", "current_price")
+
+
+@pytest.mark.parametrize("batches", [["ab"], ["a", "b"], ["b", "a"]])
+def test_a_correction_wins_in_any_batches_and_order(spark, tmp_path, batches):
+    pages = {"a": [record(current_price=100)], "b": [record(current_price=10)]}
+    stored = [deliver(spark, tmp_path, **{name: pages[name] for name in batch}) for batch in batches]
+    assert stored[-1] == [("alpha", 10)]
+
+
+def test_a_correction_rewrites_only_its_day_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    facts = tmp_path / "table" / "fact_crypto_snapshot"
+    deliver(
+        spark,
+        tmp_path,
+        a=[record(current_price=100), record("beta"), record("old", last_updated="2024-12-01T00:00:00Z")],
+    )
+    other_day = sorted(facts.glob("quote_date=2024-12-01/*", case_sensitive=False))
+
+    def stop_between_delete_and_rename(*_):
+        shutil.rmtree(next(facts.glob("quote_date=2024-12-30", case_sensitive=False)))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Warehouse, "replace_partitions", stop_between_delete_and_rename)
+        deliver(spark, tmp_path, b=[record(current_price=10)])
+    assert deliver(spark, tmp_path, b=[record(current_price=10)]) == [("alpha", 10), ("beta", 1), ("old", 1)]
+    assert other_day and all(path.exists() for path in other_day)
+
+
 def test_new_files_of_a_bronze_folder_are_picked_up_once(spark, tmp_path):
     lake = BronzeLake(spark, str(tmp_path / "bronze"))
 
