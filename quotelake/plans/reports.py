@@ -45,11 +45,6 @@ def _silver_runs(lake: Lake) -> DataFrame:
     return read_snapshots(lake.silver)
 
 
-def _newest_silver(lake: Lake) -> DataFrame:
-    """Every run holds the whole history, so older runs would add only copies."""
-    return read_snapshots(lake.silver, lake.silver.run_dates()[-1:])
-
-
 def _gold_runs(lake: Lake) -> GoldRuns:
     return lake.gold.runs()
 
@@ -67,21 +62,21 @@ REPORTS: dict[str, Report] = {
     "gold_latest_scan": Report(_gold_runs, GoldRuns.inventory),
     "gold_integrity_check": Report(_gold_runs, lambda runs: audit.integrity_by_run(runs.tables)),
     "gold_key_drift": Report(_gold_runs, lambda runs: audit.key_drift(runs.tables.dim_crypto)),
-    "daily_returns": Report(_newest_silver, prices.gap_free_returns),
-    "rolling_price_stats": Report(_newest_silver, prices.rolling_statistics),
-    "max_drawdown": Report(_newest_silver, prices.worst_drawdowns),
-    "weekly_performance": Report(_newest_silver, prices.weekly_returns),
-    "market_dominance": Report(_newest_silver, market.dominance),
-    "daily_top_movers": Report(_newest_silver, market.top_movers),
-    "top_250_turnover": Report(_newest_silver, market.membership_changes),
-    "market_index": Report(_newest_silver, market.capitalisation_index),
-    "market_beta": Report(_newest_silver, market.betas),
-    "volume_price_trend": Report(_newest_silver, market.volume_price_trend),
-    "return_correlation": Report(_newest_silver, market.return_correlations),
-    "change_outlier_clipping": Report(_newest_silver, outliers.clipped_daily_changes),
-    "asset_identity_history": Report(_newest_silver, assets.identity_versions),
-    "asset_lineage": Report(_newest_silver, assets.lineages),
-    "snapshot_gaps": Report(_newest_silver, assets.coverage_gaps),
-    "asset_segments": Report(_newest_silver, segment_assets),
-    "quote_anomaly_scores": Report(_newest_silver, score_snapshots),
+    "daily_returns": Report(_silver_runs, prices.gap_free_returns),
+    "rolling_price_stats": Report(_silver_runs, prices.rolling_statistics),
+    "max_drawdown": Report(_silver_runs, prices.worst_drawdowns),
+    "weekly_performance": Report(_silver_runs, prices.weekly_returns),
+    "market_dominance": Report(_silver_runs, market.dominance),
+    "daily_top_movers": Report(_silver_runs, market.top_movers),
+    "top_250_turnover": Report(_silver_runs, market.membership_changes),
+    "market_index": Report(_silver_runs, market.capitalisation_index),
+    "market_beta": Report(_silver_runs, market.betas),
+    "volume_price_trend": Report(_silver_runs, market.volume_price_trend),
+    "return_correlation": Report(_silver_runs, market.return_correlations),
+    "change_outlier_clipping": Report(_silver_runs, outliers.clipped_daily_changes),
+    "asset_identity_history": Report(_silver_runs, assets.identity_versions),
+    "asset_lineage": Report(_silver_runs, assets.lineages),
+    "snapshot_gaps": Report(_silver_runs, assets.coverage_gaps),
+    "asset_segments": Report(_silver_runs, segment_assets),
+    "quote_anomaly_scores": Report(_silver_runs, score_snapshots),
 }

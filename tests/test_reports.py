@@ -41,9 +41,10 @@ def page(day):
 def root(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("lake"))
     lake = Lake.under(spark, folder)
-    for days, run_time in ((DAYS[:9], RUN_TIME - timedelta(days=1)), (DAYS[9:], RUN_TIME)):
-        run_bronze_stage(responses_frame(spark, map(page, days)), lake.bronze)
-        run_silver_stage(lake.bronze.read(), lake.silver, run_time)
+    run_bronze_stage(responses_frame(spark, map(page, DAYS)), lake.bronze)
+    # The runs overlap, but as with imported ones, neither holds the whole history.
+    for days, run_time in (("< '2024/12/12'", RUN_TIME - timedelta(days=1)), ("> '2024/12/09'", RUN_TIME)):
+        run_silver_stage(lake.bronze.read().where(f"object_name {days}"), lake.silver, run_time)
     run_gold_stage(read_snapshots(lake.silver), lake.gold, RUN_DATE)
     return folder
 
