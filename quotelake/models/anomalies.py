@@ -1,11 +1,14 @@
 """Anomaly scores for snapshots, to find faulty prices, volumes and supplies.
 
-What is normal is learned in two steps. An asset's *level* of a measure is the median of its daily means over the days
-around a quote, which follows trends but ignores a faulty day. The usual *scatter* around that level is a quantile over
-all snapshots, which the faults themselves hardly move. A score is the distance from the level in units of the scatter.
+A quote is held against its neighbours and against itself. An asset's *level* of a measure is the median of its daily
+means over the other days around the quote, which follows trends but ignores a faulty day. Within the quote, the price
+should lie in its 24-hour range, and the capitalisation should be price times supply; those checks need no history.
+The usual *scatter* of each such distance is learned from all snapshots, and a score is a distance in units of it.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotelake.analytics.closes import asset_days
@@ -17,49 +20,81 @@ from quotelake.operators.quantiles import approximate_quantiles
 from quotelake.operators.scratch import checkpoint
 from quotelake.silver.keys import SNAPSHOT_KEY, quotes
 
-SIGNALS = {"price": "current_price", "volume": "total_volume", "supply": "circulating_supply", "cap": "market_cap"}
+LEVELS = {"price": "current_price", "volume": "total_volume", "supply": "circulating_supply", "cap": "market_cap"}
+# The least scatter of each signal, as a log ratio. Supplies barely move, so a small revision would look extreme.
+MIN_SCATTER = {"price": 0.05, "volume": 0.3, "supply": 0.02, "cap": 0.05, "range": 0.02, "product": 0.02}
 NEIGHBOUR_DAYS = 3
 # In a normal distribution, 95% of the values lie within 1.96 standard deviations.
-SCATTER_QUANTILE, SCATTER_SIGMAS = 0.95, 1.96
-# Supplies barely move, so without a floor of 2% every small revision would look extreme.
-MIN_SCATTER = 0.02
-# The score of a value that is zero or negative, and the most that any value gets.
-MAX_SCORE = 100.0
+SCATTER_PERCENTILE, SCATTER_SIGMAS = 95, 1.96
+# The scatter is learned as if this many flawless quotes had been seen too, so that a lone fault cannot set the norm.
+PRIOR_QUOTES = 100
+# A value of zero counts as a millionfold error, and a negative one as more.
+ZERO_DISTANCE = math.log(1e6)
 
 
 def score_snapshots(silver: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Every snapshot with a score per signal, the greatest as ``score``, and the ``suspect`` if it is an anomaly.
 
-    A missing measure has no score, and a snapshot without any measure scores 0.
+    Scores have no upper limit. A signal has none if a measure is missing, or if fewer than two other days could tell
+    which side of a disagreement is wrong. A snapshot without any signal scores 0.
     """
-    snapshots = checkpoint(keep_last(quotes(silver), SNAPSHOT_KEY, ["row_id"], ["row_id", *SIGNALS.values()]))
+    measures = list(LEVELS.values())
+    carried = ["row_id", *measures, "low_24h", "high_24h"]
+    snapshots = checkpoint(keep_last(quotes(silver), SNAPSHOT_KEY, ["row_id"], carried))
     distances = checkpoint(_with_distances(snapshots.withColumn("date", utc_date("last_updated"))))
-    scatters = {
-        row.measure: max(row.quantiles[0] / SCATTER_SIGMAS, MIN_SCATTER) if row.quantiles else MIN_SCATTER
-        for row in approximate_quantiles(distances, list(SIGNALS), [SCATTER_QUANTILE]).collect()
-    }
+    percentiles = approximate_quantiles(distances, list(MIN_SCATTER), [step / 100 for step in range(100)])
+    scatters = {row.measure: _scatter(row) for row in percentiles.collect()}
 
     def score(signal: str) -> Column:
-        relative = F.col(signal) / scatters[signal]
-        return F.when((F.col(SIGNALS[signal]) <= 0) | (relative > MAX_SCORE), MAX_SCORE).otherwise(relative)
+        distance = F.col(signal)
+        if signal in LEVELS:
+            value = F.col(LEVELS[signal])
+            distance = F.when(value <= 0, ZERO_DISTANCE + F.log1p(-value)).otherwise(distance)
+        return (distance / scatters[signal]).alias(f"{signal}_score")
 
-    scored = distances.select(*snapshots.columns, *named({f"{signal}_score": score(signal) for signal in SIGNALS}))
-    scored = scored.withColumn("score", F.greatest(F.lit(0.0), *[f"{signal}_score" for signal in SIGNALS]))
+    scored = distances.select(*SNAPSHOT_KEY, "row_id", *measures, *map(score, MIN_SCATTER))
+    scored = scored.withColumn("score", F.greatest(F.lit(0.0), *[f"{signal}_score" for signal in MIN_SCATTER]))
+    # A wrong product points at the capitalisation only if no signal singles out a measure.
+    pointers = [(F.col(f"{signal}_score"), name) for signal, name in (LEVELS | {"range": "current_price"}).items()]
+    pointers.append((F.lit(float(threshold)), "market_cap"))
+    suspect = F.greatest(*(F.struct(value.alias("score"), F.lit(name).alias("name")) for value, name in pointers))
     is_anomaly = F.col("score") > threshold
-    suspects = [F.when(F.col(f"{signal}_score") == F.col("score"), name) for signal, name in SIGNALS.items()]
-    suspect = F.coalesce(*suspects)
-    return scored.withColumns({"is_anomaly": is_anomaly, "suspect": F.when(is_anomaly, suspect)})
+    return scored.withColumns({"is_anomaly": is_anomaly, "suspect": F.when(is_anomaly, suspect["name"])})
+
+
+def _scatter(signal: Row) -> float:
+    seen = signal.value_count
+    percentile = (SCATTER_PERCENTILE * (seen + PRIOR_QUOTES) - 100 * PRIOR_QUOTES) // max(seen, 1)
+    return max(signal.quantiles[percentile] / SCATTER_SIGMAS if percentile > 0 else 0, MIN_SCATTER[signal.measure])
+
+
+def _outside(value: Column, low: Column, high: Column) -> Column:
+    """How far a value lies beyond two bounds; null if any of the three is."""
+    return F.when((value + low + high).isNotNull(), F.greatest(low - value, value - high, F.lit(0.0)))
 
 
 def _with_distances(snapshots: DataFrame) -> DataFrame:
-    """Add, under each signal's name, the absolute log ratio of the measure to its level."""
-    logs = {signal: F.ln(measure) for signal, measure in SIGNALS.items()}
-    around = asset_days().rowsBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    """Add, under each signal's name, the absolute log ratio by which the quote misses what is expected of it."""
+    logs = {signal: F.ln(measure) for signal, measure in LEVELS.items()}
+    sides = asset_days().rowsBetween(-NEIGHBOUR_DAYS, -1), asset_days().rowsBetween(1, NEIGHBOUR_DAYS)
+
+    def other_days(signal: str) -> Column:
+        return F.sort_array(F.concat(*(F.collect_list(signal).over(side) for side in sides)))
+
+    def middle_values(signal: str) -> Column:
+        days = F.size(signal)
+        return F.when(days >= 2, F.array(*(F.get(signal, F.shiftright(count, 1)) for count in (days - 1, days))))
+
     levels = (
         snapshots.groupBy("id", "date")
         .agg(*named({signal: F.avg(log) for signal, log in logs.items()}))
-        .withColumns({signal: F.collect_list(signal).over(around) for signal in SIGNALS})
-        .withColumns({signal: F.get(F.sort_array(signal), F.shiftright(F.size(signal), 1)) for signal in SIGNALS})
+        .withColumns({signal: other_days(signal) for signal in LEVELS})
+        .withColumns({signal: middle_values(signal) for signal in LEVELS})
+    )
+    return lookup(snapshots, levels, ["id", "date"], spread_by=["row_id"]).withColumns(
+        {
+            **{signal: _outside(log, F.col(signal)[0], F.col(signal)[1]) for signal, log in logs.items()},
+            "range": _outside(logs["price"], F.ln("low_24h"), F.ln("high_24h")),
+            "product": F.abs(logs["cap"] - logs["price"] - logs["supply"]),
+        }
     )
-    levelled = lookup(snapshots, levels, ["id", "date"], spread_by=["row_id"])
-    return levelled.withColumns({signal: F.abs(log - F.col(signal)) for signal, log in logs.items()})

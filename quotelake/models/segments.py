@@ -1,5 +1,6 @@
 """Peer segments: assets of similar size, trading activity and price movement, found by k-means."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -12,9 +13,12 @@ from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import checkpoint
 from quotelake.silver.keys import SNAPSHOT_KEY, quotes
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("log_cap", "log_turnover", "log_move")
 # A single start often settles on a poor split, such as a segment of one outlier.
 STARTS = 4
+MAX_ITERATIONS = 200
 # A feature that spreads less than this is constant; standardising it would blow its rounding errors up.
 ROUNDING_NOISE = 1e-12
 
@@ -27,9 +31,11 @@ def segment_assets(silver: DataFrame, segments: int = 4) -> DataFrame:
         return assets.select("id", *FEATURES, F.lit(0).alias("segment"))
 
     points = assets.withColumn("point", array_to_vector("point"))
-    kmeans = KMeans(featuresCol="point", k=attainable, initSteps=5, maxIter=200, tol=1e-3)
+    kmeans = KMeans(featuresCol="point", k=attainable, initSteps=5, maxIter=MAX_ITERATIONS, tol=1e-3)
     starts = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(STARTS)]
     model = min(concurrently(silver.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The segments were still moving after %d iterations", MAX_ITERATIONS)
 
     caps = [center[0] for center in model.clusterCenters()]
     largest_first = sorted(range(len(caps)), key=lambda cluster: -caps[cluster])

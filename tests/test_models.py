@@ -130,11 +130,28 @@ def test_planted_faults_are_found_and_named_with_hardly_a_false_alarm(spark, at_
     assert tuples(scored.where("is_anomaly"), "row_id", "suspect") == [fault[:2] for fault in faults]
 
 
+@pytest.mark.parametrize("prices", [[100], [10, 100], [100, 10], [10, 10, 100], [10, 100, 10], [10, 10, 10, 100]])
+def test_a_tenfold_price_is_found_however_short_the_history(spark, prices):
+    rows = [
+        silver_row(day, time=f"2024-12-0{day}", current_price=price, market_cap=10, low_24h=9, high_24h=11)
+        for day, price in enumerate(prices, 1)
+    ]
+    scored = anomalies.score_snapshots(silver_frame(spark, rows))
+    assert tuples(scored.where("score > 0"), "current_price", "is_anomaly", "suspect") == [(100, True, "current_price")]
+
+
+def test_a_worse_fault_scores_higher(spark):
+    prices = [1, 10, 1e3, 1e9, 1e30]
+    rows = [silver_row(i, f"asset-{i}", current_price=price) for i, price in enumerate(prices)]
+    scores = [score for _, score in tuples(anomalies.score_snapshots(silver_frame(spark, rows)), "row_id", "score")]
+    assert scores == sorted(set(scores))
+
+
 def test_every_snapshot_gets_one_finite_score(spark, any_dataset):
     scored = dicts(queries.quote_anomaly_scores(spark, any_dataset))
     expected = run_sql(any_dataset, f"WITH {QUOTES_CTE} SELECT row_id FROM quotes {LAST_DELIVERY} ORDER BY row_id")
     assert sorted(row["row_id"] for row in scored) == expected["row_id"].to_pylist()
-    assert all(0 <= row["score"] <= anomalies.MAX_SCORE for row in scored)
+    assert all(0 <= row["score"] < math.inf for row in scored)
 
 
 @pytest.mark.parametrize("query", [queries.asset_segments, queries.max_supply_model, queries.next_day_volume_forecast])
