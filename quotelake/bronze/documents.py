@@ -1,32 +1,55 @@
 """From bronze documents (``object_name``, ``last_modified``, ``content``) to records, and audits of both."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.errors import EmptyInputError
 from quotelake.functions.instants import day_path, folder_date, parse_instant, utc_date
-from quotelake.functions.json_text import document_payloads, parse_document
+from quotelake.functions.json_text import document_payloads, field_names, parse_document
 from quotelake.functions.text import normalize_field_name
-from quotelake.operators.ordering import number_sorted_rows
+from quotelake.operators.ordering import OrderedGroups, number_sorted_rows, running_sum
+from quotelake.operators.scratch import checkpoint
 from quotelake.schemas import RECORD_FIELDS
 
 # Keeps every field under its own spelling and in its own order, with numbers and strings alike as text.
 _RAW_RECORD = "map<string, string>"
 
 
-def unnest_records(documents: DataFrame) -> DataFrame:
+def unnest_records(documents: DataFrame, tally: Observation | None = None) -> DataFrame:
     """A row per object in each ``data`` array: ``src_file``, ``src_pos``, ``ingestion_time`` and the ``record`` map.
 
-    Unreadable documents and those without an array give no rows.
+    Unreadable documents and those without an array give no rows. ``tally`` counts all ``documents`` and the
+    ``unreadable`` ones in the same pass.
     """
-    parsed = documents.select("object_name", parse_document("content", _RAW_RECORD).alias("document"))
-    return (
-        parsed.select("object_name", parse_instant("document.ingestion_time").alias("ingestion_time"), "document.data")
-        # The outer variant keeps Spark from inferring a filter on the array, which would parse each document again.
-        .select("object_name", "ingestion_time", F.posexplode_outer("data").alias("src_pos", "record"))
-        .where(F.col("record").isNotNull())
-        .select(F.col("object_name").alias("src_file"), "src_pos", "ingestion_time", "record")
+    parsed = documents.select("object_name", parse_document("content", _RAW_RECORD).alias("document")).select(
+        F.col("object_name").alias("src_file"),
+        parse_instant("document.ingestion_time").alias("ingestion_time"),
+        F.col("document").isNull().alias("unreadable"),
+        "document.data",
     )
+    # The outer variant keeps Spark from inferring a filter on the array, which would parse each document again.
+    elements = parsed.select("*", F.posexplode_outer("data").alias("src_pos", "record")).drop("data")
+    if tally is not None:
+        opens_document = F.coalesce("src_pos", F.lit(0)) == 0
+        counts = F.count_if(opens_document).alias("documents"), F.count_if("unreadable").alias("unreadable")
+        elements = elements.observe(tally, *counts)
+    return elements.where(F.col("record").isNotNull()).select("src_file", "src_pos", "ingestion_time", "record")
+
+
+def first_record_ids(sizes: DataFrame) -> DataFrame:
+    """Add ``first_id`` to one row per ``src_file``, counting from 1 through the ``records`` of all files by name."""
+    running = OrderedGroups.of(sizes, [], ["src_file"]).add(through=running_sum("records")).to_frame()
+    return running.withColumn("first_id", F.col("through") - F.col("records") + 1).drop("through")
+
+
+def record_order(documents: DataFrame) -> DataFrame:
+    """``record_id``, counting without gaps, with ``src_file`` and ``src_pos``. Only one row per document is sorted."""
+    elements = parse_document("content", "struct<id: string>")["data"]
+    positions = F.array_compact(F.transform(elements, lambda element, place: F.when(element.isNotNull(), place)))
+    listed = documents.select("object_name", F.coalesce(positions, F.array())).toDF("src_file", "positions")
+    numbered = first_record_ids(checkpoint(listed).withColumn("records", F.size("positions")))
+    records = numbered.select("src_file", "first_id", F.posexplode("positions").alias("place", "src_pos"))
+    return records.select((F.col("first_id") + F.col("place")).alias("record_id"), "src_file", "src_pos")
 
 
 def normalized_field_names(record: str = "record") -> Column:
@@ -48,9 +71,9 @@ def project_fields(records: DataFrame) -> DataFrame:
     return backwards.select(*kept, *fields)
 
 
-def raw_records(documents: DataFrame) -> DataFrame:
+def raw_records(documents: DataFrame, tally: Observation | None = None) -> DataFrame:
     """The untyped records of all documents, repeats included. Works on streams as well."""
-    return project_fields(unnest_records(documents))
+    return project_fields(unnest_records(documents, tally))
 
 
 def record_payloads(documents: DataFrame) -> DataFrame:
@@ -61,7 +84,7 @@ def record_payloads(documents: DataFrame) -> DataFrame:
         .select("src_file", F.posexplode(document_payloads("content")).alias("src_pos", "payload"))
         .where(F.col("payload").isNotNull())
     )
-    field_count = F.size(F.array_distinct(F.json_object_keys("payload")))
+    field_count = F.size(F.array_distinct(field_names("payload")))
     return number_sorted_rows(payloads, "source_order").select(
         "src_file", "src_pos", "source_order", field_count.alias("field_count"), "payload"
     )

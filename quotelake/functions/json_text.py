@@ -1,7 +1,8 @@
 """Strict parsing of JSON arrays of records, on their own or inside a bronze document.
 
 Spark's JSON functions forgive single quotes, bare ``NaN`` and text after the value, and give up on an array when one
-element has an unexpected type. Here invalid JSON is always null, and a stray element costs only itself.
+element has an unexpected type. Here invalid JSON is always null, and a stray element costs only itself. They also
+rewrite numbers by way of a double, which is undone here wherever a number's spelling matters.
 """
 
 from collections.abc import Callable
@@ -9,17 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions import ColumnOrName, as_column
+from quotelake.functions import ColumnOrName
+from quotelake.schemas import IDENTITY
 
+# The parser's default limits would turn a whole document unreadable over one oversized value in an unused field.
+_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 
+# A valid number where a value may end. Quoting nothing else keeps invalid JSON invalid.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+){_NUMBER}'
+_NUMERIC_IDENTITY = rf'("(?i:{"|".join(IDENTITY)})"\s*+:\s*+){_NUMBER}'
+
 
 def parse_array(text: ColumnOrName, record_type: str) -> Column:
     """A JSON array as ``array<record_type>``, with null for elements that are not objects; null if it is no array."""
-    text = as_column(text)
-    objects = _object_texts(text, lambda source: _parse_strictly(source, "array<string>"))
-    return F.coalesce(_parse_strictly(text, f"array<{record_type}>"), _parse_each(objects, record_type))
+
+    def parse(source: Column) -> Column:
+        objects = _object_texts(source, lambda own: _parse_strictly(own, "array<string>"))
+        return F.coalesce(_parse_strictly(source, f"array<{record_type}>"), _parse_each(objects, record_type))
+
+    return _let(_with_quoted_identities(text), parse)
 
 
 def parse_document(text: ColumnOrName, record_type: str) -> Column:
@@ -28,15 +40,41 @@ def parse_document(text: ColumnOrName, record_type: str) -> Column:
     ``data`` is read as by :func:`parse_array`. Regular documents are parsed once; only those with a surprise in
     them take the slower way, element by element.
     """
-    text = as_column(text)
-    regular = _parse_strictly(text, f"struct<ingestion_time: string, data: array<{record_type}>>")
-    header = _parse_strictly(text, "struct<ingestion_time: string>")
-    return F.coalesce(regular, header.withField("data", _parse_each(document_payloads(text), record_type)))
+
+    def parse(source: Column) -> Column:
+        regular = _parse_strictly(source, f"struct<ingestion_time: string, data: array<{record_type}>>")
+        header = _parse_strictly(source, "struct<ingestion_time: string>")
+        return F.coalesce(regular, header.withField("data", _parse_each(_data_objects(source), record_type)))
+
+    return _let(_with_quoted_identities(text), parse)
 
 
 def document_payloads(text: ColumnOrName) -> Column:
-    """The objects in a document's ``data`` array as one-line JSON texts, with null for other elements."""
-    return _object_texts(as_column(text), lambda source: _parse_strictly(source, "struct<data: array<string>>")["data"])
+    """The objects in a document's ``data`` array as one-line JSON texts, with null for other elements.
+
+    Numbers keep their spelling, because they pass the parser as strings that are marked with the text's own hash.
+    """
+
+    def payloads(mark: Column) -> Column:
+        opening, closing = F.concat(F.lit('"<'), mark, F.lit(":")), F.concat(F.lit(":"), mark, F.lit('>"'))
+        marked = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+        return F.transform(_let(marked, _data_objects), lambda own: F.replace(F.replace(own, opening), closing))
+
+    return _let(F.xxhash64(text).cast("string"), payloads)
+
+
+def field_names(payload: ColumnOrName) -> Column:
+    """The names in a JSON object, repeated ones included."""
+    return F.map_keys(F.from_json(payload, "map<string, string>", _LIMITS))
+
+
+def _with_quoted_identities(text: ColumnOrName) -> Column:
+    """A symbol such as ``1.10`` is text, and must not come out as ``1.1``."""
+    return F.regexp_replace(text, _NUMERIC_IDENTITY, '$1"$2"')
+
+
+def _data_objects(text: Column) -> Column:
+    return _object_texts(text, lambda source: _parse_strictly(source, "struct<data: array<string>>")["data"])
 
 
 def _parse_strictly(text: Column, value_type: str) -> Column:
@@ -49,7 +87,8 @@ def _parse_strictly(text: Column, value_type: str) -> Column:
         frame = parsed["frame"]
         return F.when(parsed["error"].isNull() & (F.map_keys(frame) == F.array_repeat(key, 2)), F.map_values(frame)[0])
 
-    return _let(F.from_json(framed, f"frame map<string, {value_type}>, error string", _STRICT), value_if_intact)
+    options = _STRICT | _LIMITS
+    return _let(F.from_json(framed, f"frame map<string, {value_type}>, error string", options), value_if_intact)
 
 
 def _object_texts(text: Column, elements_of: Callable[[Column], Column]) -> Column:
@@ -64,7 +103,7 @@ def _object_texts(text: Column, elements_of: Callable[[Column], Column]) -> Colu
 
 
 def _parse_each(objects: Column, record_type: str) -> Column:
-    return F.transform(objects, lambda element: F.from_json(element, record_type))
+    return F.transform(objects, lambda element: F.from_json(element, record_type, _LIMITS))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
