@@ -11,7 +11,7 @@ from quotelake.gold.star import Star, asset_members, instant_members, resolution
 from quotelake.operators.frames import aggregate_each, union_all
 from quotelake.operators.guards import key_usage
 from quotelake.schemas import FACT_KEYS, IDENTITY, MEASURES, RECORD_FIELDS
-from quotelake.silver.cleaning import FILLED_FIELD, clean_records
+from quotelake.silver.cleaning import FILLED_FIELD, complete_records, median_fill_value, type_records
 
 PREVIEW_ROWS = 5
 
@@ -30,7 +30,8 @@ def shapes_by_stage(raw: DataFrame) -> DataFrame:
     def shape(rows: Column, columns: list[str]) -> dict[str, Column]:
         return {"row_count": rows, "column_count": F.lit(len(columns))}
 
-    distinct = clean_records(raw).groupBy(*RECORD_FIELDS).count()
+    typed = type_records(raw)
+    distinct = complete_records(typed, median_fill_value(typed)).groupBy(*RECORD_FIELDS).count()
     assets = F.count_distinct(normalize_key("id"), normalize_key("symbol"), strip("name"))
     later_stages = {
         "silver": shape(sum_or_zero("count"), schemas.SILVER_COLUMNS),

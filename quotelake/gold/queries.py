@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.gold import audit, natural_star, stable_keys, star
 from quotelake.gold.runs import GoldLake, GoldRuns
 from quotelake.gold.stage import run_gold_stage
+from quotelake.gold.trace import trace_records
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import FACT_COLUMNS, IDENTITY
 from quotelake.sources.dataset import DEFAULT_RUN_DATE, read_table
@@ -57,6 +58,11 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.shapes_by_stage(read_table(spark, data_dir, "market_records"))
 
 
+def bronze_to_gold_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each bronze record becomes a fact, why not otherwise, and under which keys."""
+    return trace_records(read_table(spark, data_dir, "bronze_documents"))
+
+
 def gold_latest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold runs, and which of them is the latest complete one."""
     return GoldRuns.of_dataset(spark, data_dir).inventory()

@@ -2,7 +2,7 @@
 
 from quotelake.functions.sql import calendar, each, key, strip
 from quotelake.schemas import FACT_COLUMNS, MEASURES
-from quotelake.silver.sql import FIELDS, IDENTIFIED_CTE, LAST_DELIVERY, MARKET_RECORDS_CTE
+from quotelake.silver.sql import BRONZE_RECORDS_CTE, FIELDS, IDENTIFIED_CTE, LAST_DELIVERY, MARKET_RECORDS_CTE
 
 _FACT_COLUMNS = each("#", FACT_COLUMNS)
 
@@ -68,7 +68,7 @@ SELECT run_date, count(*) AS checked_rows, count(*) - count(crypto_key) AS null_
     count(*) - count(date_key) AS null_date_key, count(crypto_key + date_key) AS fact_rows
 FROM resolved GROUP BY run_date"""
 
-STAGE_SHAPES = f"""WITH {MARKET_RECORDS_CTE}, gold_input AS (SELECT DISTINCT {FIELDS} FROM cleaned)
+STAGE_SHAPES = f"""WITH {MARKET_RECORDS_CTE}, gold_input AS (SELECT DISTINCT {FIELDS} FROM uncut)
 SELECT 'raw' AS stage, count(*) AS row_count, 15 AS column_count FROM raw
 UNION ALL SELECT 'silver', count(*), 25 FROM cleaned
 UNION ALL SELECT 'gold_input', count(*), 25 FROM gold_input
@@ -76,6 +76,18 @@ UNION ALL SELECT 'dim_crypto', count(DISTINCT ({key("id")}, {key("symbol")}, {st
 UNION ALL SELECT 'dim_date', count(DISTINCT last_updated), 10 FROM gold_input
 UNION ALL SELECT 'fact_crypto_snapshot', count(*), 13 FROM gold_input WHERE name = {strip("name")}"""
 
+BRONZE_TO_GOLD_TRACE = f"""WITH {BRONZE_RECORDS_CTE},
+numbered AS (SELECT *, row_number() OVER (ORDER BY src_file, src_pos) AS n FROM uncut),
+firsts AS (
+    SELECT *, min(n) OVER (PARTITION BY {FIELDS}) AS first_copy, min(n) OVER (PARTITION BY last_updated) AS first_time,
+        min(n) OVER (PARTITION BY {key("id")}, {key("symbol")}, {strip("name")}) AS first_asset
+    FROM numbered)
+SELECT src_file, src_pos,
+    CASE WHEN n > first_copy THEN 'repeat' WHEN name <> {strip("name")} THEN 'orphan' ELSE 'fact' END AS fate,
+    dense_rank() OVER (ORDER BY first_asset) AS crypto_key, dense_rank() OVER (ORDER BY first_time) AS date_key
+FROM firsts
+UNION ALL SELECT src_file, src_pos, 'incomplete', NULL, NULL FROM typed ANTI JOIN uncut USING (src_file, src_pos)"""
+
 GOLD_LATEST_SCAN = f"""WITH {RUNS_CTE}
 SELECT run_date, coalesce(assets.n, 0) AS dim_crypto_rows, coalesce(instants.n, 0) AS dim_date_rows,
     coalesce(facts.n, 0) AS fact_rows, age IS NOT NULL AS complete, coalesce(age = 1, false) AS chosen

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.gold import star
@@ -12,6 +12,7 @@ from quotelake.gold.runs import GoldLake
 from quotelake.operators.guards import require_rows
 from quotelake.operators.parallel import concurrently
 from quotelake.schemas import DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_KEYS
+from quotelake.sources.run_table import RunTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,34 +26,41 @@ class GoldReport:
     dates_covered: list[date]
 
 
-def write_dimensions(silver: DataFrame, lake: GoldLake, run_date: date) -> list[DataFrame]:
-    """Store both dimensions and return them as stored. Until its facts follow, the run counts as incomplete."""
+def write_dimensions(silver: DataFrame, lake: GoldLake, run_date: date) -> list[tuple[DataFrame, dict]]:
+    """Store both dimensions, and return each as stored, with the figures observed while it was written.
+
+    Until its facts follow, the run counts as incomplete.
+    """
+
+    def write(table: RunTable, members: DataFrame, *figures: Column) -> tuple[DataFrame, dict]:
+        tally = Observation()
+        return table.write(members.observe(tally, F.count("*").alias("rows"), *figures), run_date), tally.get
+
     require_rows(silver, "silver rows")
     if run_date in lake.facts.run_dates():
         # Facts of an earlier build for this date must never be read with the new keys.
         lake.facts.write(lake.facts.read([]), run_date)
     return concurrently(
         silver.sparkSession,
-        lambda: lake.dim_crypto.write(star.build_dim_crypto(silver), run_date),
-        lambda: lake.dim_date.write(star.build_dim_date(silver), run_date),
+        lambda: write(lake.dim_crypto, star.build_dim_crypto(silver)),
+        lambda: write(lake.dim_date, star.build_dim_date(silver), F.collect_set("date").alias("dates")),
     )
 
 
 def run_gold_stage(silver: DataFrame, lake: GoldLake, run_date: date, lossless: bool = False) -> GoldReport:
     """Store the dimensions and then the facts, replacing only the run of that date. Fails if silver is empty."""
-    dim_crypto, dim_date = write_dimensions(silver, lake, run_date)
+    (dim_crypto, assets), (dim_date, instants) = write_dimensions(silver, lake, run_date)
     resolution = Observation()
     resolved = star.resolve_keys(silver, dim_crypto, dim_date, lossless).observe(resolution, *star.resolution_counts())
     lake.facts.write(star.to_facts(resolved), run_date)
 
     counts = resolution.get
-    instants, dates = dim_date.agg(F.count("*"), F.collect_set("date")).first()
-    row_counts = (dim_crypto.count(), instants, counts["fact_rows"])
+    row_counts = (assets["rows"], instants["rows"], counts["fact_rows"])
     column_counts = map(len, (DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS))
     report = GoldReport(
         shapes=dict(zip(star.TABLE_NAMES, zip(row_counts, column_counts, strict=True), strict=True)),
         unresolved={key: counts[f"null_{key}"] for key in FACT_KEYS},
-        dates_covered=sorted(dates),
+        dates_covered=sorted(instants["dates"]),
     )
     logger.info("%s", report)
     return report

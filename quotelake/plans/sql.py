@@ -4,11 +4,12 @@ from quotelake.bronze.sql import CALLS_CTE, LANDED_DOCUMENTS_CTE, RAW_RECORDS_CT
 from quotelake.functions.sql import calendar, each, key, strip
 from quotelake.gold.sql import STAGE_SHAPES
 from quotelake.schemas import MEASURES
-from quotelake.silver.sql import CLEANED_CTE, FIELDS
+from quotelake.silver.sql import CLEANED_CTE, FIELDS, FINISH_RANK
 
 MEDALLION_DAILY_RUN = f"""WITH {LANDED_DOCUMENTS_CTE}, {RAW_RECORDS_CTE}, {CLEANED_CTE}
 SELECT {key("id")} AS id, {key("symbol")} AS symbol, name, date, hour, minute, {each("#", MEASURES)}
-FROM (SELECT DISTINCT {FIELDS}, {calendar("last_updated")} FROM cleaned) WHERE name = {strip("name")}"""
+FROM (SELECT * REPLACE ({FINISH_RANK}), {calendar("last_updated")} FROM (SELECT DISTINCT {FIELDS} FROM uncut))
+WHERE name = {strip("name")}"""
 
 MEDALLION_RESUME = f"""WITH shapes AS ({STAGE_SHAPES}),
 star AS (SELECT stage AS table_name, row_count FROM shapes WHERE stage SIMILAR TO '(dim|fact)_.*')

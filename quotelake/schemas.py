@@ -34,6 +34,7 @@ _COLUMN_TYPES: dict[str, T.DataType] = {
     **dict.fromkeys([*FACT_KEYS, "row_id", "record_id"], T.LongType()),
     **dict.fromkeys(["last_updated", "timestamp", "collection_date", "ingestion_time"], T.TimestampType()),
     "market_cap_rank": T.IntegerType(),
+    "exact_rank": T.DoubleType(),
     "date": T.DateType(),
     "run_date": T.DateType(),
     "src_file": T.StringType(),
@@ -61,7 +62,8 @@ BRONZE_DOCUMENTS = schema_of(object_name=T.StringType(), last_modified=T.Timesta
 MARKET_RECORDS = schema_of("record_id", "ingestion_time", **dict.fromkeys(RECORD_FIELDS, T.StringType()))
 
 # record_id and row_id give the order of delivery. They decide surrogate keys and which correction wins.
-SILVER_RUN = schema_of("record_id", "src_file", "src_pos", *SILVER_COLUMNS, "run_date")
+# exact_rank is market_cap_rank before it lost its fraction, by which gold tells repeats from other records.
+SILVER_RUN = schema_of("record_id", "src_file", "src_pos", *SILVER_COLUMNS, "exact_rank", "run_date")
 SILVER_SNAPSHOTS = schema_of("row_id", "run_date", *RECORD_FIELDS, "collection_date")
 
 GOLD_DIM_CRYPTO = schema_of(*DIM_CRYPTO_COLUMNS, "run_date")

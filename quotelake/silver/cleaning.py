@@ -65,9 +65,14 @@ def survives_cleaning(fill_value: float | None) -> Column:
     return has_all(RECORD_FIELDS if fill_value is None else REQUIRED_FIELDS)
 
 
-def clean(typed: DataFrame, fill_value: float | None) -> DataFrame:
+def complete_records(typed: DataFrame, fill_value: float | None) -> DataFrame:
     """Fill ``max_supply``, then drop the records that still miss a field. Repeats stay, and text is unchanged."""
-    return finish_rank(fill_max_supply(evaluate_once(typed).where(survives_cleaning(fill_value)), fill_value))
+    return fill_max_supply(evaluate_once(typed).where(survives_cleaning(fill_value)), fill_value)
+
+
+def clean(typed: DataFrame, fill_value: float | None) -> DataFrame:
+    """The complete records, with their ranks cut to whole numbers."""
+    return finish_rank(complete_records(typed, fill_value))
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
@@ -89,3 +94,8 @@ def stamp_run(rows: DataFrame, run_time: datetime) -> DataFrame:
 def to_silver(cleaned: DataFrame, run_time: datetime) -> DataFrame:
     """Complete cleaned records to the 25 silver columns."""
     return stamp_run(with_calendar(cleaned), run_time)
+
+
+def to_stored_run(typed: DataFrame, fill_value: float | None, run_time: datetime) -> DataFrame:
+    """The rows of a silver run, which keep the uncut rank as ``exact_rank``."""
+    return to_silver(clean(typed.withColumn("exact_rank", F.col("market_cap_rank")), fill_value), run_time)

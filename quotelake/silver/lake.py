@@ -33,7 +33,7 @@ def read_snapshots(table: RunTable, run_dates: Sequence[date] | None = None) ->
             shifts += [F.lit(run_date), F.lit(next_free - first).cast("long")]
             next_free += last - first + 1
         row_id += F.create_map(*shifts).cast("map<date, long>")[F.col("run_date")]
-    return rows.withColumn("row_id", row_id).select(SILVER_SNAPSHOTS.names)
+    return rows.withColumn("row_id", row_id).select(*SILVER_SNAPSHOTS.names, "exact_rank")
 
 
 def write_archive(snapshots: DataFrame, root: str) -> None:

@@ -1,6 +1,8 @@
 """Profiles of typed records before cleaning, and of the distributions and time coverage of silver rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,38 @@ PERCENTILES = (1, 25, 50, 75, 99)
 HLL_PRECISION = 14
 
 
+@dataclass(frozen=True)
+class TimeCoverage:
+    """The quote times of all records, and the UTC dates, hours and minutes of those that cleaning keeps."""
+
+    first_quote: datetime | None
+    last_quote: datetime | None
+    distinct_quotes: int
+    dates: list[date]
+    hours: list[int]
+    minutes: list[int]
+    slots: int
+    """The distinct combinations of date, hour and minute."""
+
+
+def time_coverage(typed: DataFrame, kept: Column) -> TimeCoverage:
+    """Reduce the records to instants, and those to minutes, in one pass."""
+    instant = F.col("last_updated")
+    instants = typed.where(instant.isNotNull()).groupBy(instant).agg(F.max(kept).alias("kept"))
+    parts = {"dates": utc_date(instant), "hours": utc_hour(instant), "minutes": utc_minute(instant)}
+    slots = instants.groupBy(*named(parts)).agg(
+        *named({"first": F.min(instant), "last": F.max(instant), "instants": F.count("*"), "kept": F.max("kept")})
+    )
+    figures = {
+        "first_quote": F.min("first"),
+        "last_quote": F.max("last"),
+        "distinct_quotes": sum_or_zero("instants"),
+        **{name: F.sort_array(F.collect_set(F.when(F.col("kept"), F.col(name)))) for name in parts},
+        "slots": F.count_if("kept"),
+    }
+    return TimeCoverage(**slots.agg(*named(figures)).toArrow().to_pylist()[0])
+
+
 def missing_values(typed: DataFrame) -> DataFrame:
     """``column_name`` and ``missing_count`` of the silver columns that are missing at least once."""
     source_of = {name: name for name in RECORD_FIELDS} | dict.fromkeys(["timestamp", *CALENDAR], "last_updated")

@@ -5,8 +5,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.operators.dedupe import drop_repeats
+from quotelake.operators.frames import small_frame
 from quotelake.operators.quantiles import exact_medians
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import MEASURES, RECORD_FIELDS, SILVER_COLUMNS
@@ -25,6 +27,32 @@ def silver_stage(spark: SparkSession, data_dir: str, run_time: datetime = DEFAUL
     return table.read().select("src_file", "src_pos", *SILVER_COLUMNS)
 
 
+def silver_run_report(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Build and store a silver run, and return its own quality report as one row.
+
+    The log gets the full report, with the missing values per column and the dates, hours and minutes covered.
+    """
+    report = stage.run_silver_stage(read_table(spark, data_dir, "bronze_documents"), _new_silver_table(spark), run_time)
+    figures = {
+        "documents long": report.documents,
+        "unreadable_documents long": report.unreadable_documents,
+        "rows_before long": report.records,
+        "min_timestamp timestamp": report.times.first_quote,
+        "max_timestamp timestamp": report.times.last_quote,
+        "distinct_timestamps long": report.times.distinct_quotes,
+        "fill_value double": report.fill_value,
+        "skewness double": report.max_supply_skewness,
+        "rows_dropped long": report.rows_dropped,
+        "rows_remaining long": report.records - report.rows_dropped,
+        "distinct_dates long": len(report.times.dates),
+        "distinct_hours long": len(report.times.hours),
+        "distinct_minutes long": len(report.times.minutes),
+        "time_slots long": report.times.slots,
+    }
+    schema = StructType.fromDDL(", ".join(figures))
+    return small_frame(spark, [dict(zip(schema.names, figures.values(), strict=True))], schema)
+
+
 def silver_snapshot(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The silver rows of the raw records, without storing them."""
     cleaned = cleaning.clean_records(_raw(spark, data_dir).drop("ingestion_time"))

@@ -13,7 +13,7 @@ from quotelake.operators.guards import require_rows
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.quantiles import cumulative_medians, exact_medians
 from quotelake.operators.scratch import checkpoint
-from quotelake.silver.cleaning import FILLED_FIELD, clean, to_silver, type_records
+from quotelake.silver.cleaning import FILLED_FIELD, to_stored_run, type_records
 from quotelake.silver.stage import numbered_records
 from quotelake.sources.run_table import RunTable
 
@@ -32,8 +32,8 @@ def backfill(typed: DataFrame, table: RunTable, run_dates: Sequence[date]) -> No
     fill_values = {row.measure: row.median for row in medians.collect()}
 
     def rebuild(day: date) -> None:
-        cleaned = clean(typed.where(seen_by[day]), fill_values[day.isoformat()])
-        table.write(to_silver(cleaned, datetime.combine(day, time.min, UTC)), day)
+        run_time = datetime.combine(day, time.min, UTC)
+        table.write(to_stored_run(typed.where(seen_by[day]), fill_values[day.isoformat()], run_time), day)
 
     concurrently(table.spark, *[partial(rebuild, day) for day in seen_by])
 

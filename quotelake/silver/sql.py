@@ -17,7 +17,8 @@ TYPED_CTE = f"""typed AS (
 
 CLEANED_CTE = f"""{TYPED_CTE}, filled AS (
     SELECT * REPLACE (coalesce(max_supply, median(max_supply) OVER ()) AS max_supply) FROM typed),
-cleaned AS (SELECT * REPLACE ({FINISH_RANK}) FROM filled WHERE {HAS_REQUIRED_FIELDS} AND max_supply IS NOT NULL)"""
+uncut AS (FROM filled WHERE {HAS_REQUIRED_FIELDS} AND max_supply IS NOT NULL),
+cleaned AS (SELECT * REPLACE ({FINISH_RANK}) FROM uncut)"""
 
 MARKET_RECORDS_CTE = f"raw AS (FROM market_records), {CLEANED_CTE}"
 BRONZE_RECORDS_CTE = f"{STORED_DOCUMENTS_CTE}, {RAW_RECORDS_CTE}, {CLEANED_CTE}"
@@ -36,6 +37,18 @@ _SLOTS_CTE = f"slots AS (SELECT run_date, {calendar('last_updated')} FROM silver
 
 SILVER_STAGE = f"WITH {BRONZE_RECORDS_CTE} SELECT src_file, src_pos, {_SILVER_COLUMNS} FROM cleaned"
 
+SILVER_RUN_REPORT = f"""WITH {BRONZE_RECORDS_CTE}
+SELECT documents, unreadable_documents, rows_before, min_timestamp, max_timestamp, distinct_timestamps, fill_value,
+    skewness, rows_before - rows_remaining AS rows_dropped, remaining.*
+FROM (SELECT count(*) AS documents, count(*) - count(document) AS unreadable_documents FROM documents),
+    (SELECT count(*) AS rows_before, min(last_updated) AS min_timestamp, max(last_updated) AS max_timestamp,
+        count(DISTINCT last_updated) AS distinct_timestamps, median(max_supply) AS fill_value,
+        if(count(max_supply) >= 3, coalesce(skewness(max_supply), 0), NULL) AS skewness
+    FROM typed),
+    (SELECT count(*) AS rows_remaining, count(DISTINCT date) AS distinct_dates, count(DISTINCT hour) AS distinct_hours,
+        count(DISTINCT minute) AS distinct_minutes, count(DISTINCT (date, hour, minute)) AS time_slots
+    FROM (SELECT {calendar("last_updated")} FROM cleaned)) remaining"""
+
 SILVER_SNAPSHOT = f"WITH {MARKET_RECORDS_CTE} SELECT record_id, {_SILVER_COLUMNS} FROM cleaned"
 
 SILVER_BACKFILL = " UNION ALL ".join(

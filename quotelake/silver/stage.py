@@ -4,23 +4,22 @@ The whole history is needed because every new day can move the median, and with
 """
 
 import logging
-from dataclasses import dataclass
-from datetime import date, datetime
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quotelake.bronze.documents import field_census, raw_records
+from quotelake.bronze.documents import field_census, first_record_ids, raw_records
 from quotelake.errors import MissingFieldError
-from quotelake.functions.instants import as_utc, utc_date
+from quotelake.functions.instants import as_utc
 from quotelake.operators.guards import require_rows
-from quotelake.operators.ordering import number_sorted_rows
 from quotelake.operators.parallel import concurrently
-from quotelake.operators.scratch import checkpoint, scratch_table
+from quotelake.operators.scratch import scratch_table
 from quotelake.schemas import RECORD_FIELDS
 from quotelake.silver import cleaning
-from quotelake.silver.profiling import skewness_by_measure
+from quotelake.silver.profiling import TimeCoverage, skewness_by_measure, time_coverage
 from quotelake.sources.run_table import RunTable
 
 logger = logging.getLogger(__name__)
@@ -36,16 +35,22 @@ class SilverReport:
     fill_advice: str
     fill_value: float | None
     rows_dropped: int
-    dates_covered: list[date]
+    times: TimeCoverage
+    documents: int = 0
+    unreadable_documents: int = 0
+
+
+def typed_records(documents: DataFrame, tally: Observation | None = None) -> DataFrame:
+    """The typed records of all documents. They are parsed where they are read, so no JSON is shuffled."""
+    return cleaning.type_records(raw_records(documents, tally))
 
 
 def numbered_records(documents: DataFrame) -> DataFrame:
-    """The typed records of all documents, with ``record_id`` counting by document name and position.
+    """The typed records with ``record_id``, which rises by document name and position.
 
-    Whole documents are sorted, which spreads the parsing evenly, and each is parsed once. The records are kept as
-    Parquet, because most of the passes that follow need a single column.
+    The records are kept as Parquet, because most of the passes that follow need a single column.
     """
-    return _numbered(_typed_in_order(documents))
+    return _numbered(scratch_table(typed_records(documents), "records"))
 
 
 def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime) -> SilverReport:
@@ -54,59 +59,52 @@ def run_silver_stage(documents: DataFrame, table: RunTable, run_time: datetime)
     Fails before writing if there is no document, or if one of the 15 fields occurs in no record.
     """
     tally = Observation()
-    typed = _numbered(_tallied(_typed_in_order(require_rows(documents, "bronze documents")), tally))
-    report = _inspect(typed, tally)
+    records, report = _inspect(typed_records(require_rows(documents, "bronze documents"), tally), _numbered)
     never_filled = [name for name in RECORD_FIELDS if report.missing_values.get(name, 0) == report.records]
     if never_filled:
         _require_fields(documents, never_filled)
-    return _store(typed, report, table, run_time)
+    report = replace(report, documents=tally.get["documents"], unreadable_documents=tally.get["unreadable"])
+    return _store(records, report, table, run_time)
 
 
 def run_silver_stage_on_records(raw: DataFrame, table: RunTable, run_time: datetime) -> SilverReport:
     """Build the run of ``run_time`` from records that are already unnested and have a ``record_id``."""
-    tally = Observation()
-    typed = scratch_table(_tallied(cleaning.type_records(require_rows(raw, "market records")), tally), "records")
-    return _store(typed, _inspect(typed, tally), table, run_time)
-
-
-def _typed_in_order(documents: DataFrame) -> DataFrame:
-    return cleaning.type_records(raw_records(documents.select("object_name", "content").orderBy("object_name")))
+    records, report = _inspect(cleaning.type_records(require_rows(raw, "market records")), lambda typed: typed)
+    return _store(records, report, table, run_time)
 
 
 def _numbered(typed: DataFrame) -> DataFrame:
-    return number_sorted_rows(typed, "record_id", store=partial(scratch_table, label="records"))
-
-
-def _tallied(typed: DataFrame, tally: Observation) -> DataFrame:
-    """The same records, counted while they are stored, which spares the report a scan of all columns."""
-    fillable = cleaning.has_all(cleaning.REQUIRED_FIELDS)
-    return typed.observe(
-        tally,
-        F.count("*").alias("records"),
-        F.count_if(fillable).alias("fillable"),
-        F.collect_set(F.when(fillable, utc_date("last_updated"))).alias("dates"),
-        *[F.count(name).alias(name) for name in RECORD_FIELDS],
-    )
-
-
-def _inspect(typed: DataFrame, tally: Observation) -> SilverReport:
-    fill_value, supply = concurrently(
-        typed.sparkSession,
-        lambda: cleaning.median_fill_value(typed),
-        lambda: skewness_by_measure(typed, [cleaning.FILLED_FIELD]).first(),
+    """Only one row per document is sorted. An array element that is no record leaves a gap in the ids."""
+    sizes = typed.groupBy("src_file").agg((F.max("src_pos") + 1).alias("records"))
+    starts = scratch_table(first_record_ids(sizes).drop("records"), "first-ids")
+    return typed.join(starts, "src_file").withColumn("record_id", F.col("first_id") + F.col("src_pos")).drop("first_id")
+
+
+def _inspect(typed: DataFrame, number: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, SilverReport]:
+    """Store the records, counting them on the way, and then number and profile them side by side."""
+    tally, fillable = Observation(), cleaning.has_all(cleaning.REQUIRED_FIELDS)
+    filled = [F.count(name).alias(name) for name in RECORD_FIELDS]
+    counted = typed.observe(tally, F.count("*").alias("records"), F.count_if(fillable).alias("fillable"), *filled)
+    stored, counts = scratch_table(counted, "records"), tally.get
+
+    # Without any max_supply there is no median, and so no complete record.
+    has_median = counts[cleaning.FILLED_FIELD] > 0
+    numbered, fill_value, supply, times = concurrently(
+        stored.sparkSession,
+        lambda: number(stored),
+        lambda: cleaning.median_fill_value(stored),
+        lambda: skewness_by_measure(stored, [cleaning.FILLED_FIELD]).first(),
+        lambda: time_coverage(stored, fillable & F.lit(has_median)),
     )
-    counts = tally.get
     records = counts["records"]
-    # Without a median no record has a max_supply, so none is complete.
-    remaining, dates = (0, []) if fill_value is None else (counts["fillable"], counts["dates"])
-    return SilverReport(
+    return numbered, SilverReport(
         records=records,
         missing_values={name: records - counts[name] for name in RECORD_FIELDS if counts[name] < records},
         max_supply_skewness=supply.skewness,
         fill_advice=supply.advice,
         fill_value=fill_value,
-        rows_dropped=records - remaining,
-        dates_covered=sorted(dates),
+        rows_dropped=records - (counts["fillable"] if has_median else 0),
+        times=times,
     )
 
 
@@ -119,6 +117,6 @@ def _require_fields(documents: DataFrame, fields: list[str]) -> None:
 
 
 def _store(typed: DataFrame, report: SilverReport, table: RunTable, run_time: datetime) -> SilverReport:
-    table.write(cleaning.to_silver(cleaning.clean(typed, report.fill_value), run_time), as_utc(run_time).date())
+    table.write(cleaning.to_stored_run(typed, report.fill_value, run_time), as_utc(run_time).date())
     logger.info("%s", report)
     return report

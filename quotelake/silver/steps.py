@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.bronze.documents import raw_records
+from quotelake.bronze.documents import raw_records, record_order
 from quotelake.functions.instants import iso_year
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import CALENDAR, IDENTITY, MEASURES, RECORD_FIELDS, SILVER_COLUMNS
@@ -22,8 +22,7 @@ def union_bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze record's number in the order of documents and positions, which later decides its surrogate keys."""
-    records = stage.numbered_records(read_table(spark, data_dir, "bronze_documents"))
-    return records.select("record_id", "src_file", "src_pos")
+    return record_order(read_table(spark, data_dir, "bronze_documents"))
 
 
 def cast_identity_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quotelake.catalog import QUERIES
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.gold.runs import GoldLake, GoldRuns
 from quotelake.gold.stage import run_gold_stage
 from quotelake.session import temporary_settings
+from quotelake.warehouse import incremental
+from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, scratch_warehouse
 from tests.builders import RUN_DATE, silver_frame, silver_row
 from tests.oracle import assert_same_table, run_sql, sql_of
 
@@ -31,6 +34,52 @@ def test_a_view_reads_one_run_and_only_the_measures_it_shows(spark, odd_dir, exp
     assert "struct<crypto_key:bigint,date_key:bigint,total_volume:double,row_id:bigint,run_date:date>" in plan
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every frame that is written or checkpointed during a test."""
+    plans = []
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+
+    def noting(action):
+        def noted(frame):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame)
+
+        return noted
+
+    monkeypatch.setattr(DataFrame, "write", property(noting(write)))
+    monkeypatch.setattr(DataFrame, "checkpoint", noting(checkpoint))
+    return plans
+
+
+@pytest.mark.parametrize("name", ["silver_stage", "source_order", "bronze_to_gold_trace"])
+def test_raw_json_is_read_once_and_never_shuffled(spark, at_scale, odd_dir, written_plans, name):
+    QUERIES[name](spark, odd_dir)
+    [parsing] = [plan for plan in written_plans if "content#" in plan]
+    assert "Exchange" not in parsing
+
+
+@pytest.mark.parametrize("name", ["medallion_daily_run", "warehouse_incremental_load"])
+def test_the_writes_of_a_job_need_no_pairing_and_no_python(spark, at_scale, odd_dir, written_plans, name):
+    QUERIES[name](spark, odd_dir)
+    assert written_plans and not re.findall(
+        "CartesianProduct|BroadcastNestedLoopJoin|EvalPython", "".join(written_plans)
+    )
+
+
+def test_current_quotes_are_written_once_per_batch(spark, odd_dir, written_plans):
+    QUERIES["stream_latest_quote"](spark, odd_dir)
+    assert len(written_plans) == 1
+
+
+def test_an_incremental_load_reads_only_the_partitions_of_its_days(spark, odd_dir, explain):
+    warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
+    incremental.initial_load(GoldRuns.of_dataset(spark, odd_dir).latest(), warehouse)
+    _, instants, facts = incremental.on_days(warehouse, [RUN_DATE])
+    for table in (instants, facts):
+        assert re.search(rf"PartitionFilters: .*DATE#\d+ = {RUN_DATE}", explain(table))
+
+
 def test_a_stored_run_is_chosen_by_its_folder(spark, tmp_path, explain):
     lake = GoldLake(spark, str(tmp_path))
     run_gold_stage(silver_frame(spark, [silver_row(1)]), lake, RUN_DATE)

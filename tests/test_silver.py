@@ -11,6 +11,7 @@ from quotelake.errors import EmptyInputError, MissingFieldError
 from quotelake.schemas import MEASURES, RECORD_FIELDS, SILVER_COLUMNS
 from quotelake.silver import cleaning, lake, profiling, quarantine, queries, replay, sql, upsert
 from quotelake.silver.importing import import_dated_files
+from quotelake.silver.profiling import TimeCoverage
 from quotelake.silver.stage import SilverReport, run_silver_stage
 from tests.builders import (
     RUN_DATE,
@@ -48,7 +49,16 @@ def test_the_median_counts_records_that_are_dropped_afterwards(table):
         fill_advice="median",
         fill_value=2.5,
         rows_dropped=1,
-        dates_covered=[date(2024, 12, 30), date(2024, 12, 31)],
+        times=TimeCoverage(
+            first_quote=at("2024-12-30T10:15:05"),
+            last_quote=at("2024-12-31T09:00"),
+            distinct_quotes=4,
+            dates=[date(2024, 12, 30), date(2024, 12, 31)],
+            hours=[9, 10],
+            minutes=[0, 15],
+            slots=2,
+        ),
+        documents=2,
     )
     assert tuples(table.read(), "record_id", "id", "max_supply") == [
         (1, "alpha", 1),
@@ -68,6 +78,11 @@ def test_a_rerun_replaces_its_own_date_and_later_runs_follow_earlier_ones(table)
     assert [asset for _, asset in tuples(lake.read_snapshots(table), "row_id", "id")] == ["first", "second", "third"]
 
 
+def test_unreadable_documents_are_counted(table):
+    report = build(table, [5, record(), record()], [], '{"data": null}', '{"data": [{"id"', None, "[]")
+    assert (report.documents, report.unreadable_documents, report.records) == (6, 3, 2)
+
+
 def test_missing_input_or_fields_stop_the_stage_before_it_writes(table, tmp_path):
     with pytest.raises(EmptyInputError):
         build(table)
