@@ -2,9 +2,10 @@
 
 It may hold documents in two forms, which are read alike:
 
-* *Bundles*, which this package writes: JSON Lines files under ``year=YYYY/month=MM/day=DD`` with one page's document
-  per line. They can be split over tasks, and a day of many pages does not become as many small files. They are written
-  as text, hence ``part-*.txt``, because the JSON writer would re-encode the pages.
+* *Bundles*, which this package writes: JSON Lines files under ``year=YYYY/month=MM/day=DD/first_page=N``. A bundle's
+  lines are the documents of page N, N + 1 and so on, and a page that was not landed leaves its line empty. Many pages
+  so make neither as many small files nor one huge one. Bundles are written as text, hence ``part-*.txt``, because the
+  JSON writer would re-encode the pages.
 * *Single documents* from other tools: ``*.json`` files, indented or not, in any nesting, e.g. ``YYYY/MM/DD/raw.json``.
 """
 
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from quotelake.functions.instants import day_path
 from quotelake.operators.dedupe import keep_last
@@ -24,26 +25,29 @@ from quotelake.sources import filesystem
 from quotelake.sources.dataset import MAX_BATCH_BYTES
 from quotelake.sources.partitioned_table import PartitionedTable
 
+# A full page takes about 200 kB.
+PAGES_PER_BUNDLE = 100
+
 _DAY = ["year", "month", "day"]
-_BUNDLE = schema_of(**dict.fromkeys(["content", *_DAY], StringType()))
-_HEADER = r'\A\{"ingestion_time":"([^"]+)","page":(-?\d+),'
+_FOLDERS = [*_DAY, "first_page"]
+_BUNDLE = schema_of(**dict.fromkeys(["content", *_DAY], StringType()), first_page=LongType())
 _ISO_UTC = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def envelope() -> Column:
-    """The document for a row of final pages: ``{ingestion_time, page, data}`` on one line.
+    """The document for a row of final pages: ``{ingestion_time, data}`` on one line.
 
     The body is copied in as text, so field order, JSON types and the notation of numbers all survive. Valid JSON has
     line breaks only between its tokens, where a space means the same.
     """
-    header = F.to_json(F.struct(F.col("requested_at").alias("ingestion_time"), "page"), _ISO_UTC)
+    header = F.to_json(F.struct(F.col("requested_at").alias("ingestion_time")), _ISO_UTC)
     data = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return F.concat(F.rtrim(header, F.lit("}")), F.lit(',"data":'), data, F.lit("}"))
 
 
-def envelope_page(content: str = "content") -> Column:
-    """The page number of a document made by :func:`envelope`, read without parsing its data."""
-    return F.regexp_extract(content, _HEADER, 2).try_cast("int")
+def landed_page() -> Column:
+    """The page number in the ``object_name`` of a bundled document."""
+    return F.regexp_extract("object_name", r"/page-(-?\d+)\z", 1).try_cast("int")
 
 
 @dataclass(frozen=True)
@@ -56,8 +60,12 @@ class BronzeLake:
     def land(self, pages: DataFrame) -> None:
         """Store final pages of one currency. A page replaces an older document of its day and page, and no other."""
         folders = F.split(day_path("request_date"), "/")
-        documents = pages.select(envelope().alias("content"), *[folders[i].alias(name) for i, name in enumerate(_DAY)])
-        PartitionedTable(self.spark, self.root, _BUNDLE, _DAY, "text").merge(documents, _newest_per_page)
+        day = [folders[i].alias(name) for i, name in enumerate(_DAY)]
+        line = F.pmod(F.col("page").cast("long") - 1, F.lit(PAGES_PER_BUNDLE)).cast("int")
+        place = (F.col("page").cast("long") - line).alias("first_page"), line.alias("line")
+        bundles = _bundled(pages.select(envelope().alias("content"), *day, *place))
+        table = PartitionedTable(self.spark, self.root, _BUNDLE, _FOLDERS, "text")
+        table.merge(bundles, _newest_per_page, rebalance=False)
 
     def read(self) -> DataFrame:
         """All documents: ``object_name``, ``last_modified`` and ``content``."""
@@ -68,7 +76,7 @@ class BronzeLake:
     def stream(self) -> DataFrame:
         """The documents as a stream, in which each appears once. A page landed anew with other content is a new one.
 
-        Landing a page rewrites its day's bundle, which brings that day's other pages back in a new file. The stream
+        Landing a page rewrites its bundle, which brings that bundle's other pages back in a new file. The stream
         recognises them by a digest of name and content; those 32 bytes per document are all the state that it keeps.
         """
         digest = F.unhex(F.sha2(F.concat_ws("\n", "object_name", "content"), 256))
@@ -79,20 +87,38 @@ class BronzeLake:
         return self._documents(lambda: self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES))
 
     def _documents(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
-        def text_files(pattern: str, whole_files: bool, object_name: Column) -> DataFrame:
-            files = new_reader().text(self.root, whole_files, pathGlobFilter=pattern, recursiveFileLookup=True)
+        def files(pattern: str) -> DataFrame:
+            found = new_reader().text(self.root, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
             modified = F.col("_metadata.file_modification_time")
-            return files.select(object_name, modified, "value").toDF(*BRONZE_DOCUMENTS.names)
+            return found.select(relative_path, modified, "value").toDF(*BRONZE_DOCUMENTS.names)
 
         uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         relative_path = F.substr(uri, F.lit(len(filesystem.qualified(self.spark, self.root).rstrip("/")) + 2))
         # A bundled document is named after its day and page, so its place in the order survives a rewrite of the file.
-        folders = F.regexp_replace(relative_path, r"\b(?:year|month|day)=|[^/]*\z", "")
-        bundled_name = F.format_string("%spage-%010d", folders, envelope_page("value"))
-        return text_files("*.json", True, relative_path).union(text_files("part-*.txt*", False, bundled_name))
+        day = F.regexp_replace("object_name", r"\b(?:year|month|day)=|(?:first_page=.*|[^/]*)\z", "")
+        first_page = F.regexp_extract("object_name", r"/first_page=(-?\d+)/", 1).try_cast("long")
+        # Bundles of version 0.1 lie directly in their day's folder, and name the page in each document.
+        named_page = F.regexp_extract(F.left("content", F.lit(80)), r'"page":(-?\d+),', 1).try_cast("long")
+        name = F.format_string("%spage-%010d", day, F.coalesce(first_page + F.col("line"), named_page))
+        bundled = _lines(files("part-*.txt*")).withColumn("object_name", name).drop("line")
+        return files("*.json").unionByName(bundled)
+
+
+def _lines(bundles: DataFrame) -> DataFrame:
+    kept = [name for name in bundles.columns if name != "content"]
+    return bundles.select(*kept, F.posexplode(F.split("content", "\n")).alias("line", "content")).where("content != ''")
+
+
+def _bundled(lines: DataFrame) -> DataFrame:
+    by_line = F.map_from_entries(F.collect_list(F.struct("line", "content")))
+    bundles = lines.groupBy(_FOLDERS).agg(by_line.alias("lines"))
+    numbers = F.sequence(F.lit(0), F.array_max(F.map_keys("lines")))
+    content = F.array_join(F.transform(numbers, lambda line: F.col("lines")[line]), "\n", null_replacement="")
+    return bundles.select(content.alias("content"), *_FOLDERS)
 
 
 def _newest_per_page(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    documents = stored.withColumn("arriving", F.lit(False)).unionByName(arriving.withColumn("arriving", F.lit(True)))
-    documents = documents.withColumns({"page": envelope_page(), "ingested": F.regexp_extract("content", _HEADER, 1)})
-    return keep_last(documents, [*_DAY, "page"], ["ingested", "arriving"], ["content"])
+    bundles = stored.withColumn("arriving", F.lit(False)).unionByName(arriving.withColumn("arriving", F.lit(True)))
+    # A document starts with its ingestion time, in a form that sorts as text.
+    lines = _lines(bundles).withColumn("ingested", F.substring_index("content", ",", 1))
+    return _bundled(keep_last(lines, [*_FOLDERS, "line"], ["ingested", "arriving"], ["content"]))

@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.bronze import documents, responses
-from quotelake.bronze.lake import envelope_page
+from quotelake.bronze.lake import landed_page
 from quotelake.bronze.stage import land_in_scratch
 from quotelake.functions.instants import day_path, folder_date, parse_instant
 from quotelake.functions.json_text import parse_document
 from quotelake.sources.dataset import read_table
-from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages
+from quotelake.sources.market_service import MarketService, Transport, configured_url, fetch_pages, http_get
 
 
-def live_market_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_market_fetch(spark: SparkSession, data_dir: str, transport: Transport = http_get) -> DataFrame:
     """Fetch every logged USD page afresh and return one row per call, with its outcome and body.
 
-    The service's address is the session's ``spark.quotelake.marketUrl``. Without it, every page is reported as a
-    connection error that says so.
+    The calls go to the public market service, unless the session's ``spark.quotelake.marketUrl`` names another.
     """
     pages = read_table(spark, data_dir, "api_responses").where(F.col("vs_currency") == "usd")
-    return responses.classify(fetch_pages(pages, MarketService(spark.conf.get(URL_SETTING, None))))
+    return responses.classify(fetch_pages(pages, MarketService(configured_url(spark), transport=transport)))
 
 
 def paged_market_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = land_in_scratch(_responses(spark, data_dir)).read()
     return landed.withColumn("document", parse_document("content", "struct<id: string>")).select(
         day_path(folder_date("object_name")).alias("day_path"),
-        envelope_page().alias("page"),
+        landed_page().alias("page"),
         parse_instant("document.ingestion_time").alias("ingestion_time"),
         F.array_size("document.data").cast("long").alias("record_count"),
         F.element_at("document.data", 1)["id"].alias("first_id"),

@@ -23,8 +23,8 @@ _PAGES_CTE = f"""{CALLS_CTE}, pages AS (
 LANDED_DOCUMENTS_CTE = rf"""{_PAGES_CTE}, documents AS (
     SELECT strftime(request_date, '%Y/%m/%d') AS day_path, page, requested_at AS ingestion_time, data,
         printf('%s/page-%010d', day_path, page) AS object_name,
-        printf('{{"ingestion_time":"%s","page":%d,"data":%s}}',
-            strftime({utc("requested_at")}, '%Y-%m-%dT%H:%M:%S.%fZ'), page, regexp_replace(body, '[\r\n]', ' ', 'g')
+        printf('{{"ingestion_time":"%s","data":%s}}',
+            strftime({utc("requested_at")}, '%Y-%m-%dT%H:%M:%S.%fZ'), regexp_replace(body, '[\r\n]', ' ', 'g')
         ) AS content
     FROM pages WHERE vs_currency = 'usd')"""
 

@@ -12,7 +12,7 @@ from quotelake.catalog import QUERIES
 from quotelake.dashboards.extracts import write_extracts
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.dashboards.views import VIEWS
-from quotelake.errors import ConfigurationError, QuotelakeError
+from quotelake.errors import QuotelakeError
 from quotelake.gold.snapshots import star_snapshots
 from quotelake.plans.daily_run import STAGE_NAMES, DailyRun, Lake
 from quotelake.plans.progress import RetryPolicy
@@ -21,7 +21,7 @@ from quotelake.schemas import API_RESPONSES
 from quotelake.session import build_session
 from quotelake.silver.importing import import_dated_files
 from quotelake.silver.replay import backfill_from_bronze
-from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages, page_requests
+from quotelake.sources.market_service import MarketService, configured_url, fetch_pages, page_requests
 from quotelake.streaming.loading import load_new_documents
 from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, Warehouse
 
@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add_command("run", _run, lake)
     source = run.add_mutually_exclusive_group()
-    source.add_argument("--url", help=f"address of the market service (default: the setting {URL_SETTING})")
+    source.add_argument("--url", help="address of the market service (default: the public one)")
     source.add_argument("--responses", help="Parquet log of recorded responses, to replay instead of fetching")
     run.add_argument("--pages", type=int, default=1, help="pages of 250 assets to fetch (default: 1)")
     run.add_argument("--stages", nargs="+", choices=STAGE_NAMES, default=STAGE_NAMES, help="run only these stages")
@@ -103,9 +103,7 @@ def _add_warehouse_options(parser: argparse.ArgumentParser, database: str) -> No
 def _run(arguments: argparse.Namespace) -> None:
     """Run the daily job, or resume it by giving the same run time again."""
     spark = _session()
-    url = arguments.url or spark.conf.get(URL_SETTING, None)
-    if "bronze" in arguments.stages and not (url or arguments.responses):
-        raise ConfigurationError(f"The bronze stage needs --url, --responses or the setting {URL_SETTING}")
+    url = arguments.url or configured_url(spark)
 
     def responses() -> DataFrame:
         if arguments.responses:
@@ -125,7 +123,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _catch_up(arguments: argparse.Namespace) -> None:
-    """Append the snapshots of unseen bronze documents to a warehouse, without rebuilding silver and gold."""
+    """Load the snapshots of unseen bronze documents into a warehouse, without rebuilding silver and gold."""
     lake = Lake.under(_session(), arguments.lake)
     warehouse = replace(_warehouse(arguments), layout=INCREMENTAL_LAYOUT)
     progress = f"{lake.progress_root}/catch-up/{warehouse.database}"

@@ -5,7 +5,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from http.client import HTTPException
 from urllib.parse import urlencode
@@ -23,6 +23,8 @@ from quotelake.schemas import API_RESPONSES
 # This module's code travels with its tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The public endpoint that lists coins with their market data, and the setting that names another.
+DEFAULT_URL = "https://api.coingecko.com/api/v3/coins/markets"
 URL_SETTING = "spark.quotelake.marketUrl"
 # The query parameters of every call: full pages by falling market capitalisation, without chart data.
 PAGE_PARAMETERS = {"order": "market_cap_desc", "per_page": 250, "sparkline": "false"}
@@ -50,7 +52,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 class MarketService:
     """Where the service is and how hard it may be pressed. ``connections`` bounds the calls in flight."""
 
-    url: str | None
+    url: str = DEFAULT_URL
     timeout_seconds: float = 10.0
     retries: int = 3
     backoff_seconds: float = 2.0
@@ -63,9 +65,6 @@ class MarketService:
             if attempt > 1:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
             call = {"requested_at": datetime.now(UTC), "vs_currency": vs_currency, "page": page, "attempt": attempt}
-            if not self.url:
-                yield call | {"elapsed_ms": 0, "error": f"No service URL is configured; set {URL_SETTING}"}
-                return
             call |= self._call({"vs_currency": vs_currency, "page": page, **PAGE_PARAMETERS})
             yield call
             if "error" not in call and call["http_status"] not in TRANSIENT_STATUSES:
@@ -82,6 +81,11 @@ class MarketService:
         return answer | {"elapsed_ms": round((time.monotonic() - started) * 1000)}
 
 
+def configured_url(spark: SparkSession) -> str:
+    """The service's address for this session."""
+    return spark.conf.get(URL_SETTING, None) or DEFAULT_URL
+
+
 def page_requests(spark: SparkSession, pages: int = 1, currencies: Sequence[str] = ("usd",)) -> DataFrame:
     """``vs_currency`` and ``page`` of the first ``pages`` pages in each currency."""
     return spark.range(1, pages + 1).select(
@@ -92,14 +96,18 @@ def page_requests(spark: SparkSession, pages: int = 1, currencies: Sequence[str]
 def fetch_pages(requests: DataFrame, service: MarketService) -> DataFrame:
     """Fetch each distinct ``vs_currency`` and ``page``; return the response log with an added ``error`` column.
 
-    A page that fails does not stop the others. The log is checkpointed, so reading it never calls the service again.
+    A page that fails does not stop the others, but while the service gives no answer at all, each page is tried only
+    once. The log is checkpointed, so reading it never calls the service again.
     """
     arrow_schema = to_arrow_schema(_CALLS)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reachable = True
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(service.calls_for_page(**request)), schema=arrow_schema)
+                calls = list((service if reachable else replace(service, retries=0)).calls_for_page(**request))
+                reachable = "http_status" in calls[-1]
+                yield pa.RecordBatch.from_pylist(calls, schema=arrow_schema)
 
     pages = requests.select("vs_currency", "page").distinct().repartition(service.connections, "vs_currency", "page")
     response_id = F.xxhash64("requested_at", "vs_currency", "page", "attempt")

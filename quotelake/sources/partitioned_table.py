@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import empty_frame
@@ -19,7 +20,8 @@ _UNPUBLISHED = "_pending/unpublished"
 class PartitionedTable:
     """A partitioned folder with a single writer, which any engine can read.
 
-    ``schema`` includes the partition columns. They hold dates or digits and are never null.
+    ``schema`` includes the partition columns. They hold dates or digits and are never null. A table in the
+    ``text`` format has one row per partition, which may hold many lines.
     """
 
     spark: SparkSession
@@ -37,13 +39,7 @@ class PartitionedTable:
 
         Other folders are not even listed.
         """
-        shared = [name for name in self.partition_by if name in rows.columns]
-        folders = self._folders(depth=len(shared))
-        if folders:
-            touched = rows.select(shared).distinct().collect()
-            endings = tuple("".join(f"/{name}={row[name]}" for name in shared) for row in touched)
-            folders = [folder for folder in folders if folder.endswith(endings)]
-        return self._load(folders)
+        return self._load(list(self._folders_of(rows).values()))
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others. Repeating this changes nothing.
@@ -58,29 +54,45 @@ class PartitionedTable:
             self.path, self.file_format, mode="overwrite", partitionBy=list(self.partition_by)
         )
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch with ``resolve(their stored rows, changes)``.
+    def merge(
+        self, changes: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame], rebalance: bool = True
+    ) -> None:
+        """Replace the partitions that ``changes`` touch with ``resolve(their stored rows, their changes)``.
 
-        A new table starts as ``changes``. Replacing a partition is not atomic, so merged rows are first saved aside;
-        if the job stops while they are being published, the next merge publishes them again before it reads anything.
-        ``resolve`` must give the same result when it meets the same changes twice.
+        Changes to a partition that does not exist yet are written as they are. Replacing a partition is not atomic, so
+        merged rows are first saved aside; if the job stops while they are being published, the next merge publishes
+        them again before it reads anything. ``resolve`` must give the same result when it meets the same changes twice.
         """
         self._publish_pending()
-        if not self._folders():
-            self.replace_partitions(changes)
+        existing = self._folders_of(changes)
+        if not existing:
+            self.replace_partitions(changes, rebalance)
             return
-        merged = resolve(self.read_partitions_of(changes), changes)
+        meets_stored_rows = self._partition_path(changes).isin(list(existing))
+        merged = resolve(self._load(list(existing.values())), changes.where(meets_stored_rows))
         writer(merged).parquet(f"{self.path}/{_PENDING_ROWS}", mode="overwrite")
         filesystem.set_flag(self.spark, f"{self.path}/{_UNPUBLISHED}", True)
+        self.replace_partitions(changes.where(~meets_stored_rows), rebalance)
         self._publish_pending()
 
-    def _folders(self, depth: int = 1) -> list[str]:
-        return filesystem.glob(self.spark, self.path + "".join(f"/{name}=*" for name in self.partition_by[:depth]))
+    def _partition_path(self, rows: DataFrame) -> Column:
+        shared = [name for name in self.partition_by if name in rows.columns]
+        return F.concat(*(F.concat(F.lit(f"/{name}="), F.col(name)) for name in shared))
+
+    def _folders_of(self, rows: DataFrame) -> dict[str, str]:
+        """The existing folders that ``rows`` fall into, by their paths within the table."""
+        if not self._folders():
+            return {}
+        touched = [path for (path,) in rows.select(self._partition_path(rows)).distinct().collect()]
+        return {path: self.path + path for path in touched if filesystem.exists(self.spark, self.path + path)}
+
+    def _folders(self) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, wholetext=True)
         return rows.select(self.schema.names)
 
     def _publish_pending(self) -> None:

@@ -1,12 +1,13 @@
 """Landing and reading bronze documents. All pages, including the broken ones, are made up."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
 
 from quotelake.bronze import documents, queries, steps
-from quotelake.bronze.lake import BronzeLake
+from quotelake.bronze.lake import PAGES_PER_BUNDLE, BronzeLake, landed_page
 from quotelake.bronze.stage import BronzeReport, run_bronze_stage
 from quotelake.errors import EmptyInputError
 from quotelake.schemas import RECORD_FIELDS
@@ -39,7 +40,7 @@ def test_a_page_lands_untouched_and_failures_are_reported(lake):
     )
     assert report == BronzeReport(1, 2, {"connection_error": 1, "empty": 1, "http_error": 1, "timeout": 1})
     [content] = values(lake.read(), "content")
-    assert json.loads(content) == {"ingestion_time": "2024-12-30T23:59:59.000001Z", "page": 1, "data": json.loads(body)}
+    assert json.loads(content) == {"ingestion_time": "2024-12-30T23:59:59.000001Z", "data": json.loads(body)}
     assert body.replace("\r\n", "  ") in content
 
 
@@ -54,6 +55,31 @@ def test_a_rerun_replaces_only_the_pages_it_has_a_newer_usable_response_for(lake
     assert [asset for _, asset in landed_ids(lake)] == ["old", "old", "old", "new", "old", "old"]
 
 
+def test_pages_keep_their_numbers_across_gaps_and_bundles(lake, tmp_path):
+    pages = [-1, 0, 2, 5, PAGES_PER_BUNDLE, PAGES_PER_BUNDLE + 1, 2**31 - 1]
+    for some in (pages[::2], pages[1::2]):
+        land(lake, *[response(page, "2024-12-30", [record(str(page))], page=page) for page in some])
+    stored = documents.raw_records(lake.read()).withColumnRenamed("src_file", "object_name")
+    assert tuples(stored.select(landed_page(), "id")) == [(page, str(page)) for page in pages]
+
+    lines = [line for file in tmp_path.glob("*/year=*/**/part-*.txt") for line in file.read_text().split("\n") if line]
+    assert [list(json.loads(line)) for line in lines] == [["ingestion_time", "data"]] * len(pages)
+
+
+def test_a_new_day_is_written_without_a_merge(lake, tmp_path):
+    land(lake, response(1, "2024-12-30", [record("a")]))
+    land(lake, response(2, "2024-12-31", [record("b")]))
+    assert [asset for _, asset in landed_ids(lake)] == ["a", "b"]
+    assert not list(tmp_path.glob("*/_pending"))
+
+
+def test_bundles_that_name_the_page_in_each_document_are_still_read(lake, tmp_path):
+    bundle = tmp_path / "bronze lake+1" / "year=2024/month=12/day=30/part-0.txt"
+    bundle.parent.mkdir(parents=True)
+    bundle.write_text('{"ingestion_time":"2024-12-30T00:00:00.000000Z","page":7,"data":[{"id":"a"}]}\n')
+    assert landed_ids(lake) == [("2024/12/30/page-0000000007", "a")]
+
+
 def test_nothing_is_written_without_a_usable_response(lake, tmp_path):
     with pytest.raises(EmptyInputError, match="'empty': 1"):
         land(lake, response(1, "2024-12-30", []))
@@ -86,6 +112,31 @@ def test_a_name_repeated_in_a_record_is_counted_once_with_its_last_value(spark):
     assert tuples(documents.field_census(stored)) == [("Id", "id", True, 2, 1, 1)]
 
 
+def test_numeric_identities_keep_their_spelling(spark):
+    content = '{"data": [{"ID": -0, "symbol" : 1.10 , "name": 12345678.5, "note": "\\"id\\": 1.10,", "ath": 1.50}]}'
+    stored = documents_frame(spark, [document("one.json", content)])
+    assert tuples(documents.raw_records(stored), "id", "symbol", "name", "ath") == [("-0", "1.10", "12345678.5", "1.5")]
+
+
+def test_an_oversized_number_costs_no_record(spark):
+    stored = documents_frame(
+        spark, [document("one.json", f'{{"data": [{{"id": "a", "x": {"7" * 1100}}}, {{"id": "b"}}]}}')]
+    )
+    assert values(documents.raw_records(stored), "id") == ["a", "b"]
+    assert values(documents.audit_documents(stored), "status") == ["ok"]
+    assert values(documents.record_payloads(stored), "field_count") == [1, 2]
+
+
+def test_payload_numbers_stay_numbers_and_strings_stay_strings(spark):
+    original = '{"v":1e999,"w":[-0.0,1.10,12345678901234567890123],"s":"1e999, -1] \\" 2}","t":true}'
+    invalid = ['{"data": [{1: 2}]}', '{"data": [{"v": 01}]}', '{"data": [{"v": 1.}]}', '{"data": [{"v": 1 2}]}']
+    texts = enumerate([f'{{"data": [{original}]}}', *invalid])
+    [payload] = values(
+        documents.record_payloads(documents_frame(spark, [document(str(i), t) for i, t in texts])), "payload"
+    )
+    assert payload == original and json.loads(payload)["v"] == math.inf
+
+
 def decoded_records(folder):
     """Every (document, position, record) of a dataset, in source order, as Python's own JSON parser finds them."""
     for row in pq.read_table(f"{folder}/bronze_documents.parquet").sort_by("object_name").to_pylist():

@@ -1,4 +1,4 @@
-"""Fetching pages. The service's address and all of its answers are made up; nothing here uses the network."""
+"""Fetching pages. All of the service's answers are made up; nothing here uses the network."""
 
 import io
 import time
@@ -8,7 +8,14 @@ from urllib.parse import parse_qsl, urlsplit
 
 from quotelake.bronze import queries
 from quotelake.bronze.responses import classify
-from quotelake.sources.market_service import URL_SETTING, MarketService, fetch_pages, http_get, page_requests
+from quotelake.sources.market_service import (
+    DEFAULT_URL,
+    URL_SETTING,
+    MarketService,
+    fetch_pages,
+    http_get,
+    page_requests,
+)
 from tests.builders import response, tuples, values, write_dataset
 
 URL = "https://markets.example.invalid/list"
@@ -62,12 +69,20 @@ def test_a_failed_page_does_not_stop_the_others(spark):
     assert values(calls, "requested_at") == values(calls, "requested_at"), "reading the log must not fetch again"
 
 
+def test_an_unreachable_service_is_tried_once_for_each_further_page(spark):
+    def transport(*_):
+        raise ConnectionRefusedError("refused")
+
+    service = MarketService(URL, retries=2, backoff_seconds=0, connections=1, transport=transport)
+    calls = classify(fetch_pages(page_requests(spark, pages=3), service))
+    assert tuples(calls, "attempt", "outcome") == [(attempt, "connection_error") for attempt in (1, 1, 1, 2, 3)]
+
+
 def test_logged_usd_pages_are_fetched_once_each_from_the_configured_address(spark, tmp_path):
     log = [response(i, "2024-12-30", [], page=page) for i, page in enumerate([1, 1, 2])]
     folder = write_dataset(tmp_path, api_responses=[*log, response(9, "2024-12-30", [], page=3, vs_currency="eur")])
-    unconfigured = queries.live_market_fetch(spark, folder)
-    assert tuples(unconfigured, "page", "outcome") == [(1, "connection_error"), (2, "connection_error")]
-    assert all(URL_SETTING in error for error in values(unconfigured, "error"))
+    unconfigured = queries.live_market_fetch(spark, folder, transport=lambda url, _: (200, url.split("?")[0]))
+    assert tuples(unconfigured, "page", "body") == [(1, DEFAULT_URL), (2, DEFAULT_URL)]
 
     # A data URL goes through the real transport without a server, and answers with its own query.
     configured = spark.newSession()
