@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from quotelake.errors import StageFailedError
+from quotelake.errors import ConfigurationError, MissingFieldError, StageFailedError
 from quotelake.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
 Stages = Mapping[str, Callable[[], object]]
+# Waiting cannot cure these, so a stage that raises one is not tried again until the job is started anew.
+PERMANENT_ERRORS = (ConfigurationError, MissingFieldError)
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,8 @@ def _run_stage(name: str, stage: Callable[[], object], ledger: RunLedger, policy
             logger.warning("Stage %s failed in attempt %d: %s", name, attempt, error)
             ledger.record(name, attempt, "failed")
             last_error = error
+            if isinstance(error, PERMANENT_ERRORS):
+                break
         else:
             ledger.record(name, attempt, "succeeded")
             return report

@@ -7,13 +7,23 @@ import pytest
 
 from quotelake import cli
 from quotelake.catalog import QUERIES
-from quotelake.errors import EmptyInputError, StageFailedError
+from quotelake.errors import EmptyInputError, MissingFieldError, StageFailedError
 from quotelake.gold import star
 from quotelake.plans.daily_run import STAGE_NAMES, DailyRun, Lake
 from quotelake.plans.progress import RetryPolicy, RunLedger, run_stages
 from quotelake.schemas import API_RESPONSES
 from quotelake.warehouse.tables import Warehouse, scratch_warehouse
-from tests.builders import RUN_TIME, record, response, responses_frame, tuples, two_days_of_records, write_parquet
+from tests.builders import (
+    RUN_TIME,
+    raw_row,
+    record,
+    response,
+    responses_frame,
+    tuples,
+    two_days_of_records,
+    write_dataset,
+    write_parquet,
+)
 
 NO_DELAY = RetryPolicy(delay_seconds=0)
 RESPONSES = [response(day, f"2024-12-{day}T11:00", page) for day, page in enumerate(two_days_of_records(), 30)]
@@ -41,6 +51,20 @@ def test_a_stage_is_retried_three_times_and_no_more(spark, tmp_path):
     assert [ledger.attempts(name) for name in stages] == [4, 4, 0]
 
 
+def test_an_error_that_waiting_cannot_cure_is_not_retried(spark, tmp_path):
+    ledger = RunLedger(spark, str(tmp_path))
+    with pytest.raises(StageFailedError, match="gave up after 1"):
+        run_stages({"silver": failing(MissingFieldError)}, ledger, RetryPolicy(delay_seconds=3600))
+
+
+def test_records_that_differ_only_in_their_ranks_fraction_are_two_facts(spark, tmp_path):
+    records = [record(market_cap_rank=rank) for rank in (3.2, 3.7, 3.7)]
+    raw = [raw_row(number, fields) for number, fields in enumerate(records)]
+    folder = write_dataset(tmp_path, api_responses=[response(1, "2024-12-30", records)], market_records=raw)
+    assert tuples(QUERIES["medallion_daily_run"](spark, folder), "market_cap_rank") == [(3,), (3,)]
+    assert ("fact_crypto_snapshot", 2, 13) in tuples(QUERIES["stage_shapes"](spark, folder))
+
+
 def new_job(spark, root):
     return DailyRun(Lake.under(spark, str(root)), scratch_warehouse(spark), RUN_TIME, NO_DELAY)
 
@@ -97,7 +121,7 @@ def test_the_command_line_takes_over_a_bronze_folder_and_serves_a_dashboard(spar
 
 
 def test_a_failed_command_exits_with_an_error(spark, tmp_path):
-    assert cli.main(["run", "--lake", str(tmp_path)]) == 1
+    assert cli.main(["run", "--lake", str(tmp_path), "--url", "data:,", "--retry-delay", "0"]) == 1
     assert cli.main(["run", "--lake", str(tmp_path), "--stages", "gold", "--retry-delay", "0"]) == 1
 
 
