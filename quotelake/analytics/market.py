@@ -142,8 +142,8 @@ def volume_price_trend(silver: DataFrame) -> DataFrame:
 def return_correlations(silver: DataFrame, assets: int = TRACKED_ASSETS, min_days: int = 20) -> DataFrame:
     """The correlation matrix of the daily returns of the largest ``assets``, as one row per pair.
 
-    The size of the matrix is set by ``assets``, not by the data. It also bounds both broadcasts: that many ids, and
-    that many returns per day.
+    The size of the matrix is set by ``assets``, not by the data. It also bounds the ids that are broadcast, and
+    the returns that meet on any one day.
     """
     priced = priced_quotes(silver)
     final_caps = keep_last(priced, ["id"], QUOTE_ORDER, ["market_cap"]).dropna(subset="market_cap")
@@ -153,7 +153,7 @@ def return_correlations(silver: DataFrame, assets: int = TRACKED_ASSETS, min_day
 
     first = returns.toDF("date", "id_a", "a").repartition(silver.sparkSession.sparkContext.defaultParallelism, "id_a")
     return (
-        first.join(F.broadcast(returns.toDF("date", "id_b", "b")), "date")
+        first.join(returns.toDF("date", "id_b", "b"), "date")
         .where(F.col("id_a") < F.col("id_b"))
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("days"), pearson("a", "b").alias("correlation"))

@@ -40,7 +40,7 @@ def performance_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def performance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap with a row per asset and a column per date."""
+    """The heatmap with a row per asset and month, and a column per day of the month."""
     return views.performance_grid(_snapshots(spark, data_dir))
 
 

@@ -30,7 +30,9 @@ SELECT id, date, if(abs(mean) <= 1e-9, 0, mean) AS mean_change_pct, value_count
     SELECT id, date, avg(price_change_percentage_24h) AS mean, count(price_change_percentage_24h) AS value_count
     FROM snapshots GROUP BY id, date)"""
 
-PERFORMANCE_GRID = f"PIVOT ({PERFORMANCE_HEATMAP}) ON date USING max(mean_change_pct) GROUP BY id"
+PERFORMANCE_GRID = f"""SELECT id, date_trunc('month', date)::DATE AS month,
+    {each("max(mean_change_pct) FILTER (day(date) = #) AS day_#", (f"{day:02}" for day in range(1, 32)))}
+FROM ({PERFORMANCE_HEATMAP}) GROUP BY id, month"""
 
 CALENDAR_ROLLUP = f"""WITH {RUNS_CTE}
 SELECT level, period, count(*) AS snapshots, count(DISTINCT id) AS asset_count, avg(total_volume) AS mean_volume,
@@ -83,7 +85,7 @@ DASHBOARD_EXTRACTS = " UNION ALL ".join(
         "volume_price_scatter": VOLUME_PRICE_SCATTER,
         "price_evolution": PRICE_EVOLUTION,
         "performance_heatmap": PERFORMANCE_HEATMAP,
-        "performance_grid": f"SELECT DISTINCT id FROM ({PERFORMANCE_HEATMAP})",
+        "performance_grid": PERFORMANCE_GRID,
         "calendar_rollup": CALENDAR_ROLLUP,
         "price_history": PRICE_HISTORY,
         "volume_history": VOLUME_HISTORY,

@@ -83,9 +83,11 @@ def performance_heatmap(snapshots: DataFrame) -> DataFrame:
 
 
 def performance_grid(snapshots: DataFrame) -> DataFrame:
-    """The heatmap in wide form: a row per asset and a column per date, null where the asset has no value."""
-    dates = sorted(row.date for row in snapshots.select("date").distinct().collect())
-    return performance_heatmap(snapshots).groupBy("id").pivot("date", dates).agg(F.max("mean_change_pct"))
+    """The heatmap in wide form: a row per asset and ``month``, and columns ``day_01`` to ``day_31``, null if empty."""
+    days = {
+        f"day_{day:02}": F.max(F.when(F.dayofmonth("date") == day, F.col("mean_change_pct"))) for day in range(1, 32)
+    }
+    return performance_heatmap(snapshots).groupBy("id", F.trunc("date", "month").alias("month")).agg(*named(days))
 
 
 def calendar_rollup(snapshots: DataFrame) -> DataFrame:
