@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.types import StructType
 
 from quotelake.operators.frames import small_frame
@@ -66,7 +67,12 @@ def narrow_if_cheap(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A remote session gives no estimate, and so takes the way of large tables.
+    """
+    if not isinstance(dimension, ClassicDataFrame):
+        return False
     threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 

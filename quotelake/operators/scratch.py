@@ -1,6 +1,7 @@
 """Keeping intermediate results in ways that survive the loss of executors."""
 
-import tempfile
+import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.errors import ConfigurationError
 from quotelake.operators.writing import writer
 
+LOCAL_FOLDER_VARIABLE = "QUOTELAKE_SCRATCH_DIR"
+
 
 def _application_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a session on one machine may do without the setting. It uses the folder that ``QUOTELAKE_SCRATCH_DIR`` names,
+    or else one in its warehouse folder.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="quotelake-"))
+        folder = folder or os.environ.get(LOCAL_FOLDER_VARIABLE)
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch")
     return context.getCheckpointDir()
 
 

@@ -17,11 +17,11 @@ def sql_of(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=tuple(TABLES)):
     """The result of ``sql`` over a dataset's tables, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir) / name}.parquet'")
         return pa.table(connection.sql(sql))
 
