@@ -49,6 +49,7 @@ class Rule(NamedTuple):
 LIC = "licen[sc]e"
 V = "(?:version |ver |v ?)?"
 GAP = r"(?:\S+ ){0,12}?"
+SOME_LICENSE = rf"(?:\S+ ){{0,6}}?{LIC}(?: {V}\d)?"
 LATER = f"(?:of the {LIC} )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 FSF = "(?:as published by the free software foundation )?(?:either )?"
 GNU = "(?:gnu )?"
@@ -61,9 +62,9 @@ OSI = "`opensource org` licenses?"
 _SIGNATURES = {
     DENIAL: {
         "none": (
-            rf"(?:not|never|no longer) (?:licensed|released|distributed|available|published) `under` (?:\S+ ){{0,6}}?{LIC}(?: {V}\d)?",
-            rf"`not covered by` (?:\S+ ){{0,6}}?{LIC}(?: {V}\d)?",
-            rf"(?:in|not )`compatible with` (?:\S+ ){{0,6}}?{LIC}(?: {V}\d)?",
+            f"(?:not|never|no longer) (?:licensed|released|distributed|available|published) `under` {SOME_LICENSE}",
+            f"`not covered by` {SOME_LICENSE}",
+            f"(?:in|not )`compatible with` {SOME_LICENSE}",
             "(?:not|no longer) (?:yet )?in the `public domain`",
         ),
     },
@@ -128,7 +129,9 @@ _SIGNATURES = {
         "beerware": ("you think this stuff is worth it you can `buy me a beer`",),
         "fsfap": ("copying and distribution of this file with or without modification are `permitted in any medium`",),
         "artistic": ("under the same terms as `perl itself`",),
-        "proprietary": (f"`unauthori`[sz]ed (?:copying|reproduction|distribution|use) {GAP}is (?:strictly )?prohibited",),
+        "proprietary": (
+            f"`unauthori`[sz]ed (?:copying|reproduction|distribution|use) {GAP}is (?:strictly )?prohibited",
+        ),
     },
     ADDRESS: {
         "cc-by-nc-sa": (f"{CC} by nc sa",),
@@ -192,10 +195,19 @@ _SIGNATURES = {
             f"(?:under|{LIC}) (?:the )?`apache` {V}2(?: 0)?",
         ),
         "mit-0": ("`mit no attribution`",),
-        "mit": ("under (?:the )?(?:terms of the )?`mit licen`[sc]e", "`mit licen`[sc]ed", "licen[sc]ed `under mit`", f"`expat` {LIC}"),
+        "mit": (
+            "under (?:the )?(?:terms of the )?`mit licen`[sc]e",
+            "`mit licen`[sc]ed",
+            "licen[sc]ed `under mit`",
+            f"`expat` {LIC}",
+        ),
         "x11": (f"`x11` {LIC}",),
         "bsd-2-clause": ("`bsd` (?:2|two) clause", "(?:2|two) clause `bsd`", f"(?:simplified |free)`bsd` {LIC}"),
-        "bsd-3-clause": ("`bsd` (?:3|three) clause", "(?:3|three) clause `bsd`", f"(?:new|modified|revised) `bsd` {LIC}"),
+        "bsd-3-clause": (
+            "`bsd` (?:3|three) clause",
+            "(?:3|three) clause `bsd`",
+            f"(?:new|modified|revised) `bsd` {LIC}",
+        ),
         "bsd-4-clause": ("`bsd` (?:4|four) clause", f"original `bsd` {LIC}"),
         "0bsd": ("`bsd` zero clause", "zero clause `bsd`"),
         "isc": (f"`isc` {LIC}",),
@@ -283,7 +295,12 @@ _SIGNATURES = {
         "eupl": (f"`european union public` {LIC}",),
         "artistic": (f"(?:perl|under the) `artistic` {LIC}",),
         "creative-commons": ("`creative commons`",),
-        "public-domain": ("(?:in|into|to) the `public domain`", "`gemeinfrei`", "dans le `domaine public`", "de `dominio público`"),
+        "public-domain": (
+            "(?:in|into|to) the `public domain`",
+            "`gemeinfrei`",
+            "dans le `domaine public`",
+            "de `dominio público`",
+        ),
     },
     NOTICE: {
         "all-rights-reserved": (
@@ -302,7 +319,10 @@ _SIGNATURES = {
             r"no part of this \S+ may be `reproduced`",
             f"may not be `reproduced` {GAP}without {GAP}(?:permission|consent)",
         ),
-        "non-commercial": ("for (?:personal (?:and )?)?non ?`commercial` (?:use|purposes) only", "not for `commercial` use"),
+        "non-commercial": (
+            "for (?:personal (?:and )?)?non ?`commercial` (?:use|purposes) only",
+            "not for `commercial` use",
+        ),
         "research-only": ("for (?:academic|research|educational) (?:use|purposes) `only`",),
     },
 }

@@ -75,7 +75,7 @@ class Scanner:
     def _resolve(self, matches: list[Match], words: int) -> list[Match]:
         """Let matches claim their words by priority, then by length, then in the order of the rules.
 
-        A match that lies within claimed words, wholly or for the most part, is suppressed. A denial claims words
+        A match that lies within claimed words, wholly or at least by half, is suppressed. A denial claims words
         without being reported, and a watched phrase is reported without taking part.
         """
 
@@ -87,7 +87,7 @@ class Scanner:
             evidence, length = self._rules[match.rule].evidence, match.stop - match.first
             if evidence == PHRASE:
                 kept.append(match)
-            elif 2 * claimed.count(1, match.first, match.stop) <= length:
+            elif 2 * claimed.count(1, match.first, match.stop) < length:
                 claimed[match.first : match.stop] = b"\x01" * length
                 if evidence != DENIAL:
                     kept.append(match)
