@@ -110,7 +110,8 @@ class Tagger:
 
     def _infer(self, features: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edge, inside = self.weights[-2:]
-        return forward_backward(sum(self.weights[row] for row in features), starts, np.array([[0, edge], [edge, inside]]))
+        scores = sum(self.weights[row] for row in features)
+        return forward_backward(scores, starts, np.array([[0, edge], [edge, inside]]))
 
     def _gradient(self, features: np.ndarray, starts: np.ndarray, tags: np.ndarray) -> np.ndarray:
         """The observed count of each feature, less its expected count."""

@@ -150,7 +150,9 @@ def _main_region(
     if best not in titled and best.parent in titled and best.parent.tag not in ("html", "body"):
         best = best.parent
 
-    alike = [other for other in elements if (other.parent, other.tag, other.names) == (best.parent, best.tag, best.names)]
+    alike = [
+        other for other in elements if (other.parent, other.tag, other.names) == (best.parent, best.tag, best.names)
+    ]
     if best.names or best.tag == "section":
         return _with_descendants(elements, alike), set()
     main = _with_descendants(elements, [best])

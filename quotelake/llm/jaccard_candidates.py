@@ -26,10 +26,14 @@ from quotelake.llm.segments import SegmentIndex, Segments
 from quotelake.llm.storage import broadcast_if_few, by_shard, store, store_shards
 from quotelake.llm.words import Words
 
+_CANDIDATES = (
+    "set_id string, copies long, size long, shingles array<long>, rank long, groups array<long>, probed array<long>"
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are linked: their sets of ``width``-word shingles have a Jaccard index of ``threshold`` or more."""
+    """Two texts are linked if their sets of ``width``-word shingles have a Jaccard index of ``threshold`` or more."""
 
     width: int = 5
     threshold: float = 0.8
@@ -57,7 +61,8 @@ class Similarity:
 
 def identify_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``row``, ``set_id`` and ``size`` for each ``row`` and ``text``."""
-    described = add_columns(texts, F.col("text"), "set_id string, size long", lambda own: similarity.shingle_sets(own)[:2])
+    columns = "set_id string, size long"
+    described = add_columns(texts, F.col("text"), columns, lambda own: similarity.shingle_sets(own)[:2])
     return store(described.drop("text"), "documents")
 
 
@@ -166,5 +171,4 @@ def _group(sets: DataFrame, threshold: Fraction, shards: int) -> DataFrame:
     lengths = store(combine_by_key(grouped.applyInArrow(count, MESSAGES), np.add), "lengths")
     claims = combine_by_key(grouped.cogroup(lengths.groupBy("recipient")).applyInArrow(claim, MESSAGES), np.maximum)
     answers = lengths.withColumn("is_claim", F.lit(False)).union(claims.withColumn("is_claim", F.lit(True)))
-    columns = "set_id string, copies long, size long, shingles array<long>, rank long, groups array<long>, probed array<long>"
-    return grouped.cogroup(answers.groupBy("recipient")).applyInArrow(join_groups, columns)
+    return grouped.cogroup(answers.groupBy("recipient")).applyInArrow(join_groups, _CANDIDATES)

@@ -51,8 +51,8 @@ class Verifier:
         label = "%019d%s"
         hubs = stars.groupBy("other").agg(F.max(F.format_string(label, "group", "set_id"))).toDF("set_id", "hub")
         party = F.greatest("hub", F.format_string(label, "rank", "set_id"))
-        rest = self._forest(self._tiles(store(members.join(hubs, "set_id", "left").withColumn("party", party), "parties")))
-        return stars.select("set_id", "other").union(rest.drop("links"))
+        parties = store(members.join(hubs, "set_id", "left").withColumn("party", party), "parties")
+        return stars.select("set_id", "other").union(self._forest(self._tiles(parties)).drop("links"))
 
     def _members(self) -> DataFrame:
         members = self.candidates.select("set_id", "size", "rank", "probed", F.explode("groups").alias("group"))

@@ -30,7 +30,7 @@ _WORD_LENGTH, _TEXT_LENGTH, _REPETITION = (np.uint64(kind << 32) for kind in (1,
 
 
 def _shapes(vocabulary: pa.Array) -> pa.DictionaryArray:
-    """Each word with its runs of capitals, other letters and digits as ``A``, ``a`` and ``0``: ``Aa,`` for ``Hello,``."""
+    """Each word with one symbol for each run of capitals, other letters or digits: ``Aa-0,`` for ``Catch-22,``."""
     classes = np.arange(256, dtype=np.uint8)
     for first, last, symbol in (b"AZA", b"aza", b"090", b"\x80\xffa"):
         classes[first : last + 1] = symbol
@@ -79,7 +79,8 @@ def _common_terms(texts: pa.Array, max_terms: int) -> tuple[np.ndarray, np.ndarr
         for hashes, ids, owners in _terms(texts[part]):
             distinct, places = np.unique(hashes, return_inverse=True)
             held = np.sort(places[ids] * len(texts) + owners)
-            found.append(pd.Series(np.bincount(held[run_starts(held)] // len(texts), minlength=len(distinct)), distinct))
+            holders = np.bincount(held[run_starts(held)] // len(texts), minlength=len(distinct))
+            found.append(pd.Series(holders, distinct))
     frequencies = pd.concat(found).groupby(level=0).sum()
     common = frequencies[frequencies > 0].nlargest(max_terms)
     return common.index.to_numpy(), common.to_numpy()

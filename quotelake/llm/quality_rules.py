@@ -40,7 +40,9 @@ class RiskLimit:
             raise ValueError("The rate and the confidence must lie between 0 and 1")
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()) -> DataFrame:
+def calibrate(
+    measured: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+) -> DataFrame:
     """Choose cutoffs from the output of ``measure`` and from ``labels`` (``doc_id``, and ``label`` 1 for good).
 
     Returns a row for each stratum that has a certified rung: ``stratum``, ``rung``, its ``cutoffs`` in the order of

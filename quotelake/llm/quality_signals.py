@@ -80,15 +80,16 @@ def _hashed_windows(words: Column) -> Column:
 def _suspect_windows(words: Column, hashed: Column) -> Column:
     """The few runs that share their hash with another, now with their words and sorted by those."""
 
-    def same_hash(one: Column, other: Column) -> Column:
-        return F.shiftright(one.bitwiseXOR(other), _POSITION_BITS) == 0
+    def shares_hash(own: Column, i: Column) -> Column:
+        before, after = (F.shiftright(own.bitwiseXOR(F.get(hashed, i + step)), _POSITION_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
 
     def spelled(packed: Column) -> Column:
         start = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", words[start], words[start + 1], words[start + 2]).alias("run"), start.alias("start"))
+        run = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(run.alias("run"), start.alias("start"))
 
-    sharing = F.filter(hashed, lambda own, i: same_hash(own, F.get(hashed, i - 1)) | same_hash(own, F.get(hashed, i + 1)))
-    return F.sort_array(F.transform(sharing, spelled))
+    return F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled))
 
 
 def _words_in_repeats(suspects: Column) -> Column:
@@ -112,6 +113,8 @@ def _verdicts(tally: Column) -> dict[str, Column]:
         "repeats": (repeated, words),
         "repeated_lines": (tally["n_dup_lines"], tally["lines"]),
     }
-    signals = [F.floor(SCALE * part / F.greatest(whole, F.lit(1))).cast("int") for part, whole in map(shares.get, SIGNALS)]
+    signals = [
+        F.floor(SCALE * part / F.greatest(whole, F.lit(1))).cast("int") for part, whole in map(shares.get, SIGNALS)
+    ]
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     return {"base_failed": failed, "signals": F.array(*signals)}

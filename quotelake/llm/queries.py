@@ -33,7 +33,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = store(measure(read_table(spark, data_dir, "documents")).drop("text"), "measures")
     judged = apply_rules(measured, calibrate(measured, read_labels(spark, data_dir, "quality")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", broken_rules)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

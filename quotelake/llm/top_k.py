@@ -142,7 +142,9 @@ def top_k_search(
             winners = lists.search(part["vec_id"].to_numpy(), _matrix(part, width), k)
             filled = winners.scores != _NOTHING
             owners = part.select(["vec_id", "key"]).take(np.nonzero(filled)[0])
-            found.append(pa.table([*owners.columns, winners.ids[filled], winners.scores[filled]], schema=found[0].schema))
+            found.append(
+                pa.table([*owners.columns, winners.ids[filled], winners.scores[filled]], schema=found[0].schema)
+            )
         return pa.concat_tables(found)
 
     def against(side: DataFrame, own: str, other: str, other_blocks: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import factorize, mix, offsets_of, run_starts
+from quotelake.llm.arrays import factorize, mix, offsets_of
 from quotelake.llm.batches import add_columns, slices, whole_text
 from quotelake.llm.crf import PUNCTUATION, Tagger, word_forms
 from quotelake.llm.logistic import fit_logistic, sigmoid
@@ -60,7 +60,8 @@ class ToxicityModel:
         labels = annotations.select("doc_id", (F.size("spans") > 0).cast("int").alias("label"))
         sample = labelled_sample(docs, labels, bound, balanced=True)
         chosen = annotations.where(F.col("doc_id").isin(sample["doc_id"].to_pylist()))
-        spans = chosen.select("doc_id", F.inline("spans")).select("doc_id", "start", "end").dropna().distinct().toArrow()
+        marked = chosen.select("doc_id", F.inline("spans"))
+        spans = marked.select("doc_id", "start", "end").dropna().distinct().toArrow()
 
         def tag(doc_id: int, text: str) -> np.ndarray:
             own, extents = spans.filter(pc.field("doc_id") == doc_id), _word_extents(text)
@@ -150,14 +151,16 @@ def _tag_cues(batches: Sequence[tuple[Words, pa.Table]]) -> list[np.ndarray]:
     tags = [np.zeros(len(own), bool) for own in toxic]
     for form in range(3) if batches else ():
         keys = [fingerprints(word_forms(words.vocabulary)[form]) for words, _ in batches]
-        cues = _cues([(own[words.ids], words.owners, is_toxic) for own, (words, _), is_toxic in zip(keys, batches, toxic)])
+        cues = _cues(
+            [(own[words.ids], words.owners, is_toxic) for own, (words, _), is_toxic in zip(keys, batches, toxic)]
+        )
         for (words, _), own, is_toxic, tagged in zip(batches, keys, toxic, tags, strict=True):
             tagged |= np.isin(own, cues)[words.ids] & is_toxic
     return tags
 
 
 def _cues(batches: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The forms that pass a likelihood-ratio test, from each word's form, text and label. A text counts once per form."""
+    """The forms that pass a likelihood-ratio test, from each word's form, text and label. A text counts once."""
     firsts = [np.unique(keys + mix(owners.astype(np.uint64)), return_index=True)[1] for keys, owners, _ in batches]
     forms, ids = factorize(np.concatenate([batch[0][first] for batch, first in zip(batches, firsts, strict=True)]))
     is_toxic = np.concatenate([batch[2][first] for batch, first in zip(batches, firsts, strict=True)])
