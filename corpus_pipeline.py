@@ -21,7 +21,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents that are too short or repetitive, or break a rule calibrated for their language."""
     measured = store(measure(docs.select("doc_id", "text", "lang")).drop("text"), "measures")
     judged = apply_rules(measured, calibrate(measured, dataset.read_labels(spark, sf_dir, "quality")))
-    rejected = store(judged.where(~F.col("kept")).select(F.struct("doc_id", "lang", "text_hash").alias("row")), "rejected")
+    rejected = store(judged.where("NOT kept").select(F.struct("doc_id", "lang", "text_hash").alias("row")), "rejected")
     row = F.struct(docs["doc_id"], docs["lang"], F.xxhash64(docs["text"]).alias("text_hash"))
     return docs.join(broadcast_if_few(rejected), row == rejected["row"], "left_anti")
 
