@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import dropwhile
 from typing import NamedTuple
 
 from quotelake.llm.html_blocks import Block, Element
@@ -20,6 +21,8 @@ FURNITURE_NAMES = frozenset(
     "search share sharing side sidebar signup skip social sponsor sponsored subscribe subscription tags teaser "
     "toolbar topbar trending widget widgets".split()
 )
+# Signs that pages also put on the frames of their layout, which may then hold the article.
+FRAME_SIGNS = frozenset("form rail side sidebar widget widgets".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
@@ -28,6 +31,14 @@ _NOTICE = re.compile(
     r"©|\b(?:all rights reserved|cookies|privacy policy|terms of (?:use|service)|advertisement|sponsored|subscribe"
     r"|newsletter|sign (?:in|up)|log in|share this|read more|leave a (?:reply|comment)|powered by)\b"
 )
+# A heading after which the rest of its container is no longer the article.
+_CLOSING_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:reply|comment)|related (?:articles|posts|stories)|you m(?:ay|ight) also like"
+)
+HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+ENTRY_TAGS = frozenset({"article", "div", "li"})
+LABEL_LENGTH = 50
 NOTICE_LENGTH = 240
 SENTENCE_ENDS = tuple('.!?…。！？"”»')
 
@@ -45,6 +56,8 @@ class Features(NamedTuple):
     is_notice: float
     """A short block with the wording of a legal notice or a prompt."""
     in_furniture: float
+    in_discussion: float
+    """After a heading such as "3 comments", or in one of several like entries that each open with a byline."""
     in_main_region: float
     beside_main_region: float
     """In a sibling of the main region that its markup does not tell from it."""
@@ -54,7 +67,9 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
     """The features of each block of a page."""
     names = {element: _name_words(element) for element in elements if element.names}
     furniture = _furniture(elements, blocks, names)
-    main, beside = _main_region(elements, [block for block in blocks if block.element not in furniture], names)
+    discussion = _signed_entries(elements, blocks) | _after_closing_headings(elements, blocks)
+    unwanted = furniture | discussion
+    main, beside = _main_region(elements, [block for block in blocks if block.element not in unwanted], names)
     return [
         Features(
             constant=1,
@@ -65,6 +80,7 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
             is_title=block.element.tag == "h1",
             is_notice=len(block.text) <= NOTICE_LENGTH and bool(_NOTICE.search(block.text.lower())),
             in_furniture=block.element in furniture,
+            in_discussion=block.element in discussion,
             in_main_region=block.element in main,
             beside_main_region=block.element in beside,
         )
@@ -104,27 +120,77 @@ def _furniture(elements: list[Element], blocks: list[Block], names: dict[Element
     titles = _totals(elements, [(element, 1) for element in elements if element.tag in ("h1", "main")])
     articles = [element for element in elements if element.tag in ("article", "main")]
     in_article = _with_descendants(elements, articles)
+    named = _totals(elements, [(element, 1) for element, words in names.items() if words & CONTENT_NAMES])
 
     def is_furniture(element: Element) -> bool:
         signs = names.get(element, set()) & FURNITURE_NAMES | {element.tag} & FURNITURE_TAGS
         if not signs or element.tag in ("html", "body", "main"):
             return False
         share = prose[element] / max(prose[elements[0]], 1)
-        heads_article = signs == {"header"} and element in in_article
-        wraps_page = titles[element] and share > 0.5 and element.tag not in FURNITURE_TAGS - {"form"}
-        return not (heads_article or wraps_page)
+        of_article = element in in_article or names.get(element, set()) & (CONTENT_NAMES - {"main"})
+        holds_article = titles[element] or (named[element] and signs <= FRAME_SIGNS and not articles)
+        wraps_page = holds_article and share > 0.5 and element.tag not in FURNITURE_TAGS - FRAME_SIGNS
+        return not (wraps_page or (signs == {"header"} and of_article))
 
     suspects = (element for element in elements if element.names or element.tag in FURNITURE_TAGS)
     return _with_descendants(elements, list(filter(is_furniture, suspects)))
 
 
+def _after_closing_headings(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    headings = {
+        block.element
+        for block in blocks
+        if block.element.tag in HEADING_TAGS - {"h1"} and _CLOSING_HEADING.fullmatch(block.text.lower())
+    }
+    closed, following = set(), []
+    for element in elements if headings else ():
+        if element in headings:
+            closed.add(element.parent)
+        if element.parent in closed:
+            following.append(element)
+    return _with_descendants(elements, following)
+
+
+def _signed_entries(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The elements within like siblings after the first prose, each a short line that is no heading, and then text."""
+    contents = defaultdict(list)
+    for block in dropwhile(lambda block: _prose(block) <= NOTICE_LENGTH, blocks):
+        for holder in (block.element, block.element.parent):
+            if holder and holder.tag in ENTRY_TAGS:
+                contents[holder].append(block)
+
+    def is_signed(entry: Element) -> bool:
+        first, *rest = contents[entry]
+        is_label = len(first.text) <= LABEL_LENGTH and not first.text.endswith(SENTENCE_ENDS)
+        return is_label and first.element.tag not in HEADING_TAGS and any(own.element.tag == "p" for own in rest)
+
+    siblings = defaultdict(list)
+    for entry in contents:
+        siblings[_kind(entry)].append(entry)
+    threads = (entries for entries in siblings.values() if len(entries) > 1 and all(map(is_signed, entries)))
+    return _with_descendants(elements, [entry for entries in threads for entry in entries])
+
+
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
 def _main_region(
     elements: list[Element], blocks: list[Block], names: dict[Element, set[str]]
 ) -> tuple[set[Element], set[Element]]:
     """The elements within the container that gathers the most prose, and those within its unnamed siblings."""
+    lines = Counter(block.element for block in blocks)
+    single_lines = Counter(_kind(element) for element, count in lines.items() if count == 1)
+
+    def is_paragraph(element: Element) -> bool:
+        """Whether an element is one line among its siblings, rather than a container with text of its own."""
+        if element.tag == "div":
+            return lines[element] == 1 < single_lines[_kind(element)] and element.parent.tag not in ("html", "body")
+        return element.tag not in ("td", "article", "main", "section", "body", "html")
+
     credit: Counter[Element] = Counter()
     for block in blocks:
-        holder = block.element.parent if block.element.tag not in ("div", "td", "article", "main") else block.element
+        holder = block.element.parent if is_paragraph(block.element) else block.element
         while holder and holder.tag in LIST_TAGS and block.element.depth - holder.depth < 4:
             holder = holder.parent
         for share in (1, 0.5):
@@ -150,9 +216,7 @@ def _main_region(
     if best not in titled and best.parent in titled and best.parent.tag not in ("html", "body"):
         best = best.parent
 
-    alike = [
-        other for other in elements if (other.parent, other.tag, other.names) == (best.parent, best.tag, best.names)
-    ]
+    alike = [other for other in elements if _kind(other) == _kind(best)]
     if best.names or best.tag == "section":
         return _with_descendants(elements, alike), set()
     main = _with_descendants(elements, [best])

@@ -32,6 +32,7 @@ GENERAL_WEIGHTS = Features(
     is_title=5.5,
     is_notice=-2.5,
     in_furniture=-16.0,
+    in_discussion=-10.0,
     in_main_region=7.0,
     beside_main_region=1.5,
 )
@@ -87,7 +88,8 @@ class BlockLabeller:
 
 
 def _tree_distance(first: Element, second: Element) -> int:
-    steps = 0
+    """The steps between two blocks. Text directly in a division or cell lies one step below it, like a paragraph."""
+    steps = 0 if first is second else sum(element.tag in ("div", "td") for element in (first, second))
     while first is not second and steps < FAR:
         first, second = (first.parent, second) if first.depth >= second.depth else (first, second.parent)
         steps += 1

@@ -34,6 +34,12 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<td>{BLURB}<tr><td>Powered by Example</table>",
     "form around all": f"<form><nav><ul>{LINKS}</ul></nav><div>{ARTICLE}</div><footer>{BLURB}</footer></form>",
     "title in a header": f"<article><header><h1>A title</h1></header><div>{BODY}</div><footer>Tags</footer></article>",
+    "frame around the post": f"""<div class="widget"><div class="post"><div class="post-header"><h1>A title</h1></div>
+        {BODY}</div></div><div class="widget"><p>{BLURB}</p></div>""",
+    "divisions as paragraphs": f"<div>{BLURB}</div><div>{''.join(f'<div>{line}</div>' for line in LINES)}</div>",
+    "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(LINES)}</div><div>{BLURB}</div>",
+    "comments after a heading": f"<div>{ARTICLE}<h3>2 Comments</h3><p>{REMARK}</p><p>{BLURB}</p></div>",
+    "signed comments": f"<div>{ARTICLE}{f'<div><span>Ann, 3 May</span><p>{REMARK}</p></div>' * 9}</div>",
     "furniture inside": "<article>{}</article>".format(
         ARTICLE.replace(
             "<h2>",
