@@ -16,20 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import factorize, mix, offsets_of
+from quotelake.llm.arrays import offsets_of
 from quotelake.llm.batches import add_columns, slices, whole_text
-from quotelake.llm.crf import PUNCTUATION, Tagger, word_forms
+from quotelake.llm.crf import PUNCTUATION, Tagger
+from quotelake.llm.cues import first_of_their_kind, tag_cues
 from quotelake.llm.logistic import fit_logistic, sigmoid
 from quotelake.llm.training import SampleBound, labelled_sample
-from quotelake.llm.words import WORD, Words, fingerprints
+from quotelake.llm.words import WORD, Words
 
 # The bytes of text in one training step.
 STEP_BYTES = 2**17
-# A word or stem is a cue if it multiplies the odds of a toxic label by this much, and chance cannot explain that.
-CUE_ODDS_RATIO = 10
-CUE_MIN_DOCUMENTS = 3
-# A training text that shares any of this many minimum hashes with an earlier one counts as its near copy.
-MINIMUM_HASHES = 3
 # Before calibration, a document's score passes one half when its highest marginal does.
 PRIOR_CALIBRATION = (-4.0, 8.0, 0.0)
 
@@ -50,9 +46,8 @@ class ToxicityModel:
         Without any toxic example the model finds nothing.
         """
         sample = labelled_sample(docs, labels, bound, balanced=True)
-        sample = sample.filter(pa.array(_first_of_their_kind(sample["text"].combine_chunks()), pa.bool_()))
-        batches = _batches(sample)
-        return cls._fit_tags(batches, _tag_cues(batches))
+        batches = _batches(sample.filter(first_of_their_kind(sample["text"].combine_chunks())))
+        return cls._fit_tags(batches, tag_cues(batches))
 
     @classmethod
     def fit_spans(cls, docs: DataFrame, annotations: DataFrame, bound: SampleBound = SampleBound()) -> Self:
@@ -128,47 +123,3 @@ def _spans(text: str, marginals: np.ndarray) -> list[tuple[int, int, float]]:
 def _batches(sample: pa.Table) -> list[tuple[Words, pa.Table]]:
     texts = sample["text"].combine_chunks()
     return [(Words.of(texts[part]), sample[part]) for part in slices(texts, STEP_BYTES)]
-
-
-def _first_of_their_kind(texts: pa.Array) -> list[bool]:
-    """False for near copies of earlier texts, whose every rare word would otherwise pass for a cue."""
-    seen, fresh = set(), []
-    for part in slices(texts):
-        shingles, owners = Words.of(texts[part]).shingles(5)
-        minima = np.full((MINIMUM_HASHES, part.stop - part.start), np.iinfo(np.uint64).max)
-        for row in minima:
-            shingles = mix(shingles)
-            np.minimum.at(row, owners, shingles)
-        for signature in minima.T.tolist():
-            fresh.append(seen.isdisjoint(signature))
-            seen.update(signature)
-    return fresh
-
-
-def _tag_cues(batches: Sequence[tuple[Words, pa.Table]]) -> list[np.ndarray]:
-    """Tag the words of toxic documents whose spelling or stem is a cue. All words of clean documents are clean."""
-    toxic = [rows["label"].to_numpy()[words.owners] == 1 for words, rows in batches]
-    tags = [np.zeros(len(own), bool) for own in toxic]
-    for form in range(3) if batches else ():
-        keys = [fingerprints(word_forms(words.vocabulary)[form]) for words, _ in batches]
-        cues = _cues(
-            [(own[words.ids], words.owners, is_toxic) for own, (words, _), is_toxic in zip(keys, batches, toxic)]
-        )
-        for (words, _), own, is_toxic, tagged in zip(batches, keys, toxic, tags, strict=True):
-            tagged |= np.isin(own, cues)[words.ids] & is_toxic
-    return tags
-
-
-def _cues(batches: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The forms that pass a likelihood-ratio test, from each word's form, text and label. A text counts once."""
-    firsts = [np.unique(keys + mix(owners.astype(np.uint64)), return_index=True)[1] for keys, owners, _ in batches]
-    forms, ids = factorize(np.concatenate([batch[0][first] for batch, first in zip(batches, firsts, strict=True)]))
-    is_toxic = np.concatenate([batch[2][first] for batch, first in zip(batches, firsts, strict=True)])
-    toxic, clean = (np.bincount(ids[chosen], minlength=len(forms)) for chosen in (is_toxic, ~is_toxic))
-
-    usual = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
-    share = np.clip(toxic / (toxic + clean), 1e-9, 1 - 1e-9)
-    surprise = toxic * np.log(share / usual) + clean * np.log((1 - share) / (1 - usual))
-    tested = np.count_nonzero(toxic + clean >= CUE_MIN_DOCUMENTS)
-    strong = toxic * (1 - usual) >= CUE_ODDS_RATIO * clean * usual
-    return forms[strong & (toxic >= CUE_MIN_DOCUMENTS) & (surprise > np.log(tested + 1))]
