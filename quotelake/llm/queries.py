@@ -30,7 +30,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words, symbols and repeats, and whether rules calibrated per language keep it."""
-    measured = store(measure(read_table(spark, data_dir, "documents")).drop("text"), "measures")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    measured = store(measure(docs).drop("text"), "measures")
     judged = apply_rules(measured, calibrate(measured, read_labels(spark, data_dir, "quality")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")

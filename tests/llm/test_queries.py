@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
 from quotelake.llm import dataset, queries, sql
+from quotelake.llm.__main__ import main
 from tests.builders import dicts, tuples
 from tests.oracle import assert_same_table, run_sql
 
@@ -80,3 +81,8 @@ def test_rules_and_mixing_run_no_python_and_read_the_text_once(spark, data_dir,
     plans = capsys.readouterr().out
     assert not re.findall("Python|Pandas|Arrow|RDD|CartesianProduct|BroadcastNestedLoopJoin", plans)
     assert len(re.findall(r"FileScan parquet \[[^\]]*text#", plans)) == 1
+
+
+def test_the_command_line_stores_a_whole_result(spark, data_dir, tmp_path):
+    main(["license_findings", "--data-dir", data_dir, "--output", str(tmp_path / "found")])
+    assert pq.read_table(tmp_path / "found").num_rows == pq.read_table(f"{data_dir}/documents.parquet").num_rows
