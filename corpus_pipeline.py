@@ -5,6 +5,8 @@ All but the last return the columns of their input. A null or empty text is reje
 stage accepts one, as well as nulls in other columns, repeated rows, further columns and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quotelake.llm.quality_classifier import NeighbourModel, score_quality
 from quotelake.llm.quality_rules import apply_rules, calibrate
 from quotelake.llm.quality_signals import measure
 from quotelake.llm.storage import broadcast_if_few, store
+from quotelake.session import build_session
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
