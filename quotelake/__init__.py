@@ -5,4 +5,4 @@ Data flows from the market service through ``bronze`` (raw JSON), ``silver`` (ty
 incremental counterparts, and ``dashboards``, ``analytics`` and ``models`` read the results.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
