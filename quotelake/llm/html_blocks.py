@@ -1,7 +1,8 @@
 """A page's visible text as blocks, each with its place in the tree of elements."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import Self
@@ -73,7 +74,8 @@ class _BlockReader(HTMLParser):
         root.container = root
         self.elements, self.blocks = [root], []
         self._stack = [root]
-        self._open: Counter[str] = Counter()
+        # The depths of the open elements of each tag, so that no tag has to search the stack.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_length = 0
 
@@ -100,18 +102,22 @@ class _BlockReader(HTMLParser):
             )
         self.elements.append(element)
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open[tag].append(element.depth)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS and not self._in_silent_inline():
             self.end_block()
         if not self._open[tag]:
             return
-        if tag not in BLOCK_TAGS and tag not in SILENT_TAGS and not self._is_innermost(tag):
-            return
+        container = self._stack[-1].container
+        if tag not in BLOCK_TAGS and tag not in SILENT_TAGS and container.depth > self._depth([tag]):
+            # An inline end tag may end a paragraph that was opened within it, but no other block.
+            if container.tag != "p" or container.parent.container.depth > self._depth([tag]):
+                return
+            self.end_block()
         while True:
             element = self._stack.pop()
-            self._open[element.tag] -= 1
+            self._open[element.tag].pop()
             if element.tag == tag:
                 return
 
@@ -133,19 +139,10 @@ class _BlockReader(HTMLParser):
         """Whether markup here is inside something like a button, and so does not break the text around it."""
         return self._stack[-1].silent and any(self._open[tag] for tag in SILENT_TAGS)
 
-    def _is_innermost(self, tag: str) -> bool:
-        """Whether an inline end tag can close its element without ending a block other than a paragraph."""
-        for element in reversed(self._stack):
-            if element.tag == tag:
-                return True
-            if element.tag == "p":
-                self.end_block()
-            elif element.tag in BLOCK_TAGS:
-                break
-        return False
+    def _depth(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self._open[tag][-1] for tag in tags if self._open[tag]), default=0)
 
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
-        if any(self._open[tag] for tag in ended):
-            nearest = next(element.tag for element in reversed(self._stack) if element.tag in ended | shields)
-            if nearest in ended:
-                self.handle_endtag(nearest)
+        if (depth := self._depth(ended)) and depth > self._depth(shields):
+            self.handle_endtag(self._stack[depth].tag)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -96,6 +97,15 @@ def test_random_markup_never_fails():
         lines_of("".join(generator.choices(pieces, k=30)))
 
 
+@pytest.mark.parametrize(
+    ("start", "repeated"), [("<i><div>", "</i>"), ("<li><ul>", "<li></li>"), ("<a><div>", "<a></a>")]
+)
+def test_tags_below_very_many_unclosed_ones_take_linear_time(start, repeated):
+    began = time.process_time()
+    assert lines_of(start + "<b>" * 20_000 + repeated * 20_000 + FIRST) == [FIRST]
+    assert time.process_time() - began < 10
+
+
 def test_fitting_learns_from_known_articles(spark):
     examples = table(spark, "html string, text string", [(page, "\n".join(LINES)) for page in LAYOUTS.values()] * 5)
     ignorant = BlockLabeller(Features(*[0.0] * len(Features._fields)))
