@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.arrays import factorize, mix, offsets_of, owners_of, run_starts, sums_by
+from quotelake.llm.arrays import factorize, mix, offsets_of, owners_of, run_starts, runs, sums_by
 from quotelake.llm.batches import slices
-from quotelake.llm.exchange import pack, runs, unpack
+from quotelake.llm.packing import pack, unpack
 from quotelake.llm.storage import by_shard, store_shards
 from quotelake.llm.words import Words
 
@@ -27,7 +27,6 @@ SAMPLE_ONE_IN = 100
 COMMON_WORDS = 2**17
 # A context or pair is spread once it would fill more than one in this many places of a shard.
 PIECES_PER_SHARD = 8
-PARCEL_TEXT_BYTES = 6 * 2**20
 NOT_SHARED = -1
 
 
@@ -179,13 +178,16 @@ class Routing:
         return hashes
 
 
-def deal_into_shards(texts: DataFrame, shards: int) -> DataFrame:
-    """``shard``, ``restaurants`` and ``uses``, from each document's ``key``, ``training`` flag and ``text``."""
+def deal_into_shards(texts: DataFrame, shards: int, slice_bytes: int) -> DataFrame:
+    """``shard``, ``restaurants`` and ``uses``, from each document's ``key``, ``training`` flag and ``text``.
+
+    Each ``slice_bytes`` of text give one parcel per shard, so larger slices mean fewer parcels.
+    """
     routing = Routing.sample(texts, shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], PARCEL_TEXT_BYTES, len(batch)):
+            for part in slices(batch["text"], slice_bytes, len(batch)):
                 yield routing.parcels(batch[part])
 
     def assemble(parcels: pa.Table) -> pa.Table:

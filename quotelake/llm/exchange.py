@@ -2,62 +2,44 @@
 
 A shard sends each of its distinct keys once, with partial values, to the bucket that owns the key. The bucket
 combines them and answers in the order in which it was asked, so answers carry no keys. However frequent a key is,
-it costs one entry per shard.
+it costs one entry per shard. No Python runs per message, so with very many shards and short messages the cost
+approaches that of an ordinary shuffle with a row per key.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from quotelake.llm.arrays import offsets_of, run_starts
+from quotelake.llm.arrays import as_binaries, as_lists, raw_bytes, run_starts
 
-MESSAGES = "recipient int, sender int, payload binary"
+# A message holds a slice of each of several arrays as raw bytes, and numpy's letter for the type of each.
+MESSAGES = "recipient int, sender int, types string, arrays array<binary>"
 
 
-def pack(*arrays: np.ndarray) -> bytes:
-    """Compress flat arrays. Signed integers, which are mostly small, are stored byte plane by byte plane."""
-    header = " ".join(f"{array.dtype.str}:{len(array)}" for array in arrays)
-    planes = [np.ascontiguousarray(array).view(np.uint8).reshape(-1, _planes(array.dtype)).T for array in arrays]
-    return zstandard.compress(b"".join([header.encode(), b"\n", *(plane.tobytes() for plane in planes)]), 1)
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    """The inverse of :func:`pack`."""
-    data = zstandard.decompress(payload)
-    start, arrays = data.index(b"\n") + 1, []
-    for entry in data[:start].decode().split():
-        code, length = entry.split(":")
-        dtype = np.dtype(code)
-        planes = np.frombuffer(data, np.uint8, int(length) * dtype.itemsize, start).reshape(_planes(dtype), -1)
-        arrays.append(planes.T.flatten().view(dtype))
-        start += planes.size
-    return arrays
-
-
-def _planes(dtype: np.dtype) -> int:
-    return dtype.itemsize if dtype.kind == "i" else 1
-
-
-def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal values, with its extent."""
-    starts = np.append(np.flatnonzero(run_starts(values)), len(values)).tolist()
-    return ((int(values[start]), slice(start, stop)) for start, stop in zip(starts[:-1], starts[1:], strict=True))
-
-
-def messages(sender: int, payloads: Iterable[tuple[int, bytes]]) -> pa.Table:
-    """A row in the form of ``MESSAGES`` for each recipient and payload."""
-    rows = [{"recipient": recipient, "sender": sender, "payload": payload} for recipient, payload in payloads]
-    return pa.Table.from_pylist(rows, pa.schema({"recipient": pa.int32(), "sender": pa.int32(), "payload": pa.binary()}))
+def messages(sender: int, recipients: np.ndarray | int, *arrays: np.ndarray) -> pa.Table:
+    """A message for each run of entries with the same recipient."""
+    recipients = np.broadcast_to(recipients, len(arrays[0]))
+    starts = np.flatnonzero(run_starts(recipients))
+    offsets = np.append(starts, len(recipients))
+    parts = [as_binaries(np.ascontiguousarray(array).view(np.uint8), offsets * array.itemsize) for array in arrays]
+    by_message = np.arange(len(arrays) * len(starts)).reshape(len(arrays), -1).T.ravel()
+    contents = pa.concat_arrays(parts).take(by_message).cast(pa.binary())
+    return pa.table(
+        {
+            "recipient": recipients[starts].astype(np.int32),
+            "sender": np.full(len(starts), sender, np.int32),
+            "types": pa.repeat("".join(array.dtype.char for array in arrays), len(starts)),
+            "arrays": as_lists(contents, np.full(len(starts), len(arrays))),
+        }
+    )
 
 
 def scatter(shard: int, buckets: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
     """Messages that take sorted, distinct 64-bit hashes and their values to buckets, which own ranges of hashes."""
-    owners = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    return messages(shard, ((owner, pack(*(array[part] for array in (keys, *values)))) for owner, part in runs(owners)))
+    return messages(shard, (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), keys, *values)
 
 
 class Inbox:
@@ -65,27 +47,25 @@ class Inbox:
 
     def __init__(self, table: pa.Table) -> None:
         table = table.sort_by("sender")
-        unpacked = [unpack(payload.as_py()) for payload in table["payload"]]
-        self.recipient = table["recipient"][0].as_py()
-        self.arrays = [np.concatenate(pieces) for pieces in zip(*unpacked, strict=True)]
-        self._senders = table["sender"].to_pylist()
-        self._offsets = offsets_of([len(arrays[0]) for arrays in unpacked])
-        self._places = None
+        self.recipient, self.arrays = table["recipient"][0].as_py(), []
+        for place, letter in enumerate(table["types"][0].as_py()):
+            data, offsets = raw_bytes(pc.list_element(table["arrays"], place).combine_chunks())
+            self.arrays.append(data.view(letter))
+        self._senders = np.repeat(table["sender"].to_numpy(), np.diff(offsets) // self.arrays[-1].itemsize)
+        self.keys = self._places = None
 
     def combine(self, operation: np.ufunc) -> Self:
-        """Replace the scattered arrays by their non-negative values, combined for each distinct key."""
+        """Find the distinct scattered ``keys``, and replace the arrays by each key's values, combined from zero."""
         keys, *values = self.arrays
-        distinct, self._places = np.unique(keys, return_inverse=True)
-        self.arrays = [np.zeros(len(distinct), np.int64) for _ in values]
+        self.keys, self._places = np.unique(keys, return_inverse=True)
+        self.arrays = [np.zeros(len(self.keys), np.result_type(partial, np.int64)) for partial in values]
         for total, partial in zip(self.arrays, values, strict=True):
-            operation.at(total, self._places, partial.astype(np.int64))
+            operation.at(total, self._places, partial.astype(total.dtype))
         return self
 
     def answer(self, *values: np.ndarray) -> pa.Table:
         """Tell each sender the ``values``, given per distinct key, of the keys that it sent."""
-        asked = np.split(self._places, self._offsets[1:-1])
-        payloads = (pack(*(array[places] for array in values)) for places in asked)
-        return messages(self.recipient, zip(self._senders, payloads, strict=True))
+        return messages(self.recipient, self._senders, *(array[self._places] for array in values))
 
 
 def combine_by_key(scattered: DataFrame, operation: np.ufunc) -> DataFrame:

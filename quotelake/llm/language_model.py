@@ -18,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.llm.arrays import offsets_of
 from quotelake.llm.batches import whole_text
 from quotelake.llm.bigram_shards import Restaurants, Uses, deal_into_shards
-from quotelake.llm.exchange import MESSAGES, Inbox, messages, pack, scatter, unpack
+from quotelake.llm.exchange import MESSAGES, Inbox, messages, scatter
+from quotelake.llm.packing import pack, unpack
 from quotelake.llm.seating import PitmanYor
 from quotelake.llm.storage import store
 from quotelake.operators.frames import union_all
@@ -56,7 +58,7 @@ class Seating:
 
     def __init__(self, restaurants: Restaurants, received: pa.Table, totals: ParentTotals, sampler: Sampler) -> None:
         own = pc.field("sender") == _ITSELF
-        [tables] = Inbox(received.filter(own)).arrays
+        [tables] = unpack(Inbox(received.filter(own)).arrays[0].tobytes())
         key_customers, key_tables, parent_tables = Inbox(received.filter(~own)).arrays
         amounts = (restaurants.customers, key_customers), (tables, key_tables)
 
@@ -102,21 +104,21 @@ def score_language_model(
     - ``score``, its log10 probability under the model, and the ``perplexity`` that follows from it.
 
     Other columns are ignored, and an empty table gives no rows. Without training rows every token is the unknown
-    word, and both scores are 0. A task holds the tokens of about ``shard_bytes`` of text at a time.
+    word, and both scores are 0. A task holds the tokens of about ``shard_bytes`` of text at a time;
+    raise it with the executors' memory, because fewer shards exchange fewer messages.
     """
     texts = docs.select("doc_id", training.eqNullSafe(True).alias("training"), whole_text().alias("text"))
     texts = texts.withColumn("key", F.xxhash64("doc_id", "training", "text"))
     rows = texts.groupBy("key", "doc_id", "training")
     rows = store(rows.agg(F.count("*").alias("copies"), F.sum(F.octet_length("text") + 8).alias("size")), "documents")
     shard_count = math.ceil((rows.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
-    shards = deal_into_shards(texts.drop("doc_id"), shard_count)
+    shards = deal_into_shards(texts.drop("doc_id"), shard_count, shard_bytes // 2)
 
     chain = [_sweep(shards, shard_count, None, sampler)]
     for _ in range(sampler.burn_in + sampler.samples):
         chain.append(_sweep(shards, shard_count, chain[-1], sampler))
 
-    parts = _score_shards(shards, chain[-sampler.samples :], sampler)
-    sums = parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    sums = _score_documents(shards, shard_count, chain[-sampler.samples :], sampler)
     return (
         rows.join(sums, "key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
@@ -136,9 +138,6 @@ def score_language_model(
 def _sweep(shards: DataFrame, buckets: int, previous: Sweep | None, sampler: Sampler) -> Sweep:
     """Reseat all restaurants and then the parent. The chain starts with one table for each dish."""
     number, totals = (previous.number + 1, previous.totals) if previous else (0, None)
-    if totals:
-        auxiliary = sampler.parent.draw_rates(totals.tables, np.random.default_rng([sampler.seed, number]))
-    parent_rate = auxiliary / (totals.vocabulary + 1) if totals else None
 
     def seat_contexts(stored: pa.Table, received: pa.Table | None) -> pa.Table:
         shard, restaurants = stored["shard"][0].as_py(), Restaurants(*unpack(stored["restaurants"][0].as_py()))
@@ -150,18 +149,21 @@ def _sweep(shards: DataFrame, buckets: int, previous: Sweep | None, sampler: Sam
         is_word = np.bincount(restaurants.word_keys, minlength=len(restaurants.keys)) > 0
         amounts = restaurants.per_key(restaurants.customers), restaurants.per_key(tables)
         # Negative recipients are no buckets; they hand the message back.
-        kept = messages(shard, [(-1 - shard, pack(tables))])
+        kept = messages(shard, -1 - shard, np.frombuffer(pack(tables), np.uint8))
         return pa.concat_tables([scatter(shard, buckets, restaurants.keys, is_word, *amounts), kept])
 
     def seat_parent(received: pa.Table) -> pa.Table:
         inbox = Inbox(received)
         if inbox.recipient < 0:
-            return _with_totals(messages(_ITSELF, [(-1 - inbox.recipient, pack(*inbox.arrays))]), [0, 0, 0, 0])
+            return _with_totals(messages(_ITSELF, -1 - inbox.recipient, *inbox.arrays), [0, 0, 0, 0])
         is_word, counts, tables = inbox.combine(np.add).arrays
         customers = np.where(is_word, tables, 0)
         if totals:
+            # Every bucket draws the same auxiliary variable, since all belong to one restaurant.
+            rate = sampler.parent.draw_rates(totals.tables, np.random.default_rng([sampler.seed, number]))
+            rates = np.full(len(customers), rate / (totals.vocabulary + 1))
             random = np.random.default_rng([sampler.seed, number, 2, inbox.recipient])
-            own_tables = sampler.parent.draw_tables(customers, np.full(len(customers), parent_rate), random)
+            own_tables = sampler.parent.draw_tables(customers, rates, random)
         else:
             own_tables = np.minimum(customers, 1)
         sums = [np.count_nonzero(customers), counts[is_word > 0].sum(), customers.sum(), own_tables.sum()]
@@ -185,8 +187,8 @@ def _with_totals(answers: pa.Table, sums: list[int]) -> pa.Table:
     return answers
 
 
-def _score_shards(shards: DataFrame, sweeps: list[Sweep], sampler: Sampler) -> DataFrame:
-    """What each shard's tokens add to the figures of their documents."""
+def _score_documents(shards: DataFrame, buckets: int, sweeps: list[Sweep], sampler: Sampler) -> DataFrame:
+    """Each document's figures. A document has a part in many shards, so the parts travel as arrays, not as rows."""
     totals_of = {sweep.number: sweep.totals for sweep in sweeps}
 
     def score(stored: pa.Table, received: pa.Table) -> pa.Table:
@@ -197,20 +199,22 @@ def _score_shards(shards: DataFrame, sweeps: list[Sweep], sampler: Sampler) -> D
             probabilities += seating.predict() / len(totals_of)
         unigram = (seating.word_counts + 1) / (totals.tokens + totals.vocabulary + 1)
         uses = Uses(*unpack(stored["uses"][0].as_py()))
+        documents, places = np.unique(uses.documents, return_inverse=True)
 
         def per_document(per_pair: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(per_pair[uses.pairs], offsets_of(uses.lengths)[:-1])
-
-        return pa.table(
-            {
-                "key": uses.documents.view(np.int64),
-                "n_tokens": uses.lengths,
-                "n_known": per_document(np.minimum(seating.word_counts, 1)),
-                "unigram_score": per_document(np.log10(unigram)),
-                "score": per_document(np.log10(probabilities)),
-            }
-        )
+            per_run = np.add.reduceat(per_pair[uses.pairs], offsets_of(uses.lengths)[:-1])
+            return np.bincount(places, per_run).astype(per_pair.dtype)
+
+        known = np.minimum(seating.word_counts, 1)
+        figures = np.ones_like(known), known, np.log10(unigram), np.log10(probabilities)
+        return scatter(stored["shard"][0].as_py(), buckets, documents, *map(per_document, figures))
+
+    columns = StructType.fromDDL("key long, n_tokens long, n_known long, unigram_score double, score double")
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        inbox = Inbox(parts).combine(np.add)
+        return pa.table([inbox.keys.view(np.int64), *inbox.arrays], columns.names)
 
     received = union_all(sweep.received.withColumn("sweep", F.lit(sweep.number)) for sweep in sweeps)
-    grouped = shards.groupBy("shard").cogroup(received.groupBy("recipient"))
-    return grouped.applyInArrow(score, "key long, n_tokens long, n_known long, unigram_score double, score double")
+    parts = shards.groupBy("shard").cogroup(received.groupBy("recipient")).applyInArrow(score, MESSAGES)
+    return parts.groupBy("recipient").applyInArrow(add_up, columns)

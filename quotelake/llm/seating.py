@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from quotelake.llm.exchange import runs
+from quotelake.llm.arrays import runs
 
 # The customers of a dish sit in rooms of at most this many, which share its rate. That bounds the table of Stirling
 # numbers and the work per dish, at the price of at most one table too many in each room.

@@ -18,7 +18,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return writer(rows).format("parquet").options(**_WIDE_ROWS)
+    return writer(rows).format("parquet").options(compression="zstd", **_WIDE_ROWS)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.llm import bigram_shards
-from quotelake.llm.exchange import pack, unpack
 from quotelake.llm.language_model import Sampler, score_language_model
+from quotelake.llm.packing import pack, unpack
 from quotelake.llm.seating import ROOM, PitmanYor
 from tests.builders import dicts, tuples, values
 from tests.llm.corpus import documents, in_order, lower_words, odd_documents, odd_rows
@@ -106,7 +106,7 @@ def test_sharded_and_spread_restaurants_agree_with_whole_ones(spark, at_scale, s
 
 def test_a_pair_with_most_of_the_tokens_is_spread_evenly(spark, sample_everything):
     texts = spark.range(2000).select(F.xxhash64("id").alias("key"), F.lit(True).alias("training"))
-    shards = bigram_shards.deal_into_shards(texts.withColumn("text", F.concat(F.lit("la " * 50), "key")), 8)
+    shards = bigram_shards.deal_into_shards(texts.withColumn("text", F.concat(F.lit("la " * 50), "key")), 8, 2**16)
     sizes = [len(bigram_shards.Uses(*unpack(uses)).pairs) for uses in values(shards, "uses")]
     assert sum(sizes) == 2000 * 52 and max(sizes) < 1.3 * sum(sizes) / 8
 
