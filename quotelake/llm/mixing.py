@@ -46,6 +46,10 @@ def permute(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("source", F.lit(0), "text").alias("hash"))
 
@@ -143,14 +147,14 @@ class Mixer:
         size, weight = F.col("source_size"), F.col("weight")
         cap, everything = self.max_epochs * size, Window.partitionBy()
         filling = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "source")
-        capped_before = F.sum(cap).over(filling) - cap
+        left_to_share = self.volume * F.sum(size).over(everything) - (F.sum(cap).over(filling) - cap)
         weight_from_here = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
         full_epochs, rest = F.expr("quota div greatest(source_size, 1)"), F.expr("quota % greatest(source_size, 1)")
         return (
             sized.groupBy("pool")
             .agg(F.col("pool")[0].alias("source"), F.sum("size").alias("source_size"))
             .withColumn("weight", F.greatest(weights.cast("double"), F.lit(0.0)))
-            .withColumn("level", F.try_divide(self.volume * F.sum(size).over(everything) - capped_before, weight_from_here))
+            .withColumn("level", F.try_divide(left_to_share, weight_from_here))
             .withColumn("target", F.least(cap, weight * F.coalesce(F.max("level").over(everything), F.lit(0.0))))
             .withColumn("quota", F.least(F.round("target").cast("long"), F.floor(cap)))
             .withColumn("blocks", F.ceil(size / self.block_words))
@@ -159,10 +163,9 @@ class Mixer:
         )
 
     def _lay_out(self, sized: DataFrame) -> DataFrame:
-        """Add each row's ``offset``. A source is summed in many ranges of its order, so a huge one is no single task."""
-        parts = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        """Add each row's ``offset``. A source is summed in many ranges of its order, never in a single task."""
         order = F.shiftrightunsigned(F.xxhash64("row", F.lit(self.seed)), 32)
-        rows = sized.withColumn("part", F.shiftright(order * parts, 32))
+        rows = sized.withColumn("part", F.shiftright(order * _shuffle_partitions(sized), 32))
         totals = rows.groupBy("pool", "part").agg(F.sum("size").alias("size"))
 
         def before(window: Window) -> Column:
@@ -205,15 +208,17 @@ class Mixer:
         return (
             drawn.join(sources, "pool")
             .where(first < stop)
-            .repartition("shard")
+            # A count stands for many slots, so Spark must not size these tasks by their input.
+            .repartition(_shuffle_partitions(counts), "shard", "pool")
             .withColumn("draw", F.explode(F.sequence(first, stop - 1)))
             .withColumns({"epoch": F.expr("draw div blocks"), "place": F.col("draw") % F.col("blocks")})
+            .withColumn("block", F.when(F.col("place") < full_blocks, shuffled).otherwise(F.col("place")))
             .select(
                 "shard",
                 (F.row_number().over(order) - 1).alias("slot"),
                 "pool",
                 "epoch",
-                F.when(F.col("place") < full_blocks, shuffled).otherwise(F.col("place")).alias("block"),
+                "block",
                 F.least(F.lit(self.block_words), F.col("quota") - given).alias("words"),
             )
         )
