@@ -26,8 +26,9 @@ class Merges:
         starts, lengths = offsets[:-1], np.diff(offsets)
         short = lengths <= SHORT_WORD
         self._merge_short(symbols, starts[short], lengths[short], merged)
+        ranks = {} if short.all() else {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
         for start, length in zip(starts[~short], lengths[~short], strict=True):
-            merged[start : start + length] = self._merge_long(symbols[start : start + length].tolist())
+            merged[start : start + length] = self._merge_long(symbols[start : start + length].tolist(), ranks)
         return merged
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -70,7 +71,7 @@ class Merges:
             ranks[rows, best - 1] = self._ranks(parts[rows, best - 1], joined)
             ranks[rows, best] = self._ranks(joined, parts[rows, best + 1])
 
-    def _merge_long(self, parts: list[int]) -> list[int]:
+    def _merge_long(self, parts: list[int], ranks: dict[int, int]) -> list[int]:
         """The same merges for one long word, from a heap over a linked list."""
         end = len(parts)
         before, after = list(range(-1, end)), list(range(1, end + 1))
@@ -80,8 +81,8 @@ class Merges:
             return parts[left] << 32 | parts[after[left]] if left >= 0 and after[left] < end else NO_PART
 
         def offer(left: int) -> None:
-            if (pair := pair_at(left)) in self.pairs:
-                heapq.heappush(heap, (self.pairs.get_loc(pair), left, pair))
+            if (pair := pair_at(left)) in ranks:
+                heapq.heappush(heap, (ranks[pair], left, pair))
 
         for place in range(end):
             offer(place)
