@@ -6,6 +6,8 @@ it costs one entry per shard. No Python runs per message, so with very many shar
 approaches that of an ordinary shuffle with a row per key.
 """
 
+import itertools
+from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
@@ -17,6 +19,26 @@ from quotelake.llm.arrays import as_binaries, as_lists, raw_bytes, run_starts
 
 # A message holds a slice of each of several arrays as raw bytes, and numpy's letter for the type of each.
 MESSAGES = "recipient int, sender int, types string, arrays array<binary>"
+# Signed integers are mostly small counts, and travel as one byte. This byte stands for a value that follows in full.
+_ESCAPE = 255
+
+
+def _encode(array: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+    if array.dtype.kind != "i":
+        return [as_binaries(np.ascontiguousarray(array).view(np.uint8), offsets * array.itemsize)]
+    small, large = array.astype(np.uint8), np.flatnonzero((array < 0) | (array >= _ESCAPE))
+    small[large] = _ESCAPE
+    return _encode(small, offsets) + _encode(array[large].astype(np.uint64), np.searchsorted(large, offsets))
+
+
+def _decode(letter: str, parts: Iterator[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """The next array of all messages, and its length in each."""
+    data, offsets = raw_bytes(next(parts))
+    if np.dtype(letter).kind != "i":
+        return data.view(letter), np.diff(offsets) // np.dtype(letter).itemsize
+    array = data.astype(np.int64)
+    array[data == _ESCAPE] = raw_bytes(next(parts))[0].view(np.int64)
+    return array, np.diff(offsets)
 
 
 def messages(sender: int, recipients: np.ndarray | int, *arrays: np.ndarray) -> pa.Table:
@@ -24,15 +46,15 @@ def messages(sender: int, recipients: np.ndarray | int, *arrays: np.ndarray) ->
     recipients = np.broadcast_to(recipients, len(arrays[0]))
     starts = np.flatnonzero(run_starts(recipients))
     offsets = np.append(starts, len(recipients))
-    parts = [as_binaries(np.ascontiguousarray(array).view(np.uint8), offsets * array.itemsize) for array in arrays]
-    by_message = np.arange(len(arrays) * len(starts)).reshape(len(arrays), -1).T.ravel()
+    parts = [part for array in arrays for part in _encode(array, offsets)]
+    by_message = np.arange(len(parts) * len(starts)).reshape(len(parts), -1).T.ravel()
     contents = pa.concat_arrays(parts).take(by_message).cast(pa.binary())
     return pa.table(
         {
             "recipient": recipients[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int32),
             "types": pa.repeat("".join(array.dtype.char for array in arrays), len(starts)),
-            "arrays": as_lists(contents, np.full(len(starts), len(arrays))),
+            "arrays": as_lists(contents, np.full(len(starts), len(parts))),
         }
     )
 
@@ -47,11 +69,10 @@ class Inbox:
 
     def __init__(self, table: pa.Table) -> None:
         table = table.sort_by("sender")
-        self.recipient, self.arrays = table["recipient"][0].as_py(), []
-        for place, letter in enumerate(table["types"][0].as_py()):
-            data, offsets = raw_bytes(pc.list_element(table["arrays"], place).combine_chunks())
-            self.arrays.append(data.view(letter))
-        self._senders = np.repeat(table["sender"].to_numpy(), np.diff(offsets) // self.arrays[-1].itemsize)
+        parts = (pc.list_element(table["arrays"], place).combine_chunks() for place in itertools.count())
+        self.arrays, lengths = zip(*(_decode(letter, parts) for letter in table["types"][0].as_py()), strict=True)
+        self.recipient = table["recipient"][0].as_py()
+        self._senders = np.repeat(table["sender"].to_numpy(), lengths[0])
         self.keys = self._places = None
 
     def combine(self, operation: np.ufunc) -> Self:
