@@ -143,3 +143,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
     return add_columns(rows, ids, "decoded string", lambda token_lists: [vocabulary.decode(token_lists)])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker and without sending the ids back to it."""
+
+    def compute(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[str]]:
+        token_lists = vocabulary.encode(texts)
+        return token_lists, pc.list_value_length(token_lists).to_numpy(), vocabulary.decode(token_lists)
+
+    return add_columns(docs, whole_text(), "token_ids array<int>, n_tokens long, decoded string", compute)

@@ -54,8 +54,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
-    vocabulary = dataset.read_vocabulary()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), dataset.read_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -59,10 +59,11 @@ def test_another_kind_of_tokenizer_is_refused():
 
 
 def test_odd_rows(spark):
-    both_ways = bpe.decode(bpe.encode(odd_documents(spark), VOCABULARY), VOCABULARY)
-    expected = [(doc_id, library_ids(text), text or "") for doc_id, text, *_ in odd_rows()]
-    assert tuples(both_ways, "doc_id", "token_ids", "decoded") == in_order(expected)
-    assert bpe.encode(odd_documents(spark).limit(0), VOCABULARY).isEmpty()
+    docs = odd_documents(spark)
+    expected = in_order((doc_id, library_ids(text), text or "") for doc_id, text, *_ in odd_rows())
+    for both_ways in (bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY), bpe.round_trip(docs, VOCABULARY)):
+        assert tuples(both_ways, "doc_id", "token_ids", "decoded") == expected
+    assert bpe.encode(docs.limit(0), VOCABULARY).isEmpty()
 
     lists = table(spark, "token_ids array<int>", [(None,), ([],), ([None, -1, 64],)])
     assert values(bpe.decode(lists, VOCABULARY), "decoded") == ["", "", "a"]
