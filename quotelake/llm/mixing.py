@@ -15,14 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.statistics import sum_or_zero
 from quotelake.llm.batches import unused_name
 from quotelake.llm.storage import store
 from quotelake.llm.words import SPACE, WORD, split_words
 from quotelake.operators.lookup import lookup
 
 SHUFFLE_STEPS = 32
-# Draws find their source by an equi-join on ranges of this many tickets.
-TICKETS_PER_CELL = 64
+# Draws find their source by an equi-join on ranges of tickets: one range per source, and this many per partition.
+CELLS_PER_PARTITION = 16
 
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Column:
@@ -146,9 +147,10 @@ class Mixer:
         """
         size, weight = F.col("source_size"), F.col("weight")
         cap, everything = self.max_epochs * size, Window.partitionBy()
-        filling = Window.orderBy(F.try_divide(size, weight).asc_nulls_last(), "source")
+        fullness = F.try_divide(size, weight)
+        filling = Window.orderBy(fullness.asc_nulls_last(), "source")
         left_to_share = self.volume * F.sum(size).over(everything) - (F.sum(cap).over(filling) - cap)
-        weight_from_here = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+        weight_from_here = F.sum(weight).over(Window.orderBy(fullness.desc_nulls_first(), F.desc("source")))
         full_epochs, rest = F.expr("quota div greatest(source_size, 1)"), F.expr("quota % greatest(source_size, 1)")
         return (
             sized.groupBy("pool")
@@ -180,19 +182,19 @@ class Mixer:
 
         The counts of a shard are thus multinomial. One more shard offers each source whatever chance left it short of.
         """
-        tickets = sources.agg(F.sum("slots")).first()[0] or 0
+        tickets, count = sources.agg(sum_or_zero("slots"), F.count("*")).first()
+        width = tickets // (count + CELLS_PER_PARTITION * _shuffle_partitions(sources)) + 1
         sources = sources.where(F.col("slots") > 0).withColumn("last_ticket", F.expr("first_ticket + slots - 1"))
 
         def cell(ticket: str) -> Column:
-            return F.expr(f"{ticket} div {TICKETS_PER_CELL}")
+            return F.expr(f"{ticket} div {width}")
 
         holders = sources.withColumn("cell", F.explode(F.sequence(cell("first_ticket"), cell("last_ticket"))))
         draws = sources.sparkSession.range(tickets).select(
             F.expr(f"id div {self.shard_blocks}").alias("shard"),
             F.pmod(F.xxhash64("id", F.lit(self.seed)), F.lit(tickets)).alias("ticket"),
         )
-        # The cells outnumber the sources, so the size of that table says nothing about whether they can be broadcast.
-        won = draws.withColumn("cell", cell("ticket")).join(holders.hint("merge"), "cell")
+        won = draws.withColumn("cell", cell("ticket")).join(holders, "cell")
         counts = won.where("ticket BETWEEN first_ticket AND last_ticket").groupBy("shard", "pool").count()
         return counts.union(sources.select(F.lit(-(-tickets // self.shard_blocks)), "pool", "slots"))
 
