@@ -111,7 +111,9 @@ def _lines(bundles: DataFrame) -> DataFrame:
 
 def _bundled(lines: DataFrame) -> DataFrame:
     by_line = F.map_from_entries(F.collect_list(F.struct("line", "content")))
-    bundles = lines.groupBy(_FOLDERS).agg(by_line.alias("lines"))
+    # Each bundle is a file to create, so even few bytes are worth all tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = lines.repartition(tasks, *_FOLDERS).groupBy(_FOLDERS).agg(by_line.alias("lines"))
     numbers = F.sequence(F.lit(0), F.array_max(F.map_keys("lines")))
     content = F.array_join(F.transform(numbers, lambda line: F.col("lines")[line]), "\n", null_replacement="")
     return bundles.select(content.alias("content"), *_FOLDERS)

@@ -23,7 +23,7 @@ MONTH_ENDS = (date(2024, 11, 30), date(2024, 12, 31), date(2025, 1, 31))
 def silver_stage(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Build and store a silver run from the whole bronze history."""
     table = _new_silver_table(spark)
-    stage.run_silver_stage(read_table(spark, data_dir, "bronze_documents"), table, run_time)
+    stage.run_silver_stage(_documents(spark, data_dir), table, run_time)
     return table.read().select("src_file", "src_pos", *SILVER_COLUMNS)
 
 
@@ -32,7 +32,7 @@ def silver_run_report(spark: SparkSession, data_dir: str, run_time: datetime = D
 
     The log gets the full report, with the missing values per column and the dates, hours and minutes covered.
     """
-    report = stage.run_silver_stage(read_table(spark, data_dir, "bronze_documents"), _new_silver_table(spark), run_time)
+    report = stage.run_silver_stage(_documents(spark, data_dir), _new_silver_table(spark), run_time)
     figures = {
         "documents long": report.documents,
         "unreadable_documents long": report.unreadable_documents,
@@ -172,6 +172,10 @@ def quote_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.consistency_checks(_silver(spark, data_dir))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bronze_documents", spread=True)
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_records")
 

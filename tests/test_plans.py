@@ -9,10 +9,11 @@ from quotelake.catalog import QUERIES
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.gold.runs import GoldLake, GoldRuns
 from quotelake.gold.stage import run_gold_stage
+from quotelake.schemas import BRONZE_DOCUMENTS
 from quotelake.session import temporary_settings
 from quotelake.warehouse import incremental
 from quotelake.warehouse.tables import INCREMENTAL_LAYOUT, scratch_warehouse
-from tests.builders import RUN_DATE, silver_frame, silver_row
+from tests.builders import RUN_DATE, document, record, silver_frame, silver_row, write_parquet
 from tests.oracle import assert_same_table, run_sql, sql_of
 
 # The JVM never compiles a longer method, which then runs several times slower.
@@ -53,8 +54,11 @@ def written_plans(monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["silver_stage", "source_order", "bronze_to_gold_trace"])
-def test_raw_json_is_read_once_and_never_shuffled(spark, at_scale, odd_dir, written_plans, name):
-    QUERIES[name](spark, odd_dir)
+def test_raw_json_in_enough_files_is_read_once_and_never_shuffled(spark, at_scale, tmp_path, written_plans, name):
+    for number in range(spark.sparkContext.defaultParallelism):
+        file = tmp_path / "bronze_documents.parquet" / f"{number:04}.parquet"
+        write_parquet(file, [document(file.stem, [record()])], BRONZE_DOCUMENTS)
+    QUERIES[name](spark, str(tmp_path))
     [parsing] = [plan for plan in written_plans if "content#" in plan]
     assert "Exchange" not in parsing
 
