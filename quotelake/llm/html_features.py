@@ -70,6 +70,9 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
     discussion = _signed_entries(elements, blocks) | _after_closing_headings(elements, blocks)
     unwanted = furniture | discussion
     main, beside = _main_region(elements, [block for block in blocks if block.element not in unwanted], names)
+    # Where the main region has a title of its own, any other is the site's name.
+    titles = {block.element for block in blocks if block.element.tag == "h1"}
+    titles = titles & main or titles
     return [
         Features(
             constant=1,
@@ -77,7 +80,7 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[Features]:
             link_share=block.link_share,
             ends_sentence=block.text.endswith(SENTENCE_ENDS),
             is_paragraph=block.element.tag in PROSE_TAGS,
-            is_title=block.element.tag == "h1",
+            is_title=block.element in titles,
             is_notice=len(block.text) <= NOTICE_LENGTH and bool(_NOTICE.search(block.text.lower())),
             in_furniture=block.element in furniture,
             in_discussion=block.element in discussion,

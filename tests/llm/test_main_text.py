@@ -30,7 +30,7 @@ LAYOUTS = {
     "meaningless names": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">We use cookies.</div>
         <div class="x3">{ARTICLE}</div><div class="x4">{f'<div class="x5"><b>Ann</b><p>{REMARK}</p></div>' * 9}</div>
         <div class="x6"><p>{BLURB}</p></div>""",
-    "no names": f"""<div><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div><p>{BLURB}</p></div>
+    "no names": f"""<div><h1>Site</h1><ul>{LINKS}</ul></div><div>{ARTICLE}</div><div><p>{BLURB}</p></div>
         <div>&copy; 2024 Example. All rights reserved.</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<td>{BLURB}<tr><td>Powered by Example</table>",
     "form around all": f"<form><nav><ul>{LINKS}</ul></nav><div>{ARTICLE}</div><footer>{BLURB}</footer></form>",
