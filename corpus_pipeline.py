@@ -53,8 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with ``n_tokens``, and ``round_trip``: whether they decode to it."""
-    vocabulary = dataset.read_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, dataset.read_vocabulary())
     return decoded.withColumn("round_trip", F.col("decoded") == whole_text()).drop("text", "decoded")
 
 
