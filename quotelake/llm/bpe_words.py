@@ -10,19 +10,26 @@ but follow from the classes of neighbouring characters, for a whole slice of tex
 import sys
 
 import numpy as np
-import regex
+import tokenizers
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# Unicode keeps all letters, numbers and spaces in its first four planes. Surrogates cannot occur in a text.
+SURROGATES_START, SURROGATES_END, WRITING_END = 0xD800, 0xE000, 0x40000
 
 
 def character_classes() -> np.ndarray:
-    """The class of every code point."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(everything), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    """The class of every code point, by the Unicode tables of the ``tokenizers`` library.
+
+    Tables of another Unicode version disagree on thousands of recent characters, and so would cut words elsewhere.
+    """
+    points = np.r_[:SURROGATES_START, SURROGATES_END:WRITING_END].astype("<u4")
+    characters = points.tobytes().decode("utf-32-le")
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        matches = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+        for _, (start, end) in matches.pre_tokenize_str(characters):
+            classes[points[start:end]] = kind
     return classes
 
 

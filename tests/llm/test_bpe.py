@@ -34,6 +34,16 @@ def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(texts):
     assert VOCABULARY.decode(encoded) == texts
 
 
+@pytest.mark.parametrize("plane", range(17))
+def test_characters_of_every_plane_encode_as_in_the_library(plane):
+    """An apostrophe starts a contraction after a letter, but joins any other sign, so the ids show the class."""
+    points = range(plane << 16, (plane + 1) << 16, 1 if plane < 4 else 61)
+    texts = [f"{chr(point)}'s" for point in points if not 0xD800 <= point < 0xE000]
+    expected = [encoding.ids for encoding in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    encoded = VOCABULARY.encode(pa.array(texts)).to_pylist()
+    assert [text for text, own, ids in zip(texts, encoded, expected, strict=True) if own != ids] == []
+
+
 @pytest.mark.parametrize("length", [255, 256, 257, 5000])
 @pytest.mark.parametrize("letters", ["a", "ab", "etaoinshr", "=-", "0123456789"])
 def test_words_on_both_sides_of_the_length_limit(length, letters):
