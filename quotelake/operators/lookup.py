@@ -81,10 +81,12 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     """The hash of each key that is larger than one piece, and the number of pieces to cut it into.
 
     There cannot be more such keys than pieces in all, so the list is bounded by the number of shuffle partitions.
+    A key that was sampled only once may well be unique, and never counts as hot.
     """
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
     # The rollup adds the sample's size under a null hash.
     counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
     piece_size = counts.pop(None, 0) / pieces
-    return [{"_hash": key, "_salts": math.ceil(size / piece_size)} for key, size in counts.items() if size > piece_size]
+    hot = {key: size for key, size in counts.items() if size > max(piece_size, 1)}
+    return [{"_hash": key, "_salts": math.ceil(size / piece_size)} for key, size in hot.items()]

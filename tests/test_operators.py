@@ -88,6 +88,12 @@ def test_salted_lookup_equals_a_plain_join_and_is_balanced(spark, events, keep_u
     assert largest_partition_share(salted) < 0.4 < 0.5 < largest_partition_share(plain)
 
 
+def test_unique_keys_are_never_salted(spark, at_scale, capsys):
+    rows = spark.range(2000)
+    lookup(rows, rows.withColumn("attribute", -F.col("id")), ["id"], spread_by=["id"]).explain()
+    assert "_salt" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("threshold", "remaining"), [("10MB", 2), ("-1", 9)])
 def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, threshold, remaining):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
