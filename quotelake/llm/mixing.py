@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.statistics import sum_or_zero
-from quotelake.llm.batches import unused_name
 from quotelake.llm.storage import store
 from quotelake.llm.words import SPACE, WORD, split_words
 from quotelake.operators.lookup import lookup
@@ -77,8 +76,8 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """The mix as it is trained on: ``shard``, ``slot``, ``source``, and the block's ``words``."""
-        pieces = self.pieces.groupBy("row").agg(F.collect_list(F.struct(*self.pieces.columns)).alias("pieces"))
-        texts = self.docs.select(_row().alias("row"), "text").dropDuplicates(["row"]).join(pieces, "row")
+        pieces = F.collect_list(F.struct(*self.pieces.columns)).alias("pieces")
+        texts = self._with_input(self.pieces.groupBy("row", "offset").agg(pieces), F.col("text"))
         words = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("words")
         return (
             texts.select("pieces", F.explode(F.array(split_words(F.col("text")))).alias("words"))
@@ -92,24 +91,27 @@ class Mix:
 
         Where a pass takes only some blocks of a document, ``text`` holds just their words, spaced as they were.
         """
-        row, passes, taken, words = (unused_name(self.docs, name) for name in ("row", "passes", "taken", "words"))
-        spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words")))
-        per_pass = self.pieces.groupBy("row", "offset", "size", "epoch").agg(
-            F.struct((F.sum("n_words") == F.col("size")).alias("whole"), spans.alias("spans")).alias("taken")
+        passes = self.pieces.groupBy("row", "offset", "size", "epoch").agg(
+            (F.sum("n_words") == F.col("size")).alias("whole"),
+            F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"),
         )
-        per_row = per_pass.groupBy("row").agg(F.collect_list("taken")).toDF(row, passes)
-        rows = self.docs.withColumn(row, _row()).dropDuplicates([row]).join(per_row, row)
-
-        whole = F.col(taken)["whole"]
-        spaced = F.when(~whole, F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
-        cut = F.transform(F.col(taken)["spans"], lambda span: F.slice(words, span["first_word"] + 1, span["n_words"]))
+        original, whole = F.col("original"), F.col("whole")
+        spaced = F.when(~whole, F.regexp_extract_all(original["text"], F.lit(f"{WORD}{SPACE}*"), 0))
+        cut = F.transform("spans", lambda span: F.slice("words", span["first_word"] + 1, span["n_words"]))
+        text = F.when(whole, original["text"]).otherwise(F.concat_ws("", F.flatten(cut)))
         return (
-            rows.withColumn(taken, F.explode(passes))
-            .withColumn(words, F.explode(F.array(spaced)))
-            .withColumn("text", F.when(whole, F.col("text")).otherwise(F.concat_ws("", F.flatten(cut))))
-            .drop(row, passes, taken, words)
+            self._with_input(passes, F.struct("*").alias("original"))
+            .withColumn("words", F.explode(F.array(spaced)))
+            .withColumn("original", original.withField("text", text))
+            .select("original.*")
         )
 
+    def _with_input(self, parts: DataFrame, content: Column) -> DataFrame:
+        """Add ``content`` from each part's input row. The copies of a much repeated row are spread by their offsets."""
+        # Dropping the copies leaves the texts sorted by row, so a broadcast of the parts would save nothing.
+        distinct = self.docs.select(_row().alias("row"), content).dropDuplicates(["row"]).hint("merge")
+        return lookup(parts, distinct, ["row"], spread_by=["offset"], keep_unmatched=False, key_source=self.layout)
+
 
 @dataclass(frozen=True)
 class Mixer:

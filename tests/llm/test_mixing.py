@@ -108,3 +108,13 @@ def test_odd_rows(spark):
 
     assert values(mixer.mix(documents(spark, [None, ""]), weights_in_turn(WEIGHTS)).taken(), "taken") == [0, 0]
     assert mixer.mix(docs.limit(0), weights_in_turn(WEIGHTS)).documents().isEmpty()
+
+
+def test_the_copies_of_a_much_repeated_row_are_mixed_in_many_tasks(spark, at_scale):
+    copies = 6000
+    docs = spark.range(copies).selectExpr("CAST(NULL AS long) AS doc_id", "'one two  three' AS text", "'web' AS source")
+    mix = Mixer(volume=2, block_words=30).mix(docs, weights_by_name({"web": 1}))
+    mixed = mix.documents().select("text", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.text for row in mixed) == {"one two  three": 2 * copies}
+    assert max(Counter(row.task for row in mixed).values()) < len(mixed) / 3
+    assert [row.words for row in mix.blocks().collect()] == [["one", "two", "three"] * 10] * (2 * copies // 10)
