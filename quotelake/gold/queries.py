@@ -81,7 +81,7 @@ def gold_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed per asset between the last two complete gold runs."""
     runs = GoldRuns.of_dataset(spark, data_dir)
-    new_date, old_date = [*runs.complete_dates(), None, None][:2]
+    new_date, old_date = [*runs.complete_dates(most=2), None, None][:2]
     return audit.run_diff(runs.run(old_date), runs.run(new_date))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,9 +36,18 @@ class GoldRuns:
         newest_complete = F.max(F.when(F.col("complete"), F.col("run_date"))).over(Window.partitionBy("complete"))
         return self._row_counts().withColumn("chosen", F.col("run_date").eqNullSafe(newest_complete))
 
-    def complete_dates(self) -> list[date]:
-        """The runs that have rows in all three tables, newest first."""
-        return sorted((run.run_date for run in self._row_counts().where("complete").collect()), reverse=True)
+    def complete_dates(self, most: int | None = None) -> list[date]:
+        """The runs that have rows in all three tables, newest first, stopping after ``most`` of them.
+
+        Only the asset dimension is scanned. Of the two large tables, one row per run is enough.
+        """
+
+        def is_complete(run_date: date) -> bool:
+            star = self.run(run_date)
+            return not (star.facts.isEmpty() or star.dim_date.isEmpty())
+
+        started = self.tables.dim_crypto.agg(F.collect_set("run_date")).first()[0]
+        return list(islice(filter(is_complete, sorted(started, reverse=True)), most))
 
     def run(self, run_date: date | None) -> Star:
         """One run's tables, or empty ones for None. The date is a literal, so scans skip the other runs."""
@@ -45,7 +55,7 @@ class GoldRuns:
 
     def latest(self) -> Star:
         """The newest complete run; empty tables if there is none."""
-        return self.run(next(iter(self.complete_dates()), None))
+        return self.run(next(iter(self.complete_dates(most=1)), None))
 
     def _row_counts(self) -> DataFrame:
         tagged = union_all(table.select("run_date", F.lit(i).alias("table")) for i, table in enumerate(self.tables))

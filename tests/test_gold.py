@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from quotelake.errors import EmptyInputError
 from quotelake.gold import audit, natural_star, stable_keys, star
-from quotelake.gold.runs import GoldLake
+from quotelake.gold.runs import GoldLake, GoldRuns
 from quotelake.gold.stage import GoldReport, run_gold_stage, write_dimensions
 from quotelake.silver.lake import read_snapshots, silver_table
 from quotelake.silver.stage import run_silver_stage_on_records
@@ -87,6 +87,15 @@ def test_a_rebuild_that_stops_after_its_dimensions_is_not_read(spark, lake):
     assert lake.runs().complete_dates() == [NEXT_DAY, RUN_DATE]
 
 
+@pytest.mark.parametrize("lacking", star.Star._fields)
+def test_a_run_that_lacks_any_table_is_passed_over(spark, lacking):
+    every_run = spark.range(4).selectExpr(f"date_add(DATE '{RUN_DATE}', int(id) - 2) AS run_date")
+    tables = star.Star(every_run, every_run, every_run)
+    runs = GoldRuns(tables._replace(**{lacking: every_run.where(every_run.run_date != NEXT_DAY)}))
+    assert runs.complete_dates(most=2) == [RUN_DATE, RUN_DATE - timedelta(days=1)]
+    assert values(runs.inventory().where("chosen"), "run_date") == [RUN_DATE]
+
+
 def test_a_first_run_is_compared_with_nothing(spark, lake):
     run_gold_stage(assets(spark, "a"), lake, RUN_DATE)
     runs = lake.runs()
