@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.instants import calendar_columns
 from quotelake.operators.dedupe import drop_repeats, keep_last
-from quotelake.operators.lookup import lookup
+from quotelake.operators.lookup import KeySample, KeySource, lookup
 from quotelake.operators.ordering import number_rows
 from quotelake.operators.parallel import concurrently
 from quotelake.schemas import DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, FACT_KEYS, IDENTITY, MEASURES
@@ -71,13 +71,13 @@ def fact_candidates(silver: DataFrame, lossless: bool = False) -> DataFrame:
     return normalize_codes(drop_repeats(fully_keyed(silver), "row_id"))
 
 
-def with_crypto_key(rows: DataFrame, dim_crypto: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def with_crypto_key(rows: DataFrame, dim_crypto: DataFrame, key_source: KeySource | None = None) -> DataFrame:
     """Add ``crypto_key`` by id, symbol and name; null where the dimension lacks them."""
     members = dim_crypto.select(*IDENTITY, "crypto_key")
     return lookup(rows, members, IDENTITY, spread_by=["row_id"], key_source=key_source)
 
 
-def with_date_key(rows: DataFrame, dim_date: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def with_date_key(rows: DataFrame, dim_date: DataFrame, key_source: KeySource | None = None) -> DataFrame:
     """Add ``date_key`` by exact quote time; null where the dimension lacks it."""
     members = dim_date.select(F.col("timestamp").alias("last_updated"), "date_key")
     return lookup(rows, members, ["last_updated"], spread_by=["row_id"], key_source=key_source)
@@ -134,14 +134,18 @@ def prune_facts_by_time(star: Star) -> Star:
 def join_dimensions(star: Star, time_columns: Sequence[str] = ("timestamp", "date")) -> DataFrame:
     """The facts with their asset's id, symbol and name and the given time columns. Orphans are left out."""
     assets = star.dim_crypto.select("crypto_key", *IDENTITY)
-    return _join_dimension(join_time(star, time_columns), assets, "crypto_key", star.facts)
+    sample = KeySample(star.facts, ["date_key"], ["crypto_key"])
+    return _join_dimension(join_time(star, time_columns, sample), assets, "crypto_key", star.facts, sample)
 
 
-def join_time(star: Star, time_columns: Sequence[str]) -> DataFrame:
+def join_time(star: Star, time_columns: Sequence[str], key_source: KeySource | None = None) -> DataFrame:
     """The facts with the given time columns. Those with an unknown ``date_key`` are left out."""
-    return _join_dimension(star.facts, star.dim_date.select("date_key", *time_columns), "date_key", star.facts)
+    instants = star.dim_date.select("date_key", *time_columns)
+    return _join_dimension(star.facts, instants, "date_key", star.facts, key_source)
 
 
-def _join_dimension(rows: DataFrame, members: DataFrame, key: str, facts: DataFrame) -> DataFrame:
+def _join_dimension(
+    rows: DataFrame, members: DataFrame, key: str, facts: DataFrame, key_source: KeySource | None
+) -> DataFrame:
     spread_by = ["row_id"] if "row_id" in facts.columns else facts.columns
-    return lookup(rows, members, [key], spread_by=spread_by, keep_unmatched=False, key_source=facts)
+    return lookup(rows, members, [key], spread_by=spread_by, keep_unmatched=False, key_source=key_source)

@@ -1,6 +1,7 @@
 """Checks that stop a job before it writes or publishes something wrong."""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,21 @@ def require_star_integrity(facts: DataFrame, dimensions: Mapping[str, DataFrame]
 
     ``dimensions`` maps the name of each key column to its dimension.
     """
-    violation = union_all(
-        key_usage(facts, dimension, [key])
-        .where(F.col("members") != 1)
-        .select(F.lit(key).alias("key"), F.col(key).cast("string").alias("value"), "facts", "members")
-        for key, dimension in dimensions.items()
-    ).first()
+    # Keys of one type can be stacked in one column, and are then checked in a single pass over the facts.
+    for _, keys in groupby(dimensions, key=dict(facts.dtypes).get):
+        _require_one_member_per_key(facts, dimensions, list(keys))
+
+
+def _require_one_member_per_key(facts: DataFrame, dimensions: Mapping[str, DataFrame], keys: Sequence[str]) -> None:
+    fact_keys = facts.select(F.posexplode(F.array(*keys)).alias("dimension", "value"))
+    member_keys = union_all(
+        dimensions[key].select(F.lit(number).alias("dimension"), F.col(key).alias("value"))
+        for number, key in enumerate(keys)
+    )
+    # Only a faulty key needs its number of facts, so the aggregate does not carry that for every key.
+    usage = key_usage(fact_keys, member_keys, ["dimension", "value"]).drop("facts")
+    violation = usage.where(F.col("members") != 1).first()
     if violation:
-        raise ValidationError(
-            f"{violation.key} {violation.value} has {violation.members} dimension rows and {violation.facts} facts"
-        )
+        key = keys[violation.dimension]
+        uses = facts.where(F.col(key).eqNullSafe(violation.value)).count()
+        raise ValidationError(f"{key} {violation.value} has {violation.members} dimension rows and {uses} facts")

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,25 @@ PIECES_PER_PARTITION = 16
 _HOT_KEYS = StructType().add("_hash", "long").add("_salts", "integer")
 
 
+class KeySample:
+    """One sample of ``rows`` for a chain of lookups, each by one of ``key_sets``. It is taken when first needed."""
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows = rows
+        self._key_sets = [list(keys) for keys in key_sets]
+
+    def salts(self, keys: Sequence[str]) -> list[dict]:
+        """The hash of each hot value of ``keys``, and the number of pieces to cut it into."""
+        return self._salts[self._key_sets.index(list(keys))]
+
+    @cached_property
+    def _salts(self) -> list[list[dict]]:
+        return _salts_of_hot_keys(self._rows, self._key_sets)
+
+
+KeySource = DataFrame | KeySample
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -25,7 +45,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     keep_unmatched: bool = True,
-    key_source: DataFrame | None = None,
+    key_source: KeySource | None = None,
 ) -> DataFrame:
     """Add the columns of ``dimension`` to ``rows``.
 
@@ -36,14 +56,17 @@ def lookup(
         spread_by: Columns that differ between the rows of one key. Their hash is the salt, so a retried task
             sends every row to the same place as before.
         keep_unmatched: Whether rows without a match stay, with nulls, or are dropped.
-        key_source: A cheaper frame with the same distribution of keys, to sample in place of ``rows``.
+        key_source: A cheaper frame with the same distribution of keys, to sample in place of ``rows``, or a sample
+            that is shared with other lookups.
     """
     keys = list(keys)
     how = "left" if keep_unmatched else "inner"
     if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
 
-    salts = _salts_of_hot_keys(rows if key_source is None else key_source, keys)
+    if not isinstance(key_source, KeySample):
+        key_source = KeySample(rows if key_source is None else key_source, keys)
+    salts = key_source.salts(keys)
     if not salts:
         return rows.join(dimension, keys, how)
 
@@ -77,16 +100,24 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     return int(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
-    """The hash of each key that is larger than one piece, and the number of pieces to cut it into.
+def _salts_of_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[dict]]:
+    """Per key set, the hash of each key that is larger than one piece, and the number of pieces to cut it into.
 
-    There cannot be more such keys than pieces in all, so the list is bounded by the number of shuffle partitions.
+    There cannot be more such keys than pieces in all, so each list is bounded by the number of shuffle partitions.
     A key that was sampled only once may well be unique, and never counts as hot.
     """
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    # The rollup adds the sample's size under a null hash.
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(pieces + 1))
-    piece_size = counts.pop(None, 0) / pieces
-    hot = {key: size for key, size in counts.items() if size > max(piece_size, 1)}
-    return [{"_hash": key, "_salts": math.ceil(size / piece_size)} for key, size in hot.items()]
+    columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets])).alias("key_set", "hash")
+    sample = rows.select(columns).sample(fraction=SAMPLE_FRACTION, seed=0).select(hashes)
+    # The second grouping adds the sample's size under a null hash.
+    counted = sample.groupingSets([["key_set", "hash"], ["key_set"]], "key_set", "hash").count()
+    largest = counted.orderBy(F.desc("count")).take(len(key_sets) * (pieces + 1))
+
+    def salts_of(key_set: int) -> list[dict]:
+        counts = {row["hash"]: row["count"] for row in largest if row["key_set"] == key_set}
+        piece_size = counts.pop(None, 0) / pieces
+        hot = {key: size for key, size in counts.items() if size > max(piece_size, 1)}
+        return [{"_hash": key, "_salts": math.ceil(size / piece_size)} for key, size in hot.items()]
+
+    return [salts_of(key_set) for key_set in range(len(key_sets))]

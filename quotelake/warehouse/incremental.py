@@ -24,6 +24,7 @@ from quotelake.gold.star import (
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import empty_frame, union_all
 from quotelake.operators.guards import require_star_integrity
+from quotelake.operators.lookup import KeySample
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_table
 from quotelake.operators.writing import writer
@@ -145,7 +146,8 @@ def _append_members(snapshots: DataFrame, warehouse: Warehouse, days: list[date]
 
 def _keyed_facts(snapshots: DataFrame, warehouse: Warehouse, days: list[date], load_date: date) -> DataFrame:
     stored = on_days(warehouse, days)
-    facts = with_crypto_key(snapshots, smallest_keys(stored.dim_crypto, IDENTITY, "crypto_key"))
-    facts = with_date_key(facts, smallest_keys(stored.dim_date, ["timestamp"], "date_key"), key_source=snapshots)
+    sample = KeySample(snapshots, IDENTITY, ["last_updated"])
+    facts = with_crypto_key(snapshots, smallest_keys(stored.dim_crypto, IDENTITY, "crypto_key"), key_source=sample)
+    facts = with_date_key(facts, smallest_keys(stored.dim_date, ["timestamp"], "date_key"), key_source=sample)
     stamps = {"appended_on": F.lit(load_date), "quote_date": utc_date("last_updated")}
     return _as_facts(fail_on_orphans(facts).withColumns(stamps), warehouse)

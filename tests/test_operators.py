@@ -16,7 +16,7 @@ from quotelake.operators import guards, ordering, quantiles
 from quotelake.operators.components import connected_components
 from quotelake.operators.dedupe import keep_last
 from quotelake.operators.frames import small_frame
-from quotelake.operators.lookup import lookup, narrow_if_cheap
+from quotelake.operators.lookup import KeySample, lookup, narrow_if_cheap
 from quotelake.operators.parallel import concurrently
 from quotelake.operators.scratch import scratch_path
 from quotelake.schemas import schema_of
@@ -94,6 +94,16 @@ def test_unique_keys_are_never_salted(spark, at_scale, capsys):
     assert "_salt" not in capsys.readouterr().out
 
 
+def test_a_shared_sample_finds_the_same_hot_keys_as_separate_ones(events):
+    rows = events.withColumn("often_null", F.when(F.col("amount") > 300, F.col("step")))
+    key_sets = [["grp"], ["often_null"], ["grp", "often_null"], ["step"]]
+    shared = KeySample(rows, *key_sets)
+    for keys in key_sets:
+        assert sorted(shared.salts(keys), key=str) == sorted(KeySample(rows, keys).salts(keys), key=str)
+    assert [bool(shared.salts(keys)) for keys in key_sets] == [True, True, True, False]
+    assert KeySample(rows.limit(0), *key_sets).salts(["grp"]) == []
+
+
 @pytest.mark.parametrize(("threshold", "remaining"), [("10MB", 2), ("-1", 9)])
 def test_rows_are_narrowed_only_by_keys_that_can_be_broadcast(spark, threshold, remaining):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
@@ -159,6 +169,22 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     )
 
 
+@pytest.mark.parametrize("day_type", ["long", "string"])
+def test_each_key_resolves_only_in_its_own_dimension(spark, day_type):
+    dimensions = {"asset": spark.range(3).toDF("asset"), "day": spark.range(2).selectExpr(f"id::{day_type} AS day")}
+
+    def check(count, asset, day):
+        facts = spark.range(count).selectExpr(f"{asset}::long AS asset", f"{day}::{day_type} AS day")
+        guards.require_star_integrity(facts, dimensions)
+
+    check(0, 9, 9)
+    check(3, 1, 1)
+    with pytest.raises(ValidationError, match="day 2 has 0 dimension rows and 3 facts"):
+        check(3, 2, 2)
+    with pytest.raises(ValidationError, match="asset None has 0 dimension rows and 2 facts"):
+        check(2, "NULL", 1)
+
+
 def test_guards(spark):
     keys = spark.range(3).toDF("key")
     guards.require_star_integrity(keys.union(keys), {"key": keys})

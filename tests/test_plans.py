@@ -84,6 +84,21 @@ def test_an_incremental_load_reads_only_the_partitions_of_its_days(spark, odd_di
         assert re.search(rf"PartitionFilters: .*DATE#\d+ = {RUN_DATE}", explain(table))
 
 
+def test_an_incremental_load_samples_and_validates_both_keys_in_one_pass(spark, at_scale, odd_dir, monkeypatch):
+    plans, collect = [], DataFrame.collect
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(DataFrame, "collect", noted)
+    QUERIES["warehouse_incremental_load"](spark, odd_dir)
+    # One each of gold's facts, the stored facts of silver's days, the missing snapshots, and all facts after the load.
+    assert "".join(plans).count("Sample ") == 4
+    [validation] = [plan for plan in plans if "members#" in plan]
+    assert validation.count("fact_crypto_snapshot") == 1
+
+
 def test_a_stored_run_is_chosen_by_its_folder(spark, tmp_path, explain):
     lake = GoldLake(spark, str(tmp_path))
     run_gold_stage(silver_frame(spark, [silver_row(1)]), lake, RUN_DATE)

@@ -109,6 +109,18 @@ def test_an_incremental_load_appends_nothing_twice(spark, monkeypatch):
     ]
 
 
+def test_an_incremental_load_skips_null_keys_and_takes_a_repeated_snapshot_once(spark, at_scale):
+    warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
+    incremental.initial_load(gold(spark, "a").latest(), warehouse)
+    unkeyed = [silver_row(9, "b") | {key: None} for key in ("id", "symbol", "name", "last_updated")]
+    corrected = silver_row(2, " B ", current_price=None)
+    offered = silver_frame(spark, [*unkeyed, silver_row(1, "b"), corrected, corrected, silver_row(3, "")])
+
+    assert incremental.append_snapshots(offered, warehouse, RUN_DATE) == {DIM_CRYPTO: 2, DIM_DATE: 1, FACTS: 2}
+    incremental.validate(warehouse)
+    assert tuples(join_dimensions(warehouse.star()), "id", "current_price") == [("", 1), ("a", 1), ("b", None)]
+
+
 def test_new_keys_follow_those_of_days_that_the_load_does_not_look_at(spark):
     warehouse = scratch_warehouse(spark, INCREMENTAL_LAYOUT)
     incremental.initial_load(gold(spark, "a", "bb").latest(), warehouse)
