Deduplicate and order asset_identity_history in one shuffle

Symptom: asset_identity_history wrote 79 MB and read 121 MB of shuffle for 0.06 GB of input.
Evidence: Snapshots were shuffled by hash to find their last delivery (42 MB, read twice because the range bounds were sampled from it) and then again by range to order them (27 MB).
Fix: Deal the deliveries into ranges of id and time once, and let that shuffle and its sort serve both steps. If a sample shows a heavily repeated history or a hot snapshot, copies still collapse first. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 317 s, shuffle 0.76 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 918 -> 849 s, shuffle 4.76 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 2.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 487 -> 396 s, shuffle 0.95 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.44 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotelake.analytics.closes import asset_days
 from quotelake.functions.instants import utc_date
 from quotelake.operators.components import connected_components
-from quotelake.operators.dedupe import keep_last
+from quotelake.operators.dedupe import has_few_copies, keep_last
 from quotelake.operators.lookup import lookup
 from quotelake.operators.ordering import OrderedGroups, following, group_sum, previous, row_number
 from quotelake.operators.scratch import scratch_table
@@ -18,7 +18,11 @@ _LABEL = ["symbol", "name"]
 
 def identity_versions(silver: DataFrame) -> DataFrame:
     """The consecutive periods in which each asset bore a symbol and name. Returning to a name starts a new one."""
-    snapshots = keep_last(identified_quotes(silver), SNAPSHOT_KEY, ["row_id"], _LABEL)
+    deliveries = identified_quotes(silver).select(*SNAPSHOT_KEY, *_LABEL, "row_id")
+    if has_few_copies(deliveries, SNAPSHOT_KEY):
+        # One shuffle into ranges, and one sort, then serve both the choice of the last delivery and the slicing.
+        deliveries = deliveries.repartitionByRange(*SNAPSHOT_KEY)
+    snapshots = keep_last(deliveries, SNAPSHOT_KEY, ["row_id"], _LABEL, in_key_order=True)
     label = F.struct(*_LABEL)
     starts = (
         OrderedGroups.of(snapshots, ["id"], ["last_updated"])

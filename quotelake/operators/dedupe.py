@@ -1,4 +1,4 @@
-"""Choosing one row per key. Both operators are aggregates, so copies collapse before they are shuffled."""
+"""Choosing one row per key. The choice is an aggregate, so copies collapse before they are shuffled."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.frames import named
+from quotelake.operators.lookup import PIECES_PER_PARTITION, SAMPLE_FRACTION
+
+# A key with no more rows than this is no burden to a task, however small the partitions are.
+HARMLESS_COPIES = 10_000
 
 
 def keep_last(
@@ -13,12 +17,15 @@ def keep_last(
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str] | None = None,
+    *,
+    in_key_order: bool = False,
     **aggregates: Column,
 ) -> DataFrame:
     """Per key, the ``columns`` (by default all) of the last row in ``order``, nulls included.
 
     ``order`` must tell the rows of a key apart unless they are copies. ``aggregates`` are computed over all rows of
-    the key and follow the columns.
+    the key and follow the columns. With ``in_key_order``, any sort follows ``keys`` as given, so that it can also serve
+    a later sort by them.
     """
     columns = [name for name in (rows.columns if columns is None else columns) if name not in keys]
     types = dict(rows.dtypes)
@@ -27,11 +34,27 @@ def keep_last(
         return rows.groupBy(*keys).agg(*named({name: F.max_by(name, order[0]) for name in columns} | aggregates))
 
     # This aggregate sorts, which is fastest when the first key tells most rows apart.
-    groups = rows.groupBy(*sorted(keys, key=lambda name: types[name] != "timestamp"))
+    groups = rows.groupBy(*(keys if in_key_order else sorted(keys, key=lambda name: types[name] != "timestamp")))
     last = F.max_by(F.struct(*columns), F.struct(*order))
     return groups.agg(*named({"_last": last} | aggregates)).select(*keys, "_last.*", *aggregates)
 
 
+def has_few_copies(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows no hot key and at most two rows per key on average.
+
+    Shuffling such rows once as they are moves no more than collapsing them first and shuffling the rest twice.
+    """
+    # Whole keys give the average, and single rows reveal a hot key. One scan samples both.
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"), (F.rand(0) < SAMPLE_FRACTION).alias("drawn"))
+    whole_key = F.pmod("hash", F.lit(round(1 / SAMPLE_FRACTION))) == 0
+    sample = hashes.where(whole_key | F.col("drawn"))
+    sizes = sample.groupBy("hash").agg(F.sum(F.when(whole_key, 1)).alias("copies"), F.count_if("drawn").alias("drawn"))
+    summary = sizes.agg(F.avg("copies"), F.max("drawn"), F.sum("drawn")).first()
+    average, largest, drawn = (value or 0 for value in summary)
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return average <= 2 and largest <= max(drawn / pieces, HARMLESS_COPIES * SAMPLE_FRACTION)
+
+
 def drop_repeats(rows: DataFrame, position: str) -> DataFrame:
     """Of rows equal in all columns but ``position`` (nulls equal nulls), keep the one that comes first."""
     compared = [name for name in rows.columns if name != position]

@@ -85,6 +85,20 @@ def test_returning_to_an_earlier_name_starts_a_new_version(spark):
     assert tuples(versions, "version", "name", "snapshots") == expected
 
 
+@pytest.mark.parametrize("few_copies", [True, False])
+def test_versions_follow_the_last_complete_delivery_of_each_instant(spark, monkeypatch, few_copies):
+    monkeypatch.setattr(assets, "has_few_copies", lambda *_: few_copies)
+    deliveries = [(1, 1, "Old"), (1, 1, "Old"), (5, 2, "Old"), (2, 2, "Typo"), (3, 3, "Old"), (4, 3, " ")]
+    rows = [silver_row(row_id, "alpha", f"2024-12-0{day}", name=name) for row_id, day, name in deliveries]
+    unkeyed = [silver_row(9, "alpha", "2024-12-01") | {key: None} for key in ("id", "symbol", "name", "last_updated")]
+    padded = silver_row(6, "alpha", "2024-12-04", id=" Alpha ", symbol="ALP", name="")
+    assert tuples(assets.identity_versions(silver_frame(spark, [*rows, *unkeyed, padded]))) == [
+        ("alpha", 1, "alp", "Old", at("2024-12-01"), at("2024-12-03"), 2),
+        ("alpha", 2, "alp", "", at("2024-12-03"), None, 2),
+    ]
+    assert assets.identity_versions(silver_frame(spark, unkeyed)).isEmpty()
+
+
 def test_lineages_follow_chains_but_not_shared_symbols_or_blank_names(spark):
     chain = [("d", "One"), ("b", "One"), ("b", "Two"), ("c", "Two"), ("c", "Three"), ("a", "Three")]
     names = enumerate([*chain, ("x", ""), ("y", " ")])

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from quotelake.errors import ConfigurationError, EmptyInputError, ValidationError
 from quotelake.operators import guards, ordering, quantiles
 from quotelake.operators.components import connected_components
-from quotelake.operators.dedupe import keep_last
+from quotelake.operators.dedupe import has_few_copies, keep_last
 from quotelake.operators.frames import small_frame
 from quotelake.operators.lookup import KeySample, lookup, narrow_if_cheap
 from quotelake.operators.parallel import concurrently
@@ -118,6 +118,20 @@ def test_the_last_row_is_kept_whole_even_where_it_is_null(spark, order, value):
     assert tuples(kept.withColumn("value", F.col("value").cast("int"))) == [(0, 4, 4, 3), (1, 5, None, 3)]
 
 
+@pytest.mark.parametrize(
+    ("count", "key", "expected"),
+    [
+        (0, "id", True),
+        (100_000, "id % 80000", True),
+        (100_000, "id % 20000", False),
+        (100_000, "if(id % 5 = 0, 0, id)", False),
+        (100_000, "if(id % 5 = 0, NULL, id)", False),
+    ],
+)
+def test_copies_are_few_unless_most_keys_repeat_or_one_is_hot(spark, count, key, expected):
+    assert has_few_copies(spark.range(count).selectExpr(f"{key} AS key"), ["key"]) == expected
+
+
 def sample_columns(count):
     generator = random.Random(count)
     makers = {

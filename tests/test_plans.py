@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from quotelake.analytics.assets import identity_versions
 from quotelake.catalog import QUERIES
 from quotelake.dashboards.filters import GlobalFilter
 from quotelake.gold.runs import GoldLake, GoldRuns
@@ -99,6 +100,17 @@ def test_an_incremental_load_samples_and_validates_both_keys_in_one_pass(spark,
     assert validation.count("fact_crypto_snapshot") == 1
 
 
+def test_identity_history_chooses_and_orders_its_snapshots_in_one_shuffle(spark, at_scale, written_plans):
+    identity_versions(silver_frame(spark, [silver_row(i, f"asset{i}") for i in range(2000)]))
+    assert re.findall(r"Exchange (\w+)", written_plans[0]) == ["rangepartitioning"]
+    assert written_plans[0].count("- Sort [") == 1
+
+
+def test_identity_history_collapses_a_repeated_history_before_the_shuffle(spark, at_scale, written_plans):
+    identity_versions(silver_frame(spark, [silver_row(i, f"asset{i % 1000}") for i in range(5000)]))
+    assert written_plans[0].rindex("Exchange") < written_plans[0].index("partial_max_by")
+
+
 def test_a_stored_run_is_chosen_by_its_folder(spark, tmp_path, explain):
     lake = GoldLake(spark, str(tmp_path))
     run_gold_stage(silver_frame(spark, [silver_row(1)]), lake, RUN_DATE)
